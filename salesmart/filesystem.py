@@ -6,6 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# On a mounted folder Hadoop puts a checksum file beside every file, and may start a process to set
+# its mode. Parquet pages carry their own checksums, so writers do without.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import filesystem
@@ -113,9 +113,9 @@ def load_landing(
                 raise BadFileError(*delivery.bad_files().orderBy(*name_order()).first())
             _log_bad_files(delivery)
 
-        kept = materialize(keep_first(delivery.lines()))
-        rows_after = kept.count()
-        lake.replace(kept)
+        written = Observation()
+        lake.replace(keep_first(delivery.lines()), written)
+        rows_after = written.get["rows"] if rows_before else 0
         report = LoadReport(
             files_found,
             files_set_aside,

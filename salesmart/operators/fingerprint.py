@@ -20,16 +20,13 @@ from salesmart.workspace import materialize
 # The same sales under another file name are the same data.
 CHECKSUM_COLUMNS = tuple(name for name in LINE_COLUMNS if name != "source_file")
 
-# A digest is added up in pieces of 60 bits, whose sums fit a decimal for any number of rows.
-PIECE_HEX_DIGITS = 15
+# A digest is folded into four 64-bit numbers, whose sums fit a decimal for any number of rows.
 DIGEST_SUMS = ("_digest_0", "_digest_1", "_digest_2", "_digest_3")
 
 
 def row_text(columns: Sequence[str] = CHECKSUM_COLUMNS) -> Column:
-    """A row as text that no other row has: each value after its length, and ``-`` for null."""
-    values = [F.col(name).cast("string") for name in columns]
-    sized = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in values]
-    return F.concat(*(F.coalesce(text, F.lit("-")) for text in sized))
+    """A row as JSON, which no other row shares: a null is left out, and a text is escaped."""
+    return F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
 
 
 def digest_sums(
@@ -40,10 +37,10 @@ def digest_sums(
     These are additive: adding or subtracting those of some rows gives those of the changed set.
     """
     digests = rows.select(*by, F.sha2(row_text(columns), 256).alias("_digest"))
-    sums = []
-    for index, name in enumerate(DIGEST_SUMS):
-        piece = F.substring("_digest", 1 + index * PIECE_HEX_DIGITS, PIECE_HEX_DIGITS)
-        sums.append(F.sum(F.conv(piece, 16, 10).cast("long").cast("decimal(28,0)")).alias(name))
+    sums = [
+        F.sum(F.xxhash64(F.lit(lane), "_digest").cast("decimal(28,0)")).alias(name)
+        for lane, name in enumerate(DIGEST_SUMS)
+    ]
     return digests.groupBy(*by).agg(F.count("*").alias("row_count"), *sums)
 
 

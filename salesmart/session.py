@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -68,6 +69,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions at once, so that small jobs do not leave executors idle."""
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [future.result() for future in running]

@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.fingerprint import row_text
 from salesmart.schema import LINE_KEY
 
 BITS_PER_KEY = 12
@@ -43,8 +42,10 @@ def screen_keys(lines: DataFrame, key_filter: DataFrame) -> DataFrame:
 
 
 def _hashed(lines: DataFrame, blocks: int) -> DataFrame:
-    return lines.select(*LINE_KEY, row_text(LINE_KEY).alias("key")).withColumns(
-        {"block": F.pmod(F.xxhash64("key"), F.lit(blocks)), "bits": F.xxhash64(F.lit("bits"), "key")}
+    return lines.select(
+        *LINE_KEY,
+        F.pmod(F.xxhash64(*LINE_KEY), F.lit(blocks)).alias("block"),
+        F.xxhash64(F.lit("bits"), *LINE_KEY).alias("bits"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import filesystem
@@ -19,10 +19,7 @@ PARTITION_KEY = ("year", "month", "store")
 # The month is written as text, to keep its leading zero, and read as a number.
 _WRITTEN_SCHEMA = struct_of(LINE_SCHEMA, year=INT, month=TEXT, store=TEXT)
 _READ_SCHEMA = struct_of(LINE_SCHEMA, year=INT, month=INT, store=TEXT)
-_LISTING_SCHEMA = (
-    "path string, modificationTime timestamp, length long, content binary,"
-    " year int, month int, store string"
-)
+_FOLDER_NAMES = r"/year=([^/]*)/month=([^/]*)/store=([^/]*)/[^/]*\z"
 
 
 class Partition(NamedTuple):
@@ -95,16 +92,19 @@ class Lake:
 
     def file_counts(self) -> DataFrame:
         """``data_files`` and ``data_bytes`` of each partition, from the listing alone."""
-        listing = self.spark.read.format("binaryFile").schema(_LISTING_SCHEMA)
-        return (
-            listing.load(self.root, pathGlobFilter="*.parquet")
-            .groupBy(*PARTITION_KEY)
-            .agg(F.count("*").alias("data_files"), F.sum("length").alias("data_bytes"))
+        listing = self.spark.read.load(
+            self.root, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True
         )
-
-    def replace(self, lines: DataFrame) -> None:
+        year, month, store = (F.regexp_extract("path", _FOLDER_NAMES, level) for level in (1, 2, 3))
+        # Folder names escape awkward characters as URLs do, except that a plus sign is itself.
+        store = F.url_decode(F.replace(store, F.lit("+"), F.lit("%2B")))
+        return listing.groupBy(
+            year.cast(INT).alias("year"), month.cast(INT).alias("month"), store.alias("store")
+        ).agg(F.count("*").alias("data_files"), F.sum("length").alias("data_bytes"))
+
+    def replace(self, lines: DataFrame, written: Observation | None = None) -> None:
         """Make ``lines`` the whole lake."""
-        self.table.replace(_placed(lines))
+        self.table.replace(_placed(lines), written)
 
     def append(self, lines: DataFrame) -> None:
         self.table.append(_placed(lines))

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,13 +70,16 @@ class ParquetTable:
             self.root, *(paths.getPartitionPathString(name, str(value)) for name, value in levels)
         )
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, written: Observation | None = None) -> None:
         """Replace everything, including partitions that ``rows`` lack and a stopped write's debris.
 
         Spark clears the folder first, so input that may fail to be read should be stored before.
+        ``written`` gets the number of ``rows``, counted in the last stage, where retries count once.
         """
-        writer = self._writer(self._rebalanced(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.root)
+        rows = self._rebalanced(rows)
+        if written is not None:
+            rows = rows.observe(written, F.count("*").alias("rows"))
+        self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.root)
 
     def append(self, rows: DataFrame) -> None:
         """Add files, leaving the existing ones as they are. ``rows`` is read twice."""
@@ -157,4 +160,4 @@ class ParquetTable:
         rows = rows.select(*self.schema.names)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *nulls_last(*self.sort_by))
-        return rows.write.partitionBy(*self.partition_by)
+        return rows.write.options(**filesystem.NO_CHECKSUM_FILES).partitionBy(*self.partition_by)

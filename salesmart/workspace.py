@@ -18,6 +18,7 @@ from salesmart import filesystem
 from salesmart.session import is_single_process
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_application_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,12 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new folder that lasts as long as the enclosing scope, or else the application."""
-    scope = _scope_folder.get()
-    folder = filesystem.join(scope or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    folder = _reserve(spark, label)
     filesystem.make_folder(spark, folder)
-    if scope is None:
-        system, path = filesystem.locate(spark, folder)
-        system.deleteOnExit(path)
     return folder
 
 
@@ -54,7 +51,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope_folder.reset(token)
         system, path = filesystem.locate(spark, folder)
         system.delete(path, True)
-        system.cancelDeleteOnExit(path)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -63,8 +59,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The table is read back in ``spark``, which by default is the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    location = filesystem.join(scratch_folder(spark, "stage"), "rows")
-    rows.write.parquet(location)
+    location = _reserve(spark, "stage")
+    rows.write.options(**filesystem.NO_CHECKSUM_FILES).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -75,3 +71,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _reserve(spark: SparkSession, label: str) -> str:
+    return filesystem.join(_scope_folder.get() or _application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it exits."""
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        folder = filesystem.join(shared, f"salesmart-{uuid.uuid4().hex}")
+        filesystem.make_folder(spark, folder)
+        system, path = filesystem.locate(spark, folder)
+        system.deleteOnExit(path)
+        _application_folders[shared] = folder
+    return _application_folders[shared]
