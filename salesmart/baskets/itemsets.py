@@ -24,12 +24,14 @@ def frequent_itemsets(
     Baskets are cut down to the frequent products before they are gathered. That bounds a basket
     by the mean basket size over ``min_support``, however long its bill is.
     """
+    tasks = shuffle_partitions(lines.sparkSession)
     contents = basket_contents(lines)
     all_baskets = count_baskets(contents)
     least = max(min_baskets, math.ceil(min_support * all_baskets))
     frequent = materialize(contents.groupBy("product_code").count().where(F.col("count") >= least))
     baskets = materialize(
         join_lookup(contents, frequent, ["product_code"], "left_semi")
+        .repartition(tasks, *BILL_KEY)
         .groupBy(*BILL_KEY)
         .agg(F.collect_list("product_code").alias("items"))
         .where(F.size("items") > 1)
@@ -37,7 +39,7 @@ def frequent_itemsets(
     )
     # The miner rounds its share up to a count; half a basket less is safe from binary fractions.
     share = min(1.0, (least - 0.5) / max(baskets.count(), 1))
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(lines.sparkSession))
+    miner = FPGrowth(minSupport=share, numPartitions=tasks)
     found = miner.fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= least)).select(
         F.sort_array("items").alias("itemset"),

@@ -18,6 +18,10 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
 # What may stand between an opening quote and its closing quote.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+# A separator and the field after it. An unclosed quote runs to the end of the line.
+_FIELD = '{0}("' + _QUOTED_TEXT + '(?:"[^{0}]*+)?|[^{0}]*+)'
+# The opening quote, the first of a doubled quote, or the closing quote, and the text up to the next.
+_SPECIAL_QUOTE = r'(?s)\G"((?<=\A")[^"]*|"[^"]*|.*)'
 
 
 def dialect_of(header: Column) -> Column:
@@ -31,13 +35,10 @@ def dialect_of(header: Column) -> Column:
 
 def split_fields(line: Column, dialect: Column) -> Column:
     """The fields of a line, still in their quotes. Lines without quotes take a plain split."""
-
-    def split_at(separator: str) -> Column:
-        field = f'{separator}("{_QUOTED_TEXT}(?:"[^{separator}]*+)?|[^{separator}]*+)'
-        quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
-        return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
-
-    return F.when(dialect == SEMICOLON, split_at(";")).otherwise(split_at(","))
+    separator = F.when(dialect == SEMICOLON, ";").otherwise(",")
+    field = F.when(dialect == SEMICOLON, _FIELD.format(";")).otherwise(_FIELD.format(","))
+    quoted = F.regexp_extract_all(F.concat(separator, line), field, 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
 
 
 def is_malformed(fields: Column, header_width: Column) -> Column:
@@ -49,10 +50,7 @@ def is_malformed(fields: Column, header_width: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of a field. A quote is special only where it opens the field."""
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, parts, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, _SPECIAL_QUOTE, "$1")).otherwise(field)
 
 
 def field_at(fields: Column, position: Column) -> Column:
@@ -61,4 +59,4 @@ def field_at(fields: Column, position: Column) -> Column:
 
 
 def unless_null_token(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(F.find_in_set(text, F.lit(",".join(NULL_TOKENS))) == 0, text)

@@ -75,7 +75,13 @@ def read_delivery(folder: LandingFolder, files: DataFrame | None = None) -> Deli
     parsed = parsed.withColumn("header_rows", F.lit(1))
     if from_parquet is not None:
         parsed = parsed.union(from_parquet.withColumn("header_rows", F.lit(0)))
-    parsed = materialize(parsed)
+    problem = F.col("problem")
+    parsed = materialize(parsed).withColumns(
+        {
+            "fault": F.when(problem != MALFORMED_ROW, BAD_VALUE).otherwise(problem),
+            "bad_column": F.when(problem != MALFORMED_ROW, problem),
+        }
+    )
 
     splits = materialize(_summarize_splits(parsed))
     rows = (

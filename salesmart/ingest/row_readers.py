@@ -1,7 +1,10 @@
 """Typed rows from inspected landing files, each marked with what is wrong with it, if anything.
 
+A row has the canonical columns and a ``problem``: null, ``malformed_row``, or the name of its first
+column with a bad value. A CSV row with a problem keeps its ``raw_text``.
+
 Files are read by Spark's splittable sources, so a huge file is shared among many tasks. A row's
-place in its file is the start of its split, and a sequence number that counts up within the split.
+place in its file is ``split_start`` and ``seq``, a number that counts up within the split.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import csv_text, parsing
 from salesmart.operators.joins import join_lookup
-from salesmart.schema import INT, LINE_COLUMNS, LINE_SCHEMA, LONG, TEXT, TILL_TIME, struct_of
+from salesmart.schema import INT, LINE_COLUMNS, LINE_SCHEMA, TEXT, TILL_TIME
 from salesmart.sources.landing import REQUIRED_COLUMNS, LandingFolder, column_position
 
 MALFORMED_ROW = "malformed_row"
@@ -25,10 +28,6 @@ BAD_VALUE = "bad_value"
 # The columns that must parse, in the order in which a bad one is named.
 TYPED_COLUMNS = ("line_no", "qty", "unit_price", "ts")
 
-ROW_SCHEMA = struct_of(
-    LINE_SCHEMA, split_start=LONG, seq=LONG, fault=TEXT, bad_column=TEXT, raw_text=TEXT
-)
-
 # The Spark type in which to read a Parquet column, by its Arrow type without parameters.
 # Timestamps are read as their raw ticks, which covers nanoseconds and ignores time zones.
 READ_TYPES = {
@@ -76,7 +75,7 @@ def csv_lines(folder: LandingFolder, files: DataFrame) -> DataFrame:
 
 
 def csv_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
-    """Rows of ``ROW_SCHEMA`` from CSV files of any dialects and column orders, in one scan.
+    """The rows of CSV files of any dialects and column orders, in one scan.
 
     Each file's header is still among them, as its first row.
     """
@@ -118,7 +117,7 @@ def has_readable_types() -> Column:
 
 
 def parquet_rows(folder: LandingFolder, files: DataFrame) -> DataFrame | None:
-    """Rows of ``ROW_SCHEMA`` from Parquet files, in one scan per layout; None without files."""
+    """The rows of Parquet files, in one scan per layout; None without files."""
     names_by_layout = defaultdict(list)
     for name, scan_name, layout in files.select("source_file", "scan_name", parquet_layout()).collect():
         names_by_layout[tuple(layout)].append((name, scan_name))
@@ -193,19 +192,17 @@ def _judged(
     rows: DataFrame, parsed: Mapping[str, Column], malformed: Column, raw_text: Column
 ) -> DataFrame:
     """Put the ``parsed`` values in place of the written ones, noting the first that failed."""
-    failures = [
-        F.when(F.col(name).isNotNull() & F.col(f"parsed_{name}").isNull(), name) for name in parsed
-    ]
-    fault = F.when(malformed, MALFORMED_ROW).when(F.col("bad_column").isNotNull(), BAD_VALUE)
+    problem = F.when(malformed, MALFORMED_ROW)
+    for name in parsed:
+        problem = problem.when(F.col(name).isNotNull() & F.col(f"parsed_{name}").isNull(), name)
     return (
         rows.withColumns({f"parsed_{name}": value for name, value in parsed.items()})
-        .withColumn("bad_column", F.when(~malformed, F.coalesce(*failures)))
+        .withColumn("problem", problem)
         .select(
             *(F.col(f"parsed_{name}").alias(name) if name in parsed else name for name in LINE_COLUMNS),
             "split_start",
             "seq",
-            fault.alias("fault"),
-            "bad_column",
-            F.when(fault.isNotNull(), raw_text).cast(TEXT).alias("raw_text"),
+            "problem",
+            F.when(F.col("problem").isNotNull(), raw_text).cast(TEXT).alias("raw_text"),
         )
     )

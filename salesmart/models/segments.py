@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -44,7 +45,7 @@ class Segments:
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Each of the :func:`bill_profiles` with its nearest ``segment``."""
-        return profiles.select(*BILL_KEY, "sale_lines", _nearest(self.centres).segment.alias("segment"))
+        return _with_nearest(profiles, self.centres).select(*BILL_KEY, "sale_lines", "segment")
 
 
 def categories_of(products: DataFrame) -> list[int | None]:
@@ -86,24 +87,35 @@ def refill_centres(distinct: DataFrame, centres: list, count: int) -> list:
     mean = F.array(*(F.sum(F.col("profile")[i] * F.col("bills")) / F.sum("bills") for i in width))
     sizes = None
     for _ in range(MAX_ITERATIONS):
-        found = sorted(distinct.groupBy(_nearest(centres).segment).agg(F.sum("bills"), mean).collect())
+        found = sorted(_with_nearest(distinct, centres).groupBy("segment").agg(F.sum("bills"), mean).collect())
         centres = [centre for _, _, centre in found]
         if len(centres) < count:
-            centres.append(distinct.orderBy(F.desc(_nearest(centres).distance), "profile").first().profile)
+            centres.append(_with_nearest(distinct, centres).orderBy(F.desc("distance"), "profile").first().profile)
         elif sizes == [bills for _, bills, _ in found]:
             break
         sizes = [bills for _, bills, _ in found]
     return centres
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """The squared ``distance`` from ``profile`` to its nearest centre, and that ``segment``."""
-    options = []
-    for segment, centre in enumerate(centres or [[]]):
-        squares = [f"pow(profile[{index}] - {share!r}D, 2)" for index, share in enumerate(centre)]
-        distance = F.expr(" + ".join(squares) or "0D")
-        options.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
-    return F.array_min(F.array(*options))
+def _with_nearest(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add each profile's nearest ``segment`` and the squared ``distance`` to its centre.
+
+    A bill has few categories, so a centre's own length is corrected in just those.
+    """
+    profile = F.col("profile")
+    present = F.array_compact(F.transform(profile, lambda share, index: F.when(share > 0, index)))
+
+    def option(centre: Column, segment: Column) -> Column:
+        lengths = F.lit([float(sum(share * share for share in one)) for one in centres] or [0.0])
+        distance = F.aggregate(
+            "present", lengths[segment], lambda total, i: total + profile[i] * (profile[i] - 2 * centre[i])
+        )
+        return F.struct(distance.alias("distance"), segment.alias("segment"))
+
+    options = F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), option)
+    return profiles.withColumn("present", present).withColumn("nearest", F.array_min(options)).select(
+        *profiles.columns, "nearest.*"
+    )
 
 
 def _in_order(categories: set[int | None]) -> list[int | None]:

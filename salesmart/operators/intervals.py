@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from salesmart.functions.calendar import Period
-from salesmart.operators.joins import join_lookup, measured
+from salesmart.operators.joins import join_lookup
+from salesmart.workspace import materialize
+
+# Beyond this many intervals, a key's rows are compared only with the intervals near their day.
+LONG_HISTORY = 256
+SLOT_DAYS = 16
 
 
 class Bounds(NamedTuple):
@@ -52,8 +57,33 @@ def join_in_force(
     The key drives the join and the dates are its residual condition. A gap matches nothing and
     an overlap matches several times. The bounds are left out of the result.
     """
-    joined = join_lookup(rows, measured(history), [key], how, where=bounds.cover(F.col(day)))
-    return joined.drop(*bounds)
+    history, keys = materialize(history), [key]
+    long_histories = history.groupBy(key).count().where(F.col("count") > LONG_HISTORY).select(key)
+    if not long_histories.isEmpty():
+        rows, history = _cut_into_slots(rows, history, materialize(long_histories), bounds, day)
+        keys.append("_slot")
+    return join_lookup(rows, history, keys, how, where=bounds.cover(F.col(day))).drop(*bounds, "_slot")
+
+
+def _cut_into_slots(
+    rows: DataFrame, history: DataFrame, long_keys: DataFrame, bounds: Bounds, day: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``_slot``: a stretch of the calendar for ``long_keys``, else a constant."""
+
+    def slot(of: Column) -> Column:
+        return F.floor(F.unix_date(of) / SLOT_DAYS)
+
+    def slotted(side: DataFrame, value: Column) -> DataFrame:
+        marked = join_lookup(side, long_keys.withColumn("_long", F.lit(True)), long_keys.columns, "left")
+        return marked.select(*side.columns, value.alias("_slot"))
+
+    # Open ends would make thousands of slots, so intervals are clipped to the days that occur.
+    least, greatest = rows.agg(F.min(slot(F.col(day))), F.max(slot(F.col(day)))).first()
+    first = F.greatest(slot(F.col(bounds.start)), F.lit(least or 0))
+    last = F.least(slot(F.date_sub(bounds.end, 1)), F.lit(greatest or 0))
+    slots = F.when(F.isnull("_long"), F.array(F.lit(0))).when(first <= last, F.sequence(first, last))
+    own_slot = F.when(F.isnull("_long"), 0).otherwise(slot(F.col(day)))
+    return slotted(rows, own_slot), materialize(slotted(history, F.explode(slots)))
 
 
 def coverage(

@@ -9,15 +9,27 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"-- include (\w+)/(\w+)$", re.MULTILINE)
 
 
+def has_portable_sql(query: Callable) -> bool:
+    return _file_of(query).is_file()
+
+
 def portable_sql(query: Callable) -> str:
     """The statement of a function from one of the ``queries`` modules."""
-    return _load(query.__module__.split(".")[-2], query.__name__)
+    return _expand(_file_of(query))
+
+
+def _file_of(query: Callable) -> Traversable:
+    return _file(query.__module__.split(".")[-2], query.__name__)
+
+
+def _file(package: str, name: str) -> Traversable:
+    return resources.files(f"salesmart.{package}").joinpath("sql", f"{name}.sql")
 
 
-def _load(package: str, name: str) -> str:
-    text = resources.files(f"salesmart.{package}").joinpath("sql", f"{name}.sql").read_text("utf-8")
-    return _INCLUDE.sub(lambda found: _load(*found.groups()), text)
+def _expand(file: Traversable) -> str:
+    return _INCLUDE.sub(lambda found: _expand(_file(*found.groups())), file.read_text("utf-8"))

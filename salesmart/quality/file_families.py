@@ -35,7 +35,10 @@ def _set_id(member: str) -> Column:
 
 def _circle_members(lines: DataFrame) -> DataFrame:
     """``circle``, its ``size`` and ``anchor``, and ``source_file``. Equal circles come only once."""
-    holders = lines.select(*LINE_KEY, "source_file").dropna().distinct()
+    held = lines.select(*LINE_KEY, "source_file").dropna().withColumn("key_hash", F.xxhash64(*LINE_KEY))
+    # Most keys come once, and shuffling their hashes alone is enough to rule them out.
+    repeated = materialize(held.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    holders = materialize(join_lookup(held, repeated, ["key_hash"], "left_semi").drop("key_hash").distinct())
     circles = materialize(
         holders.groupBy(*LINE_KEY)
         .agg(
@@ -45,8 +48,7 @@ def _circle_members(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("size") > 1)
     )
-    members = join_lookup(lines.select(*LINE_KEY, "source_file"), circles, LINE_KEY)
-    return materialize(members.drop(*LINE_KEY).distinct())
+    return materialize(join_lookup(holders, circles, LINE_KEY).drop(*LINE_KEY).distinct())
 
 
 def _count_links(members: DataFrame) -> DataFrame:

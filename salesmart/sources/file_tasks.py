@@ -7,6 +7,7 @@ so executors need only PyArrow.
 from __future__ import annotations
 
 import io
+import shutil
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -26,7 +27,7 @@ PEEK_SCHEMA = "header string, stored_columns array<struct<name: string, kind: st
 _STORED_COLUMNS = pa.list_(pa.struct([("name", pa.string()), ("kind", pa.string())]))
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-COPY_BLOCK_BYTES = 8 << 20
+COPY_BLOCK_BYTES = 1 << 20
 
 
 def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -85,45 +86,67 @@ def copy_files(
     target = open_folder(target_uri)
     for batch in batches:
         for name, copy in zip(batch["source_file"].to_pylist(), batch["scan_name"].to_pylist()):
-            with system.open_input_file(f"{folder}/{name}") as file, _new_file(*target, copy) as out:
-                while block := file.read(COPY_BLOCK_BYTES):
-                    out.write(block)
+            with _new_file(*target, copy) as out:
+                _copy(system, f"{folder}/{name}", out)
         yield batch
 
 
-def write_text_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write ``(file_name, line)`` rows, sorted by file, as text files. Null lines are skipped."""
-    folder = open_folder(uri)
-    for name, pieces in _by_file(batches):
-        with _new_file(*folder, name) as out:
-            for piece in pieces:
-                out.write("".join(f"{line}\n" for line in piece[0].drop_null().to_pylist()).encode())
-        yield pa.record_batch({"file_name": [name]})
+def write_pieces(uri: str, as_text: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write sorted ``(piece, columns...)`` rows, a batch at a time, as one file per ``piece``.
 
+    A text piece has one column of lines, of which the nulls are skipped. Yields each ``piece``
+    with the name that it is ``stored_as``.
+    """
+    system, folder = open_folder(uri)
+    for piece, runs in groupby(_runs(batches), key=itemgetter(0)):
+        stored_as = uuid.uuid4().hex
+        with system.open_output_stream(f"{folder}/{stored_as}") as out:
+            (_write_text if as_text else _write_parquet)(out, map(itemgetter(1), runs))
+        yield pa.record_batch({"piece": [piece], "stored_as": [stored_as]})
+
+
+def join_pieces(
+    source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Make each ``file_name`` out of its stored ``pieces``, in their order."""
+    system, folder = open_folder(source_uri)
+    target = open_folder(target_uri)
+    for batch in batches:
+        for file in batch.to_pylist():
+            paths = [f"{folder}/{name}" for name in file["pieces"]]
+            with _new_file(*target, file["file_name"]) as out:
+                if file["as_text"] or len(paths) == 1:
+                    for path in paths:
+                        _copy(system, path, out)
+                else:
+                    readers = (pq.ParquetFile(path, filesystem=system) for path in paths)
+                    _write_parquet(out, chain.from_iterable(reader.iter_batches() for reader in readers))
+        yield batch
 
-def write_parquet_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write ``(file_name, columns...)`` rows, sorted by file, as Parquet files."""
-    folder = open_folder(uri)
-    for name, pieces in _by_file(batches):
-        first = next(pieces)
-        with _new_file(*folder, name) as out, pq.ParquetWriter(out, first.schema) as writer:
-            for piece in chain([first], pieces):
-                writer.write_batch(piece)
-        yield pa.record_batch({"file_name": [name]})
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["piece"])
+        ends = runs.run_ends.to_pylist()
+        for piece, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield piece, batch.drop_columns("piece").slice(start, end - start)
+
+
+def _write_text(out: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
+    for batch in batches:
+        out.write("".join(f"{line}\n" for line in batch[0].drop_null().to_pylist()).encode())
 
 
-def _by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
-    """Regroup sorted batches by file, lazily, so that a file is never held in memory whole."""
+def _write_parquet(out: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
+    first = next(batches)
+    with pq.ParquetWriter(out, first.schema) as writer:
+        for batch in chain([first], batches):
+            writer.write_batch(batch)
 
-    def pieces() -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["file_name"])
-            ends = runs.run_ends.to_pylist()
-            for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                yield name, batch.drop_columns("file_name").slice(start, end - start)
 
-    for name, group in groupby(pieces(), key=itemgetter(0)):
-        yield name, map(itemgetter(1), group)
+def _copy(system: pafs.FileSystem, path: str, out: pa.NativeFile) -> None:
+    with system.open_input_file(path) as file:
+        shutil.copyfileobj(file, out, COPY_BLOCK_BYTES)
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart import filesystem
 from salesmart.schema import (
@@ -53,6 +54,8 @@ TABLE_SCHEMAS = {
     **MASTER_SCHEMAS,
 }
 
+# A file's positions never repeat, so a piece has at most 2^16 rows.
+PIECE_POSITION_BITS = 16
 DELIVERIES = 3
 
 
@@ -76,23 +79,17 @@ class Snapshot:
     def restore_landing(
         self, archives: Sequence[str] = (*CSV_ARCHIVES, *PARQUET_ARCHIVES)
     ) -> LandingFolder:
-        """Write the archived files out again. A task streams the rows of each to its file."""
-        folder = scratch_folder(self.spark, "landing")
-        uri = filesystem.qualified_uri(self.spark, folder)
-        written = []
-        for name in archives:
-            rows = self.table(name)
-            position = rows.columns[1]
-            write = (
-                file_tasks.write_text_files if name in CSV_ARCHIVES else file_tasks.write_parquet_files
-            )
-            written.append(
-                rows.repartition("file_name")
-                .sortWithinPartitions("file_name", position)
-                .drop(position)
-                .mapInArrow(partial(write, uri), "file_name string")
-            )
-        reduce(DataFrame.union, written).write.format("noop").mode("append").save()
+        """Write the archived files out again: first in pieces of bounded length, then put together."""
+        workshop, folder = (scratch_folder(self.spark, label) for label in ("pieces", "landing"))
+        source, target = (filesystem.qualified_uri(self.spark, path) for path in (workshop, folder))
+        in_order = F.sort_array(F.collect_list(F.struct("piece_no", "stored_as"))).stored_as
+        files = (
+            reduce(DataFrame.union, [self._write_pieces(name, source) for name in archives])
+            .repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+            .groupBy("file_name", "as_text")
+            .agg(in_order.alias("pieces"))
+        )
+        files.mapInArrow(partial(file_tasks.join_pieces, source, target), files.schema).count()
         return LandingFolder(self.spark, folder)
 
     def restore_finance_sheet(self) -> str:
@@ -128,6 +125,25 @@ class Snapshot:
         lines.repartitionByRange(files, "received_at", "source_file", "source_row").write.parquet(outbox)
         return self._deliver(outbox, suffix=".parquet")
 
+    def _write_pieces(self, archive: str, uri: str) -> DataFrame:
+        rows = self.table(archive)
+        _, position, *contents = rows.columns
+        as_text = archive in CSV_ARCHIVES
+        piece = F.concat_ws("/", "file_name", F.shiftright(position, PIECE_POSITION_BITS))
+        return (
+            rows.withColumn("piece", piece)
+            .repartition("piece")
+            .sortWithinPartitions("piece", position)
+            .select("piece", *contents)
+            .mapInArrow(partial(file_tasks.write_pieces, uri, as_text), "piece string, stored_as string")
+            .select(
+                F.substring_index("piece", "/", 1).alias("file_name"),
+                F.substring_index("piece", "/", -1).cast(LONG).alias("piece_no"),
+                F.lit(as_text).alias("as_text"),
+                "stored_as",
+            )
+        )
+
     def _deliver(self, outbox: str, suffix: str = "") -> Iterator[str]:
         inbox = scratch_folder(self.spark, "inbox")
         outbox_uri = filesystem.qualified_uri(self.spark, outbox)

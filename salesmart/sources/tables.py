@@ -76,7 +76,7 @@ class ParquetTable:
         Spark clears the folder first, so input that may fail to be read should be stored before.
         ``written`` gets the number of ``rows``, counted in the last stage, where retries count once.
         """
-        rows = self._rebalanced(rows)
+        rows = self._arranged(rows)
         if written is not None:
             rows = rows.observe(written, F.count("*").alias("rows"))
         self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.root)
@@ -88,7 +88,7 @@ class ParquetTable:
         # Hadoop commits all it finds under the job's attempt number, which is 0 by default. A
         # number of its own keeps this append from publishing the leftovers of a killed one.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(self._rebalanced(rows))
+        writer = self._writer(self._arranged(rows))
         writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.root)
 
     def overwrite_partition(self, values: PartitionValues, rows: DataFrame) -> None:
@@ -140,7 +140,8 @@ class ParquetTable:
         counting = rows.groupBy(*self.partition_by).agg(F.count("*").alias("_rows"))
         sizes = counting.collect()
 
-        sized = rows.join(local_frame(self.spark, sizes, counting.schema), list(self.partition_by))
+        one_per_folder = F.broadcast(local_frame(self.spark, sizes, counting.schema))
+        sized = rows.join(one_per_folder, list(self.partition_by))
         file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("_rows") / self.rows_per_file))
         writer = self._writer(sized.repartition(*self.partition_by, file_no))
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root)
@@ -152,12 +153,15 @@ class ParquetTable:
                 nothing.mode("overwrite").parquet(self.partition_folder(values))
         filesystem.rename(self.spark, marker, filesystem.join(entry, APPLIED))
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows. Adaptive execution splits those too large for one task."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Even ranges of the sort order: a small partition gets one file, a hot one many tasks."""
+        if not self.partition_by:
+            return rows
+        return rows.repartitionByRange(*self.partition_by, *nulls_last(*self.sort_by))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *nulls_last(*self.sort_by))
-        return rows.write.options(**filesystem.NO_CHECKSUM_FILES).partitionBy(*self.partition_by)
+        writer = rows.write.options(maxRecordsPerFile=self.rows_per_file, **filesystem.NO_CHECKSUM_FILES)
+        return writer.partitionBy(*self.partition_by)

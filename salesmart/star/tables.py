@@ -15,7 +15,7 @@ from salesmart.functions.calendar import Period, date_key, month_key
 from salesmart.maintenance.changes import late_lines
 from salesmart.pricing.lookups import with_version
 from salesmart.quality.masters import overlapping_versions
-from salesmart.schema import LINE_COLUMNS
+from salesmart.schema import LINE_COLUMNS, LINE_KEY
 from salesmart.session import run_together
 from salesmart.sources.masters import Masters
 from salesmart.sources.warehouse import Warehouse
@@ -36,6 +36,7 @@ DIMENSION_KEYS = {
     DIM_DATE: "date_key",
 }
 STAR_TABLES = (*DIMENSION_KEYS, FACT_SALES)
+FACT_ORDER = ("date_key", *LINE_KEY)
 
 
 class StarSchemaError(RuntimeError):
@@ -77,7 +78,7 @@ def save_facts(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> N
     run_together(
         warehouse.spark,
         [
-            partial(warehouse.save, FACT_SALES, fact_rows(lines, products), ["month_key"], ["date_key"]),
+            partial(warehouse.save, FACT_SALES, fact_rows(lines, products), ["month_key"], FACT_ORDER),
             partial(warehouse.save, DIM_DATE, calendar_rows(lines)),
         ],
     )

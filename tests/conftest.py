@@ -41,3 +41,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return snapshots.write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def data_dir(request) -> str:
+    """Each of a hostile and a lifelike snapshot."""
+    return request.getfixturevalue(request.param)

@@ -14,10 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from salesmart.sources.snapshot import TABLE_SCHEMAS
 
 OPEN_END = date(9999, 12, 31)
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 STORES = ["S01", "S01", "S01", "s01", "007", "a b=%41", "स्टोर"]
 CODES = [f"P{number}" for number in range(1, 25)]
-ODD_CODES = [None, "", "p1", "P1 ", "unknown", "\U0001f600", "￮"]
+ODD_CODES = [None, "", "p1", "P1 ", "unknown", "\U0001f600", "\N{HALFWIDTH WHITE CIRCLE}"]
 TYPES = ["SALE"] * 9 + ["sale", "RETURN", "Return", "DISCOUNT", "discount", "VOID", "SALE ", "", None]
 QUANTITIES = ["1", "1", "1", "2", "3", "0.005", "0.333", "0", "-1", "-2.5", "12345.678", None]
 PRICES = ["10", "10", "12", "8", "12.0001", "0.0001", "1.005", "0", "-3.3333", "9876543.2109", None]
@@ -139,7 +140,7 @@ def _landing_tables(rng: random.Random) -> dict[str, list[tuple]]:
     stems += ["SALES_S01", "SALES__20241001", "SALES_S01_20240230", "SALES_S01_2024101", "SALES-S01-20241001"]
     files = {f"{stem}.{rng.choice(['csv', 'csv', 'CSV'])}": _csv_file(rng) for stem in stems}
     files |= {"notes.txt": ["a;b"], "SALES_S01_20241006.csv.tmp": _csv_file(rng)}
-    files |= {"SALES_S01_20241007.csv": [None], "SALES_S01_20241008.csv": ["﻿", "\r", ""]}
+    files |= {"SALES_S01_20241007.csv": [None], "SALES_S01_20241008.csv": [BYTE_ORDER_MARK, "\r", ""]}
 
     plain, alias = [], []
     for stem in rng.sample(stems, 16) + ["_S01_20241009"]:
@@ -194,5 +195,5 @@ def _csv_file(rng: random.Random) -> list[str | None]:
         lines += [line, *rng.choice([[]] * 9 + [[""], [None]])]
     ending = rng.choice(["", "\r"])
     lines = [line if line is None else line + ending for line in rng.choice([[], [], [""]]) + lines]
-    lines[0] = rng.choice(["", "﻿"]) + lines[0]
+    lines[0] = rng.choice(["", BYTE_ORDER_MARK]) + lines[0]
     return lines
