@@ -1,4 +1,4 @@
-"""The queries that run on a snapshot folder, by name."""
+"""The reports and snapshot queries by name, as the command line offers them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,62 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.baskets import affinity, itemsets
+from salesmart.maintenance import changes
+from salesmart.marts import bills, products, stores
+from salesmart.models import categories, suspects
+from salesmart.pricing import effects, lookups, price_lists
+from salesmart.quality import completeness, file_families, lines, masters, resends
+from salesmart.revenue import gaps, restatements
+from salesmart.sketches import estimates, sampling
+
+LAKE, INCOMING, FINANCE = "lake_lines", "incoming_lines", "finance_monthly"
+STORES, PRODUCTS, CATEGORIES, PRICES = "stores", "products", "product_categories", "price_revisions"
+
+# Each report's function, and the tables that it takes.
+REPORTS = {
+    "allocate_bill_discounts": (bills.allocate_discounts, LAKE),
+    "approx_bill_value_quantiles": (estimates.bill_value_quantiles, LAKE),
+    "approx_heavy_products": (estimates.heavy_products, LAKE),
+    "audit_sample_bills": (sampling.sample_bills, LAKE),
+    "bill_totals": (bills.bill_totals, LAKE),
+    "billed_vs_list_price": (effects.billed_vs_list_price, LAKE, PRODUCTS, PRICES),
+    "category_restatement": (restatements.category_restatement, LAKE, PRODUCTS),
+    "changed_partitions": (changes.partition_changes, LAKE, INCOMING),
+    "daily_store_sales": (stores.daily_store_sales, LAKE),
+    "delivery_report": (resends.delivery_report, LAKE, INCOMING),
+    "explain_reconciliation_gaps": (gaps.explain_gaps, LAKE, INCOMING, FINANCE),
+    "flag_suspect_bills": (suspects.score_bills, LAKE, PRODUCTS, PRICES),
+    "frequent_itemsets": (itemsets.frequent_itemsets, LAKE),
+    "hourly_store_traffic": (stores.hourly_traffic, LAKE),
+    "incomplete_bills": (completeness.incomplete_bills, LAKE),
+    "infer_product_category": (categories.infer_categories, LAKE, PRODUCTS),
+    "lake_column_profile": (lines.column_profile, LAKE),
+    "late_line_restatement": (restatements.late_line_restatement, LAKE, INCOMING),
+    "line_rule_violations": (lines.rule_violations, LAKE),
+    "master_interval_audit": (masters.master_interval_audit, PRODUCTS, PRICES),
+    "match_returns_to_sales": (bills.match_returns, LAKE),
+    "missing_store_days": (completeness.missing_store_days, LAKE, STORES),
+    "price_change_impact": (effects.price_change_impact, LAKE, PRODUCTS, PRICES),
+    "price_elasticity": (effects.price_elasticity, LAKE),
+    "price_timeline": (price_lists.price_timeline, PRODUCTS, PRICES),
+    "priced_lines": (lookups.priced_lines, LAKE, PRODUCTS, PRICES, CATEGORIES),
+    "product_abc_classes": (products.abc_classes, LAKE),
+    "product_affinity_groups": (affinity.affinity_groups, LAKE),
+    "product_basket_rank": (affinity.basket_rank, LAKE),
+    "product_pair_affinity": (affinity.pair_affinity, LAKE),
+    "resend_conflicts": (resends.resend_conflicts, LAKE, INCOMING),
+    "resend_file_families": (file_families.file_families, LAKE, INCOMING),
+    "reused_bill_numbers": (resends.reused_bill_numbers, LAKE, INCOMING),
+    "revenue_cube": (products.revenue_cube, LAKE, PRODUCTS),
+    "revenue_measure_bridge": (restatements.measure_bridge, LAKE, STORES, PRODUCTS, CATEGORIES),
+    "store_day_anomalies": (completeness.store_day_anomalies, LAKE),
+    "store_monthly_scorecard": (stores.monthly_scorecard, LAKE),
+    "top_products_by_category": (products.top_products_by_category, LAKE, PRODUCTS),
+    "unmatched_sales": (masters.unmatched_sales, LAKE, STORES, PRODUCTS, CATEGORIES, PRICES),
+    "unsold_products": (products.unsold_products, LAKE, PRODUCTS),
+}
+
 PACKAGES = (
     "ingest",
     "maintenance",

@@ -75,22 +75,3 @@ def net_amounts_by_type() -> dict[str, Column]:
         f"{line_type.lower()}_amount": F.when(has_type(line_type), signed_amount())
         for line_type in REVENUE_TYPES
     }
-
-
-def as_integer(value: Column, scale: int) -> Column:
-    """A decimal of ``scale`` places, counted in its smallest unit."""
-    return (value * F.lit(10**scale)).cast("decimal(38,0)")
-
-
-def floor_divide(dividend: Column, divisor: Column) -> Column:
-    """Exact division of non-negative whole decimals, rounded down.
-
-    Spark's own decimal division rounds to a few places, which can tip a later rounding over.
-    """
-    return ((dividend - dividend % divisor) / divisor).cast("decimal(38,0)")
-
-
-def round_divide(dividend: Column, divisor: Column) -> Column:
-    """Exact division of a whole decimal by a positive one, halves away from zero."""
-    magnitude = floor_divide(F.abs(dividend) * 2 + divisor, divisor * 2)
-    return F.when(dividend < 0, -magnitude).otherwise(magnitude)

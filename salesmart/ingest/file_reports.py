@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.amounts import money, net_amount
 from salesmart.functions.file_names import CSV, name_order
 from salesmart.ingest.normalize import Delivery
+from salesmart.operators.dedup import keep_first
 from salesmart.operators.ordering import number_rows
+from salesmart.schema import LINE_KEY
 from salesmart.sources.landing import REQUIRED_COLUMNS, LandingFolder, missing_columns
 
 PREVIEW_ROWS = 3
@@ -68,3 +71,21 @@ def normalization_report(delivery: Delivery) -> DataFrame:
 def file_preview(delivery: Delivery, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first few normalised lines of every good file."""
     return delivery.lines().where(F.col("source_row") <= rows)
+
+
+def load_balance(delivery: Delivery) -> DataFrame:
+    """Control totals per good file, so that a store can tie its till's totals to the lake."""
+
+    def totals(lines: DataFrame, state: str) -> DataFrame:
+        return lines.groupBy("source_file").agg(
+            F.count("*").alias(f"rows_{state}"), money(F.sum("net")).alias(f"revenue_{state}")
+        )
+
+    sent = delivery.lines().select(*LINE_KEY, "source_file", "source_row", net_amount().alias("net"))
+    return (
+        delivery.files.where(F.col("reason").isNull())
+        .select("source_file")
+        .join(totals(sent, "sent"), "source_file", "left")
+        .join(totals(keep_first(sent), "kept"), "source_file", "left")
+        .fillna(0)
+    )

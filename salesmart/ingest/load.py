@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, fields
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,18 +58,20 @@ class LoadReport:
     lake_rows: int
     checksum: str
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return local_frame(spark, [astuple(self)], REPORT_SCHEMA)
+
+
+REPORT_SCHEMA = struct_of(**{field.name: TEXT if field.type == "str" else LONG for field in fields(LoadReport)})
+
 
 class LoadAudit:
     """The record of finished loads, kept outside the lake. Recording a run again replaces it."""
 
-    _REPORT_SCHEMA = struct_of(
-        **{name: TEXT if name == "checksum" else LONG for name in LoadReport.__dataclass_fields__}
-    )
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._runs = ParquetTable(
-            spark, filesystem.join(root, "runs"), struct_of(self._REPORT_SCHEMA, run=TEXT), ["run"]
+            spark, filesystem.join(root, "runs"), struct_of(REPORT_SCHEMA, run=TEXT), ["run"]
         )
         self._set_aside = ParquetTable(
             spark,
@@ -80,10 +82,10 @@ class LoadAudit:
 
     def record(self, run: str, report: LoadReport, set_aside: DataFrame) -> None:
         self._set_aside.overwrite_partition((run,), set_aside)
-        self._runs.overwrite_partition((run,), local_frame(self.spark, [astuple(report)], self._REPORT_SCHEMA))
+        self._runs.overwrite_partition((run,), report.to_frame(self.spark))
 
     def runs(self) -> DataFrame:
-        return self._runs.read().select("run", *self._REPORT_SCHEMA.names)
+        return self._runs.read().select("run", *REPORT_SCHEMA.names)
 
     def set_aside(self) -> DataFrame:
         return self._set_aside.read().select("run", "source_file", "reason")

@@ -53,11 +53,15 @@ class RawProfile:
         return by_type.unionByName(totals, allowMissingColumns=True)
 
     def errors(self) -> DataFrame:
-        """Every file with an error, numbered in file order. The first few are also logged."""
-        failed = self.files.where(F.col("error").isNotNull()).select("source_file", "error")
-        for name, error in failed.orderBy(*name_order()).take(LOGGED_ERRORS):
+        """Every file with an error, numbered in file order."""
+        return number_rows(self._failed(), name_order(), "error_no")
+
+    def log_first_errors(self, count: int = LOGGED_ERRORS) -> None:
+        for name, error in self._failed().orderBy(*name_order()).take(count):
             log.warning("%s: %s", name, error)
-        return number_rows(failed, name_order(), "error_no")
+
+    def _failed(self) -> DataFrame:
+        return self.files.where(F.col("error").isNotNull()).select("source_file", "error")
 
 
 def profile_csv_files(folder: LandingFolder, resolve_aliases: bool = False) -> RawProfile:

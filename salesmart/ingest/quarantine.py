@@ -16,6 +16,7 @@ from salesmart.sources.warehouse import Warehouse
 USABLE_LINES = "usable_lines"
 QUARANTINED_ROWS = "quarantined_rows"
 QUARANTINED_FILES = "quarantined_files"
+TABLES = (USABLE_LINES, QUARANTINED_ROWS, QUARANTINED_FILES)
 
 
 def quarantine_bad_rows(delivery: Delivery, warehouse: Warehouse) -> None:

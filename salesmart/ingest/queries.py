@@ -90,6 +90,11 @@ def normalization_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_reports.normalization_report(read_delivery(folder))
 
 
+def file_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and net revenue that each good file sends, and how much of both a load keeps."""
+    return file_reports.load_balance(read_delivery(Snapshot(spark, data_dir).restore_landing()))
+
+
 def file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three lines of every good file, for a check by eye."""
     return file_reports.file_preview(read_delivery(Snapshot(spark, data_dir).restore_landing()))
@@ -100,9 +105,17 @@ def profile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_csv_files(Snapshot(spark, data_dir).restore_landing(CSV_ARCHIVES)).metrics()
 
 
+def line_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each line type comes in the readable CSV files, whatever they call the column."""
+    folder = Snapshot(spark, data_dir).restore_landing(CSV_ARCHIVES)
+    return profile_csv_files(folder, resolve_aliases=True).line_type_counts().orderBy("line_type")
+
+
 def file_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV files that cannot be read or have no ``line_type`` column."""
-    return profile_csv_files(Snapshot(spark, data_dir).restore_landing(CSV_ARCHIVES)).errors()
+    profile = profile_csv_files(Snapshot(spark, data_dir).restore_landing(CSV_ARCHIVES))
+    profile.log_first_errors()
+    return profile.errors()
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

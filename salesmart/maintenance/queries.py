@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.calendar import Period
 from salesmart.maintenance import changes, footprint, updates
 from salesmart.maintenance.export import export_period
-from salesmart.operators.dedup import keep_first
+from salesmart.operators.dedup import count_duplicates, keep_first
 from salesmart.operators.joins import join_on
-from salesmart.schema import LINE_COLUMNS, LINE_KEY, NUMBERED_LINE_SCHEMA
+from salesmart.schema import LINE_KEY, NUMBERED_LINE_SCHEMA
 from salesmart.sources.lake import PARTITION_KEY, Partition
 from salesmart.sources.snapshot import Snapshot
 from salesmart.workspace import materialize, scratch_folder
@@ -24,6 +24,11 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.withColumn("duplicates_removed", F.col("copies") - 1).drop("copies")
 
 
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the incoming rows repeat a line key, and how many deduplication would leave."""
+    return count_duplicates(Snapshot(spark, data_dir).table("incoming_lines"))
+
+
 def reload_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the lake by the incoming lines alone, and say what became of each partition."""
     snapshot = Snapshot(spark, data_dir)
@@ -68,7 +73,7 @@ def upsert_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the incoming corrections would change the rows and checksum of each partition."""
     loaded, incoming = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines")
-    return changes.partition_changes(loaded.select(*LINE_COLUMNS), incoming)
+    return changes.partition_changes(loaded, incoming)
 
 
 def lake_count_check(
@@ -78,6 +83,13 @@ def lake_count_check(
     return footprint.count_check(Snapshot(spark, data_dir).restore_lake(), target)
 
 
+def scan_one_partition(
+    spark: SparkSession, data_dir: str, target: Partition = DEFAULT_PARTITION
+) -> DataFrame:
+    """The lines of one store's month, read from the stored lake without touching any other."""
+    return Snapshot(spark, data_dir).restore_lake().read_partition(target)
+
+
 def partition_pruning_savings(
     spark: SparkSession, data_dir: str, target: Partition = DEFAULT_PARTITION
 ) -> DataFrame:

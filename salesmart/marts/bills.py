@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import (
@@ -12,9 +12,7 @@ from salesmart.functions.amounts import (
     PAISA,
     RETURN,
     SALE,
-    as_integer,
     billed_amount,
-    floor_divide,
     has_type,
     is_sale,
     money,
@@ -24,6 +22,7 @@ from salesmart.functions.amounts import (
     sum_where,
 )
 from salesmart.functions.calendar import month_label
+from salesmart.functions.exact import as_integer, floor_share
 from salesmart.operators.asof import join_latest_before
 from salesmart.schema import AMOUNT, BILL_KEY, LINE_KEY
 
@@ -91,12 +90,12 @@ def allocate_discounts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
         .where(F.col("bill_discount") > 0)
     )
 
-    def exact(value):
+    def exact(value: Column) -> Column:
         return as_integer(value, AMOUNT.scale)
 
-    def paise_through(sold_so_far):
+    def paise_through(sold_so_far: Column) -> Column:
         paise = as_integer(F.col("bill_discount"), 2)
-        return floor_divide(paise * sold_so_far, exact(F.col("bill_sold")))
+        return floor_share(paise, sold_so_far, exact(F.col("bill_sold")))
 
     in_block = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     through = F.col("through")

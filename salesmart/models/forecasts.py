@@ -1,8 +1,8 @@
 """Forecasts of store revenue and product demand, tested on the last weeks of the history.
 
-Both are judged by absolute error, which a median minimises, so both take a series' level to be the
-median of its past with the recent past weighing more. Mistyped prices, closed days and festival
-weeks hardly move it.
+Both are judged by absolute error, which a median minimises, so both take a series' level from the
+middle of its past values, with the recent past weighing more. Mistyped prices, closed days and
+festival weeks hardly move it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ class Backtest:
     baseline_error: float
 
 
-def store_revenue_backtest(lines: DataFrame, horizon: int = 28, half_life: float = 56) -> Backtest:
+def store_revenue_backtest(lines: DataFrame, horizon: int = 28, half_life: float = 28) -> Backtest:
     """Forecast each store's last ``horizon`` days from the days before them.
 
     A forecast is the store's level times the chain's factor for that weekday. The baseline is the
@@ -51,7 +51,7 @@ def store_revenue_backtest(lines: DataFrame, horizon: int = 28, half_life: float
     recent_mean = sum_where(F.col("age") < 2 * horizon, F.col("value")) / horizon
     return _evaluate(
         days.where(F.col("age") < horizon)
-        .join(_recent_median(adjusted, "store_id", half_life), "store_id", "left")
+        .join(_recent_level(adjusted, "store_id", half_life, middle=0.5), "store_id", "left")
         .join(past.groupBy("store_id").agg(recent_mean.alias("baseline")), "store_id")
         .join(weekdays, "weekday", "left")
         .select(
@@ -78,7 +78,7 @@ def product_demand_backtest(lines: DataFrame, horizon: int = 4, half_life: float
     last_week = past.where(F.col("age") == horizon).select("product_code", F.col("value").alias("baseline"))
     return _evaluate(
         weeks.where(F.col("age") < horizon)
-        .join(_recent_median(past, "product_code", half_life), "product_code")
+        .join(_recent_level(past, "product_code", half_life, middle=0.1), "product_code")
         .join(last_week, "product_code")
         .select(
             "product_code",
@@ -106,18 +106,21 @@ def _complete_series(totals: DataFrame, key: str, horizon: int) -> DataFrame:
     )
 
 
-def _recent_median(past: DataFrame, key: str, half_life: float) -> DataFrame:
-    """Each series' ``level``: the median of its values, whose weights halve every ``half_life``."""
+def _recent_level(past: DataFrame, key: str, half_life: float, middle: float) -> DataFrame:
+    """Each series' ``level``: the mean of the ``middle`` share of its values, ranked by size.
+
+    A value's weight halves with every ``half_life`` of age. The less the share, the nearer the median.
+    """
     series = Window.partitionBy(key)
-    weight = F.pow(0.5, F.col("age") / half_life)
-    reached = F.sum(weight).over(series.orderBy("value", "age"))
+    weight, reached, total = F.pow(0.5, F.col("age") / half_life), F.col("reached"), F.col("total")
+    inside = F.least(reached, total * (1 + middle) / 2) - F.greatest(reached - weight, total * (1 - middle) / 2)
     return (
         past.dropna(subset="value")
-        .withColumn("reached", reached)
+        .withColumn("reached", F.sum(weight).over(series.orderBy("value", "age")))
         .withColumn("total", F.max("reached").over(series))
-        .where(F.col("reached") * 2 >= F.col("total"))
+        .where(inside > 0)
         .groupBy(key)
-        .agg(F.min("value").alias("level"))
+        .agg((F.sum(F.col("value") * inside) / F.sum(inside)).alias("level"))
     )
 
 

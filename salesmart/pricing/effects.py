@@ -7,17 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.amounts import (
-    PAISA,
-    as_integer,
-    billed_amount,
-    is_sale,
-    money,
-    round_divide,
-    sum_where,
-    units,
-)
+from salesmart.functions.amounts import PAISA, billed_amount, is_sale, money, sum_where, units
 from salesmart.functions.calendar import Period, month_label
+from salesmart.functions.exact import as_integer, round_divide
 from salesmart.operators.intervals import REVISION, join_in_force
 from salesmart.operators.joins import join_on
 from salesmart.pricing.lookups import list_prices

@@ -41,6 +41,12 @@ def apply_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.apply_price_changes(warehouse, revisions, changes)
 
 
+def rejected_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending price changes that a merge would turn down, each with its reason."""
+    judged = history.judge_changes(*Snapshot(spark, data_dir).tables("price_revisions", "price_changes"))
+    return judged.dropna(subset="reason")
+
+
 def billed_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each store's tills charged below or above the list price, by month."""
     return effects.billed_vs_list_price(*Snapshot(spark, data_dir).tables("lake_lines", *PRICE_MASTERS))

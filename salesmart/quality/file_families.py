@@ -16,9 +16,9 @@ from salesmart.schema import LINE_KEY
 from salesmart.workspace import materialize
 
 
-def file_families(lines: DataFrame) -> DataFrame:
+def file_families(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each linked file with its ``family`` (the first file), ``family_files`` and ``linked_files``."""
-    members = _circle_members(lines)
+    members = _circle_members(loaded.unionByName(incoming, allowMissingColumns=True))
     ties = members.select(F.col("source_file").alias("src"), F.col("anchor").alias("dst"))
     families = connected_components(ties.where("src != dst"), name_order).select(
         F.col("node").alias("source_file"),

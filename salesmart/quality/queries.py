@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.quality import completeness, lines, masters, resends
 from salesmart.quality.file_families import file_families
-from salesmart.schema import LINE_COLUMNS
 from salesmart.sources.snapshot import Snapshot
 
 
@@ -20,12 +19,12 @@ def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reused_bill_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill numbers that a store used on several days, among loaded and incoming lines."""
-    return resends.reused_bill_numbers(_all_lines(Snapshot(spark, data_dir)))
+    return resends.reused_bill_numbers(*Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines"))
 
 
 def resend_file_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of files that share lines, and so should be reviewed and reloaded together."""
-    return file_families(_all_lines(Snapshot(spark, data_dir)))
+    return file_families(*Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines"))
 
 
 def missing_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,3 @@ def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that master data drops from the revenue reports or multiplies in them."""
     names = ("lake_lines", "stores", "products", "product_categories", "price_revisions")
     return masters.unmatched_sales(*Snapshot(spark, data_dir).tables(*names))
-
-
-def _all_lines(snapshot: Snapshot) -> DataFrame:
-    return snapshot.table("lake_lines").union(snapshot.table("incoming_lines").select(*LINE_COLUMNS))

@@ -66,8 +66,9 @@ def resend_conflicts(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def reused_bill_numbers(lines: DataFrame) -> DataFrame:
+def reused_bill_numbers(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
     """Bill numbers that a store used on several days, and the lines that the dateless key loses."""
+    lines = loaded.select(*LINE_KEY, "business_date").union(incoming.select(*LINE_KEY, "business_date"))
     spans = (
         lines.dropna(subset="bill_no")
         .groupBy(*BILL_KEY)
@@ -77,7 +78,7 @@ def reused_bill_numbers(lines: DataFrame) -> DataFrame:
     # Distinct counts are dear, so they are taken over the few reused bills only.
     dated_numbers = F.count_distinct(F.struct("business_date", "line_no"))
     return (
-        join_lookup(lines.select(*LINE_KEY, "business_date"), measured(spans), BILL_KEY)
+        join_lookup(lines, measured(spans), BILL_KEY)
         .groupBy(*BILL_KEY, "first_date", "last_date")
         .agg(
             F.count_distinct("business_date").alias("days"),

@@ -1,11 +1,11 @@
 """The revenue reports, run on a snapshot folder."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.functions.amounts import money
 from salesmart.functions.calendar import Period
 from salesmart.revenue import reconcile, reports, restatements
 from salesmart.revenue.gaps import explain_gaps
@@ -14,9 +14,6 @@ from salesmart.sources.finance import read_finance_sheet
 from salesmart.sources.snapshot import Snapshot
 from salesmart.star.queries import warehouse_with_facts
 from salesmart.star.tables import facts_in
-from salesmart.workspace import checkpoint
-
-log = logging.getLogger(__name__)
 
 DEFAULT_PERIOD = Period.month(2024, 10)
 DEFAULT_PRICE_PERIODS = {"MARCH 2024": Period.month(2024, 3), "NOVEMBER 2024": Period.month(2024, 11)}
@@ -46,10 +43,19 @@ def reconcile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's monthly net revenue against finance's sheet. The tally of matches is logged."""
     snapshot = Snapshot(spark, data_dir)
     lake, sheet = run_together(spark, [snapshot.restore_lake, snapshot.restore_finance_sheet])
-    monthly = reconcile.monthly_net_revenue(lake.lines())
-    report = checkpoint(reconcile.reconcile(monthly, read_finance_sheet(spark, sheet)))
-    log.info("reconciled: %s", reconcile.summarize(report).first().asDict())
-    return report
+    return reconcile.reconcile_lines(lake.lines(), read_finance_sheet(spark, sheet))
+
+
+def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net revenue of every month with lines, also of those that finance's sheet leaves out."""
+    monthly = reconcile.monthly_net_revenue(Snapshot(spark, data_dir).table("lake_lines"))
+    return monthly.select("month", money("net_revenue").alias("calculated_revenue")).orderBy("month")
+
+
+def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of finance's figures were checked, and how many of them match."""
+    lines, finance = Snapshot(spark, data_dir).tables("lake_lines", "finance_monthly")
+    return reconcile.summarize(reconcile.reconcile(reconcile.monthly_net_revenue(lines), finance))
 
 
 def explain_reconciliation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.amounts import money, signed_amount
 from salesmart.functions.calendar import month_label
 from salesmart.operators.ordering import nulls_last
+from salesmart.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 MATCH = "MATCH"
 MISMATCH = "MISMATCH"
@@ -52,3 +56,10 @@ def summarize(report: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == MATCH).alias("matches"),
         F.count_if(F.col("status") == MISMATCH).alias("mismatches"),
     )
+
+
+def reconcile_lines(lines: DataFrame, finance: DataFrame) -> DataFrame:
+    """Reconcile the lines with finance's sheet, and log the summary. The lines are read once."""
+    report = checkpoint(reconcile(monthly_net_revenue(lines), finance))
+    log.info("reconciled: %s", summarize(report).first().asDict())
+    return report

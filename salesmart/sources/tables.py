@@ -144,7 +144,8 @@ class ParquetTable:
         sized = rows.join(one_per_folder, list(self.partition_by))
         file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("_rows") / self.rows_per_file))
         writer = self._writer(sized.repartition(*self.partition_by, file_no))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root)
+        # The files are sized already; a hard cap would cut a small remainder off some of them.
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).parquet(self.root, "overwrite")
 
         filled = {tuple(size)[:-1] for size in sizes}
         for values in map(tuple, json.loads(filesystem.read_marker(self.spark, marker))):

@@ -5,6 +5,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.builders import table
+
 HEADER = "bill_no,line_no,product_code,qty,unit_price,line_type,ts"
 
 CSV_FILES = {
@@ -73,3 +75,9 @@ def write_landing(folder: Path) -> Path:
         write_csv(folder, name, *lines)
     pq.write_table(pa.Table.from_pylist([PARQUET_ROW]), folder / "SALES_S12_20241101.parquet")
     return folder
+
+
+def write_masters(spark, folder: Path) -> Path:
+    for name, rows in MASTERS.items():
+        pq.write_table(table(spark, name, *rows).toArrow(), folder / f"{name}.parquet")
+    return folder
