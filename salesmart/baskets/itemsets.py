@@ -1,49 +1,85 @@
-"""Sets of products, of any size, that are often bought together."""
+"""Sets of products, of any size, that are often bought together.
+
+Mined level by level (Agrawal and Srikant, 1994), with joins only. MLlib's FP-growth recurses as deep
+as the longest basket, and one bill of a thousand products is enough to overflow its stack.
+"""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.baskets.affinity import basket_contents, count_baskets
+from salesmart.operators.cooccurrence import frequent_pairs
 from salesmart.operators.joins import join_lookup
 from salesmart.schema import BILL_KEY
-from salesmart.session import shuffle_partitions
 from salesmart.workspace import materialize
 
 
 def frequent_itemsets(
     lines: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(5, 10_000)
 ) -> DataFrame:
-    """Every set of two or more products that reaches both thresholds, by parallel FP-growth.
-
-    Baskets are cut down to the frequent products before they are gathered. That bounds a basket
-    by the mean basket size over ``min_support``, however long its bill is.
-    """
-    tasks = shuffle_partitions(lines.sparkSession)
+    """Every set of two or more products that reaches both thresholds."""
     contents = basket_contents(lines)
     all_baskets = count_baskets(contents)
     least = max(min_baskets, math.ceil(min_support * all_baskets))
-    frequent = materialize(contents.groupBy("product_code").count().where(F.col("count") >= least))
-    baskets = materialize(
-        join_lookup(contents, frequent, ["product_code"], "left_semi")
-        .repartition(tasks, *BILL_KEY)
-        .groupBy(*BILL_KEY)
-        .agg(F.collect_list("product_code").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
+
+    # Sets list their rarest product first. A best seller then comes last, and is never extended.
+    rarer_first = F.when(F.col("count_a") <= F.col("count_b"), F.array("item_a", "item_b"))
+    pairs = frequent_pairs(contents, "product_code", least).select(
+        rarer_first.otherwise(F.array("item_b", "item_a")).alias("items"), F.col("count_both").alias("count")
     )
-    # The miner rounds its share up to a count; half a basket less is safe from binary fractions.
-    share = min(1.0, (least - 0.5) / max(baskets.count(), 1))
-    miner = FPGrowth(minSupport=share, numPartitions=tasks)
-    found = miner.fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= least)).select(
+    levels = [materialize(pairs)]
+    occurrences = None
+    while not (candidates := materialize(_candidates(levels[-1]))).isEmpty():
+        if occurrences is None:
+            contents, occurrences = _occurrences_of_pairs(contents, candidates)
+        occurrences = materialize(_extend(occurrences, candidates, contents))
+        levels.append(materialize(occurrences.groupBy("items").count().where(F.col("count") >= least)))
+
+    return reduce(DataFrame.union, levels).select(
         F.sort_array("items").alias("itemset"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / all_baskets).alias("support"),
+        F.col("count").alias("baskets"),
+        (F.col("count") / all_baskets).alias("support"),
+    )
+
+
+def _stem_and_last() -> list[Column]:
+    stem = F.slice("items", 1, F.size("items") - 1)
+    return [stem.alias("stem"), F.element_at("items", -1).alias("product_code")]
+
+
+def _candidates(frequent: DataFrame) -> DataFrame:
+    """The sets of one more product that stay frequent without the first or either of the last two."""
+    endings = frequent.select(*_stem_and_last())
+    beginnings = frequent.select("items", F.slice("items", 2, F.size("items")).alias("stem"))
+    sibling = F.array_append(F.slice("items", 1, F.size("items") - 1), F.col("product_code"))
+    return (
+        beginnings.join(endings, "stem")
+        .join(frequent.select(F.col("items").alias("sibling")), sibling == F.col("sibling"), "left_semi")
+        .select(F.array_append("items", F.col("product_code")).alias("items"))
+    )
+
+
+def _occurrences_of_pairs(contents: DataFrame, triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The part of the contents that can still matter, and the baskets of each triple's first pair."""
+    products = triples.select(F.explode("items").alias("product_code"))
+    contents = materialize(join_lookup(contents, products, ["product_code"], "left_semi"))
+    singles = contents.select(*BILL_KEY, F.array("product_code").alias("items"))
+    pairs = triples.select(F.slice("items", 1, 2).alias("items")).distinct()
+    return contents, _extend(singles, pairs, contents)
+
+
+def _extend(occurrences: DataFrame, wanted: DataFrame, contents: DataFrame) -> DataFrame:
+    """The baskets of each ``wanted`` set: those of its stem that also hold its last product."""
+    stems = occurrences.withColumnRenamed("items", "stem")
+    return (
+        join_lookup(stems, wanted.select(*_stem_and_last()), ["stem"])
+        .join(contents, [*BILL_KEY, "product_code"], "left_semi")
+        .select(*BILL_KEY, F.array_append("stem", F.col("product_code")).alias("items"))
     )

@@ -422,7 +422,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     inputs = Inputs(spark or build_session(args.spark_master), args)
     try:
         result = COMMANDS[args.command][0](inputs, args)
-    except (load.LoadError, star.StarSchemaError) as error:
+    except (load.LoadError, star.StarSchemaError, FileExistsError, FileNotFoundError) as error:
         print(f"salesmart: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.schema import MONEY, UNITS
+from salesmart.schema import MONEY, TOTAL, UNITS
 
 # The line types that carry revenue.
 SALE = "SALE"
@@ -69,9 +69,9 @@ def units(quantity: Column | str) -> Column:
     return or_zero(quantity).cast(UNITS)
 
 
-def net_amounts_by_type() -> dict[str, Column]:
-    """``sale_amount``, ``return_amount`` and ``discount_amount``; null for other lines."""
-    return {
-        f"{line_type.lower()}_amount": F.when(has_type(line_type), signed_amount())
-        for line_type in REVENUE_TYPES
-    }
+def totals_by_type(net_name: str) -> list[Column]:
+    """Aggregates: ``sale_amount``, ``return_amount``, ``discount_amount`` and their net, as money."""
+    exact = {f"{kind.lower()}_amount": sum_where(has_type(kind), signed_amount()) for kind in REVENUE_TYPES}
+    sales, returns, discounts = (total.cast(TOTAL) for total in exact.values())
+    exact[net_name] = sales + returns + discounts
+    return [money(total).alias(name) for name, total in exact.items()]

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from salesmart.functions.calendar import Period
 from salesmart.operators.ordering import nulls_last, number_rows
-from salesmart.schema import LINE_COLUMNS, LINE_ORDER
+from salesmart.schema import LINE_ORDER, LINE_SCHEMA, LONG, struct_of
 from salesmart.sources.lake import Lake
+from salesmart.sources.tables import ParquetTable
 
 
 def export_period(lake: Lake, period: Period, folder: str) -> DataFrame:
@@ -14,6 +15,6 @@ def export_period(lake: Lake, period: Period, folder: str) -> DataFrame:
     The files, taken in the order of their names, hold the rows in ``row_no`` order.
     """
     numbered = number_rows(lake.lines(period), nulls_last(*LINE_ORDER), "row_no")
-    export = numbered.select("row_no", *LINE_COLUMNS)
-    export.write.mode("overwrite").parquet(folder)
-    return lake.spark.read.schema(export.schema).parquet(folder)
+    export = ParquetTable(lake.spark, str(folder), struct_of(struct_of(row_no=LONG), LINE_SCHEMA))
+    export.replace(numbered)
+    return export.read()

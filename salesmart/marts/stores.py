@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.amounts import money, net_amount, net_amounts_by_type, or_zero
+from salesmart.functions.amounts import money, net_amount, or_zero, totals_by_type
 from salesmart.functions.calendar import month_label
 from salesmart.schema import BILL_KEY
 
@@ -43,11 +43,9 @@ def daily_store_sales(lines: DataFrame) -> DataFrame:
 
 def monthly_scorecard(lines: DataFrame) -> DataFrame:
     """Each store's month: revenue by line type, its rank, and the change on the month before."""
-    by_type = net_amounts_by_type()
     months = lines.groupBy(F.trunc("business_date", "month").alias("month"), "store_id").agg(
         F.count_distinct("bill_no").alias("bills"),
-        *(money(or_zero(F.sum(amount))).alias(name) for name, amount in by_type.items()),
-        money(F.sum(net_amount())).alias("net_revenue"),
+        *totals_by_type("net_revenue"),
     )
     history = Window.partitionBy("store_id").orderBy("month")
     follows_on = F.add_months(F.lag("month").over(history), 1) == F.col("month")

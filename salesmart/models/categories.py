@@ -7,7 +7,7 @@ known products is an honest leave-one-out figure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import is_sale, or_zero
@@ -24,8 +24,8 @@ BANDS_PER_DOUBLING = 2
 # Added to the number of products that a category has on a shelf.
 SMOOTHING = 0.5
 
-# Exact, so that a sum of evidence does not depend on the order of its terms.
-_EVIDENCE = "decimal(18,6)"
+# Fractions are summed as whole millionths, so that a sum does not depend on the order of its terms.
+_MILLION = 1e6
 
 
 def infer_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,11 +33,11 @@ def infer_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     sales = lines.where(is_sale())
     today = lines.agg(F.max("business_date")).scalar()
     known = sole_versions(products, ["category_id"]).where(SPAN.cover(today))
-    log_price = F.avg(F.log2(F.when(F.col("unit_price") > 0, F.col("unit_price"))).cast(_EVIDENCE))
+    log_price = F.avg(_millionths(F.log2("unit_price"))) / _MILLION
     # A shelf holds the products of one price band that are all sold by weight, or all by the piece.
     shelf = F.struct(
         F.floor(log_price * BANDS_PER_DOUBLING).alias("band"),
-        (F.count_if(F.col("qty") % 1 != 0) * 2 > F.count("*")).alias("weighed"),
+        (F.count_if(F.col("qty").cast("double") % 1 != 0) * 2 > F.count("*")).alias("weighed"),
     )
     codes = materialize(
         sales.groupBy("product_code")
@@ -67,12 +67,16 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.agg(F.avg(right.cast("double"))).first()[0]
 
 
+def _millionths(value: Column) -> Column:
+    return (value * _MILLION).cast("long")
+
+
 def _without_own(total: str, own: Column | int = 1) -> Column:
     """A total over the products of ``category``, less this product's part in it."""
     return F.col(total) - or_zero(F.when(F.col("known") == F.col("category"), own))
 
 
-def _by_category(rows: DataFrame, *keys: str):
+def _by_category(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.dropna(subset="known").groupBy(*keys, F.col("known").alias("category"))
 
 
@@ -81,7 +85,7 @@ def _shelf_evidence(codes: DataFrame) -> DataFrame:
     return (
         join_lookup(codes, _by_category(codes, "shelf").count(), ["shelf"])
         .where(others > 0)
-        .select("product_code", "category", F.log1p(others / SMOOTHING).cast(_EVIDENCE).alias("evidence"))
+        .select("product_code", "category", _millionths(F.log1p(others / SMOOTHING)).alias("evidence"))
     )
 
 
@@ -92,18 +96,16 @@ def _companion_evidence(sales: DataFrame, codes: DataFrame) -> DataFrame:
     mixes = (
         contents.groupBy(*BILL_KEY, F.col("known").alias("category"))
         .count()
-        .groupBy(*BILL_KEY)
-        .agg(F.collect_list(F.struct("category", "count")).alias("mix"), F.sum("count").alias("size"))
-        .where(F.col("size") > 1)
+        .withColumn("size", F.sum("count").over(Window.partitionBy(*BILL_KEY)))
+        .where(F.col("category").isNotNull() & (F.col("size") > 1))
     )
     # The products of one basket are not independent witnesses, so a long basket counts for less.
     vote = _without_own("count") / F.sqrt(F.col("size") - 1)
     votes = (
         join_lookup(contents, mixes, BILL_KEY)
-        .select("product_code", "known", "size", F.inline("mix"))
-        .where(F.col("category").isNotNull() & (_without_own("count") > 0))
+        .where(_without_own("count") > 0)
         .groupBy("product_code", "category")
-        .agg(F.sum(vote.cast(_EVIDENCE)).alias("votes"))
+        .agg(F.sum(_millionths(vote)).alias("votes"))
     )
     traffic = _by_category(codes).agg(F.sum("sale_lines").alias("traffic"))
     all_lines = codes.agg(F.sum("sale_lines")).scalar()
@@ -112,7 +114,7 @@ def _companion_evidence(sales: DataFrame, codes: DataFrame) -> DataFrame:
     return (
         votes.join(codes, "product_code")
         .join(traffic, "category")
-        .select("product_code", "category", evidence.cast("decimal(24,6)").alias("evidence"))
+        .select("product_code", "category", evidence.cast("long").alias("evidence"))
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import is_sale
@@ -98,24 +99,16 @@ def refill_centres(distinct: DataFrame, centres: list, count: int) -> list:
 
 
 def _with_nearest(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Add each profile's nearest ``segment`` and the squared ``distance`` to its centre.
-
-    A bill has few categories, so a centre's own length is corrected in just those.
-    """
-    profile = F.col("profile")
-    present = F.array_compact(F.transform(profile, lambda share, index: F.when(share > 0, index)))
-
-    def option(centre: Column, segment: Column) -> Column:
-        lengths = F.lit([float(sum(share * share for share in one)) for one in centres] or [0.0])
-        distance = F.aggregate(
-            "present", lengths[segment], lambda total, i: total + profile[i] * (profile[i] - 2 * centre[i])
-        )
-        return F.struct(distance.alias("distance"), segment.alias("segment"))
-
-    options = F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), option)
-    return profiles.withColumn("present", present).withColumn("nearest", F.array_min(options)).select(
-        *profiles.columns, "nearest.*"
-    )
+    """Add each profile's nearest ``segment`` and the squared ``distance`` to its centre."""
+
+    @F.arrow_udf("struct<segment: int, distance: double>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        shares = batch.flatten().to_numpy().reshape(len(batch), -1)
+        distances = np.stack([np.square(shares - centre).sum(axis=1) for centre in centres])
+        found = [distances.argmin(axis=0).astype("int32"), distances.min(axis=0)]
+        return pa.StructArray.from_arrays(found, ["segment", "distance"])
+
+    return profiles.withColumn("nearest", nearest("profile")).select(*profiles.columns, "nearest.*")
 
 
 def _in_order(categories: set[int | None]) -> list[int | None]:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_lookup, measured, narrow_to
+from salesmart.operators.joins import hot_keys, join_lookup, narrow_to, split_off_hot
+from salesmart.workspace import materialize
 
 
 def join_latest_before(
@@ -18,37 +19,56 @@ def join_latest_before(
     ``match`` is a struct of the event's time and its other columns, which also break ties in
     their order, greatest first. It is null without such an event. Nulls match nothing.
 
-    A key's history is cut into days. One window runs over the distinct times of a day and another
-    over the closing events of the days, so no task sees all the events of a key.
+    An ordinary key's probes and events are sorted together and walked through once. The history
+    of a hot key is cut into days instead.
     """
     place = [*keys, time]
     details = [name for name in events.columns if name not in place]
-    offered = narrow_to(events, probes, keys).select(*place, F.struct(time, *details).alias(match))
-    asked = probes.select(*place, F.lit(True).alias("_asked"))
-    collapse = [F.max(match).alias(match), F.max("_asked").alias("_asked")]
-    moments = (
-        offered.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=place)
-        .groupBy(*place)
-        .agg(*collapse)
-        .withColumn("_day", F.col(time).cast("date"))
+    events = narrow_to(events.dropna(subset=place), probes, keys)
+    events = events.select(*place, F.struct(time, *details).alias(match))
+
+    hot = hot_keys(events.select(*keys).union(probes.select(*keys)), keys)
+    if hot is None:
+        return _walk_keys(probes, events, keys, time, match)
+    hot_probes, probes = split_off_hot(probes, keys, hot)
+    hot_events, events = split_off_hot(events, keys, hot)
+    by_day = _walk_days(hot_probes, hot_events, keys, time, match)
+    return _walk_keys(probes, events, keys, time, match).union(by_day)
+
+
+def _last_earlier(match: str, group: Sequence[str], *order: Column | str) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(match, ignorenulls=True).over(earlier)
+
+
+def _walk_keys(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, match: str) -> DataFrame:
+    # A probe has no event of its own, which sorts it ahead of the events of the same moment.
+    return (
+        probes.unionByName(events, allowMissingColumns=True)
+        .withColumn("_found", _last_earlier(match, keys, time, F.asc_nulls_first(match)))
+        .where(F.col(match).isNull())
+        .select(*probes.columns, F.col("_found").alias(match))
     )
 
-    def latest_earlier(group: Sequence[str], order: str):
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(match, ignorenulls=True).over(earlier)
 
+def _walk_days(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, match: str) -> DataFrame:
+    """One window runs over the distinct moments of a day, and another over the days' last events."""
+    place, day = [*keys, time], [*keys, "_day"]
+    collapse = [F.max(match).alias(match), F.max("_asked").alias("_asked")]
+    asked = probes.select(*place, F.lit(True).alias("_asked")).dropna()
+    moments = materialize(events.unionByName(asked, allowMissingColumns=True).groupBy(*place).agg(*collapse))
+    moments = moments.withColumn("_day", F.col(time).cast("date"))
     asked_days = (
-        moments.groupBy(*keys, "_day")
+        moments.groupBy(*day)
         .agg(*collapse)
-        .withColumn("_overnight", latest_earlier(keys, "_day"))
+        .withColumn("_overnight", _last_earlier(match, keys, "_day"))
         .where("_asked")
-        .select(*keys, "_day", "_overnight")
+        .select(*day, "_overnight")
     )
     answers = (
-        moments.join(asked_days, [*keys, "_day"])
-        .withColumn(match, F.coalesce(latest_earlier([*keys, "_day"], time), "_overnight"))
+        moments.join(asked_days, day)
+        .withColumn(match, F.coalesce(_last_earlier(match, day, time), "_overnight"))
         .where("_asked")
         .select(*place, match)
     )
-    return join_lookup(probes, measured(answers), place, "left")
+    return join_lookup(probes, materialize(answers), place, "left")

@@ -28,6 +28,7 @@ from salesmart.functions.calendar import month_label
 from salesmart.operators.joins import join_on
 from salesmart.revenue.reconcile import MISMATCH, TOLERANCE, reconcile
 from salesmart.revenue.restatements import CORRECTION, LATE_FILE, revenue_effects
+from salesmart.schema import TOTAL
 from salesmart.workspace import materialize
 
 EXPLAINED = "EXPLAINED"
@@ -44,7 +45,6 @@ RULE_GROUPS = (
 # its causes must therefore close at least this share of the gap.
 LEAST_GAIN_PER_CAUSE = Decimal("0.1")
 
-_EXACT = "decimal(31,7)"
 _CASE = ["month", "finance_revenue"]
 
 
@@ -57,7 +57,7 @@ def explain_gaps(loaded: DataFrame, incoming: DataFrame, finance: DataFrame) ->
     """
     monthly = loaded.groupBy(month_label().alias("month")).agg(
         F.sum(signed_amount()).alias("net_revenue"),
-        F.sum(signed_amount()).cast(_EXACT).alias("exact_revenue"),
+        F.sum(signed_amount()).cast(TOTAL).alias("exact_revenue"),
         _rule_effects().alias("rule_effects"),
     )
     mismatches = materialize(
@@ -70,7 +70,7 @@ def explain_gaps(loaded: DataFrame, incoming: DataFrame, finance: DataFrame) ->
     files = materialize(
         revenue_effects(loaded, incoming)
         .groupBy(month_label().alias("month"), "cause", "source_file")
-        .agg(F.sum("amount").cast(_EXACT).alias("amount"), F.max("received_at").alias("received_at"))
+        .agg(F.sum("amount").cast(TOTAL).alias("amount"), F.max("received_at").alias("received_at"))
         .where(F.col("amount") != 0)
     )
     best = materialize(_best_explanations(mismatches, _cutoffs(files)))
@@ -113,7 +113,7 @@ def _rule_effects() -> Column:
         "other_types_counted": sum_where(~has_type(*REVENUE_TYPES).eqNullSafe(True), billed),
     }
     return F.map_from_arrays(
-        F.array(*map(F.lit, effects)), F.array(*(effect.cast(_EXACT) for effect in effects.values()))
+        F.array(*map(F.lit, effects)), F.array(*(effect.cast(TOTAL) for effect in effects.values()))
     )
 
 
@@ -125,7 +125,7 @@ def _cutoffs(files: DataFrame) -> DataFrame:
         *(sum_where(F.col("cause") == cause, F.col("amount")).alias(cause) for cause in causes),
     )
     so_far = Window.partitionBy("month").orderBy("cutoff")
-    totals = [F.sum(cause).over(so_far).cast(_EXACT) for cause in causes]
+    totals = [F.sum(cause).over(so_far).cast(TOTAL) for cause in causes]
     effects = F.map_from_arrays(F.array(*map(F.lit, causes)), F.array(*totals))
     return hourly.select("month", "cutoff", effects.alias("file_effects"))
 
@@ -137,7 +137,7 @@ def _best_explanations(mismatches: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
     def add_effect(total: Column, cause: Column) -> Column:
         effect = F.coalesce(*(F.try_element_at(name, cause) for name in ("rule_effects", "file_effects")))
-        return (total + or_zero(effect)).cast(_EXACT)
+        return (total + or_zero(effect)).cast(TOTAL)
 
     guessed = F.aggregate("causes", or_zero("exact_revenue"), add_effect)
     left = F.abs("unexplained")

@@ -120,7 +120,9 @@ def late_line_restatement(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
     ).unionByName(revenue_effects(loaded, incoming), allowMissingColumns=True)
     cause, amount = F.col("cause"), F.col("amount")
     return (
-        entries.groupBy(month_label().alias("month"), "store_id")
+        entries.groupBy("store_id", "business_date", "cause")
+        .agg(F.sum(amount).alias("amount"))
+        .groupBy(month_label().alias("month"), "store_id")
         .agg(
             money(sum_where(cause == "loaded", amount)).alias("loaded_revenue"),
             money(sum_where(cause != CORRECTION, amount)).alias("merged_revenue"),

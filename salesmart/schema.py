@@ -22,6 +22,8 @@ TILL_TIME = TimestampNTZType()
 QUANTITY = DecimalType(12, 3)
 PRICE = DecimalType(14, 4)
 AMOUNT = DecimalType(27, 7)
+# A sum of amounts, with enough digits to spare that adding a few such sums loses no decimals.
+TOTAL = DecimalType(34, 7)
 MONEY = DecimalType(38, 2)
 UNITS = DecimalType(38, 3)
 

@@ -65,7 +65,7 @@ class Lake:
         self.spark = spark
         self.root = object_store.attach(spark, uri) if object_store else str(uri)
         self.table = ParquetTable(
-            spark, self.root, _WRITTEN_SCHEMA, PARTITION_KEY, LINE_ORDER, rows_per_file
+            spark, self.root, _WRITTEN_SCHEMA, PARTITION_KEY, LINE_ORDER, rows_per_file, gather=True
         )
 
     def read(self) -> DataFrame:

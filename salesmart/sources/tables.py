@@ -34,7 +34,11 @@ APPLIED = "APPLIED"
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """``schema`` includes the ``partition_by`` columns. Every file is ordered by ``sort_by``."""
+    """``schema`` includes the ``partition_by`` columns. Every file is ordered by ``sort_by``.
+
+    Rows are written by the tasks that have them. Where there are so many partitions that this would
+    scatter them over small files, ``gather`` shuffles them first.
+    """
 
     spark: SparkSession
     root: str
@@ -42,6 +46,7 @@ class ParquetTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     rows_per_file: int = ROWS_PER_FILE
+    gather: bool = False
 
     def create_if_absent(self) -> ParquetTable:
         filesystem.make_folder(self.spark, self.root)
@@ -76,6 +81,7 @@ class ParquetTable:
         Spark clears the folder first, so input that may fail to be read should be stored before.
         ``written`` gets the number of ``rows``, counted in the last stage, where retries count once.
         """
+        self._check_folder_holds_nothing_else()
         rows = self._arranged(rows)
         if written is not None:
             rows = rows.observe(written, F.count("*").alias("rows"))
@@ -154,9 +160,16 @@ class ParquetTable:
                 nothing.mode("overwrite").parquet(self.partition_folder(values))
         filesystem.rename(self.spark, marker, filesystem.join(entry, APPLIED))
 
+    def _check_folder_holds_nothing_else(self) -> None:
+        """Keep a mistyped location from being wiped."""
+        own = ("_", ".", f"{self.partition_by[0]}=" if self.partition_by else "part-")
+        for name in filesystem.child_names(self.spark, self.root):
+            if not name.startswith(own):
+                raise FileExistsError(f"will not replace {self.root}: {name} is not part of this table")
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Even ranges of the sort order: a small partition gets one file, a hot one many tasks."""
-        if not self.partition_by:
+        if not self.gather:
             return rows
         return rows.repartitionByRange(*self.partition_by, *nulls_last(*self.sort_by))
 

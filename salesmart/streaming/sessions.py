@@ -83,7 +83,9 @@ class TradingSessionStream(StreamingJob):
     def _count(self, sessions: DataFrame) -> DataFrame:
         days = F.sequence(F.col("session_start").cast("date"), F.col("session_end").cast("date"))
         inside = F.col("ts").between(F.col("session_start"), F.col("session_end"))
-        events = self.events.read().withColumn("day", F.col("ts").cast("date"))
+        # The bound lets the scan skip the files of older batches by their statistics.
+        recent = F.col("ts") >= sessions.agg(F.min("session_start")).scalar()
+        events = self.events.read().where(recent).withColumn("day", F.col("ts").cast("date"))
         return (
             join_lookup(events, sessions.withColumn("day", F.explode(days)), ["store_id", "day"], where=inside)
             .select(*_SESSION, "bill_no", "line_no")

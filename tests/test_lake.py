@@ -98,6 +98,13 @@ def test_footprint_agrees_with_the_files_on_disk(awkward_lake, awkward_dir):
         assert row[3:7] == (len(days), min(days), max(days), len(sources))
 
 
+def test_a_folder_that_is_not_a_lake_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Lake(spark, tmp_path).replace(lines(spark, {}))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_reload_reads_its_input_before_it_removes_anything(spark, lake):
     before = data_files(lake.root)
     unreadable = received(spark, {}).repartition(1).withColumn("bill_no", F.raise_error("lost").cast("string"))
