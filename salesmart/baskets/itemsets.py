@@ -68,7 +68,7 @@ def _candidates(frequent: DataFrame) -> DataFrame:
 
 def _occurrences_of_pairs(contents: DataFrame, triples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The part of the contents that can still matter, and the baskets of each triple's first pair."""
-    products = triples.select(F.explode("items").alias("product_code"))
+    products = triples.select(F.explode("items").alias("product_code")).distinct()
     contents = materialize(join_lookup(contents, products, ["product_code"], "left_semi"))
     singles = contents.select(*BILL_KEY, F.array("product_code").alias("items"))
     pairs = triples.select(F.slice("items", 1, 2).alias("items")).distinct()

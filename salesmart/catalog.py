@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.baskets import affinity, itemsets
 from salesmart.maintenance import changes
 from salesmart.marts import bills, products, stores
-from salesmart.models import categories, suspects
+from salesmart.models import categories, forecasts, suspects
 from salesmart.pricing import effects, lookups, price_lists
 from salesmart.quality import completeness, file_families, lines, masters, resends
 from salesmart.revenue import gaps, restatements
@@ -34,6 +34,8 @@ REPORTS = {
     "delivery_report": (resends.delivery_report, LAKE, INCOMING),
     "explain_reconciliation_gaps": (gaps.explain_gaps, LAKE, INCOMING, FINANCE),
     "flag_suspect_bills": (suspects.score_bills, LAKE, PRODUCTS, PRICES),
+    "forecast_product_demand": (lambda lake: forecasts.product_demand_backtest(lake).forecasts, LAKE),
+    "forecast_store_revenue": (lambda lake: forecasts.store_revenue_backtest(lake).forecasts, LAKE),
     "frequent_itemsets": (itemsets.frequent_itemsets, LAKE),
     "hourly_store_traffic": (stores.hourly_traffic, LAKE),
     "incomplete_bills": (completeness.incomplete_bills, LAKE),

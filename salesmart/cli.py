@@ -33,7 +33,7 @@ from salesmart.schema import PRICE_CHANGE_SCHEMA, RECEIVED_LINE_SCHEMA
 from salesmart.session import build_session
 from salesmart.sources.finance import read_finance_sheet
 from salesmart.sources.lake import PARTITION_KEY, Lake, Partition
-from salesmart.sources.landing import LandingFolder
+from salesmart.sources.landing import FileRules, LandingFolder
 from salesmart.sources.masters import MasterDatabase, Masters
 from salesmart.sources.object_store import ObjectStore
 from salesmart.sources.snapshot import Snapshot
@@ -86,7 +86,8 @@ class Inputs:
         return store.attach(self.spark, given)
 
     def landing(self) -> LandingFolder:
-        return LandingFolder(self.spark, self.location("landing"))
+        rules = FileRules(time_formats=self.args.time_format)
+        return LandingFolder(self.spark, self.location("landing"), rules)
 
     def lake(self) -> Lake:
         return Lake(self.spark, self.location("lake"))
@@ -129,6 +130,7 @@ LINE_STREAMS = {
 OPTIONS = {
     "landing": {"help": "folder of till files"},
     "lake": {"help": "path or URI of the lake"},
+    "other": {"help": "path or URI of a second lake"},
     "warehouse": {"help": "folder of the warehouse's tables"},
     "masters": {"help": "JDBC URL of the master database, or a folder of its tables as Parquet"},
     "finance": {"help": "finance's CSV sheet"},
@@ -157,6 +159,7 @@ SHARED_OPTIONS = {
     "output": {"help": "write the whole result here as Parquet instead of showing it"},
     "show": {"type": int, "default": 50, "help": "how many rows to show"},
     "spark-master": {"help": "such as local[8]; leave it out under spark-submit"},
+    "time-format": {"action": "append", "default": [], "help": "a further pattern for text times"},
     "database": {"help": "catalog name of the warehouse"},
     "db-schema": {"help": "schema of the master tables"},
     "db-connections": {"type": int, "default": 1, "help": "parallel reads of a large master table"},
@@ -261,6 +264,13 @@ def _checksum(inputs, args):
     return fingerprint(inputs.lake().read(), PARTITION_KEY if args.per_partition else ())
 
 
+@command("compare", "lake", "other")
+def _compare(inputs, args):
+    """Show the partitions in which two lakes differ."""
+    other = Lake(inputs.spark, inputs.location("other"))
+    return footprint.differing_partitions(inputs.lake(), other).orderBy(*PARTITION_KEY)
+
+
 @command("count", "lake", "month", "store")
 def _count(inputs, args):
     """Count the whole lake, and one store's month."""

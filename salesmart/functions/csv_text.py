@@ -4,6 +4,8 @@ Spark's CSV reader applies one header to a whole scan and forgives an unclosed q
 folder has many headers and must be checked strictly, so its lines are read as text and cut here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,5 +60,6 @@ def field_at(fields: Column, position: Column) -> Column:
     return unquote(F.get(fields, position - 1))
 
 
-def unless_null_token(text: Column) -> Column:
-    return F.when(F.find_in_set(text, F.lit(",".join(NULL_TOKENS))) == 0, text)
+def unless_null_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """``text``, or null if it is one of ``tokens``, none of which may contain a comma."""
+    return F.when(F.find_in_set(text, F.lit(",".join(tokens))) == 0, text)

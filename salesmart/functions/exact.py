@@ -1,6 +1,6 @@
 """Exact arithmetic on whole decimals.
 
-Spark's own decimal division rounds to a few places, which can tip a later rounding over.
+Spark's own decimal division keeps only a few places, which can tip a later rounding over.
 """
 
 from pyspark.sql import Column

@@ -109,7 +109,7 @@ def _tally_data_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
     return (
         lines.unionByName(headers, allowMissingColumns=True)
         .withColumn("line_type", csv_text.field_at(F.col("fields"), F.col("line_type_at")))
-        .withColumn("line_type", csv_text.unless_null_token(F.col("line_type")))
+        .withColumn("line_type", csv_text.unless_null_token(F.col("line_type"), folder.rules.null_tokens))
         .groupBy("source_file", "line_type", "malformed")
         .agg(F.sum("weight").alias("rows"))
         .where(F.col("rows") > 0)

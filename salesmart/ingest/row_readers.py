@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import csv_text, parsing
 from salesmart.operators.joins import join_lookup
 from salesmart.schema import INT, LINE_COLUMNS, LINE_SCHEMA, TEXT, TILL_TIME
-from salesmart.sources.landing import REQUIRED_COLUMNS, LandingFolder, column_position
+from salesmart.sources.landing import REQUIRED_COLUMNS, FileRules, LandingFolder, column_position
 
 MALFORMED_ROW = "malformed_row"
 BAD_VALUE = "bad_value"
@@ -88,14 +88,14 @@ def csv_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
         F.size("column_names").alias("width"),
         *(column_position(name).alias(f"{name}_at") for name in REQUIRED_COLUMNS),
     )
-    fields = F.col("fields")
+    fields, nulls = F.col("fields"), folder.rules.null_tokens
     texts = (
         csv_lines(folder, layouts)
         .withColumns({name: csv_text.field_at(fields, F.col(f"{name}_at")) for name in REQUIRED_COLUMNS})
-        .withColumns({name: csv_text.unless_null_token(F.col(name)) for name in REQUIRED_COLUMNS})
+        .withColumns({name: csv_text.unless_null_token(F.col(name), nulls) for name in REQUIRED_COLUMNS})
     )
     dialect, time = F.col("dialect"), F.col("ts")
-    parsed = {name: _parse_text(name, F.col(name)) for name in TYPED_COLUMNS}
+    parsed = {name: _parse_text(name, folder.rules) for name in TYPED_COLUMNS}
     parsed["ts"] = (
         F.when(dialect == csv_text.SEMICOLON, parsing.parse_day_first_time(time))
         .when(dialect == csv_text.EPOCH, parsing.parse_epoch_time(time))
@@ -136,7 +136,7 @@ def _layout_rows(folder: LandingFolder, keys: DataFrame, layout: tuple, names: l
         if read_type in ("float", "double"):
             value = F.when(~F.isnan(value), value)
         if name in TYPED_COLUMNS:
-            parsed[name] = _convert_stored(name, kind, parameters)
+            parsed[name] = _convert_stored(name, kind, parameters, folder.rules)
         stored.append((value if name in TYPED_COLUMNS else value.cast(TEXT)).alias(name))
 
     raw = folder.scan(folder.spark.read.format("parquet").schema(", ".join(declared)), names)
@@ -144,20 +144,20 @@ def _layout_rows(folder: LandingFolder, keys: DataFrame, layout: tuple, names: l
     return _judged(join_lookup(rows, keys, ["scan_name"]), parsed, F.lit(False), F.lit(None))
 
 
-def _parse_text(name: str, text: Column) -> Column:
-    kind = LINE_SCHEMA[name].dataType
+def _parse_text(name: str, rules: FileRules) -> Column:
+    text, kind = F.col(name), LINE_SCHEMA[name].dataType
     if kind == TILL_TIME:
-        return parsing.parse_iso_time(text)
+        return parsing.parse_text_time(text, rules.time_formats)
     if kind == INT:
         return parsing.parse_whole_number(text, kind)
     return parsing.parse_decimal(text, kind)
 
 
-def _convert_stored(name: str, kind: str, parameters: str) -> Column:
+def _convert_stored(name: str, kind: str, parameters: str, rules: FileRules) -> Column:
     """A Parquet column in its canonical type; null where the value does not fit."""
     value = F.col(name)
     if READ_TYPES[kind] == "string":
-        return _parse_text(name, value)
+        return _parse_text(name, rules)
     if name == "ts":
         return _convert_time(value, kind, parameters)
     if kind in ("int96", "date32", "timestamp"):

@@ -1,9 +1,10 @@
-"""Counting and weighing what a lake has stored."""
+"""Counting, weighing and comparing what a lake has stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import or_zero, sum_where
+from salesmart.operators.fingerprint import fingerprint
 from salesmart.sources.lake import PARTITION_KEY, Lake, Partition
 
 
@@ -52,3 +53,13 @@ def partition_footprint(lake: Lake) -> DataFrame:
         )
     )
     return contents.join(lake.file_counts(), list(PARTITION_KEY))
+
+
+def differing_partitions(old: Lake, new: Lake) -> DataFrame:
+    """The partitions whose lines differ between two lakes, with the rows and checksum of each."""
+
+    def prints(lake: Lake, side: str) -> DataFrame:
+        return fingerprint(lake.read(), PARTITION_KEY).toDF(*PARTITION_KEY, f"rows_{side}", f"checksum_{side}")
+
+    both = prints(old, "old").join(prints(new, "new"), list(PARTITION_KEY), "full")
+    return both.where(~F.equal_null("checksum_old", "checksum_new")).fillna(0)

@@ -7,6 +7,7 @@ festival weeks hardly move it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.amounts import is_sale, money, net_amount, or_zero, sum_where, units
 from salesmart.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -129,4 +132,5 @@ def _evaluate(held_out: DataFrame) -> Backtest:
     held_out = materialize(held_out)
     actual, *guesses = map(F.col, held_out.columns[-3:])
     errors = held_out.agg(*(or_zero(F.sum(F.abs(guess - actual))) for guess in guesses)).first()
+    log.info("held-out absolute error: model %.2f, baseline %.2f", *errors)
     return Backtest(held_out.drop("baseline"), *errors)

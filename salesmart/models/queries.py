@@ -15,12 +15,12 @@ log = logging.getLogger(__name__)
 
 def forecast_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily net revenue over the last four weeks, forecast from the days before."""
-    return _reported(forecasts.store_revenue_backtest(Snapshot(spark, data_dir).table("lake_lines")))
+    return forecasts.store_revenue_backtest(Snapshot(spark, data_dir).table("lake_lines")).forecasts
 
 
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's weekly units over the last four weeks, forecast from the weeks before."""
-    return _reported(forecasts.product_demand_backtest(Snapshot(spark, data_dir).table("lake_lines")))
+    return forecasts.product_demand_backtest(Snapshot(spark, data_dir).table("lake_lines")).forecasts
 
 
 def segment_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,3 @@ def infer_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_suspect_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bill scored by how unusual its returns, voids, discounts and off-list prices are."""
     return score_bills(*Snapshot(spark, data_dir).tables("lake_lines", "products", "price_revisions"))
-
-
-def _reported(backtest: forecasts.Backtest) -> DataFrame:
-    log.info(
-        "held-out absolute error: model %.2f, baseline %.2f", backtest.model_error, backtest.baseline_error
-    )
-    return backtest.forecasts

@@ -6,14 +6,15 @@ This module knows the files: their names, headers and Parquet schemas. Their row
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import filesystem
-from salesmart.functions.csv_text import SEMICOLON, dialect_of, split_fields, unquote
+from salesmart.functions.csv_text import NULL_TOKENS, SEMICOLON, dialect_of, split_fields, unquote
 from salesmart.functions.file_names import PARQUET, file_format, name_keys
 from salesmart.schema import LONG, TEXT, struct_of
 from salesmart.session import local_frame, session_settings
@@ -36,11 +37,29 @@ COLUMN_ALIASES = {
 _SCANNABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]*\z"
 
 
+@dataclass(frozen=True)
+class FileRules:
+    """The conventions in which one chain's tills may differ from another's.
+
+    ``time_formats`` are Spark datetime patterns without a zone, tried in turn on a text time that
+    is not written as ``yyyy-MM-dd HH:mm:ss``.
+    """
+
+    aliases: Mapping[str, str] = field(default_factory=COLUMN_ALIASES.copy)
+    null_tokens: Sequence[str] = NULL_TOKENS
+    time_formats: Sequence[str] = ()
+
+    def canonical_name(self, written: Column) -> Column:
+        renamed = [F.when(written == alias, name) for alias, name in self.aliases.items()]
+        return F.coalesce(*renamed, written)
+
+
 class LandingFolder:
     """One folder, without its subfolders."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, rules: FileRules | None = None) -> None:
         self.spark = spark
+        self.rules = rules or FileRules()
         self.location = str(location)
         self._uri = filesystem.qualified_uri(spark, self.location)
 
@@ -76,7 +95,7 @@ class LandingFolder:
             .withColumns(
                 {
                     "column_names": F.when(
-                        aliases_hold, F.transform("written_names", _canonical_name)
+                        aliases_hold, F.transform("written_names", self.rules.canonical_name)
                     ).otherwise(F.col("written_names")),
                     "scan_name": F.when(name.rlike(_SCANNABLE_NAME), name).otherwise(
                         F.sha2(name, 256)
@@ -114,8 +133,3 @@ def missing_columns() -> Column:
 def column_position(name: str, among: str = "column_names") -> Column:
     """Where an inspected file first has a column, counted from 1; 0 if it has none."""
     return F.array_position(among, name).cast("int")
-
-
-def _canonical_name(written: Column) -> Column:
-    aliases = F.create_map(*(F.lit(name) for pair in COLUMN_ALIASES.items() for name in pair))
-    return F.coalesce(F.try_element_at(aliases, written), written)

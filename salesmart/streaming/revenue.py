@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.amounts import money, or_zero, signed_amount, sum_where
 from salesmart.functions.calendar import month_key, month_label
-from salesmart.maintenance.changes import beside_loaded, is_new
+from salesmart.maintenance.changes import beside_loaded, is_new, late_lines
 from salesmart.operators.dedup import arrival_order, file_order, keep_first, keep_latest
-from salesmart.operators.joins import absent_from, join_lookup, narrow_to
+from salesmart.operators.joins import join_lookup, narrow_to
 from salesmart.revenue.reconcile import monthly_net_revenue, reconcile
 from salesmart.schema import (
     AMOUNT,
@@ -128,7 +128,7 @@ class ReconciliationStream(StreamingJob):
         return self.in_batches(feed, self.update)
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        self.ledger.post(materialize(absent_from(lines, self.loaded, LINE_KEY)), batch_id)
+        self.ledger.post(materialize(late_lines(self.loaded, lines)), batch_id)
         self.write_report()
 
     def write_report(self) -> None:

@@ -35,8 +35,9 @@ SESSION = [
     ("compact --lake lake", ""),
     ("export --lake lake --period 2024-10 --to export", ""),
     ("checksum --lake lake", "|11|"),
-    ("reload --incoming incoming --lake lake", ""),
-    ("checksum --lake lake --per-partition", "|2024|10|S01|2|"),
+    ("reload --incoming incoming --lake second", ""),
+    ("compare --lake lake --other second", "|0|NULL|"),
+    ("checksum --lake second --per-partition", "|2024|10|S01|2|"),
     ("watch --landing landing --lake lake --home watch", "|reason|"),
     (
         "run --run night --landing landing --lake lake --warehouse warehouse --masters masters"
@@ -44,7 +45,8 @@ SESSION = [
         "|historical_price|2024-11|42.00|",
     ),
 ]
-PLACES = {"landing", "lake", "warehouse", "masters", "finance", "incoming", "changes", "audit", "home", "to"}
+PLACES = {"landing", "lake", "warehouse", "masters", "finance", "incoming", "changes", "audit"}
+PLACES |= {"home", "other", "to"}
 
 
 @pytest.fixture

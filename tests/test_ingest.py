@@ -16,7 +16,7 @@ from salesmart.ingest.profile import profile_csv_files
 from salesmart.operators.fingerprint import fingerprint
 from salesmart.session import session_settings
 from salesmart.sources.lake import Lake, Partition
-from salesmart.sources.landing import LandingFolder
+from salesmart.sources.landing import FileRules, LandingFolder
 from salesmart.sources.warehouse import Warehouse
 from salesmart.workspace import materialize
 from tests import brute_force as exact
@@ -155,6 +155,16 @@ def test_parquet_times_and_numbers_come_in_many_types(spark, tmp_path):
     assert found == [(name, str(MOMENT), 1, "2.000", "SALE") for name in sorted(variants)]
 
 
+def test_another_chain_may_have_its_own_rules(spark, tmp_path):
+    write_csv(tmp_path, "SALES_A_20240310.csv", HEADER, "NA,1,P1,-,1,SALE,2024/03/10 02:30")
+    write_csv(tmp_path, "SALES_B_20240310.csv", HEADER.replace(",", ";").replace("bill_no", "ticket"), "T1")
+    rules = FileRules({"ticket": "bill_no"}, ["", "-"], ["dd.MM.yyyy", "yyyy/MM/dd HH:mm"])
+
+    found = read_delivery(LandingFolder(spark, tmp_path, rules)).lines()
+
+    assert rows_of(found, "bill_no", "qty", "ts") == [("NA", None, str(MOMENT)), ("T1", None, None)]
+
+
 def test_the_csv_parser_is_small_enough_for_the_jvm_to_compile(spark, folder, capsys):
     """HotSpot only interprets methods of over 8000 bytes, which halves the speed of a load."""
     files = materialize(folder.inspect(folder.source_files().where("format = 'csv'")))

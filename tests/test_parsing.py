@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import amounts, csv_text, file_names, parsing
 from salesmart.functions.calendar import Period
+from salesmart.functions.exact import round_divide
 from salesmart.schema import INT, QUANTITY
 from tests.builders import frame, lines, rows_of
 
@@ -28,7 +29,7 @@ PARSERS = {
         {"1.0005": "1.001", "-.0005": "-0.001", "3.": "3.000", "999999999.9995": None, "1e3": None, "1,5": None},
     ),
     "iso time": (
-        parsing.parse_iso_time,
+        parsing.parse_text_time,
         {
             "2024-03-10T02:30:00": "2024-03-10 02:30:00",
             " 2024-02-29 23:59:59 ": "2024-02-29 23:59:59",
@@ -118,7 +119,7 @@ def test_signed_amount_by_line_type(spark):
 def test_division_rounds_halves_away_from_zero_and_only_once(spark):
     cases = [(1, 2), (-1, 2), (4_999_999_999, 10**10), (-(10**30) - 1, 7), (0, 3)]
     pairs = frame(spark, "top decimal(38,0), bottom decimal(38,0)", cases)
-    for top, bottom, found in pairs.select("*", amounts.round_divide(F.col("top"), F.col("bottom"))).collect():
+    for top, bottom, found in pairs.select("*", round_divide(F.col("top"), F.col("bottom"))).collect():
         exact = Fraction(int(top), int(bottom))
         assert found == int(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)
 
