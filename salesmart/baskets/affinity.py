@@ -38,7 +38,9 @@ def pair_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
 
 
-def affinity_groups(lines: DataFrame, min_baskets: int = 3, min_overlap_percent: int = 10) -> DataFrame:
+def affinity_groups(
+    lines: DataFrame, min_baskets: int = 3, min_overlap_percent: int = 10
+) -> DataFrame:
     """Every product with the group that strong links connect it to; alone if it has none.
 
     A link is strong if the baskets with both products are a large part of those with either.

@@ -1,7 +1,7 @@
 """Sets of products, of any size, that are often bought together.
 
-Mined level by level (Agrawal and Srikant, 1994), with joins only. MLlib's FP-growth recurses as deep
-as the longest basket, and one bill of a thousand products is enough to overflow its stack.
+Mined level by level (Agrawal and Srikant, 1994), with joins only. MLlib's FP-growth recurses as
+deep as the longest basket, and one bill of a thousand products is enough to overflow its stack.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ def frequent_itemsets(
     # Sets list their rarest product first. A best seller then comes last, and is never extended.
     rarer_first = F.when(F.col("count_a") <= F.col("count_b"), F.array("item_a", "item_b"))
     pairs = frequent_pairs(contents, "product_code", least).select(
-        rarer_first.otherwise(F.array("item_b", "item_a")).alias("items"), F.col("count_both").alias("count")
+        rarer_first.otherwise(
+            F.array("item_b", "item_a")
+        ).alias("items"), F.col("count_both").alias("count")
     )
     levels = [materialize(pairs)]
     occurrences = None
@@ -39,7 +41,9 @@ def frequent_itemsets(
         if occurrences is None:
             contents, occurrences = _occurrences_of_pairs(contents, candidates)
         occurrences = materialize(_extend(occurrences, candidates, contents))
-        levels.append(materialize(occurrences.groupBy("items").count().where(F.col("count") >= least)))
+        levels.append(
+            materialize(occurrences.groupBy("items").count().where(F.col("count") >= least))
+        )
 
     return reduce(DataFrame.union, levels).select(
         F.sort_array("items").alias("itemset"),
@@ -55,19 +59,23 @@ def _stem_and_last() -> list[Column]:
 
 
 def _candidates(frequent: DataFrame) -> DataFrame:
-    """The sets of one more product that stay frequent without the first or either of the last two."""
+    """Sets of one more product, frequent without their first or either of their last two."""
     endings = frequent.select(*_stem_and_last())
     beginnings = frequent.select("items", F.slice("items", 2, F.size("items")).alias("stem"))
     sibling = F.array_append(F.slice("items", 1, F.size("items") - 1), F.col("product_code"))
     return (
         beginnings.join(endings, "stem")
-        .join(frequent.select(F.col("items").alias("sibling")), sibling == F.col("sibling"), "left_semi")
+        .join(
+            frequent.select(F.col("items").alias("sibling")),
+            sibling == F.col("sibling"),
+            "left_semi",
+        )
         .select(F.array_append("items", F.col("product_code")).alias("items"))
     )
 
 
 def _occurrences_of_pairs(contents: DataFrame, triples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The part of the contents that can still matter, and the baskets of each triple's first pair."""
+    """The contents that can still matter, and the baskets of each triple's first pair."""
     products = triples.select(F.explode("items").alias("product_code")).distinct()
     contents = materialize(join_lookup(contents, products, ["product_code"], "left_semi"))
     singles = contents.select(*BILL_KEY, F.array("product_code").alias("items"))

@@ -34,7 +34,9 @@ REPORTS = {
     "delivery_report": (resends.delivery_report, LAKE, INCOMING),
     "explain_reconciliation_gaps": (gaps.explain_gaps, LAKE, INCOMING, FINANCE),
     "flag_suspect_bills": (suspects.score_bills, LAKE, PRODUCTS, PRICES),
-    "forecast_product_demand": (lambda lake: forecasts.product_demand_backtest(lake).forecasts, LAKE),
+    "forecast_product_demand": (
+        lambda lake: forecasts.product_demand_backtest(lake).forecasts, LAKE
+    ),
     "forecast_store_revenue": (lambda lake: forecasts.store_revenue_backtest(lake).forecasts, LAKE),
     "frequent_itemsets": (itemsets.frequent_itemsets, LAKE),
     "hourly_store_traffic": (stores.hourly_traffic, LAKE),

@@ -37,6 +37,7 @@ from salesmart.sources.landing import FileRules, LandingFolder
 from salesmart.sources.masters import MasterDatabase, Masters
 from salesmart.sources.object_store import ObjectStore
 from salesmart.sources.snapshot import Snapshot
+from salesmart.sources.tables import UnfinishedWriteError
 from salesmart.sources.warehouse import Warehouse
 from salesmart.star import tables as star
 from salesmart.streaming.base import read_line_feed
@@ -47,6 +48,9 @@ from salesmart.streaming.sessions import TradingSessionStream
 
 log = logging.getLogger(__name__)
 
+# Failures whose message says enough, and which need no stack trace.
+EXPECTED_ERRORS = (load.LoadError, star.StarSchemaError, UnfinishedWriteError, OSError)
+
 
 def parse_period(text: str) -> Period:
     """``yyyy-MM``, or ``yyyy-MM-dd..yyyy-MM-dd`` with the end excluded."""
@@ -99,9 +103,14 @@ class Inputs:
         source = self.location("masters")
         if not source.startswith("jdbc:"):
             return Snapshot(self.spark, source)
-        login = {"user": os.environ.get("SALESMART_DB_USER"), "password": os.environ.get("SALESMART_DB_PASSWORD")}
+        login = {
+            "user": os.environ.get("SALESMART_DB_USER"),
+            "password": os.environ.get("SALESMART_DB_PASSWORD"),
+        }
         properties = {key: value for key, value in login.items() if value}
-        return MasterDatabase(self.spark, source, properties, self.args.db_schema, self.args.db_connections)
+        return MasterDatabase(
+            self.spark, source, properties, self.args.db_schema, self.args.db_connections
+        )
 
     def table(self, name: str) -> DataFrame:
         """The live counterpart of a snapshot's table."""
@@ -155,7 +164,10 @@ OPTIONS = {
     "per-partition": {"action": "store_true"},
 }
 SHARED_OPTIONS = {
-    "explain": {"action": "store_true", "help": "show Spark's plan of the result instead of its rows"},
+    "explain": {
+        "action": "store_true",
+        "help": "show Spark's plan of the result instead of its rows",
+    },
     "output": {"help": "write the whole result here as Parquet instead of showing it"},
     "show": {"type": int, "default": 50, "help": "how many rows to show"},
     "spark-master": {"help": "such as local[8]; leave it out under spark-submit"},
@@ -169,7 +181,9 @@ SHARED_OPTIONS = {
 }
 
 
-def command(name: str, *required: str, optional: Sequence[str] = ()) -> Callable[[Command], Command]:
+def command(
+    name: str, *required: str, optional: Sequence[str] = ()
+) -> Callable[[Command], Command]:
     def register(function: Command) -> Command:
         COMMANDS[name] = (function, required, optional)
         return function
@@ -200,13 +214,18 @@ def _headers(inputs, args):
 @command("dry-run", "landing")
 def _dry_run(inputs, args):
     """Say of every file whether it would load."""
-    return file_reports.normalization_report(read_delivery(inputs.landing())).orderBy("status", "source_file")
+    return (
+        file_reports.normalization_report(read_delivery(inputs.landing()))
+        .orderBy("status", "source_file")
+    )
 
 
 @command("preview", "landing")
 def _preview(inputs, args):
     """Show the first lines of every good file."""
-    return file_reports.file_preview(read_delivery(inputs.landing())).orderBy("source_file", "source_row")
+    return file_reports.file_preview(read_delivery(inputs.landing())).orderBy(
+        "source_file", "source_row"
+    )
 
 
 @command("ingest", "landing", "lake", optional=["audit", "run", "strict"])
@@ -214,7 +233,9 @@ def _ingest(inputs, args):
     """Replace the lake by the deduplicated lines of the landing folder."""
     audit = load.LoadAudit(inputs.spark, inputs.location("audit")) if args.audit else None
     run = args.run or f"{datetime.now(UTC):%Y%m%dT%H%M%S}"
-    report = load.load_landing(inputs.landing(), inputs.lake(), strict=args.strict, audit=audit, run=run)
+    report = load.load_landing(
+        inputs.landing(), inputs.lake(), strict=args.strict, audit=audit, run=run
+    )
     return report.to_frame(inputs.spark)
 
 
@@ -298,7 +319,9 @@ def _export(inputs, args):
 @command("star", "lake", "masters", "warehouse")
 def _star(inputs, args):
     """Build the star schema."""
-    return star.build_star_schema(inputs.warehouse(), inputs.lake().lines(), inputs.masters()).row_counts
+    return star.build_star_schema(
+        inputs.warehouse(), inputs.lake().lines(), inputs.masters()
+    ).row_counts
 
 
 @command("refresh-star", "incoming", "warehouse")
@@ -318,7 +341,9 @@ def _price_list(inputs, args):
 @command("apply-prices", "changes", "masters", "warehouse")
 def _apply_prices(inputs, args):
     """Merge price changes into the warehouse's price history."""
-    return apply_price_changes(inputs.warehouse(), inputs.table("price_revisions"), inputs.table("price_changes"))
+    return apply_price_changes(
+        inputs.warehouse(), inputs.table("price_revisions"), inputs.table("price_changes")
+    )
 
 
 @command("historical-price", "warehouse", "masters", "price-periods")
@@ -332,7 +357,9 @@ def _historical_price(inputs, args):
 @command("store-category", "lake", "masters", "period")
 def _store_category(inputs, args):
     """Report billed revenue per store and category."""
-    return reports.revenue_by_store_category(inputs.lake().lines(args.period), inputs.masters(), args.period)
+    return reports.revenue_by_store_category(
+        inputs.lake().lines(args.period), inputs.masters(), args.period
+    )
 
 
 @command("reconcile", "lake", "finance")
@@ -383,7 +410,9 @@ def _stream(inputs, args):
     """Run a streaming job over the received lines."""
     job_type, *tables = LINE_STREAMS[args.job]
     job = job_type(inputs.spark, inputs.location("home"), *map(inputs.table, tables))
-    job.start(read_line_feed(inputs.spark, inputs.location("incoming")), args.every).awaitTermination()
+    job.start(
+        read_line_feed(inputs.spark, inputs.location("incoming")), args.every
+    ).awaitTermination()
     return job.result()
 
 
@@ -409,7 +438,9 @@ def _query(inputs, args):
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the snapshot queries; those marked * are also live reports.")
+    commands.add_parser(
+        "list", help="List the snapshot queries; those marked * are also live reports."
+    )
     for name, (function, required, optional) in COMMANDS.items():
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for option in (*required, *optional):
@@ -424,7 +455,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, query in snapshot_queries().items():
-            print(f"{'*' if name in REPORTS else ' '} {name:30} {inspect.getdoc(query).splitlines()[0]}")
+            summary = inspect.getdoc(query).splitlines()[0]
+            print("*" if name in REPORTS else " ", name.ljust(30), summary)
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -432,7 +464,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     inputs = Inputs(spark or build_session(args.spark_master), args)
     try:
         result = COMMANDS[args.command][0](inputs, args)
-    except (load.LoadError, star.StarSchemaError, FileExistsError, FileNotFoundError) as error:
+    except EXPECTED_ERRORS as error:
         print(f"salesmart: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:

@@ -70,8 +70,11 @@ def units(quantity: Column | str) -> Column:
 
 
 def totals_by_type(net_name: str) -> list[Column]:
-    """Aggregates: ``sale_amount``, ``return_amount``, ``discount_amount`` and their net, as money."""
-    exact = {f"{kind.lower()}_amount": sum_where(has_type(kind), signed_amount()) for kind in REVENUE_TYPES}
+    """Aggregates: ``sale_amount``, ``return_amount``, ``discount_amount`` and their net."""
+    exact = {
+        f"{kind.lower()}_amount": sum_where(has_type(kind), signed_amount())
+        for kind in REVENUE_TYPES
+    }
     sales, returns, discounts = (total.cast(TOTAL) for total in exact.values())
     exact[net_name] = sales + returns + discounts
     return [money(total).alias(name) for name, total in exact.items()]

@@ -22,7 +22,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 # A separator and the field after it. An unclosed quote runs to the end of the line.
 _FIELD = '{0}("' + _QUOTED_TEXT + '(?:"[^{0}]*+)?|[^{0}]*+)'
-# The opening quote, the first of a doubled quote, or the closing quote, and the text up to the next.
+# An opening or closing quote, or the first of a doubled one, and the text up to the next.
 _SPECIAL_QUOTE = r'(?s)\G"((?<=\A")[^"]*|"[^"]*|.*)'
 
 
@@ -52,7 +52,10 @@ def is_malformed(fields: Column, header_width: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of a field. A quote is special only where it opens the field."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, _SPECIAL_QUOTE, "$1")).otherwise(field)
+    return (
+        F.when(field.startswith('"'), F.regexp_replace(field, _SPECIAL_QUOTE, "$1"))
+        .otherwise(field)
+    )
 
 
 def field_at(fields: Column, position: Column) -> Column:

@@ -50,8 +50,13 @@ def parse_text_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """An ISO time, or else one in the first of these Spark datetime patterns that fits."""
     # Read as UTC, so that a time which the session's zone skips in spring stays as it is written.
     in_utc = F.concat(F.trim(text), F.lit(" Z"))
-    others = [F.unix_micros(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X"))) for pattern in other_formats]
-    return F.coalesce(_if_written_as(text, ISO_TIME).try_cast(TILL_TIME), *map(from_epoch_micros, others))
+    others = [
+        F.unix_micros(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))
+        for pattern in other_formats
+    ]
+    return F.coalesce(
+        _if_written_as(text, ISO_TIME).try_cast(TILL_TIME), *map(from_epoch_micros, others)
+    )
 
 
 def parse_day_first_time(text: Column) -> Column:

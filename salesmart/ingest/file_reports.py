@@ -46,7 +46,7 @@ def header_drift(folder: LandingFolder) -> DataFrame:
 
 
 def normalization_report(delivery: Delivery) -> DataFrame:
-    """Whether each file would load, and if so its rows and line types, as in ``RETURN=2|SALE=40``."""
+    """Whether each file would load, with its rows and its line types as ``RETURN=2|SALE=40``."""
     counted = F.sort_array(F.collect_list(F.struct("line_type", "count")))
     entries = F.transform(counted, lambda entry: F.concat_ws("=", entry.line_type, entry["count"]))
     line_types = (
@@ -81,7 +81,9 @@ def load_balance(delivery: Delivery) -> DataFrame:
             F.count("*").alias(f"rows_{state}"), money(F.sum("net")).alias(f"revenue_{state}")
         )
 
-    sent = delivery.lines().select(*LINE_KEY, "source_file", "source_row", net_amount().alias("net"))
+    sent = delivery.lines().select(
+        *LINE_KEY, "source_file", "source_row", net_amount().alias("net")
+    )
     return (
         delivery.files.where(F.col("reason").isNull())
         .select("source_file")

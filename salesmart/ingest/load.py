@@ -62,7 +62,9 @@ class LoadReport:
         return local_frame(spark, [astuple(self)], REPORT_SCHEMA)
 
 
-REPORT_SCHEMA = struct_of(**{field.name: TEXT if field.type == "str" else LONG for field in fields(LoadReport)})
+REPORT_SCHEMA = struct_of(
+    **{field.name: TEXT if field.type == "str" else LONG for field in fields(LoadReport)}
+)
 
 
 class LoadAudit:

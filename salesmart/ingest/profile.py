@@ -35,13 +35,15 @@ class RawProfile:
         """``row_count`` per line type, exactly as written, over the files without error."""
         sound = self.files.where(F.col("error").isNull()).select("source_file")
         return (
-            join_lookup(self.tallies.dropna(subset="line_type"), sound, ["source_file"], "left_semi")
+            join_lookup(
+                self.tallies.dropna(subset="line_type"), sound, ["source_file"], "left_semi"
+            )
             .groupBy("line_type")
             .agg(F.sum("rows").alias("row_count"))
         )
 
     def metrics(self) -> DataFrame:
-        """``metric``, ``line_type`` and ``value``: three totals, and the count of each line type."""
+        """``metric``, ``line_type`` and ``value``: three totals, and a count per line type."""
         totals = self.files.agg(
             F.count("*").alias("csv_files"),
             or_zero(F.sum("rows")).alias("total_rows"),
@@ -109,7 +111,9 @@ def _tally_data_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
     return (
         lines.unionByName(headers, allowMissingColumns=True)
         .withColumn("line_type", csv_text.field_at(F.col("fields"), F.col("line_type_at")))
-        .withColumn("line_type", csv_text.unless_null_token(F.col("line_type"), folder.rules.null_tokens))
+        .withColumn(
+            "line_type", csv_text.unless_null_token(F.col("line_type"), folder.rules.null_tokens)
+        )
         .groupBy("source_file", "line_type", "malformed")
         .agg(F.sum("weight").alias("rows"))
         .where(F.col("rows") > 0)

@@ -45,4 +45,6 @@ def quarantine_bad_rows(delivery: Delivery, warehouse: Warehouse) -> None:
         .first()
     )
     if unbalanced:
-        raise LoadError(f"the stored rows of {unbalanced.source_file} do not add up to its data rows")
+        raise LoadError(
+            f"the stored rows of {unbalanced.source_file} do not add up to its data rows"
+        )

@@ -24,7 +24,7 @@ def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_abort_on_bad_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a strict load over the existing lake; one row tells how it ended and what the lake holds."""
+    """Try a strict load over the existing lake; one row tells the outcome and the lake's size."""
     snapshot = Snapshot(spark, data_dir)
     lake, folder = run_together(spark, [snapshot.restore_lake, snapshot.restore_landing])
     rows_before = lake.read().count()

@@ -91,8 +91,12 @@ def csv_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
     fields, nulls = F.col("fields"), folder.rules.null_tokens
     texts = (
         csv_lines(folder, layouts)
-        .withColumns({name: csv_text.field_at(fields, F.col(f"{name}_at")) for name in REQUIRED_COLUMNS})
-        .withColumns({name: csv_text.unless_null_token(F.col(name), nulls) for name in REQUIRED_COLUMNS})
+        .withColumns(
+            {name: csv_text.field_at(fields, F.col(f"{name}_at")) for name in REQUIRED_COLUMNS}
+        )
+        .withColumns(
+            {name: csv_text.unless_null_token(F.col(name), nulls) for name in REQUIRED_COLUMNS}
+        )
     )
     dialect, time = F.col("dialect"), F.col("ts")
     parsed = {name: _parse_text(name, folder.rules) for name in TYPED_COLUMNS}
@@ -106,20 +110,26 @@ def csv_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
 
 def parquet_layout() -> Column:
     """The stored name and Arrow type of each required column of an inspected Parquet file."""
-    return F.array(*(F.get("stored_columns", column_position(name) - 1) for name in REQUIRED_COLUMNS))
+    return F.array(
+        *(F.get("stored_columns", column_position(name) - 1) for name in REQUIRED_COLUMNS)
+    )
 
 
 def has_readable_types() -> Column:
     """Whether :func:`parquet_rows` knows the types of a file's required columns."""
     return F.forall(
-        parquet_layout(), lambda column: F.regexp_extract(column.kind, ARROW_TYPE, 1).isin(*READ_TYPES)
+        parquet_layout(), lambda column: F.regexp_extract(
+            column.kind, ARROW_TYPE, 1
+        ).isin(*READ_TYPES)
     )
 
 
 def parquet_rows(folder: LandingFolder, files: DataFrame) -> DataFrame | None:
     """The rows of Parquet files, in one scan per layout; None without files."""
     names_by_layout = defaultdict(list)
-    for name, scan_name, layout in files.select("source_file", "scan_name", parquet_layout()).collect():
+    for name, scan_name, layout in files.select(
+        "source_file", "scan_name", parquet_layout()
+    ).collect():
         names_by_layout[tuple(layout)].append((name, scan_name))
     keys = files.select("source_file", "scan_name", "store_id", "business_date")
     scans = [_layout_rows(folder, keys, *group) for group in names_by_layout.items()]
@@ -199,7 +209,10 @@ def _judged(
         rows.withColumns({f"parsed_{name}": value for name, value in parsed.items()})
         .withColumn("problem", problem)
         .select(
-            *(F.col(f"parsed_{name}").alias(name) if name in parsed else name for name in LINE_COLUMNS),
+            *(
+                F.col(f"parsed_{name}").alias(name) if name in parsed else name
+                for name in LINE_COLUMNS
+            ),
             "split_start",
             "seq",
             "problem",

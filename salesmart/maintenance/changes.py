@@ -56,14 +56,18 @@ def partition_changes(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
         *(f"loaded.{name}" for name in LINE_COLUMNS),
     )
     moves = corrections(loaded, incoming).select(F.inline(F.array(arrives, leaves)))
-    rows = loaded.select(F.lit("old").alias("part"), *LINE_COLUMNS).union(moves.dropna(subset="part"))
+    rows = loaded.select(F.lit("old").alias("part"), *LINE_COLUMNS).union(
+        moves.dropna(subset="part")
+    )
     sums = digest_sums(rows.withColumns(partition_columns()), [*PARTITION_KEY, "part"])
 
     def total(measure: str, *parts: str) -> Column:
         return sum_where(F.col("part").isin(*parts), F.col(measure))
 
     def after(measure: str) -> Column:
-        return total(measure, "old", "added", "changed_to") - total(measure, "removed", "changed_from")
+        return total(measure, "old", "added", "changed_to") - total(
+            measure, "removed", "changed_from"
+        )
 
     rows_old, rows_new = total("row_count", "old"), after("row_count")
     checksum_old = checksum_of(rows_old, [total(name, "old") for name in DIGEST_SUMS])

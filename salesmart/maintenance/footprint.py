@@ -59,7 +59,9 @@ def differing_partitions(old: Lake, new: Lake) -> DataFrame:
     """The partitions whose lines differ between two lakes, with the rows and checksum of each."""
 
     def prints(lake: Lake, side: str) -> DataFrame:
-        return fingerprint(lake.read(), PARTITION_KEY).toDF(*PARTITION_KEY, f"rows_{side}", f"checksum_{side}")
+        return fingerprint(lake.read(), PARTITION_KEY).toDF(
+            *PARTITION_KEY, f"rows_{side}", f"checksum_{side}"
+        )
 
     both = prints(old, "old").join(prints(new, "new"), list(PARTITION_KEY), "full")
     return both.where(~F.equal_null("checksum_old", "checksum_new")).fillna(0)

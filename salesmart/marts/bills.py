@@ -78,7 +78,10 @@ def allocate_discounts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     earlier_blocks = bill.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     discounted = (
         billed.groupBy(*block)
-        .agg(sum_where(sold, amount).alias("sold"), sum_where(has_type(DISCOUNT), F.abs(amount)).alias("off"))
+        .agg(
+            sum_where(sold, amount).alias("sold"),
+            sum_where(has_type(DISCOUNT), F.abs(amount)).alias("off"),
+        )
         .select(
             *block,
             money(F.sum("off").over(bill)).alias("bill_discount"),
@@ -95,7 +98,9 @@ def allocate_discounts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
         paise = as_integer(F.col("bill_discount"), 2)
         return floor_share(paise, sold_so_far, exact(F.col("bill_sold")))
 
-    in_block = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = (
+        Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    )
     through = F.col("through")
     share = paise_through(through) - paise_through(through - exact(amount))
     return (
@@ -132,5 +137,7 @@ def match_returns(lines: DataFrame, within: timedelta = timedelta(days=30)) -> D
         .when(F.col("unit_price") > sale.unit_price, "OVERPAID")
         .otherwise("MATCHED")
     )
-    of_sale = [sale[name].alias(f"sale_{name}") for name in ("bill_no", "line_no", "ts", "unit_price")]
+    of_sale = [
+        sale[name].alias(f"sale_{name}") for name in ("bill_no", "line_no", "ts", "unit_price")
+    ]
     return matched.select(*kept, *of_sale, status.alias("status"))

@@ -39,7 +39,9 @@ def revenue_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_products_by_category(lines: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
     """The best sellers of each month and category. Each task passes on only its own ``top``."""
-    league = Window.partitionBy("month", "category_id").orderBy(F.desc("net_revenue"), "product_code")
+    league = Window.partitionBy("month", "category_id").orderBy(
+        F.desc("net_revenue"), "product_code"
+    )
     return (
         _categorized(lines, products)
         .where(F.col("category_id").isNotNull())
@@ -71,7 +73,11 @@ def abc_classes(lines: DataFrame) -> DataFrame:
 def unsold_products(lines: DataFrame, products: DataFrame, idle_days: int = 90) -> DataFrame:
     """Products current on the latest business date that never sold, or not for ``idle_days``."""
     today = lines.agg(F.max("business_date")).scalar()
-    last_sales = lines.where(is_sale()).groupBy("product_code").agg(F.max("business_date").alias("last_sold"))
+    last_sales = (
+        lines.where(is_sale())
+        .groupBy("product_code")
+        .agg(F.max("business_date").alias("last_sold"))
+    )
     return (
         products.where(VERSION.cover(today))
         .select("product_code")
@@ -84,4 +90,6 @@ def unsold_products(lines: DataFrame, products: DataFrame, idle_days: int = 90)
 
 def _categorized(lines: DataFrame, products: DataFrame, *extra: str) -> DataFrame:
     amounts = lines.select("product_code", "business_date", net_amount().alias("net"), *extra)
-    return with_version(amounts, products, "category_id").withColumn("month", F.trunc("business_date", "month"))
+    return with_version(amounts, products, "category_id").withColumn(
+        "month", F.trunc("business_date", "month")
+    )

@@ -31,7 +31,8 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best sellers of each category in each month."""
-    return products.top_products_by_category(*Snapshot(spark, data_dir).tables("lake_lines", "products"))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "products")
+    return products.top_products_by_category(*tables)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

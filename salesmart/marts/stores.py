@@ -28,10 +28,18 @@ def daily_store_sales(lines: DataFrame) -> DataFrame:
     calendar = (
         store_days(lines)
         .withColumn("days", F.sequence("business_date", until))
-        .select("store_id", "lines", "bills", "net", F.posexplode("days").alias("idle_days", "business_date"))
+        .select(
+            "store_id",
+            "lines",
+            "bills",
+            "net",
+            F.posexplode("days").alias("idle_days", "business_date"),
+        )
         .select("store_id", "business_date", *map(if_traded, ("lines", "bills", "net")))
     )
-    month = Window.partitionBy("store_id", F.trunc("business_date", "month")).orderBy("business_date")
+    month = (
+        Window.partitionBy("store_id", F.trunc("business_date", "month")).orderBy("business_date")
+    )
     return calendar.withColumns(
         {
             "net_revenue": money("net"),
@@ -52,7 +60,9 @@ def monthly_scorecard(lines: DataFrame) -> DataFrame:
     change = F.col("net_revenue") - F.lag("net_revenue").over(history)
     return months.withColumns(
         {
-            "revenue_rank": F.rank().over(Window.partitionBy("month").orderBy(F.desc("net_revenue"))),
+            "revenue_rank": F.rank().over(
+                Window.partitionBy("month").orderBy(F.desc("net_revenue"))
+            ),
             "revenue_change": money(F.when(follows_on, change)),
         }
     ).withColumn("month", month_label("month"))
@@ -63,7 +73,11 @@ def hourly_traffic(lines: DataFrame) -> DataFrame:
     bills = (
         lines.dropna(subset="bill_no")
         .groupBy(*BILL_KEY)
-        .agg(F.min("ts").alias("opened"), F.count("*").alias("lines"), F.sum(net_amount()).alias("net"))
+        .agg(
+            F.min("ts").alias("opened"),
+            F.count("*").alias("lines"),
+            F.sum(net_amount()).alias("net"),
+        )
         .dropna(subset="opened")
     )
     weekday = F.weekday(F.col("opened").cast("date")) + 1

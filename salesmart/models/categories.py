@@ -42,7 +42,11 @@ def infer_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     codes = materialize(
         sales.groupBy("product_code")
         .agg(F.count("*").alias("sale_lines"), shelf.alias("shelf"))
-        .join(known.select("product_code", F.col("category_id").alias("known")), "product_code", "left")
+        .join(
+            known.select("product_code", F.col("category_id").alias("known")),
+            "product_code",
+            "left",
+        )
     )
 
     best = (
@@ -85,14 +89,18 @@ def _shelf_evidence(codes: DataFrame) -> DataFrame:
     return (
         join_lookup(codes, _by_category(codes, "shelf").count(), ["shelf"])
         .where(others > 0)
-        .select("product_code", "category", _millionths(F.log1p(others / SMOOTHING)).alias("evidence"))
+        .select(
+            "product_code", "category", _millionths(F.log1p(others / SMOOTHING)).alias("evidence")
+        )
     )
 
 
 def _companion_evidence(sales: DataFrame, codes: DataFrame) -> DataFrame:
-    """A product meets the categories of each of its baskets, never the other products one by one."""
+    """A product meets the categories of each of its baskets, never the other products."""
     contents = sales.dropna(subset="bill_no").select(*BILL_KEY, "product_code").distinct()
-    contents = materialize(join_lookup(contents, codes.select("product_code", "known"), ["product_code"]))
+    contents = materialize(
+        join_lookup(contents, codes.select("product_code", "known"), ["product_code"])
+    )
     mixes = (
         contents.groupBy(*BILL_KEY, F.col("known").alias("category"))
         .count()

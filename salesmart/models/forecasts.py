@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backtest:
-    """Forecasts of held-out periods, with the total absolute error of the model and of a baseline."""
+    """Forecasts of held-out periods, with the total absolute errors of model and baseline."""
 
     forecasts: DataFrame
     model_error: float
@@ -50,7 +50,9 @@ def store_revenue_backtest(lines: DataFrame, horizon: int = 28, half_life: float
     weekdays = F.broadcast(materialize(chain.groupBy("weekday").agg(factor.alias("factor"))))
     factor = F.coalesce("factor", F.lit(1.0))
 
-    adjusted = past.join(weekdays, "weekday", "left").withColumn("value", F.try_divide("value", factor))
+    adjusted = past.join(weekdays, "weekday", "left").withColumn(
+        "value", F.try_divide("value", factor)
+    )
     recent_mean = sum_where(F.col("age") < 2 * horizon, F.col("value")) / horizon
     return _evaluate(
         days.where(F.col("age") < horizon)
@@ -78,7 +80,9 @@ def product_demand_backtest(lines: DataFrame, horizon: int = 4, half_life: float
     sold = lines.where(is_sale()).groupBy("product_code", age.alias("age"))
     weeks = _complete_series(sold.agg(units(F.sum("qty")).alias("value")), "product_code", horizon)
     past = weeks.where(F.col("age") >= horizon).withColumn("value", F.col("value").cast("double"))
-    last_week = past.where(F.col("age") == horizon).select("product_code", F.col("value").alias("baseline"))
+    last_week = past.where(F.col("age") == horizon).select(
+        "product_code", F.col("value").alias("baseline")
+    )
     return _evaluate(
         weeks.where(F.col("age") < horizon)
         .join(_recent_level(past, "product_code", half_life, middle=0.1), "product_code")
@@ -98,11 +102,13 @@ def _latest_day(lines: DataFrame) -> Column:
 
 
 def _complete_series(totals: DataFrame, key: str, horizon: int) -> DataFrame:
-    """Fill each series with zeros from its oldest ``age`` on. Those that start in the hold-out go."""
+    """Fill each series with zeros from its oldest ``age`` on; drop those without a past."""
     series = Window.partitionBy(key)
     newer = F.coalesce(F.lag("age").over(series.orderBy("age")), F.lit(-1))
     return materialize(
-        totals.withColumns({"ages": F.sequence("age", newer + 1), "oldest": F.max("age").over(series)})
+        totals.withColumns(
+            {"ages": F.sequence("age", newer + 1), "oldest": F.max("age").over(series)}
+        )
         .where(F.col("oldest") >= horizon)
         .select(key, "value", F.posexplode("ages").alias("since", "age"))
         .select(key, "age", or_zero(F.when(F.col("since") == 0, F.col("value"))).alias("value"))
@@ -112,11 +118,12 @@ def _complete_series(totals: DataFrame, key: str, horizon: int) -> DataFrame:
 def _recent_level(past: DataFrame, key: str, half_life: float, middle: float) -> DataFrame:
     """Each series' ``level``: the mean of the ``middle`` share of its values, ranked by size.
 
-    A value's weight halves with every ``half_life`` of age. The less the share, the nearer the median.
+    A value's weight halves with every ``half_life`` of age. A small share gives the median.
     """
     series = Window.partitionBy(key)
     weight, reached, total = F.pow(0.5, F.col("age") / half_life), F.col("reached"), F.col("total")
-    inside = F.least(reached, total * (1 + middle) / 2) - F.greatest(reached - weight, total * (1 - middle) / 2)
+    low, high = total * (1 - middle) / 2, total * (1 + middle) / 2
+    inside = F.least(reached, high) - F.greatest(reached - weight, low)
     return (
         past.dropna(subset="value")
         .withColumn("reached", F.sum(weight).over(series.orderBy("value", "age")))

@@ -15,12 +15,14 @@ log = logging.getLogger(__name__)
 
 def forecast_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily net revenue over the last four weeks, forecast from the days before."""
-    return forecasts.store_revenue_backtest(Snapshot(spark, data_dir).table("lake_lines")).forecasts
+    lines = Snapshot(spark, data_dir).table("lake_lines")
+    return forecasts.store_revenue_backtest(lines).forecasts
 
 
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's weekly units over the last four weeks, forecast from the weeks before."""
-    return forecasts.product_demand_backtest(Snapshot(spark, data_dir).table("lake_lines")).forecasts
+    lines = Snapshot(spark, data_dir).table("lake_lines")
+    return forecasts.product_demand_backtest(lines).forecasts
 
 
 def segment_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,9 @@ def segment_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = segments.categories_of(products)
     profiles = materialize(segments.bill_profiles(lines, products, dimensions))
     fitted = segments.fit_segments(profiles, dimensions)
-    Warehouse(spark, scratch_folder(spark, "warehouse")).save("segment_centres", fitted.to_frame(spark))
+    Warehouse(spark, scratch_folder(spark, "warehouse")).save(
+        "segment_centres", fitted.to_frame(spark)
+    )
     return fitted.assign(profiles)
 
 
@@ -43,4 +47,5 @@ def infer_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_suspect_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bill scored by how unusual its returns, voids, discounts and off-list prices are."""
-    return score_bills(*Snapshot(spark, data_dir).tables("lake_lines", "products", "price_revisions"))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "products", "price_revisions")
+    return score_bills(*tables)

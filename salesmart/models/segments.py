@@ -42,7 +42,9 @@ class Segments:
         shares = {(row.segment, row.category_id): row.share for row in stored.collect()}
         categories = _in_order({category for _, category in shares})
         segments = sorted({segment for segment, _ in shares})
-        return cls(categories, [[shares[segment, one] for one in categories] for segment in segments])
+        return cls(
+            categories, [[shares[segment, one] for one in categories] for segment in segments]
+        )
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Each of the :func:`bill_profiles` with its nearest ``segment``."""
@@ -51,15 +53,21 @@ class Segments:
 
 def categories_of(products: DataFrame) -> list[int | None]:
     """The dimensions of a profile. They are as few as the categories, whatever the sales."""
-    return _in_order({None, *(row[0] for row in products.select("category_id").distinct().collect())})
+    return _in_order(
+        {None, *(row[0] for row in products.select("category_id").distinct().collect())}
+    )
 
 
-def bill_profiles(lines: DataFrame, products: DataFrame, categories: Sequence[int | None]) -> DataFrame:
+def bill_profiles(
+    lines: DataFrame, products: DataFrame, categories: Sequence[int | None]
+) -> DataFrame:
     """Each bill with sales, its ``sale_lines``, and as ``profile`` their shares by category."""
     sales = lines.where(is_sale() & F.col("bill_no").isNotNull())
     shares = [F.count_if(F.col("category_id").eqNullSafe(one)) / F.count("*") for one in categories]
     return (
-        with_version(sales.select(*BILL_KEY, "product_code", "business_date"), products, "category_id")
+        with_version(
+            sales.select(*BILL_KEY, "product_code", "business_date"), products, "category_id"
+        )
         .groupBy(*BILL_KEY)
         .agg(F.count("*").alias("sale_lines"), F.array(*shares).alias("profile"))
     )
@@ -69,7 +77,9 @@ def fit_segments(
     profiles: DataFrame, categories: Sequence[int | None], count: int = 8, seed: int = 0
 ) -> Segments:
     """K-means over the distinct profiles, each weighing as many bills as have it."""
-    distinct = materialize(profiles.groupBy("profile").agg(F.count("*").cast("double").alias("bills")))
+    distinct = materialize(
+        profiles.groupBy("profile").agg(F.count("*").cast("double").alias("bills"))
+    )
     few = distinct.take(count + 1)
     if len(few) <= count:
         return Segments(categories, sorted(row.profile for row in few))
@@ -83,15 +93,22 @@ def fit_segments(
 
 
 def refill_centres(distinct: DataFrame, centres: list, count: int) -> list:
-    """Go on with k-means where it left segments empty, reseeding each at the worst-served profile."""
+    """Go on with k-means, reseeding each empty segment at the worst-served profile."""
     width = range(len(centres[0]))
     mean = F.array(*(F.sum(F.col("profile")[i] * F.col("bills")) / F.sum("bills") for i in width))
     sizes = None
     for _ in range(MAX_ITERATIONS):
-        found = sorted(_with_nearest(distinct, centres).groupBy("segment").agg(F.sum("bills"), mean).collect())
+        found = sorted(
+            _with_nearest(distinct, centres).groupBy("segment").agg(F.sum("bills"), mean).collect()
+        )
         centres = [centre for _, _, centre in found]
         if len(centres) < count:
-            centres.append(_with_nearest(distinct, centres).orderBy(F.desc("distance"), "profile").first().profile)
+            centres.append(
+                _with_nearest(distinct, centres)
+                .orderBy(F.desc("distance"), "profile")
+                .first()
+                .profile
+            )
         elif sizes == [bills for _, bills, _ in found]:
             break
         sizes = [bills for _, bills, _ in found]

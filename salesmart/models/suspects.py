@@ -67,7 +67,9 @@ def score_bills(
     )
     rated = bills.withColumn("_rarities", _rarity_tables(bills, names).scalar())
     rarities = {
-        name: or_zero(F.try_element_at(F.try_element_at("_rarities", F.lit(name)), _level(F.col(name))))
+        name: or_zero(
+            F.try_element_at(F.try_element_at("_rarities", F.lit(name)), _level(F.col(name)))
+        )
         for name in names
     }
     score = F.round(sum(rarities.values()), 6)

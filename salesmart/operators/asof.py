@@ -41,7 +41,9 @@ def _last_earlier(match: str, group: Sequence[str], *order: Column | str) -> Col
     return F.last(match, ignorenulls=True).over(earlier)
 
 
-def _walk_keys(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, match: str) -> DataFrame:
+def _walk_keys(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, match: str
+) -> DataFrame:
     # A probe has no event of its own, which sorts it ahead of the events of the same moment.
     return (
         probes.unionByName(events, allowMissingColumns=True)
@@ -51,12 +53,16 @@ def _walk_keys(probes: DataFrame, events: DataFrame, keys: Sequence[str], time:
     )
 
 
-def _walk_days(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, match: str) -> DataFrame:
-    """One window runs over the distinct moments of a day, and another over the days' last events."""
+def _walk_days(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, match: str
+) -> DataFrame:
+    """One window runs over a day's distinct moments, and another over the days' last events."""
     place, day = [*keys, time], [*keys, "_day"]
     collapse = [F.max(match).alias(match), F.max("_asked").alias("_asked")]
     asked = probes.select(*place, F.lit(True).alias("_asked")).dropna()
-    moments = materialize(events.unionByName(asked, allowMissingColumns=True).groupBy(*place).agg(*collapse))
+    moments = materialize(
+        events.unionByName(asked, allowMissingColumns=True).groupBy(*place).agg(*collapse)
+    )
     moments = moments.withColumn("_day", F.col(time).cast("date"))
     asked_days = (
         moments.groupBy(*day)

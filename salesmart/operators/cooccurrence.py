@@ -112,7 +112,9 @@ def _add_held_baskets(
 ) -> DataFrame:
     """Raise each candidate's count by the baskets that hold both items but held one back."""
     # Fewer than min_count baskets per item.
-    held_lists = materialize(held.groupBy("item").agg(F.collect_list(F.struct(*basket)).alias("held")))
+    held_lists = materialize(
+        held.groupBy("item").agg(F.collect_list(F.struct(*basket)).alias("held"))
+    )
     members = sized.where(F.col("size").isNotNull()).select(*basket, "item")
 
     probes = candidates

@@ -60,7 +60,10 @@ def fingerprint(
 
 def compare_fingerprints(variants: Mapping[str, DataFrame], baseline: str) -> DataFrame:
     """The fingerprint of each named set of lines, and whether it equals that of ``baseline``."""
-    labelled = [fingerprint(rows).select(F.lit(name).alias("variant"), "*") for name, rows in variants.items()]
+    labelled = [
+        fingerprint(rows).select(F.lit(name).alias("variant"), "*")
+        for name, rows in variants.items()
+    ]
     prints = materialize(reduce(DataFrame.union, labelled))
     expected = prints.where(F.col("variant") == baseline).select("checksum").scalar()
     return prints.withColumn(f"same_as_{baseline}", F.col("checksum") == expected)

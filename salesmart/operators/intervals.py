@@ -62,7 +62,9 @@ def join_in_force(
     if not long_histories.isEmpty():
         rows, history = _cut_into_slots(rows, history, materialize(long_histories), bounds, day)
         keys.append("_slot")
-    return join_lookup(rows, history, keys, how, where=bounds.cover(F.col(day))).drop(*bounds, "_slot")
+    return (
+        join_lookup(rows, history, keys, how, where=bounds.cover(F.col(day))).drop(*bounds, "_slot")
+    )
 
 
 def _cut_into_slots(
@@ -74,14 +76,18 @@ def _cut_into_slots(
         return F.floor(F.unix_date(of) / SLOT_DAYS)
 
     def slotted(side: DataFrame, value: Column) -> DataFrame:
-        marked = join_lookup(side, long_keys.withColumn("_long", F.lit(True)), long_keys.columns, "left")
+        marked = join_lookup(
+            side, long_keys.withColumn("_long", F.lit(True)), long_keys.columns, "left"
+        )
         return marked.select(*side.columns, value.alias("_slot"))
 
     # Open ends would make thousands of slots, so intervals are clipped to the days that occur.
     least, greatest = rows.agg(F.min(slot(F.col(day))), F.max(slot(F.col(day)))).first()
     first = F.greatest(slot(F.col(bounds.start)), F.lit(least or 0))
     last = F.least(slot(F.date_sub(bounds.end, 1)), F.lit(greatest or 0))
-    slots = F.when(F.isnull("_long"), F.array(F.lit(0))).when(first <= last, F.sequence(first, last))
+    slots = F.when(F.isnull("_long"), F.array(F.lit(0))).when(
+        first <= last, F.sequence(first, last)
+    )
     own_slot = F.when(F.isnull("_long"), 0).otherwise(slot(F.col(day)))
     return slotted(rows, own_slot), materialize(slotted(history, F.explode(slots)))
 

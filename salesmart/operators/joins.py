@@ -29,7 +29,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """``table``, stored first if Spark's estimate, which overshoots after a join, calls it large."""
+    """``table``, stored first if Spark's estimate, which overshoots after joins, is large."""
     return table if fits_broadcast(table) else materialize(table)
 
 
@@ -71,10 +71,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return local_frame(spark, hot, struct_of(_key_hash=LONG, _slices=LONG)) if hot else None
 
 
-def split_off_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_off_hot(
+    rows: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The rows of the :func:`hot_keys`, and all the others."""
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
-    return rows.join(F.broadcast(hot), is_hot, "left_semi"), rows.join(F.broadcast(hot), is_hot, "left_anti")
+    hot = F.broadcast(hot)
+    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
 
 
 def join_salted(

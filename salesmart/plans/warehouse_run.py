@@ -107,7 +107,9 @@ class WarehouseRun:
         return LoadAudit(self.warehouse.spark, filesystem.join(self.warehouse.root, "load_audit"))
 
     def _ingest(self) -> None:
-        load_landing(self.landing, self.lake, strict=self.strict, audit=self._audit(), run=self.name)
+        load_landing(
+            self.landing, self.lake, strict=self.strict, audit=self._audit(), run=self.name
+        )
 
     def _build_star(self) -> None:
         build_star_schema(self.warehouse, self.lake.lines(), self.masters)

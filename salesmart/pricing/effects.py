@@ -78,15 +78,24 @@ def price_change_impact(
     last_day = lines.agg(F.max("business_date")).scalar()
     changes = materialize(
         ending.toDF("product_sk", "change_date", "old_price")
-        .join(starting.toDF("product_sk", "change_date", "new_price"), ["product_sk", "change_date"])
+        .join(
+            starting.toDF("product_sk", "change_date", "new_price"), ["product_sk", "change_date"]
+        )
         .where(F.col("old_price") != F.col("new_price"))
-        .where(F.col("change_date").between(F.date_add(first_day, days), F.date_sub(last_day, days - 1)))
+        .where(
+            F.col("change_date")
+            .between(F.date_add(first_day, days), F.date_sub(last_day, days - 1))
+        )
         .join(products.select("product_sk", "product_code"), "product_sk")
     )
 
     # Both sides have at most one row per code and day, however much the product sells.
     occasion = ["product_code", "change_date"]
-    daily = lines.where(is_sale()).groupBy("product_code", "business_date").agg(F.sum("qty").alias("qty"))
+    daily = (
+        lines.where(is_sale())
+        .groupBy("product_code", "business_date")
+        .agg(F.sum("qty").alias("qty"))
+    )
     offset = F.datediff("business_date", "change_date")
     in_window = offset.between(-days, days - 1)
     sold = (

@@ -80,7 +80,9 @@ def cut_revisions(history: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def apply_price_changes(warehouse: Warehouse, revisions: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_price_changes(
+    warehouse: Warehouse, revisions: DataFrame, changes: DataFrame
+) -> DataFrame:
     """Merge ``changes`` into the stored price history, and return that history.
 
     The history starts as a copy of the master's ``revisions``, which are never written to.

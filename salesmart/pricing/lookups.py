@@ -41,7 +41,9 @@ def priced_versions(products: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def list_prices(products: DataFrame, revisions: DataFrame) -> DataFrame:
     """The spans in which a code has exactly one version and revision, with its ``list_price``."""
-    spans = coverage(priced_versions(products, revisions), ["product_code"], SPAN, ["selling_price"])
+    spans = coverage(
+        priced_versions(products, revisions), ["product_code"], SPAN, ["selling_price"]
+    )
     return spans.dropna(subset="selling_price").select(
         "product_code", *SPAN, F.col("selling_price").alias("list_price")
     )
@@ -50,10 +52,11 @@ def list_prices(products: DataFrame, revisions: DataFrame) -> DataFrame:
 def priced_lines(
     lines: DataFrame, products: DataFrame, revisions: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Each line with every version and price that covers it: none in a gap, several in an overlap."""
+    """Each line with every covering version and price: none in a gap, several in an overlap."""
     named = products.join(categories, "category_id", "left").drop("category_id")
     kept = ["store_id", "bill_no", "line_no", "business_date", "product_code", "qty", "unit_price"]
-    return join_in_force(lines.select(*kept), priced_versions(named, revisions), "product_code").select(
+    prices = priced_versions(named, revisions)
+    return join_in_force(lines.select(*kept), prices, "product_code").select(
         *kept,
         "product_sk",
         "category_name",

@@ -45,5 +45,7 @@ def price_list_on(masters: Masters, day: date) -> DataFrame:
 def price_timeline(products: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each code's maximal runs of days at one category and price, across versions and revisions."""
     keys = ["product_code", "category_id", "selling_price"]
-    spans = coverage(priced_versions(products, revisions.dropna(subset="selling_price")), keys, SPAN)
+    spans = coverage(
+        priced_versions(products, revisions.dropna(subset="selling_price")), keys, SPAN
+    )
     return merge_spans(spans, keys, F.col("depth") > 0).where("state").drop("state")

@@ -20,7 +20,9 @@ PRICE_MASTERS = ("products", "price_revisions")
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the product version, category and list price of its business date."""
     snapshot = Snapshot(spark, data_dir)
-    return lookups.priced_lines(*snapshot.tables("lake_lines", *PRICE_MASTERS, "product_categories"))
+    return lookups.priced_lines(
+        *snapshot.tables("lake_lines", *PRICE_MASTERS, "product_categories")
+    )
 
 
 def price_list_on_date(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
@@ -43,13 +45,15 @@ def apply_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending price changes that a merge would turn down, each with its reason."""
-    judged = history.judge_changes(*Snapshot(spark, data_dir).tables("price_revisions", "price_changes"))
+    tables = Snapshot(spark, data_dir).tables("price_revisions", "price_changes")
+    judged = history.judge_changes(*tables)
     return judged.dropna(subset="reason")
 
 
 def billed_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each store's tills charged below or above the list price, by month."""
-    return effects.billed_vs_list_price(*Snapshot(spark, data_dir).tables("lake_lines", *PRICE_MASTERS))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", *PRICE_MASTERS)
+    return effects.billed_vs_list_price(*tables)
 
 
 def price_volume_split(
@@ -64,7 +68,8 @@ def price_volume_split(
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold in the two weeks before and after every list price change."""
-    return effects.price_change_impact(*Snapshot(spark, data_dir).tables("lake_lines", *PRICE_MASTERS))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", *PRICE_MASTERS)
+    return effects.price_change_impact(*tables)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ def missing_store_days(lines: DataFrame, stores: DataFrame) -> DataFrame:
     fences = F.array(F.date_sub(F.min("business_date"), 1), F.date_add(F.max("business_date"), 1))
     known = stores.select("store_id")
     fenced = known.withColumn("fences", lines.agg(fences).scalar())
-    days = traded.join(known, "store_id", "left_semi").union(fenced.select("store_id", F.explode("fences")))
+    days = traded.join(known, "store_id", "left_semi").union(
+        fenced.select("store_id", F.explode("fences"))
+    )
     previous = F.lag("business_date").over(Window.partitionBy("store_id").orderBy("business_date"))
     return days.select(
         "store_id",
@@ -41,15 +43,17 @@ def store_day_anomalies(
     before = F.collect_list("lines").over(weekday.rangeBetween(-7 * weeks, -1))
     after = F.collect_list("lines").over(weekday.rangeBetween(1, 7 * weeks))
     peers = F.size("peer_lines")
-    middle_two = F.get("peer_lines", F.shiftright(peers - 1, 1)) + F.get("peer_lines", F.shiftright(peers, 1))
+    lower, upper = (F.get("peer_lines", (place / 2).cast("int")) for place in (peers - 1, peers))
     count, usual = F.col("lines"), F.col("usual_lines")
     return (
         lines.groupBy("store_id", "business_date")
         .agg(F.count("*").alias("lines"))
         .withColumn("peer_lines", F.sort_array(F.concat(before, after)))
         .where(peers >= min_peers)
-        .withColumns({"peers": peers, "usual_lines": (middle_two / 2).cast("decimal(20,1)")})
-        .withColumn("flag", F.when(count >= usual * factor, "HIGH").when(count * factor <= usual, "LOW"))
+        .withColumns({"peers": peers, "usual_lines": ((lower + upper) / 2).cast("decimal(20,1)")})
+        .withColumn(
+            "flag", F.when(count >= usual * factor, "HIGH").when(count * factor <= usual, "LOW")
+        )
         .dropna(subset="flag")
         .drop("peer_lines")
     )
@@ -63,7 +67,7 @@ def incomplete_bills(lines: DataFrame) -> DataFrame:
     number = F.when(F.col("line_no") >= 1, F.col("line_no"))
     block = F.floor((number - 1) / BLOCK_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (number - 1) % BLOCK_BITS)
-    # A line that ends a block also opens the next, which might otherwise have no row to show its gap.
+    # A line that ends a block also opens the next, which may have no other row to show its gap.
     opened = F.when(number % BLOCK_BITS == 0, F.array(block, block + 1)).otherwise(F.array(block))
     own = F.col("nth") == 0
     blocks = (

@@ -17,7 +17,7 @@ from salesmart.workspace import materialize
 
 
 def file_families(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each linked file with its ``family`` (the first file), ``family_files`` and ``linked_files``."""
+    """Each linked file with the first file and size of its family, and its direct links."""
     members = _circle_members(loaded.unionByName(incoming, allowMissingColumns=True))
     ties = members.select(F.col("source_file").alias("src"), F.col("anchor").alias("dst"))
     families = connected_components(ties.where("src != dst"), name_order).select(
@@ -30,15 +30,23 @@ def file_families(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _set_id(member: str) -> Column:
     """Aggregate: a 128-bit name for a set of distinct values, without collecting them."""
-    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low")))
+    return F.struct(
+        *(F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low"))
+    )
 
 
 def _circle_members(lines: DataFrame) -> DataFrame:
-    """``circle``, its ``size`` and ``anchor``, and ``source_file``. Equal circles come only once."""
-    held = lines.select(*LINE_KEY, "source_file").dropna().withColumn("key_hash", F.xxhash64(*LINE_KEY))
+    """``circle``, its ``size`` and ``anchor``, and ``source_file``. Equal circles come once."""
+    held = (
+        lines.select(*LINE_KEY, "source_file")
+        .dropna()
+        .withColumn("key_hash", F.xxhash64(*LINE_KEY))
+    )
     # Most keys come once, and shuffling their hashes alone is enough to rule them out.
     repeated = materialize(held.groupBy("key_hash").count().where("count > 1").select("key_hash"))
-    holders = materialize(join_lookup(held, repeated, ["key_hash"], "left_semi").drop("key_hash").distinct())
+    holders = materialize(
+        join_lookup(held, repeated, ["key_hash"], "left_semi").drop("key_hash").distinct()
+    )
     circles = materialize(
         holders.groupBy(*LINE_KEY)
         .agg(

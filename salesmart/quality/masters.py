@@ -41,7 +41,9 @@ def master_interval_audit(products: DataFrame, revisions: DataFrame) -> DataFram
     of_prices = interval_issues(revisions, "product_sk", REVISION)
     return (
         of_products.withColumn("table_name", F.lit("products"))
-        .unionByName(of_prices.withColumn("table_name", F.lit("price_revisions")), allowMissingColumns=True)
+        .unionByName(
+            of_prices.withColumn("table_name", F.lit("price_revisions")), allowMissingColumns=True
+        )
         .select("table_name", "product_code", "product_sk", "issue", *SPAN)
     )
 
@@ -54,9 +56,15 @@ def unmatched_sales(
     revisions: DataFrame,
 ) -> DataFrame:
     """Per product code, the lines that fail to match the masters exactly once, by first reason."""
-    facts = lines.select("store_id", "product_code", "business_date", billed_amount().alias("amount"))
-    facts = join_lookup(facts, stores.select("store_id", F.lit(True).alias("known_store")), ["store_id"], "left")
-    facts = join_in_force(facts, _fault_timeline(products, categories, revisions), "product_code", how="left")
+    facts = lines.select(
+        "store_id", "product_code", "business_date", billed_amount().alias("amount")
+    )
+    facts = join_lookup(
+        facts, stores.select("store_id", F.lit(True).alias("known_store")), ["store_id"], "left"
+    )
+    facts = join_in_force(
+        facts, _fault_timeline(products, categories, revisions), "product_code", how="left"
+    )
     facts = facts.groupBy("product_code", "known_store", "versions", "fault").agg(
         F.count("*").alias("lines"),
         F.min("business_date").alias("first_date"),
@@ -86,7 +94,7 @@ def unmatched_sales(
 
 
 def _fault_timeline(products: DataFrame, categories: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Each code's spans, with the number of ``versions`` and the ``fault`` a sale there would have."""
+    """Each code's spans, with the number of ``versions`` and the ``fault`` of a sale there."""
     layers = {
         "versions": products,
         "categorized": products.join(categories, "category_id", "left_semi"),
@@ -94,7 +102,9 @@ def _fault_timeline(products: DataFrame, categories: DataFrame, revisions: DataF
     spans = priced_versions(products, revisions.dropna(subset="selling_price"))
     spans = spans.select("product_code", *SPAN, F.lit(1).alias("prices"))
     for name, versions in layers.items():
-        layer = versions.select("product_code", *VERSION, F.lit(1)).toDF("product_code", *SPAN, name)
+        layer = versions.select("product_code", *VERSION, F.lit(1)).toDF(
+            "product_code", *SPAN, name
+        )
         spans = spans.unionByName(layer, allowMissingColumns=True)
     fault = (
         F.when(F.col("versions") > 1, "several_versions")

@@ -9,17 +9,20 @@ from salesmart.sources.snapshot import Snapshot
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each received file came, and how many of its lines were new."""
-    return resends.delivery_report(*Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines"))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines")
+    return resends.delivery_report(*tables)
 
 
 def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resent lines that deduplication drops although their values differ from the kept line."""
-    return resends.resend_conflicts(*Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines"))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines")
+    return resends.resend_conflicts(*tables)
 
 
 def reused_bill_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill numbers that a store used on several days, among loaded and incoming lines."""
-    return resends.reused_bill_numbers(*Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines"))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines")
+    return resends.reused_bill_numbers(*tables)
 
 
 def resend_file_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +32,8 @@ def resend_file_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days for which a store has nothing in the lake."""
-    return completeness.missing_store_days(*Snapshot(spark, data_dir).tables("lake_lines", "stores"))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "stores")
+    return completeness.missing_store_days(*tables)
 
 
 def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,8 @@ def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps and invalid date ranges in the product and price histories."""
-    return masters.master_interval_audit(*Snapshot(spark, data_dir).tables("products", "price_revisions"))
+    tables = Snapshot(spark, data_dir).tables("products", "price_revisions")
+    return masters.master_interval_audit(*tables)
 
 
 def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def delivery_report(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
         .agg(
             F.min("store_id").alias("store_id"),
             *earliest,
-            F.datediff(F.min("received_at").cast("date"), F.min("business_date")).alias("days_late"),
+            F.datediff(
+                F.min("received_at").cast("date"), F.min("business_date")
+            ).alias("days_late"),
             F.sum("lines").alias("lines"),
             sum_where(~new_key, F.col("lines")).alias("already_loaded"),
             F.count_if(new_key & (F.col("first_file") == F.col("source_file"))).alias("new_lines"),
@@ -45,7 +47,7 @@ def delivery_report(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def resend_conflicts(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming rows that are dropped as repeats although they differ from the row that is kept."""
+    """The incoming rows that are dropped as repeats although they differ from the kept row."""
     compared = [*LINE_VALUES, "source_file"]
     kept_row = F.when(is_new(), F.struct(*compared)).otherwise(
         F.struct(*(f"loaded.{name}" for name in compared))
@@ -68,7 +70,9 @@ def resend_conflicts(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def reused_bill_numbers(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
     """Bill numbers that a store used on several days, and the lines that the dateless key loses."""
-    lines = loaded.select(*LINE_KEY, "business_date").union(incoming.select(*LINE_KEY, "business_date"))
+    lines = loaded.select(*LINE_KEY, "business_date").union(
+        incoming.select(*LINE_KEY, "business_date")
+    )
     spans = (
         lines.dropna(subset="bill_no")
         .groupBy(*BILL_KEY)

@@ -2,7 +2,7 @@
 
 An explanation is a guess at how finance got its figure: which of a few other bookkeeping rules it
 used, up to which hour it had seen files that the lake lacks, and whether it applied their
-corrections. Every combination is tried on monthly totals, so the search does not grow with the lines.
+corrections. Every combination is tried on monthly totals, so the search stays small.
 """
 
 from __future__ import annotations
@@ -136,12 +136,16 @@ def _best_explanations(mismatches: DataFrame, cutoffs: DataFrame) -> DataFrame:
     guesses = [",".join(filter(None, causes)) for causes in itertools.product(*choices)]
 
     def add_effect(total: Column, cause: Column) -> Column:
-        effect = F.coalesce(*(F.try_element_at(name, cause) for name in ("rule_effects", "file_effects")))
+        effect = F.coalesce(
+            *(F.try_element_at(name, cause) for name in ("rule_effects", "file_effects"))
+        )
         return (total + or_zero(effect)).cast(TOTAL)
 
     guessed = F.aggregate("causes", or_zero("exact_revenue"), add_effect)
     left = F.abs("unexplained")
-    penalty = F.when(left >= TOLERANCE, left + F.abs("gap") * F.size("causes") * LEAST_GAIN_PER_CAUSE)
+    penalty = F.when(
+        left >= TOLERANCE, left + F.abs("gap") * F.size("causes") * LEAST_GAIN_PER_CAUSE
+    )
     merit = F.struct(or_zero(penalty), F.size("causes"), "cutoff", "causes")
     kept = ["calculated_revenue", "gap", "rule_effects", "causes", "cutoff", "unexplained"]
     return (

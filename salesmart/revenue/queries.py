@@ -16,7 +16,10 @@ from salesmart.star.queries import warehouse_with_facts
 from salesmart.star.tables import facts_in
 
 DEFAULT_PERIOD = Period.month(2024, 10)
-DEFAULT_PRICE_PERIODS = {"MARCH 2024": Period.month(2024, 3), "NOVEMBER 2024": Period.month(2024, 11)}
+DEFAULT_PRICE_PERIODS = {
+    "MARCH 2024": Period.month(2024, 3),
+    "NOVEMBER 2024": Period.month(2024, 11),
+}
 
 
 def revenue_by_store_category(
@@ -35,8 +38,12 @@ def revenue_at_historical_price(
     """The stored facts of each period, valued at the master database's prices of the day."""
     snapshot = Snapshot(spark, data_dir)
     restore_masters = partial(snapshot.restore_masters, "products", "price_revisions")
-    warehouse, masters = run_together(spark, [partial(warehouse_with_facts, snapshot), restore_masters])
-    return reports.revenue_at_historical_price(facts_in(warehouse, periods.values()), masters, periods)
+    warehouse, masters = run_together(
+        spark, [partial(warehouse_with_facts, snapshot), restore_masters]
+    )
+    return reports.revenue_at_historical_price(
+        facts_in(warehouse, periods.values()), masters, periods
+    )
 
 
 def reconcile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +56,9 @@ def reconcile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net revenue of every month with lines, also of those that finance's sheet leaves out."""
     monthly = reconcile.monthly_net_revenue(Snapshot(spark, data_dir).table("lake_lines"))
-    return monthly.select("month", money("net_revenue").alias("calculated_revenue")).orderBy("month")
+    return (
+        monthly.select("month", money("net_revenue").alias("calculated_revenue")).orderBy("month")
+    )
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +69,8 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_reconciliation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late files, corrections and bookkeeping rules that best explain each mismatched month."""
-    return explain_gaps(*Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines", "finance_monthly"))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines", "finance_monthly")
+    return explain_gaps(*tables)
 
 
 def revenue_measure_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +83,8 @@ def revenue_measure_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that moves between categories if history is reported by today's categories."""
-    return restatements.category_restatement(*Snapshot(spark, data_dir).tables("lake_lines", "products"))
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "products")
+    return restatements.category_restatement(*tables)
 
 
 def late_line_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

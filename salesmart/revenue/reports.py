@@ -57,7 +57,9 @@ def revenue_at_historical_price(
     """
 
     def in_force(name: str, bounds: Bounds) -> DataFrame:
-        return masters.table(name).where(reduce(operator.or_, map(bounds.overlap, periods.values())))
+        return masters.table(name).where(
+            reduce(operator.or_, map(bounds.overlap, periods.values()))
+        )
 
     day = F.col("business_date")
     daily = (
@@ -65,7 +67,9 @@ def revenue_at_historical_price(
         .groupBy("product_code", "business_date")
         .agg(F.sum("qty").alias("qty"))
     )
-    versioned = join_on(daily, in_force("products", VERSION), ["product_code"], where=VERSION.cover(day))
+    versioned = join_on(
+        daily, in_force("products", VERSION), ["product_code"], where=VERSION.cover(day)
+    )
     priced = join_on(
         versioned, in_force("price_revisions", REVISION), ["product_sk"], where=REVISION.cover(day)
     )

@@ -45,7 +45,9 @@ def measure_bridge(
         net_amount().alias("net"),
     )
     placed = join_lookup(
-        join_in_force(amounts, coverage(categorized, ["product_code"], VERSION), "product_code", how="left"),
+        join_in_force(
+            amounts, coverage(categorized, ["product_code"], VERSION), "product_code", how="left"
+        ),
         stores.select("store_id", F.lit(True).alias("known_store")),
         ["store_id"],
         "left",
@@ -74,12 +76,18 @@ def category_restatement(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     spans = materialize(sole_versions(products, ["category_id"]))
     today = lines.agg(F.max("business_date")).scalar()
-    current = spans.where(SPAN.cover(today)).select("product_code", F.col("category_id").alias("category_now"))
+    current = spans.where(SPAN.cover(today)).select(
+        "product_code", F.col("category_id").alias("category_now")
+    )
     amounts = lines.select("product_code", "business_date", net_amount().alias("net"))
     then = join_in_force(amounts, spans, "product_code", how="left")
     return (
         join_lookup(then, current, ["product_code"], "left")
-        .groupBy(month_label().alias("month"), F.col("category_id").alias("category_then"), "category_now")
+        .groupBy(
+            month_label().alias("month"),
+            F.col("category_id").alias("category_then"),
+            "category_now",
+        )
         .agg(F.count("*").alias("lines"), money(F.sum("net")).alias("net_revenue"))
     )
 
@@ -110,7 +118,9 @@ def revenue_effects(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
         entry(F.lit(CORRECTION), F.col("latest")),
         entry(F.lit(CORRECTION), replaced),
     )
-    return beside_loaded(offered, amounts).select("store_id", F.inline(entries)).dropna(subset="cause")
+    return (
+        beside_loaded(offered, amounts).select("store_id", F.inline(entries)).dropna(subset="cause")
+    )
 
 
 def late_line_restatement(loaded: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def build_key_filter(lines: DataFrame, bits_per_key: int = BITS_PER_KEY) -> Data
 
 
 def screen_keys(lines: DataFrame, key_filter: DataFrame) -> DataFrame:
-    """Each distinct line key with ``maybe_loaded``, which is never false for a key in the filter."""
+    """Each distinct line key with ``maybe_loaded``, never false for a key in the filter."""
     any_row = key_filter.select("blocks").first()
     is_set = [F.col(word).bitwiseAND(_bit(index)) != 0 for index, word in enumerate(WORDS)]
     return (

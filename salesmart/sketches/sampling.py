@@ -22,5 +22,11 @@ def sample_bills(lines: DataFrame, per_stratum: int = 10, seed: int = 0) -> Data
         bills.withColumn("draw", F.row_number().over(draw))
         .where(F.col("draw") <= per_stratum)
         .join(bills.groupBy(*stratum).agg(F.count("*").alias("stratum_bills")), stratum)
-        .select(*BILL_KEY, "month", "lines", size, (size / F.least(size, F.lit(per_stratum))).alias("weight"))
+        .select(
+            *BILL_KEY,
+            "month",
+            "lines",
+            size,
+            (size / F.least(size, F.lit(per_stratum))).alias("weight"),
+        )
     )

@@ -43,7 +43,7 @@ def list_files(uri: str) -> list[tuple[str, int]]:
 
 
 def peek_into_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend rows that have a ``source_file`` and a ``format`` by the columns of ``PEEK_SCHEMA``."""
+    """Extend rows that have a ``source_file`` and a ``format`` by ``PEEK_SCHEMA``."""
     system, folder = open_folder(uri)
     for batch in batches:
         headers, footers = [], []
@@ -91,7 +91,9 @@ def copy_files(
         yield batch
 
 
-def write_pieces(uri: str, as_text: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_pieces(
+    uri: str, as_text: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write sorted ``(piece, columns...)`` rows, a batch at a time, as one file per ``piece``.
 
     A text piece has one column of lines, of which the nulls are skipped. Yields each ``piece``
@@ -120,7 +122,9 @@ def join_pieces(
                         _copy(system, path, out)
                 else:
                     readers = (pq.ParquetFile(path, filesystem=system) for path in paths)
-                    _write_parquet(out, chain.from_iterable(reader.iter_batches() for reader in readers))
+                    _write_parquet(
+                        out, chain.from_iterable(reader.iter_batches() for reader in readers)
+                    )
         yield batch
 
 

@@ -70,17 +70,21 @@ class Lake:
 
     def read(self) -> DataFrame:
         """All lines, with their folder's ``year``, ``month`` and ``store``."""
+        self.table.check_whole()
         return self.spark.read.schema(_READ_SCHEMA).parquet(self.root)
 
     def lines(self, period: Period | None = None) -> DataFrame:
         """The canonical columns. With a period, the folders of other months are left unread."""
         rows = self.read()
         if period:
-            rows = rows.where(period.touches(F.col("year") * 100 + F.col("month")) & period.contains())
+            rows = rows.where(
+                period.touches(F.col("year") * 100 + F.col("month")) & period.contains()
+            )
         return rows.select(*LINE_COLUMNS)
 
     def read_partition(self, partition: Partition) -> DataFrame:
-        """One store's month. No other folder is read, or even listed."""
+        """One store's month. No other partition's files are read, or even listed."""
+        self.table.check_whole()
         folder = self.table.partition_folder(partition.as_written())
         if not filesystem.exists(self.spark, folder):
             return local_frame(self.spark, [], _READ_SCHEMA)

@@ -1,7 +1,7 @@
 """A landing folder: the CSV and Parquet files that stores send, one or more per trading day.
 
 This module knows the files: their names, headers and Parquet schemas. Their rows are read by
-:mod:`salesmart.ingest.normalize`. Only per-file facts are ever collected, as in Spark's own listing.
+:mod:`salesmart.ingest.normalize`. Only per-file facts are collected, as in Spark's own listing.
 """
 
 from __future__ import annotations
@@ -113,7 +113,9 @@ class LandingFolder:
         awkward = [(name, scanned) for name, scanned in names if name != scanned]
         if awkward:
             copies = scratch_folder(self.spark, "copies")
-            copy = partial(file_tasks.copy_files, self._uri, filesystem.qualified_uri(self.spark, copies))
+            copy = partial(
+                file_tasks.copy_files, self._uri, filesystem.qualified_uri(self.spark, copies)
+            )
             schema = struct_of(source_file=TEXT, scan_name=TEXT)
             local_frame(self.spark, awkward, schema).mapInArrow(copy, schema).count()
             paths += [filesystem.join(copies, scanned) for _, scanned in awkward]

@@ -30,7 +30,7 @@ class ObjectStore:
         return {f"fs.s3a.bucket.{bucket}.{key}": value for key, value in settings.items() if value}
 
     def attach(self, spark: SparkSession, uri: str) -> str:
-        """Configure the session for the bucket of ``uri``; returns the URI that Spark should use."""
+        """Configure the session for the bucket of ``uri``; returns the URI for Spark to use."""
         parts = urlsplit(uri)
         if parts.scheme not in ("s3", "s3a"):
             return uri

@@ -44,7 +44,12 @@ TABLE_SCHEMAS = {
     "incoming_lines": RECEIVED_LINE_SCHEMA,
     "landing_csv": struct_of(file_name=TEXT, line_pos=LONG, line_text=TEXT),
     "landing_parquet_plain": struct_of(
-        _ARCHIVED_ROW, product_code=TEXT, qty=DOUBLE, unit_price=DOUBLE, line_type=TEXT, ts=TILL_TIME
+        _ARCHIVED_ROW,
+        product_code=TEXT,
+        qty=DOUBLE,
+        unit_price=DOUBLE,
+        line_type=TEXT,
+        ts=TILL_TIME,
     ),
     "landing_parquet_alias": struct_of(
         _ARCHIVED_ROW, item_code=TEXT, quantity=DOUBLE, rate=DOUBLE, type=TEXT, txn_time=LONG
@@ -79,7 +84,7 @@ class Snapshot:
     def restore_landing(
         self, archives: Sequence[str] = (*CSV_ARCHIVES, *PARQUET_ARCHIVES)
     ) -> LandingFolder:
-        """Write the archived files out again: first in pieces of bounded length, then put together."""
+        """Write the archived files out again: in pieces of bounded length, then joined."""
         workshop, folder = (scratch_folder(self.spark, label) for label in ("pieces", "landing"))
         source, target = (filesystem.qualified_uri(self.spark, path) for path in (workshop, folder))
         in_order = F.sort_array(F.collect_list(F.struct("piece_no", "stored_as"))).stored_as
@@ -109,7 +114,9 @@ class Snapshot:
         url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
         first, *others = names
         self.table(first).write.jdbc(f"{url};create=true", first)
-        run_together(self.spark, [partial(self.table(name).write.jdbc, url, name) for name in others])
+        run_together(
+            self.spark, [partial(self.table(name).write.jdbc, url, name) for name in others]
+        )
         return MasterDatabase(self.spark, url)
 
     def replay_landing(self) -> Iterator[LandingFolder]:
@@ -122,7 +129,9 @@ class Snapshot:
         outbox = filesystem.join(scratch_folder(self.spark, "outbox"), "lines")
         files = max(shuffle_partitions(self.spark), DELIVERIES)
         lines = self.table("incoming_lines")
-        lines.repartitionByRange(files, "received_at", "source_file", "source_row").write.parquet(outbox)
+        lines.repartitionByRange(
+            files, "received_at", "source_file", "source_row"
+        ).write.parquet(outbox)
         return self._deliver(outbox, suffix=".parquet")
 
     def _write_pieces(self, archive: str, uri: str) -> DataFrame:
@@ -135,7 +144,9 @@ class Snapshot:
             .repartition("piece")
             .sortWithinPartitions("piece", position)
             .select("piece", *contents)
-            .mapInArrow(partial(file_tasks.write_pieces, uri, as_text), "piece string, stored_as string")
+            .mapInArrow(
+                partial(file_tasks.write_pieces, uri, as_text), "piece string, stored_as string"
+            )
             .select(
                 F.substring_index("piece", "/", 1).alias("file_name"),
                 F.substring_index("piece", "/", -1).cast(LONG).alias("piece_no"),

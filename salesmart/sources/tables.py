@@ -30,6 +30,13 @@ ROWS_PER_FILE = 4_000_000
 JOURNAL = "_journal"
 PENDING = "PENDING"
 APPLIED = "APPLIED"
+# What Hadoop leaves in a folder after a write, and during one.
+SUCCESS = "_SUCCESS"
+IN_PROGRESS = "_temporary"
+
+
+class UnfinishedWriteError(RuntimeError):
+    """A write has stopped or is still going on, so the table's files are not all there."""
 
 
 @dataclass(frozen=True)
@@ -49,9 +56,18 @@ class ParquetTable:
     gather: bool = False
 
     def create_if_absent(self) -> ParquetTable:
-        filesystem.make_folder(self.spark, self.root)
+        if not filesystem.child_names(self.spark, self.root):
+            filesystem.write_marker(self.spark, filesystem.join(self.root, SUCCESS))
         return self
 
+    def check_whole(self) -> None:
+        """Fail rather than let a half-written table pass for a small one."""
+        names = filesystem.child_names(self.spark, self.root)
+        if SUCCESS not in names and (not names or IN_PROGRESS in names):
+            raise UnfinishedWriteError(f"no load into {self.root} has finished; run it again")
+        if JOURNAL in names and self._pending_entries():
+            raise UnfinishedWriteError(f"a rewrite of {self.root} has not finished; run it again")
+
     def read(self) -> DataFrame:
         # The declared schema keeps a partition value such as "007" from being taken for a number.
         return self.spark.read.schema(self.schema).parquet(self.root)
@@ -79,13 +95,15 @@ class ParquetTable:
         """Replace everything, including partitions that ``rows`` lack and a stopped write's debris.
 
         Spark clears the folder first, so input that may fail to be read should be stored before.
-        ``written`` gets the number of ``rows``, counted in the last stage, where retries count once.
+        ``written`` gets the number of ``rows``, counted in the last stage to be exact.
         """
         self._check_folder_holds_nothing_else()
         rows = self._arranged(rows)
         if written is not None:
             rows = rows.observe(written, F.count("*").alias("rows"))
-        self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.root)
+        self._writer(rows).option(
+            "partitionOverwriteMode", "static"
+        ).mode("overwrite").parquet(self.root)
 
     def append(self, rows: DataFrame) -> None:
         """Add files, leaving the existing ones as they are. ``rows`` is read twice."""
@@ -95,7 +113,9 @@ class ParquetTable:
         # number of its own keeps this append from publishing the leftovers of a killed one.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = self._writer(self._arranged(rows))
-        writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.root)
+        writer.option(
+            "mapreduce.job.application.attempt.id", attempt
+        ).mode("append").parquet(self.root)
 
     def overwrite_partition(self, values: PartitionValues, rows: DataFrame) -> None:
         """Replace one partition by rows that can be computed again if the write is stopped."""
@@ -133,12 +153,17 @@ class ParquetTable:
         system.delete(path, True)
 
     def recover(self) -> None:
-        """Finish the rewrites of stopped runs. Call it before reading rows in order to change them."""
+        """Finish the rewrites of stopped runs. Call it before reading rows to change them."""
+        for entry in self._pending_entries():
+            self._apply(entry)
+
+    def _pending_entries(self) -> list[str]:
         journal = filesystem.join(self.root, JOURNAL)
-        for name in filesystem.child_names(self.spark, journal):
-            entry = filesystem.join(journal, name)
-            if filesystem.exists(self.spark, filesystem.join(entry, PENDING)):
-                self._apply(entry)
+        return [
+            filesystem.join(journal, name)
+            for name in filesystem.child_names(self.spark, journal)
+            if filesystem.exists(self.spark, filesystem.join(journal, name, PENDING))
+        ]
 
     def _apply(self, entry: str) -> None:
         marker = filesystem.join(entry, PENDING)
@@ -151,7 +176,9 @@ class ParquetTable:
         file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("_rows") / self.rows_per_file))
         writer = self._writer(sized.repartition(*self.partition_by, file_no))
         # The files are sized already; a hard cap would cut a small remainder off some of them.
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).parquet(self.root, "overwrite")
+        writer.options(
+            partitionOverwriteMode="dynamic", maxRecordsPerFile=0
+        ).parquet(self.root, "overwrite")
 
         filled = {tuple(size)[:-1] for size in sizes}
         for values in map(tuple, json.loads(filesystem.read_marker(self.spark, marker))):
@@ -165,7 +192,9 @@ class ParquetTable:
         own = ("_", ".", f"{self.partition_by[0]}=" if self.partition_by else "part-")
         for name in filesystem.child_names(self.spark, self.root):
             if not name.startswith(own):
-                raise FileExistsError(f"will not replace {self.root}: {name} is not part of this table")
+                raise FileExistsError(
+                    f"will not replace {self.root}: {name} is not part of this table"
+                )
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Even ranges of the sort order: a small partition gets one file, a hot one many tasks."""
@@ -177,5 +206,7 @@ class ParquetTable:
         rows = rows.select(*self.schema.names)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *nulls_last(*self.sort_by))
-        writer = rows.write.options(maxRecordsPerFile=self.rows_per_file, **filesystem.NO_CHECKSUM_FILES)
+        writer = rows.write.options(
+            maxRecordsPerFile=self.rows_per_file, **filesystem.NO_CHECKSUM_FILES
+        )
         return writer.partitionBy(*self.partition_by)

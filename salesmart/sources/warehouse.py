@@ -28,7 +28,9 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         location = filesystem.qualified_uri(spark, self.root)
-        self.database = database or f"salesmart_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+        self.database = (
+            database or f"salesmart_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+        )
 
     def has(self, name: str) -> bool:
         """Whether the table has been written to the end."""
@@ -45,8 +47,14 @@ class Warehouse:
         schema = struct_of(**{field.name: field.dataType for field in rows.schema})
         folder = filesystem.join(self.root, name)
         ParquetTable(self.spark, folder, schema, partition_by, sort_by).replace(rows)
-        definition = {"schema": schema.jsonValue(), "partition_by": partition_by, "sort_by": sort_by}
-        filesystem.write_marker(self.spark, filesystem.join(folder, DEFINITION), json.dumps(definition))
+        definition = {
+            "schema": schema.jsonValue(),
+            "partition_by": partition_by,
+            "sort_by": sort_by,
+        }
+        filesystem.write_marker(
+            self.spark, filesystem.join(folder, DEFINITION), json.dumps(definition)
+        )
         self.register(name)
         return self.table(name)
 
@@ -63,7 +71,9 @@ class Warehouse:
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """``table_name`` and ``row_count`` of each of the stored tables."""
         counts = [
-            self.table(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            self.table(name).select(
+                F.lit(name).alias("table_name"), F.count("*").alias("row_count")
+            )
             for name in names
         ]
         return reduce(DataFrame.union, counts)
@@ -80,7 +90,9 @@ class Warehouse:
     def register(self, name: str) -> None:
         """Point the catalog at the table's current files. The table is external: no data moves."""
         files, table = self.files(name), self._qualified(name)
-        partitioning = f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
+        partitioning = (
+            f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
+        )
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {self._location(self.root)}"
         )

@@ -28,7 +28,11 @@ DIM_DATE = "dim_date"
 DIM_PRODUCT = "dim_product"
 
 # The dimensions that copy a master table.
-DIMENSION_SOURCES = {"dim_store": "stores", DIM_PRODUCT: "products", "dim_category": "product_categories"}
+DIMENSION_SOURCES = {
+    "dim_store": "stores",
+    DIM_PRODUCT: "products",
+    "dim_category": "product_categories",
+}
 DIMENSION_KEYS = {
     "dim_store": "store_id",
     DIM_PRODUCT: "product_sk",
@@ -77,7 +81,9 @@ def save_facts(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> N
     run_together(
         warehouse.spark,
         [
-            partial(warehouse.save, FACT_SALES, fact_rows(lines, products), ["month_key"], ["date_key"]),
+            partial(
+                warehouse.save, FACT_SALES, fact_rows(lines, products), ["month_key"], ["date_key"]
+            ),
             partial(warehouse.save, DIM_DATE, calendar_rows(lines)),
         ],
     )
@@ -87,16 +93,24 @@ def build_star_schema(warehouse: Warehouse, lines: DataFrame, masters: Masters)
     """Replace all five tables and check them. Each master table is read once."""
     run_together(
         warehouse.spark,
-        [partial(warehouse.save, name, masters.table(source)) for name, source in DIMENSION_SOURCES.items()],
+        [
+            partial(warehouse.save, name, masters.table(source))
+            for name, source in DIMENSION_SOURCES.items()
+        ],
     )
     products = warehouse.table(DIM_PRODUCT)
     save_facts(warehouse, lines, products)
 
     overlaps = overlapping_versions(products)
-    checks = [partial(_check_dimension_keys, warehouse), partial(_check_fact_grain, warehouse, lines)]
+    checks = [
+        partial(_check_dimension_keys, warehouse),
+        partial(_check_fact_grain, warehouse, lines),
+    ]
     overlap_count, *_ = run_together(warehouse.spark, [overlaps.count, *checks])
     if overlap_count:
-        log.warning("product versions overlap in %d spans; facts there have no product_sk", overlap_count)
+        log.warning(
+            "product versions overlap in %d spans; facts there have no product_sk", overlap_count
+        )
     return StarBuild(warehouse.row_counts(STAR_TABLES), overlaps)
 
 
@@ -131,10 +145,14 @@ def facts_with_calendar(warehouse: Warehouse) -> DataFrame:
 
 def _check_dimension_keys(warehouse: Warehouse) -> None:
     keys = [
-        warehouse.table(name).select(F.lit(name).alias("table"), F.col(key).cast("string").alias("key"))
+        warehouse.table(name).select(
+            F.lit(name).alias("table"), F.col(key).cast("string").alias("key")
+        )
         for name, key in DIMENSION_KEYS.items()
     ]
-    repeated = reduce(DataFrame.union, keys).groupBy("table", "key").count().where("count > 1").first()
+    repeated = (
+        reduce(DataFrame.union, keys).groupBy("table", "key").count().where("count > 1").first()
+    )
     if repeated:
         raise StarSchemaError(f"{repeated.table} has the key {repeated.key} more than once")
 

@@ -17,7 +17,9 @@ from salesmart.workspace import materialize, scratch_scope
 MAX_FILES_PER_BATCH = 10_000
 
 
-def read_line_feed(spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def read_line_feed(
+    spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """A stream of the received lines that appear in a folder as Parquet files."""
     reader = spark.readStream.schema(RECEIVED_LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
     return reader.parquet(str(folder))
@@ -47,7 +49,9 @@ class StreamingJob(ABC):
     def catch_up(self, feed: DataFrame) -> None:
         self.start(feed).awaitTermination()
 
-    def in_batches(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    def in_batches(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
         """Hand each batch to ``handle``, which must leave the same tables if it gets one twice.
 
         The batch is stored first, so it is computed once and joins know its size.
@@ -60,7 +64,9 @@ class StreamingJob(ABC):
         return stream.writeStream.foreachBatch(run)
 
     def table(
-        self, name: str, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+        self, name: str, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[
+            str
+        ] = ()
     ) -> ParquetTable:
         folder = filesystem.join(self.home, name)
         return ParquetTable(self.spark, folder, schema, partition_by, sort_by).create_if_absent()

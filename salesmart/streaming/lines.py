@@ -17,14 +17,23 @@ from salesmart.schema import LINE_KEY, NUMBERED_LINE_SCHEMA, PRICE, TEXT, struct
 from salesmart.streaming.base import StreamingJob
 from salesmart.workspace import materialize
 
-ALERT_COLUMNS = ("source_file", "source_row", *LINE_KEY, "business_date", "product_code", "unit_price")
+ALERT_COLUMNS = (
+    "source_file",
+    "source_row",
+    *LINE_KEY,
+    "business_date",
+    "product_code",
+    "unit_price",
+)
 ALERT_SCHEMA = struct_of(
-    **{name: NUMBERED_LINE_SCHEMA[name].dataType for name in ALERT_COLUMNS}, list_price=PRICE, direction=TEXT
+    **{
+        name: NUMBERED_LINE_SCHEMA[name].dataType for name in ALERT_COLUMNS
+    }, list_price=PRICE, direction=TEXT
 )
 
 
 class NewLineStream(StreamingJob):
-    """Emits each line key that is not ``loaded`` exactly once, in the batch where it first comes."""
+    """Emits each line key that is not ``loaded`` once, in the batch where it first comes."""
 
     def __init__(self, spark: SparkSession, home: str, loaded: DataFrame) -> None:
         super().__init__(spark, home)
@@ -48,7 +57,9 @@ class NewLineStream(StreamingJob):
         return self.in_batches(first_seen, self.emit).outputMode("update")
 
     def emit(self, first_seen: DataFrame, batch_id: int) -> None:
-        self.emitted.overwrite_partition((batch_id,), absent_from(first_seen, self.loaded, LINE_KEY))
+        self.emitted.overwrite_partition(
+            (batch_id,), absent_from(first_seen, self.loaded, LINE_KEY)
+        )
 
     def result(self) -> DataFrame:
         return self.emitted.read().drop("batch")

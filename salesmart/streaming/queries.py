@@ -32,7 +32,9 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of net revenue per store and day, after all late files and corrections."""
-    return _replay(Snapshot(spark, data_dir), DailyRevenueStream(spark, scratch_folder(spark, "stream")))
+    return _replay(
+        Snapshot(spark, data_dir), DailyRevenueStream(spark, scratch_folder(spark, "stream"))
+    )
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,9 @@ def stream_reconcile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's stretches of trading without a pause of more than half an hour."""
-    return _replay(Snapshot(spark, data_dir), TradingSessionStream(spark, scratch_folder(spark, "stream")))
+    return _replay(
+        Snapshot(spark, data_dir), TradingSessionStream(spark, scratch_folder(spark, "stream"))
+    )
 
 
 def _replay(snapshot: Snapshot, job: StreamingJob) -> DataFrame:

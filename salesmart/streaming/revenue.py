@@ -29,7 +29,9 @@ from salesmart.workspace import materialize
 
 _VERSION_COLUMNS = (*LINE_KEY, "business_date", "source_file", "source_row", "received_at")
 LEDGER_SCHEMA = struct_of(
-    **{name: RECEIVED_LINE_SCHEMA[name].dataType for name in _VERSION_COLUMNS}, amount=AMOUNT, sign=INT
+    **{
+        name: RECEIVED_LINE_SCHEMA[name].dataType for name in _VERSION_COLUMNS
+    }, amount=AMOUNT, sign=INT
 )
 STORE_DAY = ("store_id", "business_date")
 
@@ -48,7 +50,9 @@ class LineLedger:
     def post(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Enter a batch of received lines, and return its entries."""
         if self.latest_wins:
-            keep, wins = keep_latest, F.struct(*arrival_order()) > F.struct(*arrival_order("loaded."))
+            keep, wins = keep_latest, F.struct(*arrival_order()) > F.struct(
+                *arrival_order("loaded.")
+            )
         else:
             keep, wins = keep_first, F.struct(*file_order()) < F.struct(*file_order("loaded."))
         offered = lines.select(*_VERSION_COLUMNS, signed_amount().alias("amount"))
@@ -74,7 +78,12 @@ class DailyRevenueStream(StreamingJob):
         super().__init__(spark, home)
         self.ledger = LineLedger(self.batch_log("ledger", LEDGER_SCHEMA), latest_wins=True)
         schema = struct_of(
-            store_id=TEXT, business_date=DATE, lines=LONG, bills=LONG, net_revenue=MONEY, month_key=INT
+            store_id=TEXT,
+            business_date=DATE,
+            lines=LONG,
+            bills=LONG,
+            net_revenue=MONEY,
+            month_key=INT,
         )
         self.days = self.table("daily_store_revenue", schema, ["month_key"], STORE_DAY)
 
@@ -97,7 +106,9 @@ class DailyRevenueStream(StreamingJob):
                 money(or_zero(F.sum("net"))).alias("net_revenue"),
             )
         )
-        outgoing, incoming = (rows.withColumn("month_key", month_key()) for rows in (touched, materialize(totals)))
+        outgoing, incoming = (
+            rows.withColumn("month_key", month_key()) for rows in (touched, materialize(totals))
+        )
         self.days.exchange(outgoing, incoming, STORE_DAY)
 
     def result(self) -> DataFrame:
@@ -107,7 +118,9 @@ class DailyRevenueStream(StreamingJob):
 class ReconciliationStream(StreamingJob):
     """The monthly reconciliation of the ``loaded`` lines together with the late ones so far."""
 
-    def __init__(self, spark: SparkSession, home: str, loaded: DataFrame, finance: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, home: str, loaded: DataFrame, finance: DataFrame
+    ) -> None:
         super().__init__(spark, home)
         self.loaded = loaded
         self.finance = finance

@@ -20,7 +20,12 @@ from salesmart.workspace import materialize
 
 EVENT_SCHEMA = struct_of(store_id=TEXT, ts=TILL_TIME, bill_no=TEXT, line_no=INT)
 SESSION_SCHEMA = struct_of(
-    store_id=TEXT, session_start=TILL_TIME, session_end=TILL_TIME, bills=LONG, lines=LONG, month_key=INT
+    store_id=TEXT,
+    session_start=TILL_TIME,
+    session_end=TILL_TIME,
+    bills=LONG,
+    lines=LONG,
+    month_key=INT,
 )
 SESSION_KEY = ("store_id", "session_start")
 _SESSION = (*SESSION_KEY, "session_end")
@@ -29,7 +34,9 @@ _SESSION = (*SESSION_KEY, "session_end")
 class TradingSessionStream(StreamingJob):
     """A session ends when more than ``gap`` passes without a line."""
 
-    def __init__(self, spark: SparkSession, home: str, gap: timedelta = timedelta(minutes=30)) -> None:
+    def __init__(
+        self, spark: SparkSession, home: str, gap: timedelta = timedelta(minutes=30)
+    ) -> None:
         super().__init__(spark, home)
         self.gap = gap
         self.events = self.batch_log("events", EVENT_SCHEMA)
@@ -43,11 +50,15 @@ class TradingSessionStream(StreamingJob):
         self.sessions.recover()
         self.events.overwrite_partition((batch_id,), events)
         spans = materialize(self._regroup(events))
-        outgoing = spans.where(~F.col("is_new")).select("store_id", F.col("first").alias("session_start"))
+        outgoing = spans.where(~F.col("is_new")).select(
+            "store_id", F.col("first").alias("session_start")
+        )
         incoming = materialize(self._count(spans.select(*_SESSION).distinct()))
         month = month_key(F.col("session_start").cast("date"))
         self.sessions.exchange(
-            outgoing.withColumn("month_key", month), incoming.withColumn("month_key", month), SESSION_KEY
+            outgoing.withColumn("month_key", month), incoming.withColumn(
+                "month_key", month
+            ), SESSION_KEY
         )
 
     def result(self) -> DataFrame:
@@ -60,7 +71,9 @@ class TradingSessionStream(StreamingJob):
         first bounds a store's window by the calendar, however many lines the store sends.
         """
         slot = F.window("ts", f"{int(self.gap.total_seconds())} seconds")
-        new = events.groupBy("store_id", slot).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        new = events.groupBy("store_id", slot).agg(
+            F.min("ts").alias("first"), F.max("ts").alias("last")
+        )
         stored = self.sessions.read().select(*_SESSION, F.lit(False))
         timeline = Window.partitionBy("store_id").orderBy("first", "is_new")
         reach = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + self.gap
@@ -87,7 +100,12 @@ class TradingSessionStream(StreamingJob):
         recent = F.col("ts") >= sessions.agg(F.min("session_start")).scalar()
         events = self.events.read().where(recent).withColumn("day", F.col("ts").cast("date"))
         return (
-            join_lookup(events, sessions.withColumn("day", F.explode(days)), ["store_id", "day"], where=inside)
+            join_lookup(
+                events,
+                sessions.withColumn("day", F.explode(days)),
+                ["store_id", "day"],
+                where=inside,
+            )
             .select(*_SESSION, "bill_no", "line_no")
             .distinct()
             .groupBy(*_SESSION)

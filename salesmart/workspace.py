@@ -74,7 +74,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _reserve(spark: SparkSession, label: str) -> str:
-    return filesystem.join(_scope_folder.get() or _application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return filesystem.join(
+        _scope_folder.get() or _application_folder(spark), f"{label}-{uuid.uuid4().hex}"
+    )
 
 
 def _application_folder(spark: SparkSession) -> str:

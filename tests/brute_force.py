@@ -50,6 +50,8 @@ def category_on(versions: list[dict], day) -> int | None:
     covering = [
         version
         for version in versions
-        if version["valid_from"] and version["valid_to"] and version["valid_from"] <= day < version["valid_to"]
+        if version["valid_from"] and version["valid_to"] and version["valid_from"] <= day < version[
+            "valid_to"
+        ]
     ]
     return covering[0]["category_id"] if len(covering) == 1 else None

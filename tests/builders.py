@@ -60,7 +60,9 @@ def lines(spark: SparkSession, *changes: dict) -> DataFrame:
 
 def received(spark: SparkSession, *changes: dict) -> DataFrame:
     schema = TABLE_SCHEMAS["incoming_lines"]
-    records = [{**LINE_DEFAULTS, "source_row": row, **change} for row, change in enumerate(changes, 1)]
+    records = [
+        {**LINE_DEFAULTS, "source_row": row, **change} for row, change in enumerate(changes, 1)
+    ]
     return frame(spark, schema, [[record[name] for name in schema.names] for record in records])
 
 

@@ -15,7 +15,9 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        connection.execute(
+            f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'"
+        )
     return connection
 
 
@@ -31,8 +33,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir) -> None:
         exact = [f'"{name}"' for name, kind in result.dtypes if kind != "double"]
         columns = ", ".join(exact)
         for left, right in (("actual", "expected"), ("expected", "actual")):
-            surplus = f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right} LIMIT 3"
-            rows = connection.execute(surplus).fetchall()
+            surplus = f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right}"
+            rows = connection.execute(f"{surplus} LIMIT 3").fetchall()
             assert not rows, f"only in {left}: {rows}"
         for name in floats:
             allowed = f"{FLOAT_TOLERANCE} * (abs(expected.{name}) + 0.001)"

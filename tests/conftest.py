@@ -37,7 +37,9 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return snapshots.write_snapshot(tmp_path_factory.mktemp("awkward"), **snapshots.awkward_tables(seed=1))
+    return snapshots.write_snapshot(
+        tmp_path_factory.mktemp("awkward"), **snapshots.awkward_tables(seed=1)
+    )
 
 
 @pytest.fixture(scope="session")

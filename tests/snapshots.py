@@ -19,14 +19,30 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 STORES = ["S01", "S01", "S01", "s01", "007", "a b=%41", "स्टोर"]
 CODES = [f"P{number}" for number in range(1, 25)]
 ODD_CODES = [None, "", "p1", "P1 ", "unknown", "\U0001f600", "\N{HALFWIDTH WHITE CIRCLE}"]
-TYPES = ["SALE"] * 9 + ["sale", "RETURN", "Return", "DISCOUNT", "discount", "VOID", "SALE ", "", None]
+TYPES = (
+    ["SALE"] * 9 + ["sale", "RETURN", "Return", "DISCOUNT", "discount", "VOID", "SALE ", "", None]
+)
 QUANTITIES = ["1", "1", "1", "2", "3", "0.005", "0.333", "0", "-1", "-2.5", "12345.678", None]
 PRICES = ["10", "10", "12", "8", "12.0001", "0.0001", "1.005", "0", "-3.3333", "9876543.2109", None]
 # Month ends, and the days on which clocks change in the tests' time zone.
 DAYS = [date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 10), date(2024, 3, 31), date(2024, 4, 1)]
 DAYS += [date(2024, 9, 1) + timedelta(weeks=week) for week in range(14)]
-DAYS += [date(2024, 9, 30), date(2024, 10, 1), date(2024, 10, 31), date(2024, 11, 1), date(2024, 11, 30)]
-CLOCKS = [time(1, 45), time(2, 15), time(2, 45), time(3, 15, 0, 1), time(12), time(23, 50), time(0, 10)]
+DAYS += [
+    date(2024, 9, 30),
+    date(2024, 10, 1),
+    date(2024, 10, 31),
+    date(2024, 11, 1),
+    date(2024, 11, 30),
+]
+CLOCKS = [
+    time(1, 45),
+    time(2, 15),
+    time(2, 45),
+    time(3, 15, 0, 1),
+    time(12),
+    time(23, 50),
+    time(0, 10),
+]
 
 CANONICAL_HEADER = ["bill_no", "line_no", "product_code", "qty", "unit_price", "line_type", "ts"]
 ALIASED_HEADER = ["bill_no", "line_no", "item_code", "quantity", "rate", "type", "txn_time"]
@@ -38,26 +54,54 @@ def write_snapshot(folder, **tables: list[tuple]) -> str:
     """Write the given rows as a snapshot's tables, and leave the other tables empty."""
     for name, schema in TABLE_SCHEMAS.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), Path(folder, f"{name}.parquet"))
+        pq.write_table(
+            pa.Table.from_pylist(records, to_arrow_schema(schema)), Path(folder, f"{name}.parquet")
+        )
     return str(folder)
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Small tables, dense in nulls, repeats, ties, boundaries, strange text and one very long bill."""
+    """Small tables, dense in nulls, repeats, ties, boundaries, strange text and a long bill."""
     rng = random.Random(seed)
     lake_lines = _lake_lines(rng)
     products = _products(rng)
     revisions = _revisions(rng, products)
     changes = [
-        (change_id, rng.choice([None, 999, *range(1, 8)]), _number(rng, PRICES), rng.choice([None, *DAYS[:9]]))
+        (
+            change_id,
+            rng.choice([None, 999, *range(1, 8)]),
+            _number(rng, PRICES),
+            rng.choice([None, *DAYS[:9]]),
+        )
         for change_id in range(120)
     ]
-    months = ["2024-03", "2024-03", "2024-10", "2024-11", "2025-01", " 2024-04", 'a,"b"\nc', "", None]
+    months = [
+        "2024-03",
+        "2024-03",
+        "2024-10",
+        "2024-11",
+        "2025-01",
+        " 2024-04",
+        'a,"b"\nc',
+        "",
+        None,
+    ]
     return {
         "lake_lines": lake_lines,
         "incoming_lines": _incoming_lines(rng, lake_lines),
-        "stores": [("S01", "North "), ("007", None), ("स्टोर", "Café \U0001f600"), ("idle", "North ")],
-        "product_categories": [(1, "Snacks"), (2, "Snacks"), (3, "snacks "), (4, None), (5, "Décor")],
+        "stores": [
+            ("S01", "North "),
+            ("007", None),
+            ("स्टोर", "Café \U0001f600"),
+            ("idle", "North "),
+        ],
+        "product_categories": [
+            (1, "Snacks"),
+            (2, "Snacks"),
+            (3, "snacks "),
+            (4, None),
+            (5, "Décor"),
+        ],
         "products": products,
         "price_revisions": revisions,
         "price_changes": changes + rng.sample(changes, 20),
@@ -73,10 +117,20 @@ def _number(rng: random.Random, choices: list) -> Decimal | None:
 
 def _line(rng: random.Random, key: tuple, day: date) -> tuple:
     store, bill_no, line_no = key
-    ts = datetime.combine(day, rng.choice(CLOCKS)) + timedelta(days=rng.choice([0] * 8 + [1, -2, 30]))
+    ts = datetime.combine(day, rng.choice(CLOCKS)) + timedelta(
+        days=rng.choice([0] * 8 + [1, -2, 30])
+    )
     code = rng.choice(ODD_CODES if rng.random() < 0.1 else CODES[: rng.choice([3, 8, 22])])
     values = (code, _number(rng, QUANTITIES), _number(rng, PRICES), rng.choice(TYPES))
-    return (store, day, ts if rng.random() < 0.95 else None, bill_no, line_no, *values, f"SALES_{store}_{day:%Y%m%d}.csv")
+    return (
+        store,
+        day,
+        ts if rng.random() < 0.95 else None,
+        bill_no,
+        line_no,
+        *values,
+        f"SALES_{store}_{day:%Y%m%d}.csv",
+    )
 
 
 def _lake_lines(rng: random.Random) -> list[tuple]:
@@ -84,7 +138,10 @@ def _lake_lines(rng: random.Random) -> list[tuple]:
     days |= {("007", "block", number): DAYS[3] for number in [*range(1, 63), 200]}
     days[("007", "late start", 100)] = DAYS[3]
     for _ in range(450):
-        bill = (rng.choice(STORES), rng.choice([None, "", "7", "007"] + [f"B{rng.randrange(500)}"] * 60))
+        bill = (
+            rng.choice(STORES),
+            rng.choice([None, "", "7", "007"] + [f"B{rng.randrange(500)}"] * 60),
+        )
         day = rng.choice(DAYS)
         numbers = [*range(1, rng.randint(2, 7)), rng.choice([1] * 12 + [None, 0, -5, 9, 2**31 - 1])]
         days |= {(*bill, number): day for number in numbers}
@@ -94,7 +151,10 @@ def _lake_lines(rng: random.Random) -> list[tuple]:
 
 
 def _incoming_lines(rng: random.Random, lake_lines: list[tuple]) -> list[tuple]:
-    fresh_keys = [(rng.choice(STORES), rng.choice([None, "N1", "N2", "N3"]), rng.choice([None, *range(40)])) for _ in range(200)]
+    fresh_keys = [
+        (rng.choice(STORES), rng.choice([None, "N1", "N2", "N3"]), rng.choice([None, *range(40)]))
+        for _ in range(200)
+    ]
     fresh = [_line(rng, key, rng.choice([*DAYS, date(2025, 1, 5)])) for key in fresh_keys]
     originals = rng.sample(lake_lines, 200) + fresh + [fresh[0]] * 200
     rows = []
@@ -102,7 +162,9 @@ def _incoming_lines(rng: random.Random, lake_lines: list[tuple]) -> list[tuple]:
         line = rng.choice(originals)
         if rng.random() < 0.4:
             line = _line(rng, (line[0], line[3], line[4]), rng.choice([line[1], rng.choice(DAYS)]))
-        name = line[-1].replace(".csv", rng.choice([".csv", ".CSV", ".parquet", "_r1.csv", "_R2.csv"]))
+        name = line[-1].replace(
+            ".csv", rng.choice([".csv", ".CSV", ".parquet", "_r1.csv", "_R2.csv"])
+        )
         rows.append((*line[:-1], name, source_row, datetime(2025, 1, rng.randint(1, 6), 2, 30)))
     return rows + rng.sample(rows, 100)
 
@@ -134,27 +196,59 @@ def _revisions(rng: random.Random, products: list[tuple]) -> list[tuple]:
 
 
 def _landing_tables(rng: random.Random) -> dict[str, list[tuple]]:
-    stems = [f"SALES_{store}_{day}" for store in sorted(set(STORES)) for day in (20240310, 20241001, 20241103)]
+    stems = [
+        f"SALES_{store}_{day}"
+        for store in sorted(set(STORES))
+        for day in (20240310, 20241001, 20241103)
+    ]
     stems += [f"{stem}_{resend}" for stem in stems for resend in ("r1", "R2")]
-    stems += ["_S01_20241002", ".SALES_S01_20241003", "SALES_S01_20241004_[1]{a,b}*", "SALES_S01_20241005_1:2+3"]
-    stems += ["SALES_S01", "SALES__20241001", "SALES_S01_20240230", "SALES_S01_2024101", "SALES-S01-20241001"]
+    stems += [
+        "_S01_20241002",
+        ".SALES_S01_20241003",
+        "SALES_S01_20241004_[1]{a,b}*",
+        "SALES_S01_20241005_1:2+3",
+    ]
+    stems += [
+        "SALES_S01",
+        "SALES__20241001",
+        "SALES_S01_20240230",
+        "SALES_S01_2024101",
+        "SALES-S01-20241001",
+    ]
     files = {f"{stem}.{rng.choice(['csv', 'csv', 'CSV'])}": _csv_file(rng) for stem in stems}
     files |= {"notes.txt": ["a;b"], "SALES_S01_20241006.csv.tmp": _csv_file(rng)}
-    files |= {"SALES_S01_20241007.csv": [None], "SALES_S01_20241008.csv": [BYTE_ORDER_MARK, "\r", ""]}
+    files |=(
+         {"SALES_S01_20241007.csv": [None], "SALES_S01_20241008.csv": [BYTE_ORDER_MARK, "\r", ""]}
+    )
 
     plain, alias = [], []
     for stem in rng.sample(stems, 16) + ["_S01_20241009"]:
         rows, name = rng.choice([plain, alias]), f"{stem}.{rng.choice(['parquet', 'Parquet'])}"
         for position in rng.sample(range(-5, 50), 12):
             seconds = 1_710_037_800 + position
-            moment = seconds if rows is alias else datetime(1970, 1, 1) + timedelta(seconds=seconds, microseconds=7)
-            amounts = [rng.choice([1.0, 2.0005, -0.00005, 1e7, float("nan"), None]) for _ in range(2)]
-            row = [name, position, f"B{rng.randrange(9)}", rng.choice([1, 2, 3, None]), rng.choice(CODES), *amounts]
+            moment = seconds if rows is alias else datetime(1970, 1, 1) + timedelta(
+                seconds=seconds, microseconds=7
+            )
+            amounts = [
+                rng.choice([1.0, 2.0005, -0.00005, 1e7, float("nan"), None]) for _ in range(2)
+            ]
+            row = [
+                name,
+                position,
+                f"B{rng.randrange(9)}",
+                rng.choice([1, 2, 3, None]),
+                rng.choice(CODES),
+                *amounts,
+            ]
             if rng.random() < 0.02:
                 index, value = rng.choice([(3, 2**31), (5, float("inf")), (6, 1e10)])
                 row[index] = value
             rows.append((*row, rng.choice(TYPES), rng.choice([moment, moment, None])))
-    csv = [(name, 3 * index - 4, line) for name, lines in files.items() for index, line in enumerate(lines)]
+    csv = [
+        (name, 3 * index - 4, line)
+        for name, lines in files.items()
+        for index, line in enumerate(lines)
+    ]
     rng.shuffle(csv)
     return {"landing_csv": csv, "landing_parquet_plain": plain, "landing_parquet_alias": alias}
 
@@ -163,7 +257,11 @@ def _csv_file(rng: random.Random) -> list[str | None]:
     separator, names, times = rng.choice(
         [
             (",", CANONICAL_HEADER, ["2024-03-10 02:30:00", " 2024-11-03T01:30:00 "]),
-            (";", rng.choice([ALIASED_HEADER, CANONICAL_HEADER]), ["10-03-2024 02:30:00", "3-1-2024 1:5:9"]),
+            (
+                ";",
+                rng.choice([ALIASED_HEADER, CANONICAL_HEADER]),
+                ["10-03-2024 02:30:00", "3-1-2024 1:5:9"],
+            ),
             (",", None, ["1710037800", " -1 ", "+0"]),
         ]
     )
@@ -171,14 +269,20 @@ def _csv_file(rng: random.Random) -> list[str | None]:
     if names and order[:2] == [6, 0]:
         order.reverse()
     order = order[: rng.choice([9] * 9 + [8])]
-    header = [*(names or CANONICAL_HEADER), "remarks", rng.choice(["line_type", "QTY", '"a,b"', ""])]
+    header = [
+        *(names or CANONICAL_HEADER),
+        "remarks",
+        rng.choice(["line_type", "QTY", '"a,b"', ""]),
+    ]
     fault_rate = rng.choice([0, 0, 0, 0.2])
     lines = [separator.join(header[index] for index in order)]
     for _ in range(rng.choice([0, 2, 12, 12, 25])):
         fields = [
             rng.choice([f"B{rng.randrange(9)}"] * 6 + ['"B1"', " B1", "007", "NA", '""']),
             rng.choice(["1", "2", "3", " 2", "+3", "001", '"1"', "-1", "NULL"]),
-            rng.choice(CODES + ['"P,1;"', '"say ""hi"""', '5" nail', '"a"b"', "a\\", "x\ry", "none"]),
+            rng.choice(
+                CODES + ['"P,1;"', '"say ""hi"""', '5" nail', '"a"b"', "a\\", "x\ry", "none"]
+            ),
             rng.choice(["1", "2.0005", "-.5", "3.", " +1 ", "0.00049", '"N/A"', "nan"]),
             rng.choice(["10", "12.00005", "-3.33335", "9999999999.9999", "0" * 45 + "1", "None"]),
             rng.choice([kind or "null" for kind in TYPES] + ["बिक्री", '"SALE"']),
@@ -191,7 +295,9 @@ def _csv_file(rng: random.Random) -> list[str | None]:
             fields[index] = rng.choice(BAD_TIMES if index == 6 else BAD_NUMBERS)
         line = separator.join(fields[index] for index in order[: rng.choice([9] * 9 + [1, 4])])
         if rng.random() < fault_rate / 3:
-            line = rng.choice([line + separator * 9, f'B1{separator}"open{separator}1', '"""', lines[0]])
+            line = rng.choice(
+                [line + separator * 9, f'B1{separator}"open{separator}1', '"""', lines[0]]
+            )
         lines += [line, *rng.choice([[]] * 9 + [[""], [None]])]
     ending = rng.choice(["", "\r"])
     lines = [line if line is None else line + ending for line in rng.choice([[], [], [""]]) + lines]

@@ -10,7 +10,11 @@ from tests.builders import lines, rows_of
 
 
 def sales(spark, baskets):
-    sold = [{"bill_no": str(number), "product_code": code} for number, basket in enumerate(baskets) for code in basket]
+    sold = [
+        {"bill_no": str(number), "product_code": code}
+        for number, basket in enumerate(baskets)
+        for code in basket
+    ]
     return lines(spark, *sold)
 
 
@@ -20,8 +24,15 @@ def test_sets_of_every_size_are_found_from_exactly_the_least_support(spark):
 
     found = frequent_itemsets(sales(spark, baskets), min_baskets=2, min_support=Fraction(7, 60))
 
-    counts = Counter(items for basket in baskets for size in range(2, 8) for items in combinations(sorted(basket), size))
-    assert rows_of(found) == sorted((list(items), len(items), n, n / 60) for items, n in counts.items() if n >= 7)
+    counts = Counter(
+        items
+        for basket in baskets
+        for size in range(2, 8)
+        for items in combinations(sorted(basket), size)
+    )
+    assert rows_of(found) == sorted(
+        (list(items), len(items), n, n / 60) for items, n in counts.items() if n >= 7
+    )
 
 
 def test_a_bill_with_thousands_of_frequent_products_counts_like_any_other(spark):

@@ -20,13 +20,23 @@ SESSION = [
     ("savings --lake lake --month 2024-03 --store S01", "|4|1|4|"),
     ("footprint --lake lake", "|2024|10|S06|3|"),
     ("star --lake lake --masters masters --warehouse warehouse", "|dim_date|216|"),
-    ("historical-price --warehouse warehouse --masters masters --price-periods Q1=2024-01-01..2024-04-01", "|Q1|26.00|"),
+    (
+        "historical-price --warehouse warehouse --masters masters"
+        " --price-periods Q1=2024-01-01..2024-04-01",
+        "|Q1|26.00|",
+    ),
     ("store-category --lake lake --masters masters --period 2024-10", "|S06|East|Snacks|60.00|"),
     ("store-category --lake lake --masters masters --period 2024-10 --explain", "PartitionFilters"),
     ("reconcile --lake lake --finance finance", "|-0.01|MISMATCH|"),
     ("price-list --masters masters --day 2024-11-01", "|21.0000|"),
-    ("apply-prices --changes changes --masters masters --warehouse warehouse", "|3|6.0000|2025-01-01|"),
-    ("report --name daily_store_sales --lake lake --warehouse warehouse", "|S01|2024-03-31|4|3|15.00|"),
+    (
+        "apply-prices --changes changes --masters masters --warehouse warehouse",
+        "|3|6.0000|2025-01-01|",
+    ),
+    (
+        "report --name daily_store_sales --lake lake --warehouse warehouse",
+        "|S01|2024-03-31|4|3|15.00|",
+    ),
     ("stream --job new-lines --incoming incoming --home stream --lake lake", "|late|"),
     ("refresh-star --incoming incoming --warehouse warehouse", "|fact_sales|11|"),
     ("merge --incoming incoming --lake lake", "|late|"),
@@ -55,7 +65,10 @@ def salesmart(spark, tmp_path):
 
     def run(line: str) -> int:
         words = line.split()
-        placed = [str(tmp_path / word) if option[2:] in PLACES else word for option, word in zip(["", *words], words)]
+        placed = [
+            str(tmp_path / word) if option[2:] in PLACES else word
+            for option, word in zip(["", *words], words)
+        ]
         return cli.main(placed, spark)
 
     return run
@@ -66,7 +79,9 @@ def test_a_working_day(spark, salesmart, tmp_path, capsys):
     worked_example.write_masters(spark, tmp_path / "masters")
     (tmp_path / "finance").write_text(worked_example.FINANCE_SHEET)
     received(spark, {}, {"bill_no": "late"}).write.parquet(str(tmp_path / "incoming"))
-    table(spark, "price_changes", (1, 3, "6", "2025-01-01")).write.parquet(str(tmp_path / "changes"))
+    table(spark, "price_changes", (1, 3, "6", "2025-01-01")).write.parquet(
+        str(tmp_path / "changes")
+    )
 
     for line, shown in SESSION:
         assert salesmart(line) == 0, line
@@ -81,7 +96,9 @@ def test_a_failed_strict_load_names_the_file_and_exits_with_an_error(salesmart,
 
 
 def test_a_snapshot_query_is_written_whole(spark, salesmart, small_dir, tmp_path):
-    assert salesmart(f"query --name monthly_net_revenue --snapshot {small_dir} --output {tmp_path}/out") == 0
+    assert salesmart(
+        f"query --name monthly_net_revenue --snapshot {small_dir} --output {tmp_path}/out"
+    ) == 0
     expected = snapshot_queries()["monthly_net_revenue"](spark, small_dir)
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(expected)
 

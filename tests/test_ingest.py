@@ -1,4 +1,4 @@
-"""Reading and loading landing folders. The files are made up, and the bad ones corrupted on purpose."""
+"""Loading landing folders. The files are made up, and the bad ones corrupted on purpose."""
 
 import logging
 import re
@@ -47,7 +47,9 @@ def test_load_keeps_the_original_and_the_resends_new_line(spark, folder, lake, t
 
     report = load.load_landing(folder, lake, audit=audit, run="night")
 
-    assert report == load.LoadReport(5, 0, 11, 1, 10, 4, 10, fingerprint(lake.lines()).first().checksum)
+    assert report == load.LoadReport(
+        5, 0, 11, 1, 10, 4, 10, fingerprint(lake.lines()).first().checksum
+    )
     assert rows_of(audit.runs()) == [("night", 5, 0, 11, 1, 10, 4, 10, report.checksum)]
     assert rows_of(lake.read_partition(Partition(2024, 3, "S01")), "bill_no", "line_no", "qty") == [
         ("B1", 1, "2.000"),
@@ -59,14 +61,22 @@ def test_load_keeps_the_original_and_the_resends_new_line(spark, folder, lake, t
 
 def test_another_engine_reads_the_lake(folder, lake):
     load.load_landing(folder, lake)
-    files = f"read_parquet('{lake.root}/year=*/month=*/store=*/*.parquet', hive_partitioning = true)"
-    counts = duckdb.sql(f"SELECT month::VARCHAR, store, count(*) FROM {files} GROUP BY ALL ORDER BY ALL")
-    assert counts.fetchall() == [("03", "S01", 4), ("10", "S06", 3), ("10", "S10", 2), ("11", "S12", 1)]
+    files = f"read_parquet('{lake.root}/*/*/*/*.parquet', hive_partitioning = true)"
+    counts = duckdb.sql(
+        f"SELECT month::VARCHAR, store, count(*) FROM {files} GROUP BY ALL ORDER BY ALL"
+    )
+    assert (
+        counts.fetchall()
+        == [("03", "S01", 4), ("10", "S06", 3), ("10", "S10", 2), ("11", "S12", 1)]
+    )
 
 
 def test_loading_again_clears_whatever_a_stopped_load_left(spark, folder, lake):
     first = load.load_landing(folder, lake)
-    for debris in ("year=2020/month=01/store=X", "_temporary/0/task_1/year=2024/month=03/store=S01"):
+    for debris in (
+        "year=2020/month=01/store=X",
+        "_temporary/0/task_1/year=2024/month=03/store=S01",
+    ):
         lines(spark, {}).write.parquet(f"{lake.root}/{debris}")
 
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -92,7 +102,10 @@ def test_each_bad_file_is_set_aside_for_its_first_reason(spark, inbox, folder, l
     report = load.load_landing(folder, lake, audit=audit)
 
     expected = [(name, reason) for name, (reason, _) in bad_files.items()]
-    assert rows_of(audit.set_aside(), "source_file", "reason") == [*expected, ("SALES_S02_20241008.csv", "malformed_row")]
+    assert rows_of(audit.set_aside(), "source_file", "reason") == [
+        *expected,
+        ("SALES_S02_20241008.csv", "malformed_row"),
+    ]
     assert (report.files_found, report.files_set_aside, report.lake_rows) == (14, 9, 10)
 
 
@@ -118,7 +131,9 @@ def test_a_folder_without_source_files_fails_the_load(spark, lake, tmp_path):
 def test_a_header_alone_is_a_good_file_that_loads_an_empty_lake(spark, lake, tmp_path):
     write_csv(tmp_path / "quiet", "SALES_S01_20241001.csv", HEADER)
     report = load.load_landing(LandingFolder(spark, tmp_path / "quiet"), lake, strict=True)
-    assert report == load.LoadReport(1, 0, 0, 0, 0, 0, 0, fingerprint(lines(spark)).first().checksum)
+    assert report == load.LoadReport(
+        1, 0, 0, 0, 0, 0, 0, fingerprint(lines(spark)).first().checksum
+    )
 
 
 def test_rows_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path):
@@ -131,18 +146,33 @@ def test_rows_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pat
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         delivery = read_delivery(LandingFolder(spark, tmp_path))
 
-    assert rows_of(delivery.lines(), "line_no", "source_row") == [(n, n) for n in range(1, count + 1) for _ in "ab"]
+    assert rows_of(delivery.lines(), "line_no", "source_row") == [
+        (n, n) for n in range(1, count + 1) for _ in "ab"
+    ]
     assert rows_of(delivery.files, "data_rows") == [(count,), (count,)]
 
 
 def test_parquet_times_and_numbers_come_in_many_types(spark, tmp_path):
     variants = {
         "epoch": {"txn_time": [1710037800]},
-        "floats": {"txn_time": [1710037800.0], "line_no": [1.0], "quantity": pa.array([2], pa.float32())},
+        "floats": {
+            "txn_time": [1710037800.0],
+            "line_no": [1.0],
+            "quantity": pa.array([2], pa.float32()),
+        },
         "text": {"txn_time": ["2024-03-10T02:30:00"], "line_no": ["1"], "quantity": [" 2 "]},
-        "millis": {"txn_time": pa.array([MOMENT], pa.timestamp("ms")), "quantity": [Decimal("2.00004")]},
-        "nanos": {"txn_time": pa.array([MOMENT], pa.timestamp("ns")), "line_no": pa.array([1], pa.uint8())},
-        "zoned": {"txn_time": [MOMENT.replace(tzinfo=UTC)], "type": pa.array(["SALE"]).dictionary_encode()},
+        "millis": {
+            "txn_time": pa.array([MOMENT], pa.timestamp("ms")),
+            "quantity": [Decimal("2.00004")],
+        },
+        "nanos": {
+            "txn_time": pa.array([MOMENT], pa.timestamp("ns")),
+            "line_no": pa.array([1], pa.uint8()),
+        },
+        "zoned": {
+            "txn_time": [MOMENT.replace(tzinfo=UTC)],
+            "type": pa.array(["SALE"]).dictionary_encode(),
+        },
         "int96": {"txn_time": [MOMENT], "bill_no": [8], "rate": [None], "remarks": [["nested"]]},
     }
     for name, changes in variants.items():
@@ -150,14 +180,26 @@ def test_parquet_times_and_numbers_come_in_many_types(spark, tmp_path):
         path = tmp_path / f"SALES_{name}_20240310.parquet"
         pq.write_table(pa.table(columns), path, use_deprecated_int96_timestamps=name == "int96")
 
-    found = rows_of(read_delivery(LandingFolder(spark, tmp_path)).lines(), "store_id", "ts", "line_no", "qty", "line_type")
+    found = rows_of(
+        read_delivery(LandingFolder(spark, tmp_path)).lines(),
+        "store_id",
+        "ts",
+        "line_no",
+        "qty",
+        "line_type",
+    )
 
     assert found == [(name, str(MOMENT), 1, "2.000", "SALE") for name in sorted(variants)]
 
 
 def test_another_chain_may_have_its_own_rules(spark, tmp_path):
     write_csv(tmp_path, "SALES_A_20240310.csv", HEADER, "NA,1,P1,-,1,SALE,2024/03/10 02:30")
-    write_csv(tmp_path, "SALES_B_20240310.csv", HEADER.replace(",", ";").replace("bill_no", "ticket"), "T1")
+    write_csv(
+        tmp_path,
+        "SALES_B_20240310.csv",
+        HEADER.replace(",", ";").replace("bill_no", "ticket"),
+        "T1",
+    )
     rules = FileRules({"ticket": "bill_no"}, ["", "-"], ["dd.MM.yyyy", "yyyy/MM/dd HH:mm"])
 
     found = read_delivery(LandingFolder(spark, tmp_path, rules)).lines()
@@ -179,7 +221,10 @@ def test_profile_takes_column_names_as_written_unless_told_otherwise(folder, cap
         as_written.log_first_errors()
 
     assert caplog.messages == ["SALES_S06_20241001.csv: missing_line_type"]
-    assert dict(rows_of(as_written.line_type_counts())) == {"DISCOUNT": 1, "OTHER": 1, "RETURN": 1, "SALE": 3, "sale": 1}
+    assert (
+        dict(rows_of(as_written.line_type_counts()))
+        == {"DISCOUNT": 1, "OTHER": 1, "RETURN": 1, "SALE": 3, "sale": 1}
+    )
     totals = dict(rows_of(as_written.metrics().where("line_type IS NULL"), "metric", "value"))
     assert totals == {"csv_files": 4, "total_rows": 10, "files_with_errors": 1}
 
@@ -189,22 +234,43 @@ def test_profile_takes_column_names_as_written_unless_told_otherwise(folder, cap
 
 
 def test_quarantine_keeps_the_usable_rows_of_a_faulty_file(spark, tmp_path):
-    write_csv(tmp_path / "in", "SALES_S01_20241001.csv", HEADER, GOOD_ROW, "", "B2,1,P1,two,x\r", '"B3', "B4")
+    write_csv(
+        tmp_path / "in",
+        "SALES_S01_20241001.csv",
+        HEADER,
+        GOOD_ROW,
+        "",
+        "B2,1,P1,two,x\r",
+        '"B3',
+        "B4",
+    )
     write_csv(tmp_path / "in", "SALES_S01_20241002.csv", "bill_no", "B1")
     warehouse = Warehouse(spark, tmp_path / "warehouse")
 
     quarantine.quarantine_bad_rows(read_delivery(LandingFolder(spark, tmp_path / "in")), warehouse)
 
-    assert rows_of(warehouse.table(quarantine.USABLE_LINES), "source_row", "bill_no") == [(1, "B9"), (4, "B4")]
+    assert (
+        rows_of(warehouse.table(quarantine.USABLE_LINES), "source_row", "bill_no")
+        == [(1, "B9"), (4, "B4")]
+    )
     assert rows_of(warehouse.table(quarantine.QUARANTINED_ROWS).drop("source_file")) == [
         (2, "bad_value", "qty", "B2,1,P1,two,x"),
         (3, "malformed_row", None, '"B3'),
     ]
-    assert rows_of(warehouse.table(quarantine.QUARANTINED_FILES)) == [("SALES_S01_20241002.csv", "missing_column")]
+    assert rows_of(warehouse.table(quarantine.QUARANTINED_FILES)) == [
+        ("SALES_S01_20241002.csv", "missing_column")
+    ]
 
 
 def test_backfill_touches_only_the_partitions_that_get_lines(spark, inbox, folder, lake):
-    lake.replace(lines(spark, {"store_id": "S01"}, {"store_id": "S06"}, {"store_id": "S10", "business_date": "2024-09-30"}))
+    lake.replace(
+        lines(
+            spark,
+            {"store_id": "S01"},
+            {"store_id": "S06"},
+            {"store_id": "S10", "business_date": "2024-09-30"},
+        )
+    )
     untouched = {name for name in data_files(lake.root) if "S06" not in name}
     write_csv(inbox, "SALES_S01_20241002.csv")
     write_csv(inbox, "SALES_S01_20241102.csv")
@@ -214,12 +280,16 @@ def test_backfill_touches_only_the_partitions_that_get_lines(spark, inbox, folde
 
         assert sorted(replaced) == [(2024, 10, "S06"), (2024, 10, "S10")]
         assert rows_of(bad_files) == [("SALES_S01_20241002.csv", "empty_file")]
-        assert rows_of(lake.row_counts().drop("year")) == [(9, "S10", 1), (10, "S01", 1), (10, "S06", 3), (10, "S10", 2)]
+        assert (
+            rows_of(lake.row_counts().drop("year"))
+            == [(9, "S10", 1), (10, "S01", 1), (10, "S06", 3), (10, "S10", 2)]
+        )
         assert untouched <= data_files(lake.root)
 
 
 def test_manifest_of_the_worked_example(folder):
-    assert rows_of(file_reports.source_manifest(folder), "file_no", "store_id", "business_date", "format", "dialect") == [
+    manifest = file_reports.source_manifest(folder)
+    assert rows_of(manifest, "file_no", "store_id", "business_date", "format", "dialect") == [
         (1, "S01", "2024-03-31", "csv", "standard"),
         (2, "S01", "2024-03-31", "csv", "standard"),
         (3, "S06", "2024-10-01", "csv", "semicolon"),
@@ -231,11 +301,17 @@ def test_manifest_of_the_worked_example(folder):
 def test_manifest_lists_every_archived_source_file_with_its_size(spark, data_dir):
     texts = exact.grouped(archived(data_dir, "landing_csv"), lambda row: row["file_name"])
     sizes = {
-        name: sum(len(row["line_text"].encode()) + 1 for row in rows if row["line_text"] is not None)
+        name: sum(
+            len(row["line_text"].encode()) + 1 for row in rows if row["line_text"] is not None
+        )
         for name, rows in texts.items()
         if name.lower().endswith(".csv")
     }
-    others = {row["file_name"] for kind in ("plain", "alias") for row in archived(data_dir, f"landing_parquet_{kind}")}
+    others = {
+        row["file_name"]
+        for kind in ("plain", "alias")
+        for row in archived(data_dir, f"landing_parquet_{kind}")
+    }
 
     manifest = queries.source_manifest(spark, data_dir).orderBy("file_no").collect()
 

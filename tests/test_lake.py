@@ -16,7 +16,7 @@ from salesmart.schema import LINE_COLUMNS, LINE_ORDER, LINE_SCHEMA, LINE_VALUES
 from salesmart.session import session_settings
 from salesmart.sources.lake import PARTITION_KEY, Lake, Partition, partition_columns
 from salesmart.sources.snapshot import Snapshot
-from salesmart.sources.tables import ParquetTable
+from salesmart.sources.tables import ParquetTable, UnfinishedWriteError
 from tests import brute_force as exact
 from tests.builders import archived, data_files, frame, lines, received, rows_of
 
@@ -51,7 +51,9 @@ def awkward_lake(spark, awkward_dir):
     return Snapshot(spark, awkward_dir).restore_lake()
 
 
-def test_lines_come_back_unchanged_from_sorted_files_in_their_folders(spark, awkward_lake, awkward_dir):
+def test_lines_come_back_unchanged_from_sorted_files_in_their_folders(
+    spark, awkward_lake, awkward_dir
+):
     loaded = Snapshot(spark, awkward_dir).table("lake_lines")
     assert rows_of(awkward_lake.read()) == rows_of(loaded.withColumns(partition_columns()))
     for path in Path(awkward_lake.root.removeprefix("file:")).rglob("*.parquet"):
@@ -73,14 +75,19 @@ def test_reading_a_period_or_a_partition_opens_no_other_file(lake):
             Path(lake.root, name).write_bytes(b"corrupted for the test")
 
     assert lake.lines(Period(date(2024, 10, 1), date(2024, 10, 2))).count() == 3
-    assert rows_of(lake.read_partition(Partition(2024, 10, "007")), *PARTITION_KEY) == [(2024, 10, "007")]
+    assert (
+        rows_of(lake.read_partition(Partition(2024, 10, "007")), *PARTITION_KEY)
+        == [(2024, 10, "007")]
+    )
     assert lake.read_partition(Partition(2024, 10, "7")).isEmpty()
 
 
 def test_footprint_agrees_with_the_files_on_disk(awkward_lake, awkward_dir):
     root = Path(awkward_lake.root.removeprefix("file:"))
     sizes = {name: (root / name).stat().st_size for name in data_files(root)}
-    relevant = [size for name, size in sizes.items() if name.startswith("year=2024/month=10/store=S01/")]
+    relevant = [
+        size for name, size in sizes.items() if name.startswith("year=2024/month=10/store=S01/")
+    ]
     partitions = exact.grouped(
         archived(awkward_dir, "lake_lines"),
         lambda line: (line["business_date"].year, line["business_date"].month, line["store_id"]),
@@ -90,7 +97,15 @@ def test_footprint_agrees_with_the_files_on_disk(awkward_lake, awkward_dir):
     savings = footprint.pruning_savings(awkward_lake, Partition(2024, 10, "S01")).first()
     measured = footprint.partition_footprint(awkward_lake).collect()
 
-    assert savings == (len(partitions), 1, len(sizes), total, len(relevant), sum(relevant), total - sum(relevant))
+    assert savings == (
+        len(partitions),
+        1,
+        len(sizes),
+        total,
+        len(relevant),
+        sum(relevant),
+        total - sum(relevant),
+    )
     assert (len(measured), sum(row.data_bytes for row in measured)) == (len(partitions), total)
     for row in measured:
         days = [line["business_date"] for line in partitions[row[:3]]]
@@ -105,9 +120,24 @@ def test_a_folder_that_is_not_a_lake_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_lake_whose_load_failed_cannot_be_read_until_it_is_loaded_again(spark, lake):
+    too_long_for_a_folder = "S" * 300
+    with pytest.raises(Exception, match="SSS"):
+        lake.replace(lines(spark, {"store_id": too_long_for_a_folder}))
+    with pytest.raises(UnfinishedWriteError):
+        updates.merge_late_lines(lake, received(spark, {}))
+
+    lake.replace(lines(spark, {}))
+    assert lake.read().count() == 1
+
+
 def test_reload_reads_its_input_before_it_removes_anything(spark, lake):
     before = data_files(lake.root)
-    unreadable = received(spark, {}).repartition(1).withColumn("bill_no", F.raise_error("lost").cast("string"))
+    unreadable = (
+        received(spark, {})
+        .repartition(1)
+        .withColumn("bill_no", F.raise_error("lost").cast("string"))
+    )
     with pytest.raises(Exception, match="lost"):
         updates.reload_lake(lake, unreadable)
     assert data_files(lake.root) == before
@@ -119,8 +149,12 @@ def test_reload_reads_its_input_before_it_removes_anything(spark, lake):
 
 def test_merge_adds_files_and_ignores_what_a_killed_append_left(spark, lake):
     before = data_files(lake.root)
-    batch = received(spark, {"bill_no": "new"}, {"bill_no": None, "line_no": None, "business_date": "2025-01-01"})
-    lines(spark, {"bill_no": "new"}).write.parquet(f"{lake.root}/_temporary/0/task_1/year=2024/month=10/store=S01")
+    batch = received(
+        spark, {"bill_no": "new"}, {"bill_no": None, "line_no": None, "business_date": "2025-01-01"}
+    )
+    lines(spark, {"bill_no": "new"}).write.parquet(
+        f"{lake.root}/_temporary/0/task_1/year=2024/month=10/store=S01"
+    )
 
     assert rows_of(updates.merge_late_lines(lake, batch), "bill_no") == [("new",)]
     assert updates.merge_late_lines(lake, batch).isEmpty()
@@ -150,7 +184,9 @@ def test_upsert_moves_a_line_out_of_its_partition_and_spares_the_others(spark, l
     assert data_files(lake.root) == after
 
 
-def test_a_rewrite_stopped_between_removing_and_publishing_is_finished_by_the_next_run(spark, lake, monkeypatch):
+def test_a_rewrite_stopped_between_removing_and_publishing_is_finished_by_the_next_run(
+    spark, lake, monkeypatch
+):
     def stop_midway(table, entry):
         for name in data_files(table.root):
             if "month=10/store=S01" in name:
@@ -161,18 +197,25 @@ def test_a_rewrite_stopped_between_removing_and_publishing_is_finished_by_the_ne
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(ParquetTable, "_apply", stop_midway)
         updates.upsert_corrected_lines(lake, batch)
+    with pytest.raises(UnfinishedWriteError):
+        lake.read()
 
     updates.upsert_corrected_lines(lake, batch)
     updates.merge_late_lines(lake, received(spark, {"bill_no": "later"}))
     lake.recover()
 
-    assert rows_of(lake.read().where("store = 'S01'"), "month", "bill_no") == [(10, "B1"), (10, "alone"), (10, "later"), (10, None)]
+    assert (
+        rows_of(lake.read().where("store = 'S01'"), "month", "bill_no")
+        == [(10, "B1"), (10, "alone"), (10, "later"), (10, None)]
+    )
 
 
 def test_compaction_merges_only_fragmented_partitions_and_changes_no_row(spark, lake):
     for number in (9, 3, 6):
         lake.append(lines(spark, {"line_no": number}))
-    before, tidy = rows_of(lake.read()), {name for name in data_files(lake.root) if "month=10/store=S01" not in name}
+    before, tidy = rows_of(lake.read()), {
+        name for name in data_files(lake.root) if "month=10/store=S01" not in name
+    }
 
     assert updates.compact_lake(lake) == [(2024, 10, "S01")]
     assert updates.compact_lake(lake) == []
@@ -207,7 +250,12 @@ def test_partition_changes_agree_with_building_both_states(spark, data_dir):
     old = {exact.line_key(line): line for line in archived(data_dir, "lake_lines")}
     arrivals = sorted(
         archived(data_dir, "incoming_lines"),
-        key=lambda row: (row["received_at"], row["source_file"].lower(), row["source_file"], row["source_row"]),
+        key=lambda row: (
+            row["received_at"],
+            row["source_file"].lower(),
+            row["source_file"],
+            row["source_row"],
+        ),
     )
     new = old | {exact.line_key(line): line for line in arrivals}
 
@@ -215,8 +263,13 @@ def test_partition_changes_agree_with_building_both_states(spark, data_dir):
         return line and (line["business_date"].year, line["business_date"].month, line["store_id"])
 
     def prints(state):
-        rows = frame(spark, LINE_SCHEMA, [[line[name] for name in LINE_COLUMNS] for line in state.values()])
-        return {row[:3]: row[3:] for row in fingerprint(rows.withColumns(partition_columns()), PARTITION_KEY).collect()}
+        rows = frame(
+            spark, LINE_SCHEMA, [[line[name] for name in LINE_COLUMNS] for line in state.values()]
+        )
+        return {
+            row[:3]: row[3:]
+            for row in fingerprint(rows.withColumns(partition_columns()), PARTITION_KEY).collect()
+        }
 
     moves = Counter()
     for key, line in new.items():
@@ -226,7 +279,9 @@ def test_partition_changes_agree_with_building_both_states(spark, data_dir):
             moves[partition(line), "changed"] += 1
     before, after = prints(old), prints(new)
 
-    found = changes.partition_changes(*Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines")).collect()
+    found = changes.partition_changes(
+        *Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines")
+    ).collect()
 
     assert sorted(row[:3] for row in found) == sorted({*before, *after})
     for row in found:

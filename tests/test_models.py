@@ -20,7 +20,9 @@ from tests.builders import archived, frame, lines, rows_of, table
 def test_store_forecast_beats_the_recent_mean(spark, data_dir):
     loaded = archived(data_dir, "lake_lines")
     today = max(line["business_date"] for line in loaded)
-    by_age = exact.grouped(loaded, lambda line: (line["store_id"], (today - line["business_date"]).days))
+    by_age = exact.grouped(
+        loaded, lambda line: (line["store_id"], (today - line["business_date"]).days)
+    )
     revenue = Counter({key: exact.rounded(sum(map(exact.net, day))) for key, day in by_age.items()})
     stores = {store for store, age in revenue if age >= 28}
 
@@ -28,12 +30,18 @@ def test_store_forecast_beats_the_recent_mean(spark, data_dir):
 
     rows = backtest.forecasts.collect()
     assert sorted(row[:3] for row in rows) == sorted(
-        (store, today - timedelta(age), revenue[store, age]) for store in stores for age in range(28)
+        (store, today - timedelta(age), revenue[store, age]) for store in stores for age in range(
+            28
+        )
     )
     means = {store: sum(revenue[store, age] for age in range(28, 56)) / 28 for store in stores}
-    baseline_error = sum(abs(float(row.actual_revenue) - float(means[row.store_id])) for row in rows)
+    baseline_error = sum(
+        abs(float(row.actual_revenue) - float(means[row.store_id])) for row in rows
+    )
     model_error = sum(abs(float(row.actual_revenue) - row.forecast_revenue) for row in rows)
-    assert (backtest.model_error, backtest.baseline_error) == pytest.approx((model_error, baseline_error))
+    assert (backtest.model_error, backtest.baseline_error) == pytest.approx(
+        (model_error, baseline_error)
+    )
     assert model_error <= 0.95 * baseline_error
 
 
@@ -48,18 +56,27 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     rows = queries.forecast_product_demand(spark, medium_dir).collect()
 
     assert sorted(row[:3] for row in rows) == sorted(
-        (code, today - timedelta(7 * age + 6), sold[code, age]) for code in codes for age in range(4)
+        (code, today - timedelta(7 * age + 6), sold[code, age]) for code in codes for age in range(
+            4
+        )
     )
     assert all(isfinite(row.forecast_units) and row.forecast_units >= 0 for row in rows)
     baseline_error = sum(abs(row.actual_units - sold[row.product_code, 4]) for row in rows)
-    assert sum(abs(float(row.actual_units) - row.forecast_units) for row in rows) <= 0.95 * float(baseline_error)
+    assert (
+        sum(abs(float(row.actual_units) - row.forecast_units) for row in rows)
+        <= 0.95 * float(baseline_error)
+    )
 
 
-@pytest.mark.parametrize("backtest", [forecasts.store_revenue_backtest, forecasts.product_demand_backtest])
+@pytest.mark.parametrize(
+    "backtest", [forecasts.store_revenue_backtest, forecasts.product_demand_backtest]
+)
 def test_held_out_values_never_change_a_forecast(spark, medium_dir, backtest):
     loaded = Snapshot(spark, medium_dir).table("lake_lines")
     held_out = F.datediff(loaded.agg(F.max("business_date")).scalar(), "business_date") < 28
-    inflated = loaded.withColumn("qty", F.when(held_out, F.col("qty") * 9).otherwise(F.col("qty")).cast(QUANTITY))
+    inflated = loaded.withColumn(
+        "qty", F.when(held_out, F.col("qty") * 9).otherwise(F.col("qty")).cast(QUANTITY)
+    )
 
     def forecast(source):
         result = backtest(source).forecasts
@@ -69,17 +86,28 @@ def test_held_out_values_never_change_a_forecast(spark, medium_dir, backtest):
 
 
 def test_segments_are_tight_and_each_bill_is_in_its_nearest(spark, data_dir):
-    versions = exact.grouped(archived(data_dir, "products"), lambda version: version["product_code"])
+    versions = exact.grouped(
+        archived(data_dir, "products"), lambda version: version["product_code"]
+    )
     mixes = {
-        bill: Counter(exact.category_on(versions.get(s["product_code"], []), s["business_date"]) for s in sales)
-        for bill, sales in exact.bills(list(filter(exact.is_sale, archived(data_dir, "lake_lines")))).items()
+        bill: Counter(
+            exact.category_on(versions.get(s["product_code"], []), s["business_date"])
+            for s in sales
+        )
+        for bill, sales in exact.bills(
+            list(filter(exact.is_sale, archived(data_dir, "lake_lines")))
+        ).items()
     }
     categories = list({category for mix in mixes.values() for category in mix})
 
     rows = queries.segment_bills(spark, data_dir).collect()
 
-    assert sorted(row[:3] for row in rows) == sorted((*bill, mix.total()) for bill, mix in mixes.items())
-    profiles = np.array([[mixes[row[:2]][one] / row.sale_lines for one in categories] for row in rows])
+    assert sorted(row[:3] for row in rows) == sorted(
+        (*bill, mix.total()) for bill, mix in mixes.items()
+    )
+    profiles = np.array(
+        [[mixes[row[:2]][one] / row.sale_lines for one in categories] for row in rows]
+    )
     labels = np.array([row.segment for row in rows])
     assert set(labels) == set(range(8))
     assert len(np.unique(profiles, axis=0)) == len(np.unique(np.c_[profiles, labels], axis=0))
@@ -91,7 +119,9 @@ def test_segments_are_tight_and_each_bill_is_in_its_nearest(spark, data_dir):
 
 
 def test_stored_centres_assign_new_bills(spark):
-    products = table(spark, "products", *((sk, f"P{sk}", sk, "2020-01-01", "9999-12-31") for sk in (1, 2, 3)))
+    products = table(
+        spark, "products", *((sk, f"P{sk}", sk, "2020-01-01", "9999-12-31") for sk in (1, 2, 3))
+    )
     stored = segments.Segments([1, 2, None], [[1.0, 0.0, 0.0], [0.0, 0.4, 0.6]]).to_frame(spark)
     new = lines(
         spark,
@@ -108,20 +138,31 @@ def test_stored_centres_assign_new_bills(spark):
 
 def test_empty_segments_are_reseeded(spark):
     profiles = [[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]]
-    distinct = frame(spark, "profile array<double>, bills double", [(profile, 1.0) for profile in profiles])
-    assert sorted(segments.refill_centres(distinct, [[1.0, 0.0], [9.0, 9.0], [8.0, 8.0]], 3)) == sorted(profiles)
+    distinct = frame(
+        spark, "profile array<double>, bills double", [(profile, 1.0) for profile in profiles]
+    )
+    assert (
+        sorted(segments.refill_centres(distinct, [[1.0, 0.0], [9.0, 9.0], [8.0, 8.0]], 3))
+        == sorted(profiles)
+    )
 
 
 def test_inferred_categories_beat_the_commonest_category(spark, medium_dir):
     loaded = archived(medium_dir, "lake_lines")
     today = max(line["business_date"] for line in loaded)
-    versions = exact.grouped(archived(medium_dir, "products"), lambda version: version["product_code"])
+    versions = exact.grouped(
+        archived(medium_dir, "products"), lambda version: version["product_code"]
+    )
     sold = Counter(line["product_code"] for line in loaded if exact.is_sale(line))
 
     rows = queries.infer_product_category(spark, medium_dir).collect()
 
     assert Counter(row[:3] for row in rows) == Counter(
-        (code, count, exact.category_on(versions.get(code, []), today)) for code, count in sold.items()
+        (
+            code,
+            count,
+            exact.category_on(versions.get(code, []), today),
+        ) for code, count in sold.items()
     )
     known = Counter(row.known_category_id for row in rows if row.known_category_id is not None)
     assert {row.predicted_category_id for row in rows} <= set(known)
@@ -134,24 +175,38 @@ def test_own_master_rows_never_inform_a_prediction(spark, awkward_dir):
     loaded, products = Snapshot(spark, awkward_dir).tables("lake_lines", "products")
     original = infer_categories(loaded, products).collect()
     assert all(row.predicted_category_id is not None for row in original)
-    subject = max((row for row in original if row.known_category_id), key=lambda row: row.sale_lines)
+    subject = max(
+        (row for row in original if row.known_category_id), key=lambda row: row.sale_lines
+    )
     is_subject = F.col("product_code") == subject.product_code
 
-    moved = products.withColumn("category_id", F.when(is_subject, 999).otherwise(F.col("category_id")))
+    moved = products.withColumn(
+        "category_id", F.when(is_subject, 999).otherwise(F.col("category_id"))
+    )
     for masters in (moved, products.where(~is_subject)):
         prediction = infer_categories(loaded, masters).where(is_subject).first()
         assert prediction.predicted_category_id == subject.predicted_category_id
 
 
 def test_planted_frauds_rank_among_the_most_suspect_bills(spark, medium_dir):
-    loaded, products, revisions = Snapshot(spark, medium_dir).tables("lake_lines", "products", "price_revisions")
+    loaded, products, revisions = Snapshot(spark, medium_dir).tables(
+        "lake_lines", "products", "price_revisions"
+    )
     products = products.union(table(spark, "products", (-1, "TV", 1, "2020-01-01", "9999-12-31")))
-    revisions = revisions.union(table(spark, "price_revisions", (-1, "90000", "2020-01-01", "9999-12-31")))
+    revisions = revisions.union(
+        table(spark, "price_revisions", (-1, "90000", "2020-01-01", "9999-12-31"))
+    )
     # Made-up frauds.
     planted = lines(
         spark,
         {"bill_no": "sweetheart", "product_code": "TV", "unit_price": "900"},
-        {"bill_no": "padded refund", "product_code": "TV", "unit_price": "190000", "qty": "-1", "line_type": "RETURN"},
+        {
+            "bill_no": "padded refund",
+            "product_code": "TV",
+            "unit_price": "190000",
+            "qty": "-1",
+            "line_type": "RETURN",
+        },
         {"bill_no": "pocketed", "product_code": "TV", "unit_price": "90000", "line_type": "VOID"},
         {"bill_no": "honest", "product_code": "TV", "unit_price": "90000"},
     )

@@ -18,9 +18,13 @@ from tests.builders import archived, lines, received, rows_of, table
 def assert_fair_allocation(allocated, loaded):
     expected = {}
     for bill in exact.bills(loaded).values():
-        discount = exact.rounded(sum(-exact.net(line) for line in bill if exact.kind(line) == "DISCOUNT"))
+        discount = exact.rounded(
+            sum(-exact.net(line) for line in bill if exact.kind(line) == "DISCOUNT")
+        )
         sold = [line for line in bill if exact.kind(line) == "SALE" and exact.billed(line) > 0]
-        expected |= {exact.line_key(line): (exact.billed(line), discount) for line in sold if discount}
+        expected |= {
+            exact.line_key(line): (exact.billed(line), discount) for line in sold if discount
+        }
 
     assert Counter(map(exact.line_key, allocated)) == Counter(list(expected))
     for bill in exact.bills(allocated).values():
@@ -52,7 +56,12 @@ def test_discounts_are_exact_up_to_the_limits_of_the_types(spark):
 
 def test_price_feed_is_merged_once_however_often_it_is_applied(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    revisions = table(spark, "price_revisions", (1, "10", "2024-01-01", "2024-06-01"), (2, None, "2024-01-01", None))
+    revisions = table(
+        spark,
+        "price_revisions",
+        (1, "10", "2024-01-01", "2024-06-01"),
+        (2, None, "2024-01-01", None),
+    )
     feed = table(
         spark,
         "price_changes",
@@ -74,28 +83,50 @@ def test_price_feed_is_merged_once_however_often_it_is_applied(spark, tmp_path):
     rejected = rows_of(warehouse.table(history.REJECTED_CHANGES), "change_id", "reason")
     assert rejected == [(1, "superseded"), (3, "incomplete"), (5, "no_revision")]
 
-    assert rows_of(history.apply_price_changes(warehouse, revisions, feed.where("change_id = 1"))) == merged
+    assert rows_of(
+        history.apply_price_changes(warehouse, revisions, feed.where("change_id = 1"))
+    ) == merged
 
 
 def test_planted_causes_of_gaps_are_found(spark):
     def month_of_trade(day):
         kinds = [("SALE", "1000"), ("RETURN", "-37"), ("DISCOUNT", "11"), ("TAX", "53")]
         return [
-            {"business_date": day, "bill_no": day, "line_no": number, "line_type": kind, "unit_price": price}
+            {
+                "business_date": day,
+                "bill_no": day,
+                "line_no": number,
+                "line_type": kind,
+                "unit_price": price,
+            }
             for number, (kind, price) in enumerate(kinds)
         ]
 
     def sent(name, day, price, **key):
-        return {"business_date": "2024-02-01", "source_file": name, "received_at": day, "unit_price": price, **key}
-
-    loaded = lines(spark, *(line for month in range(1, 6) for line in month_of_trade(f"2024-0{month}-01")))
+        return {
+            "business_date": "2024-02-01",
+            "source_file": name,
+            "received_at": day,
+            "unit_price": price,
+            **key,
+        }
+
+    loaded = lines(
+        spark, *(line for month in range(1, 6) for line in month_of_trade(f"2024-0{month}-01"))
+    )
     incoming = received(
         spark,
         sent("in time.csv", "2024-03-02 08:00:00", "205", bill_no="late"),
         sent("fixed.csv", "2024-03-03 08:00:00", "1019", bill_no="2024-02-01", line_no=0),
         sent("after the close.csv", "2024-03-20 08:00:00", "77", bill_no="later"),
     )
-    figures = [("2024-01", "952"), ("2024-02", "1213"), ("2024-03", "1027"), ("2024-04", "5"), ("2024-05", None)]
+    figures = [
+        ("2024-01", "952"),
+        ("2024-02", "1213"),
+        ("2024-03", "1027"),
+        ("2024-04", "5"),
+        ("2024-05", None),
+    ]
 
     found = explain_gaps(loaded, incoming, table(spark, "finance_monthly", *figures, figures[2]))
 
@@ -115,5 +146,7 @@ def test_causes_and_remainder_add_up_to_each_gap(spark, data_dir):
     assert found
     for causes in exact.grouped(found, lambda row: (row.month, row.finance_revenue)).values():
         explained = sum(row.amount or 0 for row in causes)
-        assert abs(explained + causes[0].unexplained - causes[0].gap) <= Fraction(len(causes) + 2, 200)
+        assert (
+            abs(explained + causes[0].unexplained - causes[0].gap) <= Fraction(len(causes) + 2, 200)
+        )
         assert abs(causes[0].unexplained) <= abs(causes[0].gap)

@@ -36,7 +36,10 @@ def test_first_and_latest_take_whole_rows_and_treat_null_keys_as_equal(spark):
         {"bill_no": None, "qty": "6"},
         {"bill_no": None, "qty": "7", "business_date": "2024-12-01"},
     )
-    assert rows_of(dedup.keep_first(sent, copies="copies"), "copies", "qty") == [(2, "6.000"), (5, None)]
+    assert (
+        rows_of(dedup.keep_first(sent, copies="copies"), "copies", "qty")
+        == [(2, "6.000"), (5, None)]
+    )
     assert rows_of(dedup.keep_latest(sent), "qty") == [("2.000",), ("7.000",)]
     assert rows_of(dedup.count_duplicates(sent)) == [(7, 5, 2)]
 
@@ -63,13 +66,18 @@ def test_checksum_notices_every_change_but_order_and_file_names(spark):
 
     found = compare_fingerprints(variants, "original").collect()
 
-    assert {row.variant for row in found if row.same_as_original} == {"original", "reordered", "renamed"}
+    assert (
+        {row.variant for row in found if row.same_as_original}
+        == {"original", "reordered", "renamed"}
+    )
     assert len({row.checksum for row in found}) == len(variants) - 2
     assert all(len(bytes.fromhex(row.checksum)) == 32 for row in found)
 
 
 def test_a_hot_key_is_spread_over_tasks_and_joined_in_full(spark):
-    rows = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1).alias("key"))
+    rows = spark.range(9000).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1).alias("key")
+    )
     table = spark.range(-1, 4500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
 
     with session_settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": False}):
@@ -89,8 +97,13 @@ def test_interval_join_with_a_very_long_history(spark, either_way, how):
         return date(1969, 11, 1) + timedelta(rng.randrange(latest))
 
     starts = [day(400) for _ in range(intervals.LONG_HISTORY + 50)]
-    history = [("long", n, start, start + timedelta(rng.choice([-1, 0, 1, 2, 40]))) for n, start in enumerate(starts)]
-    history += [(key, -1, day(100), end) for key in ("long", "short") for end in (None, date(9999, 12, 31))]
+    history = [
+        ("long", n, start, start + timedelta(rng.choice([-1, 0, 1, 2, 40])))
+        for n, start in enumerate(starts)
+    ]
+    history += [
+        (key, -1, day(100), end) for key in ("long", "short") for end in (None, date(9999, 12, 31))
+    ]
     rows = [(rng.choice(["long", "short", "unknown", None]), day(150)) for _ in range(200)]
 
     joined = intervals.join_in_force(
@@ -102,7 +115,9 @@ def test_interval_join_with_a_very_long_history(spark, either_way, how):
 
     expected = []
     for key, when in rows:
-        versions = [n for other, n, start, end in history if other == key and end and start <= when < end]
+        versions = [
+            n for other, n, start, end in history if other == key and end and start <= when < end
+        ]
         expected += [(key, when, n) for n in versions or ([None] if how == "left" else [])]
     assert Counter(map(tuple, joined.collect())) == Counter(expected)
 
@@ -113,7 +128,9 @@ def test_numbers_and_totals_run_on_across_ranges(spark):
         rows = frame(spark, "value long", [(value,) for value in values])
         numbered = number_rows(rows, [F.desc("value")], "place", {"total": "value"})
     ordered = sorted(values, reverse=True)
-    assert rows_of(numbered, "place", "value", "total") == list(zip(range(1, 701), ordered, accumulate(ordered)))
+    assert rows_of(numbered, "place", "value", "total") == list(
+        zip(range(1, 701), ordered, accumulate(ordered))
+    )
     assert "SinglePartition" not in physical_plan(numbered)
 
 
@@ -122,15 +139,26 @@ def test_latest_before_is_strict_and_looks_back_across_days(spark, either_way):
 
     def rows(count):
         times = [None, *(datetime(2024, 3, 9) + timedelta(hours=6 * step) for step in range(40))]
-        return [(rng.choice(["a", "b", None]), rng.choice(times), number) for number in range(count)]
+        return [
+            (rng.choice(["a", "b", None]), rng.choice(times), number) for number in range(count)
+        ]
 
     probes, events = rows(150), rows(60)
     schema = "key string, at timestamp_ntz, number int"
 
-    joined = join_latest_before(frame(spark, schema, probes), frame(spark, schema, events), ["key"], "at", "match")
+    joined = join_latest_before(
+        frame(spark, schema, probes), frame(spark, schema, events), ["key"], "at", "match"
+    )
 
     expected = {
-        number: max(((e_at, e_number) for e_key, e_at, e_number in events if key and key == e_key and at and e_at and e_at < at), default=None)
+        number: max(
+            (
+                (e_at, e_number)
+                for e_key, e_at, e_number in events
+                if key and key == e_key and at and e_at and e_at < at
+            ),
+            default=None,
+        )
         for key, at, number in probes
     }
     assert sorted((row.number, row.match) for row in joined.collect()) == sorted(expected.items())
@@ -140,13 +168,19 @@ def test_latest_before_is_strict_and_looks_back_across_days(spark, either_way):
 def test_pairs_are_exact_when_many_baskets_are_oversized(spark, either_way, min_count):
     rng = random.Random(3)
     baskets = [rng.sample(range(40), rng.choice([1, 2, 3, 4, 5, 9, 25])) for _ in range(40)]
-    contents = frame(spark, "basket int, thing int", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    contents = frame(
+        spark,
+        "basket int, thing int",
+        [(n, item) for n, basket in enumerate(baskets) for item in basket],
+    )
 
     found = frequent_pairs(contents, "thing", min_count, tile_items=4)
 
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    assert rows_of(found) == sorted((a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_count)
+    assert rows_of(found) == sorted(
+        (a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_count
+    )
 
 
 def test_a_runaway_basket_is_not_expanded(spark):
@@ -154,17 +188,27 @@ def test_a_runaway_basket_is_not_expanded(spark):
     items = spark.range(100_000).toDF("thing")
     in_twos = items.withColumn("basket", F.floor(F.col("thing") / 2))
     contents = materialize(in_twos.union(items.withColumn("basket", F.lit(-1))))
-    assert rows_of(frequent_pairs(contents, "thing", 2).groupBy("count_both").count()) == [(2, 50_000)]
+    assert (
+        rows_of(frequent_pairs(contents, "thing", 2).groupBy("count_both").count()) == [(2, 50_000)]
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, either_way):
     order = random.Random(4).sample(range(120), 120)
-    edges = [*zip(order, order[1:]), *((999, leaf) for leaf in range(200, 260)), (500, 500), (601, 600), (600, 601)]
+    edges = [
+        *zip(order, order[1:]),
+        *((999, leaf) for leaf in range(200, 260)),
+        (500, 500),
+        (601, 600),
+        (600, 601),
+    ]
 
     found = graph.connected_components(frame(spark, "src int, dst int", edges))
 
     groups = [range(120), [*range(200, 260), 999], [500], [600, 601]]
-    assert rows_of(found) == sorted((node, min(group), len(group)) for group in groups for node in group)
+    assert rows_of(found) == sorted(
+        (node, min(group), len(group)) for group in groups for node in group
+    )
 
 
 def test_page_rank_equals_power_iteration(spark, either_way):
@@ -176,7 +220,9 @@ def test_page_rank_equals_power_iteration(spark, either_way):
     for _ in range(7):
         scores = 0.15 / 32 + 0.85 * weights @ (scores / weights.sum(axis=0))
 
-    found = rows_of(graph.page_rank(frame(spark, "src int, dst int, weight int", edges), iterations=7))
+    found = rows_of(
+        graph.page_rank(frame(spark, "src int, dst int, weight int", edges), iterations=7)
+    )
 
     assert [degree for _, degree, _ in found] == list((weights > 0).sum(axis=0))
     assert [score for _, _, score in found] == pytest.approx(list(scores), rel=1e-12)

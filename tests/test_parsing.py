@@ -1,4 +1,4 @@
-"""The column functions for names, fields, numbers and times. Bad inputs are corrupted on purpose."""
+"""Parsing names, fields, numbers and times. Bad inputs are corrupted on purpose."""
 
 import csv
 import itertools
@@ -22,11 +22,26 @@ def evaluate(spark, function, texts) -> dict:
 PARSERS = {
     "whole number": (
         lambda text: parsing.parse_whole_number(text, INT),
-        {"7": 7, " +007 ": 7, "-2147483648": -(2**31), "2147483648": None, "1.5": None, "7\t": None, " ": None},
+        {
+            "7": 7,
+            " +007 ": 7,
+            "-2147483648": -(2**31),
+            "2147483648": None,
+            "1.5": None,
+            "7\t": None,
+            " ": None,
+        },
     ),
     "decimal": (
         lambda text: parsing.parse_decimal(text, QUANTITY),
-        {"1.0005": "1.001", "-.0005": "-0.001", "3.": "3.000", "999999999.9995": None, "1e3": None, "1,5": None},
+        {
+            "1.0005": "1.001",
+            "-.0005": "-0.001",
+            "3.": "3.000",
+            "999999999.9995": None,
+            "1e3": None,
+            "1,5": None,
+        },
     ),
     "iso time": (
         parsing.parse_text_time,
@@ -42,7 +57,11 @@ PARSERS = {
     ),
     "day-first time": (
         parsing.parse_day_first_time,
-        {"1-2-2024 3:4:5": "2024-02-01 03:04:05", "01-13-2024 00:00:00": None, "2024-02-01 03:04:05": None},
+        {
+            "1-2-2024 3:4:5": "2024-02-01 03:04:05",
+            "01-13-2024 00:00:00": None,
+            "2024-02-01 03:04:05": None,
+        },
     ),
     "epoch time": (
         parsing.parse_epoch_time,
@@ -57,11 +76,24 @@ PARSERS = {
     ),
     "dialect": (
         csv_text.dialect_of,
-        {"ts,bill_no;x": "semicolon", "ts,bill_no,x": "epoch", "ts,line_no,bill_no": "standard", None: None},
+        {
+            "ts,bill_no;x": "semicolon",
+            "ts,bill_no,x": "epoch",
+            "ts,line_no,bill_no": "standard",
+            None: None,
+        },
     ),
     "null token": (
         csv_text.unless_null_token,
-        {"": None, "NA": None, "None": None, "none": "none", " NA": " NA", "NA,N/A": "NA,N/A", "N": "N"},
+        {
+            "": None,
+            "NA": None,
+            "None": None,
+            "none": "none",
+            " NA": " NA",
+            "NA,N/A": "NA,N/A",
+            "N": "N",
+        },
     ),
     "file format": (
         file_names.file_format,
@@ -87,13 +119,19 @@ def test_parser(spark, name):
     assert evaluate(spark, function, expected) == expected
 
 
-@pytest.mark.parametrize("separator, dialect", [(",", csv_text.STANDARD), (";", csv_text.SEMICOLON)])
+@pytest.mark.parametrize(
+    "separator, dialect", [(",", csv_text.STANDARD), (";", csv_text.SEMICOLON)]
+)
 def test_every_short_line_splits_as_pythons_csv_module_does(spark, separator, dialect):
-    texts = ["".join(chars) for size in range(1, 8) for chars in itertools.product('a",;', repeat=size)]
+    texts = [
+        "".join(chars) for size in range(1, 8) for chars in itertools.product('a",;', repeat=size)
+    ]
 
     def split(text):
         fields = csv_text.split_fields(text, F.lit(dialect))
-        return F.struct(F.transform(fields, csv_text.unquote), csv_text.is_malformed(fields, F.lit(99)))
+        return F.struct(
+            F.transform(fields, csv_text.unquote), csv_text.is_malformed(fields, F.lit(99))
+        )
 
     for text, (fields, unclosed) in evaluate(spark, split, texts).items():
         assert fields == next(csv.reader([text], delimiter=separator)), text
@@ -110,16 +148,32 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_signed_amount_by_line_type(spark):
-    cases = [("sale", "2"), ("RETURN", "-1"), ("Discount", "1"), ("DISCOUNT", "-1"), ("SALE ", "1"), (None, "1"), ("SALE", None)]
-    sample = lines(spark, *({"line_no": n, "line_type": kind, "qty": qty} for n, (kind, qty) in enumerate(cases)))
+    cases = [
+        ("sale", "2"),
+        ("RETURN", "-1"),
+        ("Discount", "1"),
+        ("DISCOUNT", "-1"),
+        ("SALE ", "1"),
+        (None, "1"),
+        ("SALE", None),
+    ]
+    sample = lines(
+        spark,
+        *({"line_no": n, "line_type": kind, "qty": qty} for n, (kind, qty) in enumerate(cases)),
+    )
     found = rows_of(sample.select("line_no", amounts.money(amounts.signed_amount())))
-    assert [amount for _, amount in found] == ["20.00", "-10.00", "-10.00", "-10.00", "0.00", "0.00", None]
+    assert (
+        [amount for _, amount in found]
+        == ["20.00", "-10.00", "-10.00", "-10.00", "0.00", "0.00", None]
+    )
 
 
 def test_division_rounds_halves_away_from_zero_and_only_once(spark):
     cases = [(1, 2), (-1, 2), (4_999_999_999, 10**10), (-(10**30) - 1, 7), (0, 3)]
     pairs = frame(spark, "top decimal(38,0), bottom decimal(38,0)", cases)
-    for top, bottom, found in pairs.select("*", round_divide(F.col("top"), F.col("bottom"))).collect():
+    for top, bottom, found in pairs.select(
+        "*", round_divide(F.col("top"), F.col("bottom"))
+    ).collect():
         exact = Fraction(int(top), int(bottom))
         assert found == int(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)
 

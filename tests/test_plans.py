@@ -25,7 +25,9 @@ def test_no_report_has_a_cross_join_or_calls_python_per_row(spark, snapshot):
     plans = run_together(spark, [planner(*entry) for entry in REPORTS.values()])
 
     for name, plan in zip(REPORTS, plans):
-        assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython")), name
+        assert not any(
+            node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+        ), name
 
 
 def test_every_live_report_also_runs_on_a_snapshot():

@@ -27,7 +27,10 @@ def test_distinct_counts_are_within_five_percent_at_every_level(spark, data_dir)
         group = groups[row.month, row.store_id]
         products = {line["product_code"] for line in group} - {None}
         assert row.lines == len(group)
-        for estimate, true in ((row.approx_bills, len(exact.bills(group))), (row.approx_products, len(products))):
+        for estimate, true in (
+            (row.approx_bills, len(exact.bills(group))),
+            (row.approx_products, len(products)),
+        ):
             assert abs(estimate - true) <= (max(2, 0.05 * true) if true else 0)
 
 
@@ -36,7 +39,9 @@ def test_quantiles_are_bill_values_of_nearly_the_right_rank(spark, data_dir):
         (min(map(exact.month, bill)), store, exact.rounded(sum(map(exact.net, bill))))
         for (store, _), bill in exact.bills(archived(data_dir, "lake_lines")).items()
     ]
-    groups = exact.grouped(bills, lambda bill: bill[:2]) | exact.grouped(bills, lambda bill: (bill[0], None))
+    groups = exact.grouped(bills, lambda bill: bill[:2]) | exact.grouped(
+        bills, lambda bill: (bill[0], None)
+    )
 
     estimates = queries.approx_bill_value_quantiles(spark, data_dir).collect()
 
@@ -56,7 +61,10 @@ def test_heavy_products_include_all_above_one_percent_and_none_below_half(spark,
     totals = Counter(map(exact.month, coded))
     counts = Counter((exact.month(line), line["product_code"]) for line in coded)
 
-    found = {(row.month, row.product_code): row for row in queries.approx_heavy_products(spark, data_dir).collect()}
+    found = {
+        (row.month, row.product_code): row
+        for row in queries.approx_heavy_products(spark, data_dir).collect()
+    }
 
     assert {key for key, count in counts.items() if count * 100 >= totals[key[0]]} <= set(found)
     for key, row in found.items():
@@ -89,7 +97,9 @@ def test_empty_filter_passes_nothing(spark):
 
 def test_sample_has_ten_unbiased_bills_of_every_stratum(spark, data_dir):
     bills = exact.bills(archived(data_dir, "lake_lines"))
-    strata = exact.grouped(sorted(bills), lambda bill: (bill[0], min(map(exact.month, bills[bill]))))
+    strata = exact.grouped(
+        sorted(bills), lambda bill: (bill[0], min(map(exact.month, bills[bill])))
+    )
 
     sample = queries.audit_sample_bills(spark, data_dir).collect()
 
@@ -100,7 +110,9 @@ def test_sample_has_ten_unbiased_bills_of_every_stratum(spark, data_dir):
     for row in sample:
         stratum = strata[row.store_id, row.month]
         assert row.lines == len(bills[row.store_id, row.bill_no])
-        assert (row.stratum_bills, row.weight) == (len(stratum), len(stratum) / min(10, len(stratum)))
+        assert (
+            (row.stratum_bills, row.weight) == (len(stratum), len(stratum) / min(10, len(stratum)))
+        )
         positions.append((stratum.index((row.store_id, row.bill_no)) + 0.5) / len(stratum))
     assert abs(mean(positions) - 0.5) <= 2 / sqrt(len(sample))
 

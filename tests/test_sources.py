@@ -1,4 +1,4 @@
-"""Connection settings, finance's sheet and the scratch space. All credentials are made up for the test."""
+"""Connections, finance's sheet and the scratch space. All credentials are made up for the test."""
 
 from pathlib import Path
 
@@ -16,7 +16,9 @@ from tests.builders import archived, rows_of
 
 
 def test_object_store_settings_hold_for_one_bucket(spark):
-    store = ObjectStore("store.example:9000", "made-up-key", "made-up-secret", use_tls=False, path_style=True)
+    store = ObjectStore(
+        "store.example:9000", "made-up-key", "made-up-secret", use_tls=False, path_style=True
+    )
 
     assert Lake(spark, "s3://sales/lake", store).root == "s3a://sales/lake"
 
@@ -29,15 +31,22 @@ def test_object_store_settings_hold_for_one_bucket(spark):
 
 
 def test_a_postgres_connection_is_always_read_only(spark):
-    database = MasterDatabase(spark, "jdbc:postgresql://db.example/masters", {"password": "made-up", "readOnly": "false"})
+    database = MasterDatabase(
+        spark, "jdbc:postgresql://db.example/masters", {"password": "made-up", "readOnly": "false"}
+    )
     assert database.options()["readOnly"] == "true"
     assert "made-up" not in repr(database)
 
 
 def test_finance_sheet_is_read_by_header_with_months_as_text(spark, tmp_path):
     sheet = tmp_path / "finance.csv"
-    sheet.write_text('note,revenue_inr,month\r\n"a, b",10.005,2024-01\r\n,tbc,05/2024\r\ntotal,7,\r\n')
-    assert rows_of(read_finance_sheet(spark, sheet)) == [("05/2024", None), ("2024-01", "10.0050"), (None, "7.0000")]
+    sheet.write_text(
+        'note,revenue_inr,month\r\n"a, b",10.005,2024-01\r\n,tbc,05/2024\r\ntotal,7,\r\n'
+    )
+    assert (
+        rows_of(read_finance_sheet(spark, sheet))
+        == [("05/2024", None), ("2024-01", "10.0050"), (None, "7.0000")]
+    )
 
 
 def test_files_restored_in_many_pieces_keep_their_order(spark, tmp_path):
@@ -45,7 +54,9 @@ def test_files_restored_in_many_pieces_keep_their_order(spark, tmp_path):
     folder = snapshots.write_snapshot(
         tmp_path,
         landing_csv=[("a.csv", position, str(position)) for position in reversed(positions)],
-        landing_parquet_alias=[("b.parquet", position, None, position, *[None] * 5) for position in reversed(positions)],
+        landing_parquet_alias=[
+            ("b.parquet", position, None, position, *[None] * 5) for position in reversed(positions)
+        ],
     )
 
     restored = Path(Snapshot(spark, folder).restore_landing().location.removeprefix("file:"))
@@ -57,7 +68,9 @@ def test_files_restored_in_many_pieces_keep_their_order(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark, tmp_path):
     (tmp_path / "someone else's").write_text("")
-    with session_settings(spark, {"spark.checkpoint.dir": tmp_path}), workspace.scratch_scope(spark):
+    with session_settings(
+        spark, {"spark.checkpoint.dir": tmp_path}
+    ), workspace.scratch_scope(spark):
         run_together(spark, [lambda: workspace.materialize(spark.range(3))])
         assert list(tmp_path.rglob("*.parquet"))
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["someone else's"]
@@ -66,5 +79,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark,
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with session_settings(spark, {"spark.checkpoint.dir": ""}), pytest.raises(RuntimeError, match="share"):
+    with session_settings(spark, {"spark.checkpoint.dir": ""}), pytest.raises(
+        RuntimeError, match="share"
+    ):
         workspace.shared_folder(spark)

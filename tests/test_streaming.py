@@ -51,12 +51,16 @@ def test_a_line_is_emitted_once_and_never_revised(spark, tmp_path, deliver):
 
 def test_every_new_key_is_emitted_as_one_of_its_own_rows(spark, awkward_dir):
     incoming = archived(awkward_dir, "incoming_lines")
-    new_keys = set(map(exact.line_key, incoming)) - set(map(exact.line_key, archived(awkward_dir, "lake_lines")))
+    new_keys = set(map(exact.line_key, incoming)) - set(
+        map(exact.line_key, archived(awkward_dir, "lake_lines"))
+    )
 
     emitted = stream_dedup_lines(spark, awkward_dir).collect()
 
     assert Counter(map(exact.line_key, emitted)) == Counter(new_keys)
-    assert set(map(tuple, emitted)) <= {tuple(row[name] for name in NUMBERED_LINE_SCHEMA.names) for row in incoming}
+    assert set(map(tuple, emitted)) <= {
+        tuple(row[name] for name in NUMBERED_LINE_SCHEMA.names) for row in incoming
+    }
 
 
 def test_a_correction_takes_its_line_out_of_the_old_day(spark, tmp_path, deliver):
@@ -64,7 +68,11 @@ def test_a_correction_takes_its_line_out_of_the_old_day(spark, tmp_path, deliver
     assert rows_of(deliver(job, {})) == [("S01", "2024-10-01", 1, 1, "10.00")]
 
     moved = [("S01", "2024-11-02", 1, 1, "30.00")]
-    assert rows_of(deliver(job, {"business_date": "2024-11-02", "qty": "3", "received_at": "2025-01-09 00:00:00"})) == moved
+    assert rows_of(
+        deliver(
+            job, {"business_date": "2024-11-02", "qty": "3", "received_at": "2025-01-09 00:00:00"}
+        )
+    ) == moved
     assert rows_of(deliver(job, {"qty": "7", "received_at": "2025-01-05 00:00:00"})) == moved
 
 
@@ -72,26 +80,56 @@ def test_an_original_that_comes_late_replaces_its_resend_in_the_report(spark, tm
     finance = table(spark, "finance_monthly", ("2024-10", "30"), ("2024-11", "50"))
     job = ReconciliationStream(spark, tmp_path / "home", lines(spark, {}), finance)
     shown = ("month", "calculated_revenue", "status", "late_lines")
-    assert rows_of(job.result(), *shown) == [("2024-10", "10.00", "MISMATCH", 0), ("2024-11", None, "MISMATCH", 0)]
-
-    report = deliver(job, {"qty": "99"}, {"bill_no": "B2", "qty": "5", "business_date": "2024-11-01", "source_file": "x_r1.csv"})
-    assert rows_of(report, *shown) == [("2024-10", "10.00", "MISMATCH", 0), ("2024-11", "50.00", "MATCH", 1)]
+    assert rows_of(job.result(), *shown) == [
+        ("2024-10", "10.00", "MISMATCH", 0),
+        ("2024-11", None, "MISMATCH", 0),
+    ]
+
+    report = deliver(
+        job,
+        {"qty": "99"},
+        {"bill_no": "B2", "qty": "5", "business_date": "2024-11-01", "source_file": "x_r1.csv"},
+    )
+    assert rows_of(report, *shown) == [
+        ("2024-10", "10.00", "MISMATCH", 0),
+        ("2024-11", "50.00", "MATCH", 1),
+    ]
 
     report = deliver(job, {"bill_no": "B2", "qty": "2", "source_file": "x.csv"})
-    assert rows_of(report, *shown) == [("2024-10", "30.00", "MATCH", 1), ("2024-11", None, "MISMATCH", 0)]
+    assert rows_of(report, *shown) == [
+        ("2024-10", "30.00", "MATCH", 1),
+        ("2024-11", None, "MISMATCH", 0),
+    ]
 
 
-def test_alerts_start_beyond_twenty_percent_and_repeat_only_for_another_file(spark, tmp_path, deliver):
+def test_alerts_start_beyond_twenty_percent_and_repeat_only_for_another_file(
+    spark, tmp_path, deliver
+):
     masters = [table(spark, name, *MASTERS[name]) for name in ("products", "price_revisions")]
     job = PriceAlertStream(spark, tmp_path / "home", *masters)
-    deliver(job, {"unit_price": "15.9999", "source_file": "a"}, {"unit_price": "16"}, {"unit_price": "24"})
-    alerts = deliver(job, {"unit_price": "15.9999", "source_file": "a"}, {"unit_price": "25", "source_file": "b"})
-    assert rows_of(alerts, "source_file", "list_price", "direction") == [("a", "20.0000", "UNDER"), ("b", "20.0000", "OVER")]
+    deliver(
+        job,
+        {"unit_price": "15.9999", "source_file": "a"},
+        {"unit_price": "16"},
+        {"unit_price": "24"},
+    )
+    alerts = deliver(
+        job, {"unit_price": "15.9999", "source_file": "a"}, {"unit_price": "25", "source_file": "b"}
+    )
+    assert rows_of(alerts, "source_file", "list_price", "direction") == [
+        ("a", "20.0000", "UNDER"),
+        ("b", "20.0000", "OVER"),
+    ]
 
 
 def test_a_late_line_joins_two_sessions_across_the_turn_of_a_month(spark, tmp_path, deliver):
     job = TradingSessionStream(spark, tmp_path / "home")
-    apart = deliver(job, {"ts": "2024-09-30 23:40:00"}, {"ts": "2024-10-01 00:40:00"}, {"ts": None, "bill_no": "B9"})
+    apart = deliver(
+        job,
+        {"ts": "2024-09-30 23:40:00"},
+        {"ts": "2024-10-01 00:40:00"},
+        {"ts": None, "bill_no": "B9"},
+    )
     assert apart.count() == 2
     joined = deliver(job, {"ts": "2024-10-01 00:10:00", "bill_no": None})
     assert rows_of(joined) == [("S01", "2024-09-30 23:40:00", "2024-10-01 00:40:00", 1, 2)]

@@ -22,7 +22,11 @@ from tests import worked_example
 from tests.builders import lines, physical_plan, received, rows_of, table
 
 OCTOBER = Period.month(2024, 10)
-PRICE_PERIODS = {"March": Period.month(2024, 3), "November": Period.month(2024, 11), "December": Period.month(2024, 12)}
+PRICE_PERIODS = {
+    "March": Period.month(2024, 3),
+    "November": Period.month(2024, 11),
+    "December": Period.month(2024, 12),
+}
 
 
 class ChangedMasters:
@@ -105,19 +109,25 @@ def test_a_catalog_that_never_saw_the_tables_finds_them_by_name(spark, finished)
     database = f"later_{uuid.uuid4().hex}"
     later = Warehouse(spark.newSession(), finished.warehouse.root, database)
     assert later.table("fact_sales").count() == 10
-    assert later.spark.sql(f"SELECT count(*) FROM {database}.fact_sales WHERE month_key = 202403").first() == (4,)
+    assert later.spark.sql(
+        f"SELECT count(*) FROM {database}.fact_sales WHERE month_key = 202403"
+    ).first() == (4,)
     with pytest.raises(LookupError):
         later.table("no_such_table")
 
 
 def test_periods_may_overlap(finished, masters):
     periods = {"March": Period.month(2024, 3), "year": Period(date(2024, 1, 1), date(2025, 1, 1))}
-    report = reports.revenue_at_historical_price(star.facts_in(finished.warehouse, periods.values()), masters, periods)
+    report = reports.revenue_at_historical_price(
+        star.facts_in(finished.warehouse, periods.values()), masters, periods
+    )
     assert rows_of(report) == [("March", "26.00"), ("year", "158.00")]
 
 
 def test_filters_reach_the_lakes_folders_and_the_database(finished, masters):
-    plan = physical_plan(reports.revenue_by_store_category(finished.lake.lines(OCTOBER), masters, OCTOBER))
+    plan = physical_plan(
+        reports.revenue_by_store_category(finished.lake.lines(OCTOBER), masters, OCTOBER)
+    )
     assert "PartitionFilters: []" not in plan
     assert "LessThan(valid_from,2024-11-01)" in plan
 
@@ -145,7 +155,9 @@ def test_overlapping_versions_are_reported_and_do_not_multiply_facts(spark, tmp_
     sold = lines(spark, {}, {"line_no": 2, "business_date": "2024-10-05"})
 
     with caplog.at_level(logging.WARNING):
-        star.build_star_schema(warehouse, lines(spark, {"business_date": "2023-01-01"}), overlapping)
+        star.build_star_schema(
+            warehouse, lines(spark, {"business_date": "2023-01-01"}), overlapping
+        )
         built = star.build_star_schema(warehouse, sold, overlapping)
 
     assert rows_of(built.overlaps) == [("P1", "2024-09-20", "2024-10-05")]
@@ -155,17 +167,29 @@ def test_overlapping_versions_are_reported_and_do_not_multiply_facts(spark, tmp_
 
 def test_a_repeated_dimension_key_fails_the_build(spark, tmp_path):
     with pytest.raises(star.StarSchemaError, match="dim_store has the key S01"):
-        star.build_star_schema(Warehouse(spark, tmp_path), lines(spark, {}), ChangedMasters(spark, stores=[("S01", "Again")]))
+        star.build_star_schema(
+            Warehouse(spark, tmp_path),
+            lines(spark, {}),
+            ChangedMasters(spark, stores=[("S01", "Again")]),
+        )
 
 
 def test_refreshing_twice_equals_one_rebuild(spark, tmp_path):
     products = ChangedMasters(spark).table("products")
-    late = [{"bill_no": "early", "business_date": "2024-09-28"}, {"bill_no": None, "business_date": "2024-11-02"}]
-    refreshed, rebuilt = Warehouse(spark, tmp_path / "refreshed"), Warehouse(spark, tmp_path / "rebuilt")
+    late = [
+        {"bill_no": "early", "business_date": "2024-09-28"},
+        {"bill_no": None, "business_date": "2024-11-02"},
+    ]
+    refreshed, rebuilt = Warehouse(spark, tmp_path / "refreshed"), Warehouse(
+        spark, tmp_path / "rebuilt"
+    )
     star.save_facts(refreshed, lines(spark, {}), products)
     star.save_facts(rebuilt, lines(spark, {}, *late), products)
 
-    added = [star.refresh_facts(refreshed, received(spark, {"qty": "9"}, *late), products).count() for _ in range(2)]
+    added = [
+        star.refresh_facts(refreshed, received(spark, {"qty": "9"}, *late), products).count()
+        for _ in range(2)
+    ]
 
     assert added == [2, 0]
     for name in (star.FACT_SALES, star.DIM_DATE):
