@@ -6,27 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import is_sale, or_zero
-from salesmart.operators.cooccurrence import frequent_pairs
+from salesmart.operators.cooccurrence import Baskets
 from salesmart.operators.graph import both_directions, connected_components, page_rank
 from salesmart.schema import BILL_KEY
 from salesmart.workspace import materialize
 
 
-def basket_contents(lines: DataFrame) -> DataFrame:
-    """One stored row per bill and product sold on it."""
+def baskets_of(lines: DataFrame) -> Baskets:
     sales = lines.where(is_sale() & F.col("bill_no").isNotNull())
-    return materialize(sales.select(*BILL_KEY, "product_code").distinct())
-
-
-def count_baskets(contents: DataFrame) -> int:
-    return contents.select(*BILL_KEY).distinct().count()
+    return Baskets(sales.select(*BILL_KEY, "product_code"), "product_code")
 
 
 def pair_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs found in at least ``min_baskets`` baskets, with their confidences and lift."""
-    contents = basket_contents(lines)
+    baskets = baskets_of(lines)
     both, first, second = F.col("count_both"), F.col("count_a"), F.col("count_b")
-    return frequent_pairs(contents, "product_code", min_baskets).select(
+    return baskets.frequent_pairs(min_baskets).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         both.alias("baskets_both"),
@@ -34,7 +29,7 @@ def pair_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
         second.alias("baskets_b"),
         (both / first).alias("confidence_a_to_b"),
         (both / second).alias("confidence_b_to_a"),
-        (both * float(count_baskets(contents)) / (first.cast("double") * second)).alias("lift"),
+        (both * float(baskets.count()) / (first.cast("double") * second)).alias("lift"),
     )
 
 
@@ -45,17 +40,18 @@ def affinity_groups(
 
     A link is strong if the baskets with both products are a large part of those with either.
     """
-    contents = basket_contents(lines)
+    baskets = baskets_of(lines)
     both = F.col("count_both")
     either = F.col("count_a") + F.col("count_b") - both
     links = materialize(
-        frequent_pairs(contents, "product_code", min_baskets)
+        baskets.frequent_pairs(min_baskets)
         .where(both * 100 >= either * min_overlap_percent)
         .select(F.col("item_a").alias("src"), F.col("item_b").alias("dst"))
     )
     degrees = both_directions(links).groupBy(F.col("src").alias("node")).count()
     return (
-        contents.select(F.col("product_code").alias("node"))
+        baskets.contents()
+        .select(F.col("product_code").alias("node"))
         .distinct()
         .join(connected_components(links).join(degrees, "node"), "node", "left")
         .select(
@@ -69,6 +65,6 @@ def affinity_groups(
 
 def basket_rank(lines: DataFrame, min_baskets: int = 2, iterations: int = 20) -> DataFrame:
     """The PageRank of each linked product, where a link weighs as many baskets as hold both."""
-    links = frequent_pairs(basket_contents(lines), "product_code", min_baskets)
+    links = baskets_of(lines).frequent_pairs(min_baskets)
     edges = links.select("item_a", "item_b", "count_both").toDF("src", "dst", "weight")
     return page_rank(edges, iterations).toDF("product_code", "links", "score")

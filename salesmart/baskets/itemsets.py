@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.baskets.affinity import basket_contents, count_baskets
-from salesmart.operators.cooccurrence import frequent_pairs
+from salesmart.baskets.affinity import baskets_of
 from salesmart.operators.joins import join_lookup
 from salesmart.schema import BILL_KEY
 from salesmart.workspace import materialize
@@ -24,13 +23,13 @@ def frequent_itemsets(
     lines: DataFrame, min_baskets: int = 5, min_support: Fraction = Fraction(5, 10_000)
 ) -> DataFrame:
     """Every set of two or more products that reaches both thresholds."""
-    contents = basket_contents(lines)
-    all_baskets = count_baskets(contents)
+    baskets = baskets_of(lines)
+    all_baskets = baskets.count()
     least = max(min_baskets, math.ceil(min_support * all_baskets))
 
     # Sets list their rarest product first. A best seller then comes last, and is never extended.
     rarer_first = F.when(F.col("count_a") <= F.col("count_b"), F.array("item_a", "item_b"))
-    pairs = frequent_pairs(contents, "product_code", least).select(
+    pairs = baskets.frequent_pairs(least).select(
         rarer_first.otherwise(
             F.array("item_b", "item_a")
         ).alias("items"), F.col("count_both").alias("count")
@@ -39,7 +38,7 @@ def frequent_itemsets(
     occurrences = None
     while not (candidates := materialize(_candidates(levels[-1]))).isEmpty():
         if occurrences is None:
-            contents, occurrences = _occurrences_of_pairs(contents, candidates)
+            contents, occurrences = _occurrences_of_pairs(baskets.contents(), candidates)
         occurrences = materialize(_extend(occurrences, candidates, contents))
         levels.append(
             materialize(occurrences.groupBy("items").count().where(F.col("count") >= least))

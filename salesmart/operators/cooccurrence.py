@@ -1,13 +1,13 @@
-"""Exact counts of the item pairs that share at least a given number of baskets.
+"""Baskets of items, and exact counts of the pairs that share enough of them.
 
-No basket is ever expanded as a whole:
+An ordinary basket is one row with a short array of items. An oversized one is never gathered or
+expanded as a whole:
 
-1. Items in too few baskets cannot be part of a frequent pair and are dropped first.
-2. An item with ``min_count`` baskets in common with another has one of them outside any
+1. An item with ``min_count`` baskets in common with another has one of them outside any
    ``min_count - 1`` of its own. So each item is held back from that many of its largest oversized
    baskets, which are later only probed for pairs found elsewhere. This is the prefix filter of
    Chaudhuri, Ganti and Kaushik (2006); with it, a runaway bill produces no pairs at all.
-3. What is left of a basket is cut into tiles of bounded size, and tiles are spread over tasks.
+2. What is left of the basket is cut into tiles of bounded size, which are spread over tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.amounts import or_zero, sum_where
 from salesmart.operators.joins import join_lookup
 from salesmart.session import shuffle_partitions
 from salesmart.workspace import materialize
@@ -24,111 +25,126 @@ from salesmart.workspace import materialize
 TILE_ITEMS = 256
 
 
-def frequent_pairs(
-    contents: DataFrame, item: str, min_count: int, tile_items: int = TILE_ITEMS
-) -> DataFrame:
-    """Pairs ``item_a < item_b`` with ``count_both >= min_count``, ``count_a`` and ``count_b``.
+class Baskets:
+    """The distinct values of the column ``item`` in each group of the other columns of ``rows``.
 
-    ``contents`` has one row, without nulls, per basket and ``item``; its other columns identify
-    the basket. It is read several times and should be stored.
+    ``rows`` may repeat but must have no nulls. They are read when the baskets are made.
     """
-    basket = [name for name in contents.columns if name != item]
-    contents = contents.withColumnRenamed(item, "item")
-    counts = materialize(contents.groupBy("item").count().where(F.col("count") >= min_count))
-    kept = join_lookup(contents, counts.select("item"), ["item"], "left_semi")
-    sizes = kept.groupBy(*basket).agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > tile_items))
-
-    if oversized.isEmpty():
-        pairs = _count(_pairs_within(_gather(kept, basket)))
-    else:
-        sized = join_lookup(kept, oversized, basket, "left")
-        pairs = _count_with_oversized(materialize(sized), basket, min_count, tile_items)
-
-    pairs = materialize(pairs.where(F.col("count_both") >= min_count))
-    for side in ("a", "b"):
-        pairs = join_lookup(pairs, counts.toDF(f"item_{side}", f"count_{side}"), [f"item_{side}"])
-    return pairs
-
-
-def _count_with_oversized(
-    sized: DataFrame, basket: Sequence[str], min_count: int, tile_items: int
-) -> DataFrame:
-    """Count pairs where the rows of oversized baskets have a ``size`` and all others have null."""
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *basket)
-    held = materialize(
-        sized.where(F.col("size").isNotNull())
-        .withColumn("_rank", F.row_number().over(largest_first))
-        .where(F.col("_rank") < min_count)
-        .select(*basket, "item")
-    )
-    listed = join_lookup(sized, held, [*basket, "item"], "left_anti")
-    tiled = listed.withColumn("tiles", F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1)))
-    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
-    tiles = materialize(_gather(tiled, [*basket, "tile"]))
-    candidates = _count(_pairs_within(tiles).unionByName(_pairs_across(tiles, basket)))
-    return _add_held_baskets(materialize(candidates), held, sized, basket, min_count)
 
+    def __init__(self, rows: DataFrame, item: str, tile_items: int = TILE_ITEMS) -> None:
+        self.item = item
+        self.key = [name for name in rows.columns if name != item]
+        self.tile_items = tile_items
+
+        sizes = rows.groupBy(*self.key).agg(F.count("*").alias("size"))
+        oversized = materialize(sizes.where(F.col("size") > tile_items))
+        tile = F.pmod(F.xxhash64(item), F.ceil(F.col("size") / tile_items))
+        tiled = join_lookup(rows, oversized, self.key, "left").withColumn("tile", tile)
+        self._oversized_count = oversized.count()
+        # Only the tiles of oversized baskets have a size and a number.
+        self._tiles = materialize(self._gather(tiled, "size", "tile"))
+
+    def count(self) -> int:
+        return self._tiles.where(F.isnull("size")).count() + self._oversized_count
+
+    def contents(self) -> DataFrame:
+        """One row per basket and item."""
+        return self._tiles.select(*self.key, F.explode("items").alias(self.item))
+
+    def frequent_pairs(self, min_count: int) -> DataFrame:
+        """Each ``item_a < item_b`` with ``count_both >= min_count``, and the count of either."""
+        counts = materialize(self.contents().groupBy(self.item).count())
+        is_frequent = F.col("count") >= min_count
+        frequent = counts.where(is_frequent)
+        useful, useless = counts.agg(
+            sum_where(is_frequent, F.col("count")), sum_where(~is_frequent, F.col("count"))
+        ).first()
+
+        # A rare item is in no frequent pair. If there are many, it pays to take them out first.
+        baskets = self
+        if useless * 2 > useful:
+            kept = join_lookup(self.contents(), frequent, [self.item], "left_semi")
+            baskets = Baskets(kept, self.item, self.tile_items)
+
+        pairs = materialize(baskets._count_pairs(min_count).where(F.col("count_both") >= min_count))
+        for side in ("a", "b"):
+            own = frequent.toDF(f"item_{side}", f"count_{side}")
+            pairs = join_lookup(pairs, own, [f"item_{side}"])
+        return pairs
+
+    def _gather(self, rows: DataFrame, *within: str) -> DataFrame:
+        items = F.sort_array(F.collect_set(self.item))
+        return rows.groupBy(*self.key, *within).agg(items.alias("items"))
+
+    def _count_pairs(self, min_count: int) -> DataFrame:
+        """``count_both`` of every pair that reaches ``min_count``, among others that do not."""
+        ordinary = _pairs_within(self._tiles.where(F.isnull("size")))
+        if not self._oversized_count:
+            return _count(ordinary)
+
+        members = self._tiles.dropna(subset="size").withColumn(self.item, F.explode("items"))
+        members = members.drop("items")
+        largest_first = Window.partitionBy(self.item).orderBy(F.desc("size"), *self.key)
+        held = materialize(
+            members.withColumn("_rank", F.row_number().over(largest_first))
+            .where(F.col("_rank") < min_count)
+            .select(*self.key, self.item)
+        )
+        listed = join_lookup(members, held, held.columns, "left_anti")
+        tiles = materialize(self._gather(listed, "tile"))
+        seen = ordinary.union(_pairs_within(tiles)).union(_pairs_across(tiles, self.key))
+        candidates = materialize(self._within_reach(_count(seen), held, min_count))
+
+        probes = candidates.select("item_a", "item_b", F.inline("unseen"))
+        members = materialize(members.select(*held.columns))
+        for side in ("item_a", "item_b"):
+            present = members.withColumnRenamed(self.item, side)
+            probes = join_lookup(probes, present, present.columns, "left_semi")
+        return (
+            candidates.drop("unseen")
+            .union(probes.select("item_a", "item_b", F.lit(1)))
+            .groupBy("item_a", "item_b")
+            .agg(F.sum("count_both").alias("count_both"))
+        )
 
-def _gather(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The sorted ``items`` of each group, which the caller has bounded."""
-    # An explicit width, because these rows are small now and expand in the same stage.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *group)
-    return spread.groupBy(*group).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    def _within_reach(self, pairs: DataFrame, held: DataFrame, min_count: int) -> DataFrame:
+        """The pairs that the baskets they were held back from, ``unseen``, may make frequent."""
+        # Fewer than min_count baskets per item.
+        held_lists = materialize(
+            held.groupBy(self.item).agg(F.collect_list(F.struct(*self.key)).alias("held"))
+        )
+        for side in ("a", "b"):
+            own = held_lists.toDF(f"item_{side}", f"held_{side}")
+            pairs = join_lookup(pairs, own, [f"item_{side}"], "left")
+        # Null unless both items are in some oversized basket.
+        unseen = F.array_union("held_a", "held_b").alias("unseen")
+        most = F.col("count_both") + or_zero(F.array_size("unseen"))
+        return pairs.select("item_a", "item_b", "count_both", unseen).where(most >= min_count)
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
+    firsts = tiles.select("items", F.posexplode("items").alias("_index", "item_a"))
     later_items = F.slice("items", F.col("_index") + 2, F.size("items"))
-    return tiles.select("items", F.posexplode("items").alias("_index", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b")
-    )
+    return firsts.select("item_a", F.explode(later_items).alias("item_b"))
 
 
-def _pairs_across(tiles: DataFrame, basket: Sequence[str]) -> DataFrame:
+def _pairs_across(tiles: DataFrame, key: Sequence[str]) -> DataFrame:
     visits = tiles.where(F.col("tile") > 0).select(
-        *basket,
+        *key,
         F.col("tile").alias("_visiting_tile"),
         F.col("items").alias("_visitors"),
         F.explode(F.sequence(F.lit(0), F.col("tile") - 1)).alias("tile"),
     )
+    # An explicit width, because these rows are small when they are shuffled and expand afterwards.
     width = shuffle_partitions(tiles.sparkSession)
     return (
-        visits.join(tiles, [*basket, "tile"])
-        .repartition(width, *basket, "tile", "_visiting_tile")
+        visits.join(tiles, [*key, "tile"])
+        .repartition(width, *key, "tile", "_visiting_tile")
         .select("items", F.explode("_visitors").alias("_one"))
         .select("_one", F.explode("items").alias("_other"))
-        .select(
-            F.least("_one", "_other").alias("item_a"), F.greatest("_one", "_other").alias("item_b")
-        )
+        .select(F.least("_one", "_other"), F.greatest("_one", "_other"))
     )
 
 
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("count_both"))
-
-
-def _add_held_baskets(
-    candidates: DataFrame, held: DataFrame, sized: DataFrame, basket: Sequence[str], min_count: int
-) -> DataFrame:
-    """Raise each candidate's count by the baskets that hold both items but held one back."""
-    # Fewer than min_count baskets per item.
-    held_lists = materialize(
-        held.groupBy("item").agg(F.collect_list(F.struct(*basket)).alias("held"))
-    )
-    members = sized.where(F.col("size").isNotNull()).select(*basket, "item")
-
-    probes = candidates
-    for side in ("a", "b"):
-        own = held_lists.toDF(f"item_{side}", f"held_{side}")
-        probes = join_lookup(probes, own, [f"item_{side}"], "left")
-    unseen = F.coalesce(F.array_union("held_a", "held_b"), "held_a", "held_b")
-    probes = probes.where(F.col("count_both") + F.array_size(unseen) >= min_count)
-    probes = materialize(probes.select("item_a", "item_b", F.inline(unseen)))
-    for side in ("item_a", "item_b"):
-        present = members.withColumnRenamed("item", side)
-        probes = join_lookup(probes, present, [*basket, side], "left_semi")
-    return (
-        candidates.unionByName(probes.select("item_a", "item_b", F.lit(1).alias("count_both")))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("count_both").alias("count_both"))
-    )

@@ -80,28 +80,26 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     Each edge is given once. Scores start even and always sum to 1.
     """
     arcs = both_directions(materialize(edges.select("src", "dst", "weight")))
+    # The iterations run on numbers, which are far cheaper to hash and shuffle than names.
     nodes = materialize(
-        arcs.groupBy("src").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        arcs.groupBy(F.col("src").alias("node"))
+        .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    even = 1.0 / max(nodes.count(), 1)
+    arcs = join_lookup(arcs, nodes.withColumnRenamed("node", "src"), ["src"])
+    arcs = join_lookup(arcs, nodes.select("node", "id").toDF("dst", "target"), ["dst"])
+    share = F.col("weight") / F.col("strength")
+    arcs = materialize(arcs.select("id", "target", share.alias("share")))
+
     # The scores are as many as the nodes, so one size check holds for every iteration.
     few_nodes = fits_broadcast(nodes)
-    hubs = None if few_nodes else hot_keys(arcs, ["src"])
-
-    per_weight = (F.col("score") / F.col("strength")).alias("per_weight")
-    # What flows into a node comes over the same edges as flow out, so no join back is needed.
-    gathered = [
-        F.count("*").alias("degree"),
-        F.sum("weight").alias("strength"),
-        ((1 - damping) * even + damping * F.sum(F.col("per_weight") * F.col("weight"))).alias(
-            "score"
-        ),
-    ]
-    scores = nodes.withColumn("score", F.lit(even))
+    hubs = None if few_nodes else hot_keys(arcs, ["id"])
+    even = 1.0 / max(nodes.count(), 1)
+    next_score = (1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("id", F.lit(even).alias("score"))
     for done in range(1, iterations + 1):
-        offers = scores.select("src", per_weight)
-        flows = join_salted(arcs, F.broadcast(offers) if few_nodes else offers, ["src"], hubs)
-        scores = flows.groupBy("dst").agg(*gathered).withColumnRenamed("dst", "src")
-        if done % ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
+        flows = join_salted(arcs, F.broadcast(scores) if few_nodes else scores, ["id"], hubs)
+        scores = flows.groupBy("target").agg(next_score).toDF("id", "score")
+        if done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores.select(F.col("src").alias("node"), "degree", "score")
+    return nodes.join(scores, "id").select("node", "degree", "score")

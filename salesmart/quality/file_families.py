@@ -74,12 +74,16 @@ def _count_links(members: DataFrame) -> DataFrame:
         F.min("source_file").alias("source_file")
     )
     roll = members.select("circle", F.col("source_file").alias("other"))
-    outsiders = (
-        members.join(examples, "source_file")
-        .where(F.col("circle") != F.col("home"))
+    visits = members.join(examples, "source_file").where(F.col("circle") != F.col("home"))
+    visits = materialize(visits.select("kind", "home", "circle"))
+    beyond_home = (
+        visits.select("home", "circle")
+        .distinct()
         .join(roll, "circle")
-        .select("kind", F.col("home").alias("circle"), "other")
-        .join(roll, ["circle", "other"], "left_anti")
+        .join(roll.toDF("home", "other"), ["home", "other"], "left_anti")
+    )
+    outsiders = (
+        visits.join(beyond_home, ["home", "circle"])
         .groupBy("kind")
         .agg(F.count_distinct("other").alias("outsiders"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import dedup, graph, intervals, joins
 from salesmart.operators.asof import join_latest_before
-from salesmart.operators.cooccurrence import frequent_pairs
+from salesmart.operators.cooccurrence import Baskets
 from salesmart.operators.fingerprint import compare_fingerprints
 from salesmart.operators.ordering import number_rows
 from salesmart.session import session_settings
@@ -164,7 +164,7 @@ def test_latest_before_is_strict_and_looks_back_across_days(spark, either_way):
     assert sorted((row.number, row.match) for row in joined.collect()) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("min_count", [1, 3])
+@pytest.mark.parametrize("min_count", [1, 3, 7])
 def test_pairs_are_exact_when_many_baskets_are_oversized(spark, either_way, min_count):
     rng = random.Random(3)
     baskets = [rng.sample(range(40), rng.choice([1, 2, 3, 4, 5, 9, 25])) for _ in range(40)]
@@ -174,7 +174,7 @@ def test_pairs_are_exact_when_many_baskets_are_oversized(spark, either_way, min_
         [(n, item) for n, basket in enumerate(baskets) for item in basket],
     )
 
-    found = frequent_pairs(contents, "thing", min_count, tile_items=4)
+    found = Baskets(contents, "thing", tile_items=4).frequent_pairs(min_count)
 
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
@@ -189,7 +189,9 @@ def test_a_runaway_basket_is_not_expanded(spark):
     in_twos = items.withColumn("basket", F.floor(F.col("thing") / 2))
     contents = materialize(in_twos.union(items.withColumn("basket", F.lit(-1))))
     assert (
-        rows_of(frequent_pairs(contents, "thing", 2).groupBy("count_both").count()) == [(2, 50_000)]
+        rows_of(
+            Baskets(contents, "thing").frequent_pairs(2).groupBy("count_both").count()
+        ) == [(2, 50_000)]
     )
 
 
