@@ -275,8 +275,8 @@ def _upsert(inputs, args):
 
 @command("compact", "lake")
 def _compact(inputs, args):
-    """Merge the lake's small files."""
-    log.info("rewrote %d partitions", len(updates.compact_lake(inputs.lake())))
+    """Merge the lake's small files, and show each partition's files before and after."""
+    return updates.compact_and_report(inputs.lake()).orderBy(*PARTITION_KEY)
 
 
 @command("checksum", "lake", optional=["per-partition"])

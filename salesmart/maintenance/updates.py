@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.maintenance.changes import corrections, is_new, late_lines
 from salesmart.operators.dedup import keep_first
-from salesmart.schema import LINE_KEY
+from salesmart.schema import LINE_KEY, UNITS
 from salesmart.sources.lake import PARTITION_KEY, Lake, Partition
 from salesmart.workspace import materialize, scratch_scope
 
@@ -60,3 +60,21 @@ def compact_lake(lake: Lake) -> list[Partition]:
     partitions = [Partition(*values) for values in fragmented.collect()]
     lake.rewrite(partitions)
     return partitions
+
+
+def compact_and_report(lake: Lake, *measures: Column) -> DataFrame:
+    """Compact the lake, and return each partition's control totals and its files before and after.
+
+    ``measures`` are further aggregates over a partition's lines.
+    """
+
+    def file_counts(name: str) -> DataFrame:
+        return lake.file_counts().select(*PARTITION_KEY, F.col("data_files").alias(name))
+
+    lake.recover()
+    before = materialize(file_counts("files_before"))
+    compact_lake(lake)
+    key = list(PARTITION_KEY)
+    totals = [F.count("*").alias("row_count"), F.sum("qty").cast(UNITS).alias("qty_total")]
+    contents = lake.read().groupBy(*key).agg(*totals, *measures)
+    return contents.join(before, key).join(file_counts("files_after"), key)

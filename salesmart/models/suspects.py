@@ -1,7 +1,7 @@
 """Scoring bills for till fraud and keying errors, by how rare their irregularities are.
 
-There are no labelled frauds to learn from. Each signal is therefore compared with all other bills:
-its rarity is the number of powers of ten by which bills with at least as much are outnumbered.
+There are no labelled frauds to learn from. Each signal is therefore compared among bills of similar
+length, per line. Its rarity is 2 if one such bill in a hundred has as much, 3 if one in a thousand.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from salesmart.functions.amounts import (
     has_type,
     money,
     net_amount,
-    or_zero,
     sum_where,
 )
 from salesmart.operators.intervals import join_in_force
@@ -28,8 +27,12 @@ from salesmart.workspace import materialize
 VOID = "VOID"
 # Amounts are compared in steps of about 9%, which leaves a signal some hundreds of levels at most.
 LEVELS_PER_DOUBLING = 8
+# Bills are compared in classes of 1, 2 to 3, 4 to 7 lines and so on; the last is 2^4 or more.
+LONGEST_CLASS = 4
 # A signal is named as a reason if at most one bill in 10^1.5, about 30, has as much of it.
 REASON_RARITY = 1.5
+# A signal this rare makes a suspect on its own.
+DAMNING_RARITY = 3.0
 
 
 def signals() -> dict[str, Column]:
@@ -51,7 +54,7 @@ def score_bills(
 ) -> DataFrame:
     """Every bill with its signals, its ``score`` (the sum of their rarities) and its ``reasons``.
 
-    A bill is a ``suspect`` from ``suspect_score`` on; the default is one in ten thousand by chance.
+    A bill is a ``suspect`` from ``suspect_score`` on, or for a single very rare signal.
     """
     names = list(signals())
     billed = lines.dropna(subset="bill_no").drop("ts", "source_file")
@@ -65,40 +68,40 @@ def score_bills(
             *(money(amount).alias(name) for name, amount in signals().items()),
         )
     )
-    rated = bills.withColumn("_rarities", _rarity_tables(bills, names).scalar())
-    rarities = {
-        name: or_zero(
-            F.try_element_at(F.try_element_at("_rarities", F.lit(name)), _level(F.col(name)))
-        )
-        for name in names
-    }
+    rated = bills.withColumn("_rarities", _rarity_table(bills, names).scalar())
+    rarities = {name: F.col("_rarities")[_length_class()][name][_level(name)] for name in names}
     score = F.round(sum(rarities.values()), 6)
+    rarest = F.greatest(*rarities.values())
     reasons = [F.when(rarity >= REASON_RARITY, name) for name, rarity in rarities.items()]
     return rated.select(
         *bills.columns,
         score.alias("score"),
-        (score >= suspect_score).alias("suspect"),
+        ((score >= suspect_score) | (rarest >= DAMNING_RARITY)).alias("suspect"),
         F.concat_ws(",", *reasons).alias("reasons"),
     )
 
 
-def _level(amount: Column) -> Column:
-    return F.ceil(F.log2(amount.cast("double") + 1) * LEVELS_PER_DOUBLING)
+def _length_class() -> Column:
+    return F.least(F.floor(F.log2("lines")), F.lit(LONGEST_CLASS))
+
 
+def _level(amount: str) -> Column:
+    return F.ceil(F.log2(F.col(amount).cast("double") / F.col("lines") + 1) * LEVELS_PER_DOUBLING)
 
-def _rarity_tables(bills: DataFrame, names: list[str]) -> DataFrame:
-    """A single value: for each signal, a map from each level that occurs to its rarity."""
+
+def _rarity_table(bills: DataFrame, names: list[str]) -> DataFrame:
+    """One value of bounded size: nested maps from length class, signal and level to rarity."""
+    keys = ["length_class", "signal", "level"]
     levels = (
-        bills.unpivot([], names, "signal", "amount")
-        .groupBy("signal", _level(F.col("amount")).alias("level"))
+        bills.unpivot("lines", names, "signal", "amount")
+        .withColumns({"length_class": _length_class(), "level": _level("amount")})
+        .groupBy(*keys)
         .count()
     )
-    signal = Window.partitionBy("signal")
-    outnumbered = F.sum("count").over(signal) / F.sum("count").over(signal.orderBy(F.desc("level")))
-    by_level = F.map_from_entries(F.sort_array(F.collect_list(F.struct("level", "rarity"))))
-    return (
-        levels.withColumn("rarity", F.log10(outnumbered))
-        .groupBy("signal")
-        .agg(by_level.alias("by_level"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "by_level"))))
-    )
+    peers = Window.partitionBy("length_class", "signal")
+    at_least = F.sum("count").over(peers.orderBy(F.desc("level")))
+    table = levels.withColumn("value", F.log10(F.sum("count").over(peers) / at_least))
+    while keys:
+        entries = F.collect_list(F.struct(keys.pop(), "value"))
+        table = table.groupBy(*keys).agg(F.map_from_entries(entries).alias("value"))
+    return table

@@ -22,7 +22,8 @@ from salesmart.operators.joins import join_lookup
 from salesmart.session import shuffle_partitions
 from salesmart.workspace import materialize
 
-TILE_ITEMS = 256
+# Enough for any bill that a person could fill, and few enough pairs for one task.
+TILE_ITEMS = 512
 
 
 class Baskets:

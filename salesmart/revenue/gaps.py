@@ -3,11 +3,13 @@
 An explanation is a guess at how finance got its figure: which of a few other bookkeeping rules it
 used, up to which hour it had seen files that the lake lacks, and whether it applied their
 corrections. Every combination is tried on monthly totals, so the search stays small.
+
+Only an exact explanation is evidence. Among so many guesses some come close by chance, so a partial
+one is no more than a lead.
 """
 
 from __future__ import annotations
 
-import itertools
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,11 +37,15 @@ EXPLAINED = "EXPLAINED"
 PARTLY_EXPLAINED = "PARTLY_EXPLAINED"
 UNEXPLAINED = "UNEXPLAINED"
 
+FILE_CAUSES = (LATE_FILE, CORRECTION)
+# Finance may have closed a month before the files of its last days came.
+EARLY_CLOSES = {"last_day_missing": 1, "last_two_days_missing": 2, "last_three_days_missing": 3}
 # At most one rule of each group can have been used.
 RULE_GROUPS = (
     ("returns_left_out", "returns_added_as_sales"),
     ("discounts_left_out", "discounts_signed_as_stored"),
     ("other_types_counted",),
+    tuple(EARLY_CLOSES),
 )
 # With enough causes any gap can be approached by chance. Unless an explanation is exact, each of
 # its causes must therefore close at least this share of the gap.
@@ -55,9 +61,14 @@ def explain_gaps(loaded: DataFrame, incoming: DataFrame, finance: DataFrame) ->
     ``source_file`` if it is a late or corrected file, and ``unexplained`` is what all the causes
     leave. A mismatch that nothing explains has one row, without a cause.
     """
-    monthly = loaded.groupBy(month_label().alias("month")).agg(
-        F.sum(signed_amount()).alias("net_revenue"),
-        F.sum(signed_amount()).cast(TOTAL).alias("exact_revenue"),
+    daily = loaded.groupBy("business_date", "line_type").agg(
+        F.sum(signed_amount()).alias("net"),
+        F.sum(billed_amount()).alias("billed"),
+        F.sum(F.abs(billed_amount())).alias("size"),
+    )
+    monthly = daily.groupBy(month_label().alias("month")).agg(
+        F.sum("net").alias("net_revenue"),
+        F.sum("net").cast(TOTAL).alias("exact_revenue"),
         _rule_effects().alias("rule_effects"),
     )
     mismatches = materialize(
@@ -103,57 +114,68 @@ def explain_gaps(loaded: DataFrame, incoming: DataFrame, finance: DataFrame) ->
 
 
 def _rule_effects() -> Column:
-    """Aggregate: a map from each other rule to what using it would add to net revenue."""
-    net, billed = signed_amount(), billed_amount()
+    """Aggregate over daily totals: a map from each rule to what it would add to net revenue."""
+    net, billed = F.col("net"), F.col("billed")
     effects = {
         "returns_left_out": sum_where(has_type(RETURN), -net),
-        "returns_added_as_sales": sum_where(has_type(RETURN), F.abs(net) - net),
+        "returns_added_as_sales": sum_where(has_type(RETURN), F.col("size") - net),
         "discounts_left_out": sum_where(has_type(DISCOUNT), -net),
         "discounts_signed_as_stored": sum_where(has_type(DISCOUNT), billed - net),
         "other_types_counted": sum_where(~has_type(*REVENUE_TYPES).eqNullSafe(True), billed),
     }
+    days_left = F.datediff(F.last_day("business_date"), "business_date")
+    effects |= {rule: sum_where(days_left < days, -net) for rule, days in EARLY_CLOSES.items()}
     return F.map_from_arrays(
         F.array(*map(F.lit, effects)), F.array(*(effect.cast(TOTAL) for effect in effects.values()))
     )
 
 
 def _cutoffs(files: DataFrame) -> DataFrame:
-    """Per month and hour in which files came, the effects of all files up to that ``cutoff``."""
-    causes = (LATE_FILE, CORRECTION)
-    hourly = files.groupBy("month", F.col("received_at").cast("date"), F.hour("received_at")).agg(
+    """Per month and hour in which files came, what each choice of them adds up to that hour."""
+    day, hour = F.col("received_at").cast("date"), F.hour("received_at")
+    hourly = files.groupBy("month", day, hour).agg(
         F.max("received_at").alias("cutoff"),
-        *(sum_where(F.col("cause") == cause, F.col("amount")).alias(cause) for cause in causes),
+        *(sum_where(F.col("cause") == one, F.col("amount")).alias(one) for one in FILE_CAUSES),
     )
     so_far = Window.partitionBy("month").orderBy("cutoff")
-    totals = [F.sum(cause).over(so_far).cast(TOTAL) for cause in causes]
-    effects = F.map_from_arrays(F.array(*map(F.lit, causes)), F.array(*totals))
-    return hourly.select("month", "cutoff", effects.alias("file_effects"))
+    totals = hourly.withColumns({one: F.sum(one).over(so_far).cast(TOTAL) for one in FILE_CAUSES})
+
+    def choice(*causes: str) -> Column:
+        effect = sum(map(F.col, causes)).cast(TOTAL)
+        return F.struct(F.lit(list(causes)).alias("file_causes"), effect.alias("file_effect"))
+
+    choices = F.array(choice(LATE_FILE), choice(CORRECTION), choice(*FILE_CAUSES))
+    return totals.select("month", "cutoff", F.inline(choices))
 
 
 def _best_explanations(mismatches: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Each mismatch with the ``causes`` and ``cutoff`` that leave the least ``unexplained``."""
-    choices = [(None, *group) for group in (*RULE_GROUPS, (LATE_FILE,), (CORRECTION,))]
-    guesses = [",".join(filter(None, causes)) for causes in itertools.product(*choices)]
 
-    def add_effect(total: Column, cause: Column) -> Column:
-        effect = F.coalesce(
-            *(F.try_element_at(name, cause) for name in ("rule_effects", "file_effects"))
-        )
-        return (total + or_zero(effect)).cast(TOTAL)
+    def add_effect(total: Column, rule: Column) -> Column:
+        return (total + or_zero(F.try_element_at("rule_effects", rule))).cast(TOTAL)
 
-    guessed = F.aggregate("causes", or_zero("exact_revenue"), add_effect)
-    left = F.abs("unexplained")
-    penalty = F.when(
-        left >= TOLERANCE, left + F.abs("gap") * F.size("causes") * LEAST_GAIN_PER_CAUSE
+    groups = [f"rule_{number}" for number in range(len(RULE_GROUPS))]
+    by_rules = mismatches
+    for name, rules in zip(groups, RULE_GROUPS):
+        by_rules = by_rules.withColumn(name, F.explode(F.lit([None, *rules])))
+    by_rules = by_rules.withColumn("causes", F.array_compact(F.array(*groups))).withColumn(
+        "guess", F.aggregate("causes", or_zero("exact_revenue"), add_effect)
     )
-    merit = F.struct(or_zero(penalty), F.size("causes"), "cutoff", "causes")
-    kept = ["calculated_revenue", "gap", "rule_effects", "causes", "cutoff", "unexplained"]
-    return (
-        mismatches.join(cutoffs, "month", "left")
-        .withColumn("guess", F.explode(F.lit(guesses)))
-        .withColumn("causes", F.array_remove(F.split("guess", ","), ""))
-        .withColumn("unexplained", money(F.col("finance_revenue") - money(guessed)))
+    with_files = by_rules.join(cutoffs, "month").withColumns(
+        {
+            "causes": F.concat("causes", "file_causes"),
+            "guess": F.col("guess") + F.col("file_effect"),
+        }
+    )
+
+    left, cost = F.abs("unexplained"), F.abs("gap") * F.size("causes") * LEAST_GAIN_PER_CAUSE
+    penalty = F.when(left >= TOLERANCE, left + cost).otherwise(0)
+    merit = F.struct(penalty, F.size("causes"), "cutoff", "causes")
+    best = (
+        by_rules.unionByName(with_files, allowMissingColumns=True)
+        .withColumn("unexplained", money(F.col("finance_revenue") - money("guess")))
         .groupBy(*_CASE)
-        .agg(F.min_by(F.struct(*kept), merit).alias("best"))
+        .agg(F.min_by(F.struct("causes", "cutoff", "unexplained"), merit).alias("best"))
         .select(*_CASE, "best.*")
     )
+    return join_on(mismatches, best, _CASE, nulls_equal=True)

@@ -42,7 +42,7 @@ SESSION = [
     ("merge --incoming incoming --lake lake", "|late|"),
     ("upsert --incoming incoming --lake lake", "|B1|1|UPDATED|"),
     ("backfill --landing landing --lake lake --month 2024-11", "|reason|"),
-    ("compact --lake lake", ""),
+    ("compact --lake lake", "|2024|10|S06|3|5.000|1|1|"),
     ("export --lake lake --period 2024-10 --to export", ""),
     ("checksum --lake lake", "|11|"),
     ("reload --incoming incoming --lake second", ""),
