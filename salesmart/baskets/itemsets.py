@@ -28,13 +28,10 @@ def frequent_itemsets(
     least = max(min_baskets, math.ceil(min_support * all_baskets))
 
     # Sets list their rarest product first. A best seller then comes last, and is never extended.
-    rarer_first = F.when(F.col("count_a") <= F.col("count_b"), F.array("item_a", "item_b"))
-    pairs = baskets.frequent_pairs(least).select(
-        rarer_first.otherwise(
-            F.array("item_b", "item_a")
-        ).alias("items"), F.col("count_both").alias("count")
-    )
-    levels = [materialize(pairs)]
+    as_given, swapped = F.array("item_a", "item_b"), F.array("item_b", "item_a")
+    rarer_first = F.when(F.col("count_a") <= F.col("count_b"), as_given).otherwise(swapped)
+    pairs = baskets.frequent_pairs(least).select(rarer_first, "count_both")
+    levels = [materialize(pairs.toDF("items", "count"))]
     occurrences = None
     while not (candidates := materialize(_candidates(levels[-1]))).isEmpty():
         if occurrences is None:

@@ -13,7 +13,7 @@ from salesmart.maintenance import changes
 from salesmart.marts import bills, products, stores
 from salesmart.models import categories, forecasts, suspects
 from salesmart.pricing import effects, lookups, price_lists
-from salesmart.quality import completeness, file_families, lines, masters, resends
+from salesmart.quality import clocks, completeness, file_families, lines, masters, resends
 from salesmart.revenue import gaps, restatements
 from salesmart.sketches import estimates, sampling
 
@@ -63,6 +63,7 @@ REPORTS = {
     "revenue_measure_bridge": (restatements.measure_bridge, LAKE, STORES, PRODUCTS, CATEGORIES),
     "store_day_anomalies": (completeness.store_day_anomalies, LAKE),
     "store_monthly_scorecard": (stores.monthly_scorecard, LAKE),
+    "till_clock_offsets": (clocks.clock_offsets, LAKE),
     "top_products_by_category": (products.top_products_by_category, LAKE, PRODUCTS),
     "unmatched_sales": (masters.unmatched_sales, LAKE, STORES, PRODUCTS, CATEGORIES, PRICES),
     "unsold_products": (products.unsold_products, LAKE, PRODUCTS),

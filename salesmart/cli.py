@@ -319,9 +319,8 @@ def _export(inputs, args):
 @command("star", "lake", "masters", "warehouse")
 def _star(inputs, args):
     """Build the star schema."""
-    return star.build_star_schema(
-        inputs.warehouse(), inputs.lake().lines(), inputs.masters()
-    ).row_counts
+    built = star.build_star_schema(inputs.warehouse(), inputs.lake().lines(), inputs.masters())
+    return built.row_counts
 
 
 @command("refresh-star", "incoming", "warehouse")
@@ -410,9 +409,8 @@ def _stream(inputs, args):
     """Run a streaming job over the received lines."""
     job_type, *tables = LINE_STREAMS[args.job]
     job = job_type(inputs.spark, inputs.location("home"), *map(inputs.table, tables))
-    job.start(
-        read_line_feed(inputs.spark, inputs.location("incoming")), args.every
-    ).awaitTermination()
+    feed = read_line_feed(inputs.spark, inputs.location("incoming"))
+    job.start(feed, args.every).awaitTermination()
     return job.result()
 
 

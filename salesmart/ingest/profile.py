@@ -103,10 +103,10 @@ def _tally_data_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
     # A task cannot tell whether its split holds the header, so all lines are counted and each
     # header, which is already known, is counted once more with the opposite sign.
     lines = csv_lines(folder, files.drop("header")).withColumn("weight", F.lit(1))
-    headers = files.withColumn(
-        "fields", csv_text.split_fields(F.col("header"), F.col("dialect"))
-    ).withColumns(
-        {"malformed": csv_text.is_malformed(F.col("fields"), F.col("width")), "weight": F.lit(-1)}
+    headers = (
+        files.withColumn("fields", csv_text.split_fields(F.col("header"), F.col("dialect")))
+        .withColumn("malformed", csv_text.is_malformed(F.col("fields"), F.col("width")))
+        .withColumn("weight", F.lit(-1))
     )
     return (
         lines.unionByName(headers, allowMissingColumns=True)

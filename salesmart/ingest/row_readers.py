@@ -117,19 +117,15 @@ def parquet_layout() -> Column:
 
 def has_readable_types() -> Column:
     """Whether :func:`parquet_rows` knows the types of a file's required columns."""
-    return F.forall(
-        parquet_layout(), lambda column: F.regexp_extract(
-            column.kind, ARROW_TYPE, 1
-        ).isin(*READ_TYPES)
-    )
+    kinds = F.transform(parquet_layout().kind, lambda kind: F.regexp_extract(kind, ARROW_TYPE, 1))
+    return F.forall(kinds, lambda kind: kind.isin(*READ_TYPES))
 
 
 def parquet_rows(folder: LandingFolder, files: DataFrame) -> DataFrame | None:
     """The rows of Parquet files, in one scan per layout; None without files."""
     names_by_layout = defaultdict(list)
-    for name, scan_name, layout in files.select(
-        "source_file", "scan_name", parquet_layout()
-    ).collect():
+    layouts = files.select("source_file", "scan_name", parquet_layout())
+    for name, scan_name, layout in layouts.collect():
         names_by_layout[tuple(layout)].append((name, scan_name))
     keys = files.select("source_file", "scan_name", "store_id", "business_date")
     scans = [_layout_rows(folder, keys, *group) for group in names_by_layout.items()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.intervals import REVISION, coverage, join_in_force
@@ -56,8 +56,8 @@ def cut_revisions(history: DataFrame, accepted: DataFrame) -> DataFrame:
     )
     start, cut = F.col(REVISION.start), F.col("cut")
 
-    def piece(*values):
-        return F.struct(*(F.col(v).alias(name) for v, name in zip(values, HISTORY_COLUMNS[1:])))
+    def piece(*sources: str) -> Column:
+        return F.struct(*(F.col(old).alias(new) for old, new in zip(sources, HISTORY_COLUMNS[1:])))
 
     whole = piece("selling_price", REVISION.start, REVISION.end, "change_id")
     before = piece("selling_price", REVISION.start, "cut", "change_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.quality import completeness, lines, masters, resends
+from salesmart.quality import clocks, completeness, lines, masters, resends
 from salesmart.quality.file_families import file_families
 from salesmart.sources.snapshot import Snapshot
 
@@ -56,6 +56,11 @@ def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.column_profile(Snapshot(spark, data_dir).table("lake_lines"))
 
 
+def till_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each store's till clock is from the chain's, which skews every report by hour."""
+    return clocks.clock_offsets(Snapshot(spark, data_dir).table("lake_lines"))
+
+
 def master_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps and invalid date ranges in the product and price histories."""
     tables = Snapshot(spark, data_dir).tables("products", "price_revisions")

@@ -29,15 +29,14 @@ def delivery_report(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
         *LINE_KEY, "first_file", is_new().alias("is_new")
     )
     new_key = F.col("is_new")
+    days_late = F.datediff(F.min("received_at").cast("date"), F.min("business_date"))
     return (
         join_lookup(sent, measured(fates), LINE_KEY, nulls_equal=True)
         .groupBy("source_file")
         .agg(
             F.min("store_id").alias("store_id"),
             *earliest,
-            F.datediff(
-                F.min("received_at").cast("date"), F.min("business_date")
-            ).alias("days_late"),
+            days_late.alias("days_late"),
             F.sum("lines").alias("lines"),
             sum_where(~new_key, F.col("lines")).alias("already_loaded"),
             F.count_if(new_key & (F.col("first_file") == F.col("source_file"))).alias("new_lines"),

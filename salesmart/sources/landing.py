@@ -88,20 +88,14 @@ class LandingFolder:
         )
         header_names = F.transform(split_fields(F.col("header"), F.col("dialect")), unquote)
         aliases_hold = (F.col("format") == PARQUET) | (F.col("dialect") == SEMICOLON)
-        name = F.col("source_file")
+        name, written = F.col("source_file"), F.col("written_names")
+        canonical = F.transform(written, self.rules.canonical_name)
+        scan_name = F.when(name.rlike(_SCANNABLE_NAME), name).otherwise(F.sha2(name, 256))
         return (
             peeked.withColumn("dialect", dialect_of(F.col("header")))
             .withColumn("written_names", F.coalesce(header_names, F.col("stored_columns.name")))
-            .withColumns(
-                {
-                    "column_names": F.when(
-                        aliases_hold, F.transform("written_names", self.rules.canonical_name)
-                    ).otherwise(F.col("written_names")),
-                    "scan_name": F.when(name.rlike(_SCANNABLE_NAME), name).otherwise(
-                        F.sha2(name, 256)
-                    ),
-                }
-            )
+            .withColumn("column_names", F.when(aliases_hold, canonical).otherwise(written))
+            .withColumn("scan_name", scan_name)
         )
 
     def scan(self, reader: DataFrameReader, names: Sequence[tuple[str, str]]) -> DataFrame:

@@ -128,10 +128,8 @@ class Snapshot:
         """Fill a new feed folder with the incoming lines in several deliveries, likewise."""
         outbox = filesystem.join(scratch_folder(self.spark, "outbox"), "lines")
         files = max(shuffle_partitions(self.spark), DELIVERIES)
-        lines = self.table("incoming_lines")
-        lines.repartitionByRange(
-            files, "received_at", "source_file", "source_row"
-        ).write.parquet(outbox)
+        arrival = ["received_at", "source_file", "source_row"]
+        self.table("incoming_lines").repartitionByRange(files, *arrival).write.parquet(outbox)
         return self._deliver(outbox, suffix=".parquet")
 
     def _write_pieces(self, archive: str, uri: str) -> DataFrame:

@@ -6,7 +6,7 @@ Old data is only ever removed by Spark's own overwrite modes. A table has one wr
 from __future__ import annotations
 
 import json
-import random
+import secrets
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart import filesystem
+from salesmart.filesystem import NO_CHECKSUM_FILES
 from salesmart.operators.joins import join_on
 from salesmart.operators.ordering import nulls_last
 from salesmart.session import local_frame
@@ -101,21 +102,16 @@ class ParquetTable:
         rows = self._arranged(rows)
         if written is not None:
             rows = rows.observe(written, F.count("*").alias("rows"))
-        self._writer(rows).option(
-            "partitionOverwriteMode", "static"
-        ).mode("overwrite").parquet(self.root)
+        self._writer(rows, partitionOverwriteMode="static").parquet(self.root, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        """Add files, leaving the existing ones as they are. ``rows`` is read twice."""
+        """Add files, leaving the existing ones as they are. ``rows`` is read more than once."""
         if rows.isEmpty():
             return
         # Hadoop commits all it finds under the job's attempt number, which is 0 by default. A
         # number of its own keeps this append from publishing the leftovers of a killed one.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(self._arranged(rows))
-        writer.option(
-            "mapreduce.job.application.attempt.id", attempt
-        ).mode("append").parquet(self.root)
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+        self._writer(self._arranged(rows), **attempt).parquet(self.root, "append")
 
     def overwrite_partition(self, values: PartitionValues, rows: DataFrame) -> None:
         """Replace one partition by rows that can be computed again if the write is stopped."""
@@ -174,17 +170,17 @@ class ParquetTable:
         one_per_folder = F.broadcast(local_frame(self.spark, sizes, counting.schema))
         sized = rows.join(one_per_folder, list(self.partition_by))
         file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("_rows") / self.rows_per_file))
-        writer = self._writer(sized.repartition(*self.partition_by, file_no))
+        files = sized.repartition(*self.partition_by, file_no)
         # The files are sized already; a hard cap would cut a small remainder off some of them.
-        writer.options(
-            partitionOverwriteMode="dynamic", maxRecordsPerFile=0
-        ).parquet(self.root, "overwrite")
+        writer = self._writer(files, partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        writer.parquet(self.root, "overwrite")
 
+        # A dynamic overwrite passes over the partitions that are left without a row.
         filled = {tuple(size)[:-1] for size in sizes}
-        for values in map(tuple, json.loads(filesystem.read_marker(self.spark, marker))):
-            if values not in filled:
-                nothing = self._writer(rows.limit(0)).option("partitionOverwriteMode", "static")
-                nothing.mode("overwrite").parquet(self.partition_folder(values))
+        listed = set(map(tuple, json.loads(filesystem.read_marker(self.spark, marker))))
+        for values in listed - filled:
+            nothing = self._writer(rows.limit(0), partitionOverwriteMode="static")
+            nothing.parquet(self.partition_folder(values), "overwrite")
         filesystem.rename(self.spark, marker, filesystem.join(entry, APPLIED))
 
     def _check_folder_holds_nothing_else(self) -> None:
@@ -202,11 +198,9 @@ class ParquetTable:
             return rows
         return rows.repartitionByRange(*self.partition_by, *nulls_last(*self.sort_by))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, **options: object) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *nulls_last(*self.sort_by))
-        writer = rows.write.options(
-            maxRecordsPerFile=self.rows_per_file, **filesystem.NO_CHECKSUM_FILES
-        )
-        return writer.partitionBy(*self.partition_by)
+        options = {"maxRecordsPerFile": self.rows_per_file, **NO_CHECKSUM_FILES, **options}
+        return rows.write.options(**options).partitionBy(*self.partition_by)
