@@ -97,7 +97,8 @@ def join_salted(
         return marked.select(*side.columns, salt.alias("_salt"))
 
     slices = F.coalesce("_slices", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    # A retried task gives a row the same salt, and copies of a row get one salt per task.
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices))
     copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return join_on(spread, copied, [*keys, "_salt"], how, **options).drop("_salt")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.intervals import REVISION, SPAN, VERSION, coverage, join_in_force
+from salesmart.operators.joins import join_lookup
 
 
 def sole_versions(products: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,9 +26,9 @@ def with_version(lines: DataFrame, products: DataFrame, *columns: str) -> DataFr
 
 def priced_versions(products: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each version with each of its price revisions, over the span that both cover."""
+    versions = products.where(VERSION.are_valid())
     return (
-        products.where(VERSION.are_valid())
-        .join(revisions.where(REVISION.are_valid()), "product_sk")
+        join_lookup(revisions.where(REVISION.are_valid()), versions, ["product_sk"])
         .withColumns(
             {
                 SPAN.start: F.greatest(VERSION.start, REVISION.start),
@@ -53,9 +54,8 @@ def priced_lines(
     lines: DataFrame, products: DataFrame, revisions: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Each line with every covering version and price: none in a gap, several in an overlap."""
-    named = products.join(categories, "category_id", "left").drop("category_id")
     kept = ["store_id", "bill_no", "line_no", "business_date", "product_code", "qty", "unit_price"]
-    prices = priced_versions(named, revisions)
+    prices = join_lookup(priced_versions(products, revisions), categories, ["category_id"], "left")
     return join_in_force(lines.select(*kept), prices, "product_code").select(
         *kept,
         "product_sk",

@@ -59,8 +59,8 @@ TABLE_SCHEMAS = {
     **MASTER_SCHEMAS,
 }
 
-# A file's positions never repeat, so a piece has at most 2^16 rows.
-PIECE_POSITION_BITS = 16
+# A file's positions never repeat, so a piece has at most 2^14 rows.
+PIECE_POSITION_BITS = 14
 DELIVERIES = 3
 
 

@@ -89,6 +89,14 @@ def test_a_hot_key_is_spread_over_tasks_and_joined_in_full(spark):
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"), *joined.columns)
 
 
+def test_copies_of_one_row_are_spread_too(spark):
+    copies = spark.range(0, 9000, 1, 30).select((F.col("id") * 0).alias("key"))
+    with session_settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": False}):
+        joined = joins.join_lookup(copies, spark.range(5).toDF("key"), ["key"])
+        per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert per_task.total() == 9000 and max(per_task.values()) < 4500
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_interval_join_with_a_very_long_history(spark, either_way, how):
     rng = random.Random(5)
