@@ -28,7 +28,7 @@ def merge_late_lines(lake: Lake, incoming: DataFrame) -> DataFrame:
     Returns the lines that this call added.
     """
     lake.recover()
-    added = materialize(late_lines(lake.lines(), incoming))
+    added = materialize(late_lines(lake.lines_near(incoming), incoming))
     lake.append(added)
     return added
 
@@ -39,7 +39,7 @@ def upsert_corrected_lines(lake: Lake, incoming: DataFrame) -> DataFrame:
     Returns the line keys that this call changed, with ``action``: inserted or updated.
     """
     lake.recover()
-    changes = apply_changes(lake, corrections(lake.lines(), incoming))
+    changes = apply_changes(lake, corrections(lake.lines_near(incoming), incoming))
     return changes.select(*LINE_KEY, F.when(is_new(), INSERTED).otherwise(UPDATED).alias("action"))
 
 

@@ -31,8 +31,8 @@ COPY_BLOCK_BYTES = 1 << 20
 
 
 def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The PyArrow file system and path of a folder given as a Hadoop URI."""
-    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    """The file system that holds a folder, and its path there."""
+    return pafs.FileSystem.from_uri(uri)
 
 
 def list_files(uri: str) -> list[tuple[str, int]]:

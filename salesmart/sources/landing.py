@@ -19,6 +19,7 @@ from salesmart.functions.file_names import PARQUET, file_format, name_keys
 from salesmart.schema import LONG, TEXT, struct_of
 from salesmart.session import local_frame, session_settings
 from salesmart.sources import file_tasks
+from salesmart.sources.object_store import arrow_uri
 from salesmart.workspace import scratch_folder
 
 # The columns that every file must have, in any order.
@@ -61,7 +62,7 @@ class LandingFolder:
         self.spark = spark
         self.rules = rules or FileRules()
         self.location = str(location)
-        self._uri = filesystem.qualified_uri(spark, self.location)
+        self._uri = arrow_uri(spark, self.location)
 
     def source_files(self) -> DataFrame:
         """One row per CSV or Parquet file, from the listing alone.
@@ -108,7 +109,7 @@ class LandingFolder:
         if awkward:
             copies = scratch_folder(self.spark, "copies")
             copy = partial(
-                file_tasks.copy_files, self._uri, filesystem.qualified_uri(self.spark, copies)
+                file_tasks.copy_files, self._uri, arrow_uri(self.spark, copies)
             )
             schema = struct_of(source_file=TEXT, scan_name=TEXT)
             local_frame(self.spark, awkward, schema).mapInArrow(copy, schema).count()

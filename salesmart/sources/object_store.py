@@ -1,12 +1,14 @@
-"""Settings for a lake on an S3-compatible object store. The session needs ``hadoop-aws``."""
+"""Settings for folders on an S3-compatible object store. The session needs ``hadoop-aws``."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlencode, urlsplit
 
 from pyspark.sql import SparkSession
 
+from salesmart import filesystem
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -37,3 +39,21 @@ class ObjectStore:
         for key, value in self.hadoop_settings(parts.netloc).items():
             spark._jsc.hadoopConfiguration().set(key, value)
         return parts._replace(scheme="s3a").geturl()
+
+
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as PyArrow opens it. On S3A that includes the session's keys: never log it."""
+    if not location.startswith("s3a://"):
+        return filesystem.qualified_uri(spark, location)
+    bucket, _, path = location.removeprefix("s3a://").partition("/")
+    hadoop = spark._jsc.hadoopConfiguration()
+
+    def setting(name: str) -> str | None:
+        return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}")
+
+    keys = [setting("access.key"), setting("secret.key")]
+    login = ":".join(quote(key, safe="") for key in keys) + "@" if all(keys) else ""
+    options = {"scheme": "http" if setting("connection.ssl.enabled") == "false" else "https"}
+    if setting("endpoint"):
+        options["endpoint_override"] = setting("endpoint")
+    return f"s3://{login}{bucket}/{quote(path)}?{urlencode(options)}"

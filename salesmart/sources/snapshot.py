@@ -33,6 +33,7 @@ from salesmart.sources.finance import write_finance_sheet
 from salesmart.sources.lake import Lake
 from salesmart.sources.landing import LandingFolder
 from salesmart.sources.masters import MasterDatabase, Masters
+from salesmart.sources.object_store import arrow_uri
 from salesmart.workspace import scratch_folder
 
 CSV_ARCHIVES = ("landing_csv",)
@@ -86,7 +87,7 @@ class Snapshot:
     ) -> LandingFolder:
         """Write the archived files out again: in pieces of bounded length, then joined."""
         workshop, folder = (scratch_folder(self.spark, label) for label in ("pieces", "landing"))
-        source, target = (filesystem.qualified_uri(self.spark, path) for path in (workshop, folder))
+        source, target = (arrow_uri(self.spark, path) for path in (workshop, folder))
         in_order = F.sort_array(F.collect_list(F.struct("piece_no", "stored_as"))).stored_as
         files = (
             reduce(DataFrame.union, [self._write_pieces(name, source) for name in archives])
@@ -155,9 +156,9 @@ class Snapshot:
 
     def _deliver(self, outbox: str, suffix: str = "") -> Iterator[str]:
         inbox = scratch_folder(self.spark, "inbox")
-        outbox_uri = filesystem.qualified_uri(self.spark, outbox)
+        outbox_uri = arrow_uri(self.spark, outbox)
         system, source = file_tasks.open_folder(outbox_uri)
-        _, target = file_tasks.open_folder(filesystem.qualified_uri(self.spark, inbox))
+        _, target = file_tasks.open_folder(arrow_uri(self.spark, inbox))
         names = [name for name, _ in file_tasks.list_files(outbox_uri) if name.endswith(suffix)]
         # Stores do not send in order: a resend may well come before its original.
         names.sort(key=lambda name: zlib.crc32(name.encode()))

@@ -52,7 +52,8 @@ class LandingStream(StreamingJob):
         self.lake.recover()
         delivery = read_delivery(self.folder, self._new_files(announced, batch_id))
         comes_first = F.struct(*name_order()) < F.struct(*name_order("loaded.source_file"))
-        offered = beside_loaded(keep_first(delivery.lines()), self.lake.lines())
+        lines = delivery.lines()
+        offered = beside_loaded(keep_first(lines), self.lake.lines_near(lines))
         apply_changes(self.lake, offered.where(is_new() | comes_first))
         self.verdicts.overwrite_partition((batch_id,), delivery.files)
 

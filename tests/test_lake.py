@@ -163,6 +163,14 @@ def test_merge_adds_files_and_ignores_what_a_killed_append_left(spark, lake):
     assert len(data_files(lake.root) - before) == 1 and before < data_files(lake.root)
 
 
+def test_a_merge_opens_no_file_of_a_store_that_sent_nothing(spark, lake):
+    for name in data_files(lake.root):
+        if "store=007" in name:
+            Path(lake.root, name).write_bytes(b"corrupted for the test")
+    batch = received(spark, {"bill_no": "B1"}, {"bill_no": "B2"})
+    assert rows_of(updates.merge_late_lines(lake, batch), "bill_no") == [("B2",)]
+
+
 def test_upsert_moves_a_line_out_of_its_partition_and_spares_the_others(spark, lake):
     spared = {name for name in data_files(lake.root) if "store=007" in name}
     batch = received(

@@ -16,6 +16,8 @@ from salesmart.sources.snapshot import Snapshot
 from tests import brute_force as exact
 from tests.builders import archived, frame, lines, rows_of, table
 
+BACKTESTS = [forecasts.store_revenue_backtest, forecasts.product_demand_backtest]
+
 
 def test_store_forecast_beats_the_recent_mean(spark, data_dir):
     loaded = archived(data_dir, "lake_lines")
@@ -45,6 +47,12 @@ def test_store_forecast_beats_the_recent_mean(spark, data_dir):
     assert model_error <= 0.95 * baseline_error
 
 
+@pytest.mark.parametrize("backtest", BACKTESTS)
+def test_forecasts_keep_their_lead_on_more_data(spark, large_dir, backtest):
+    result = backtest(Snapshot(spark, large_dir).table("lake_lines"))
+    assert result.model_error <= 0.95 * result.baseline_error
+
+
 def test_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     loaded = archived(medium_dir, "lake_lines")
     today = max(line["business_date"] for line in loaded)
@@ -68,9 +76,7 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     )
 
 
-@pytest.mark.parametrize(
-    "backtest", [forecasts.store_revenue_backtest, forecasts.product_demand_backtest]
-)
+@pytest.mark.parametrize("backtest", BACKTESTS)
 def test_held_out_values_never_change_a_forecast(spark, medium_dir, backtest):
     loaded = Snapshot(spark, medium_dir).table("lake_lines")
     held_out = F.datediff(loaded.agg(F.max("business_date")).scalar(), "business_date") < 28

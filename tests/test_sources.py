@@ -9,7 +9,7 @@ from salesmart.session import run_together, session_settings
 from salesmart.sources.finance import read_finance_sheet
 from salesmart.sources.lake import Lake
 from salesmart.sources.masters import MasterDatabase
-from salesmart.sources.object_store import ObjectStore
+from salesmart.sources.object_store import ObjectStore, arrow_uri
 from salesmart.sources.snapshot import Snapshot
 from tests import snapshots
 from tests.builders import archived, rows_of
@@ -28,6 +28,10 @@ def test_object_store_settings_hold_for_one_bucket(spark):
     assert found == ["store.example:9000", "made-up-key", "made-up-secret", "false", "true"]
     assert hadoop.get("fs.s3a.secret.key") is None
     assert "made-up" not in repr(store)
+    assert arrow_uri(spark, "s3a://sales/in box") == (
+        "s3://made-up-key:made-up-secret@sales/in%20box"
+        "?scheme=http&endpoint_override=store.example%3A9000"
+    )
 
 
 def test_a_postgres_connection_is_always_read_only(spark):
