@@ -21,11 +21,14 @@ SAMPLED_ROWS_PER_HOT_KEY = 200
 SLICES_PER_PARTITION = 4
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans: that of the files, scaled to the columns used."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark sizes ``table`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -14,37 +14,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results do not depend on these settings; they only make the jobs faster.
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# Results do not depend on any of these settings; they only make the jobs faster.
+SQL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# On one machine, most of a job's time goes to planning and compiling.
+LOCAL_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Without its native library, Hadoop starts a process for every local file that it creates.
-LOCAL_JVM_OPTIONS = "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC"
+LINUX_JVM_OPTIONS = "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC"
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without ``master``, spark-submit decides where it runs."""
+    """A session tuned for these jobs, wherever ``settings`` and the cluster's own leave room.
+
+    Without ``master``, spark-submit decides where it runs.
+    """
     builder = SparkSession.builder.appName("salesmart")
     if master:
         builder = builder.master(master)
-        if master.startswith("local") and sys.platform == "linux":
-            builder = builder.config("spark.driver.extraJavaOptions", LOCAL_JVM_OPTIONS)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_DEFAULTS)
+        if sys.platform == "linux":
+            builder = builder.config("spark.driver.extraJavaOptions", LINUX_JVM_OPTIONS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -27,7 +27,7 @@ from salesmart.schema import (
     TILL_TIME,
     struct_of,
 )
-from salesmart.session import is_single_process, run_together, shuffle_partitions
+from salesmart.session import is_single_process, run_together
 from salesmart.sources import file_tasks
 from salesmart.sources.finance import write_finance_sheet
 from salesmart.sources.lake import Lake
@@ -128,7 +128,7 @@ class Snapshot:
     def replay_feed(self) -> Iterator[str]:
         """Fill a new feed folder with the incoming lines in several deliveries, likewise."""
         outbox = filesystem.join(scratch_folder(self.spark, "outbox"), "lines")
-        files = max(shuffle_partitions(self.spark), DELIVERIES)
+        files = max(self.spark.sparkContext.defaultParallelism, DELIVERIES)
         arrival = ["received_at", "source_file", "source_row"]
         self.table("incoming_lines").repartitionByRange(files, *arrival).write.parquet(outbox)
         return self._deliver(outbox, suffix=".parquet")

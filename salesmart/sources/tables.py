@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from salesmart import filesystem
 from salesmart.filesystem import NO_CHECKSUM_FILES
-from salesmart.operators.joins import join_on
+from salesmart.operators.joins import estimated_bytes, join_on
 from salesmart.operators.ordering import nulls_last
 from salesmart.session import local_frame
 
@@ -26,6 +26,8 @@ from salesmart.session import local_frame
 PartitionValues = tuple
 
 ROWS_PER_FILE = 4_000_000
+# Up to this size a write's time goes to opening files, and no partition can be too large.
+SMALL_WRITE_BYTES = 2 << 20
 
 # Readers skip folders whose name begins with an underscore.
 JOURNAL = "_journal"
@@ -170,7 +172,9 @@ class ParquetTable:
         one_per_folder = F.broadcast(local_frame(self.spark, sizes, counting.schema))
         sized = rows.join(one_per_folder, list(self.partition_by))
         file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("_rows") / self.rows_per_file))
-        files = sized.repartition(*self.partition_by, file_no)
+        full_files = sum(size["_rows"] for size in sizes) // self.rows_per_file
+        tasks = self.spark.sparkContext.defaultParallelism + 2 * full_files
+        files = sized.repartition(tasks, *self.partition_by, file_no)
         # The files are sized already; a hard cap would cut a small remainder off some of them.
         writer = self._writer(files, partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         writer.parquet(self.root, "overwrite")
@@ -196,6 +200,8 @@ class ParquetTable:
         """Even ranges of the sort order: a small partition gets one file, a hot one many tasks."""
         if not self.gather:
             return rows
+        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         return rows.repartitionByRange(*self.partition_by, *nulls_last(*self.sort_by))
 
     def _writer(self, rows: DataFrame, **options: object) -> DataFrameWriter:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from salesmart import filesystem
 from salesmart.schema import LONG, RECEIVED_LINE_SCHEMA, struct_of
+from salesmart.session import session_settings
 from salesmart.sources.tables import ParquetTable
 from salesmart.workspace import materialize, scratch_scope
 
@@ -40,14 +41,23 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it is stored now."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as ``"1 minute"``, or else stop when caught up."""
+    def start(
+        self, feed: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` so often, such as ``"1 minute"``, or else stop when caught up.
+
+        The first start divides the job's state into ``partitions`` for good; by default, into the
+        session's shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = filesystem.join(self.home, "checkpoint")
-        return self.writer(feed).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = self.writer(feed).option("checkpointLocation", checkpoint).trigger(**trigger)
+        width = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
+        with session_settings(self.spark, width):
+            return writer.start()
 
-    def catch_up(self, feed: DataFrame) -> None:
-        self.start(feed).awaitTermination()
+    def catch_up(self, feed: DataFrame, partitions: int | None = None) -> None:
+        self.start(feed, partitions=partitions).awaitTermination()
 
     def in_batches(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None]

@@ -59,6 +59,7 @@ def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(snapshot: Snapshot, job: StreamingJob) -> DataFrame:
+    cores = snapshot.spark.sparkContext.defaultParallelism
     for folder in snapshot.replay_feed():
-        job.catch_up(read_line_feed(snapshot.spark, folder))
+        job.catch_up(read_line_feed(snapshot.spark, folder), partitions=cores)
     return job.result()

@@ -46,6 +46,11 @@ def lake(spark, tmp_path):
     return stored
 
 
+@pytest.fixture
+def no_write_is_small(monkeypatch):
+    monkeypatch.setattr("salesmart.sources.tables.SMALL_WRITE_BYTES", 0)
+
+
 @pytest.fixture(scope="module")
 def awkward_lake(spark, awkward_dir):
     return Snapshot(spark, awkward_dir).restore_lake()
@@ -62,7 +67,7 @@ def test_lines_come_back_unchanged_from_sorted_files_in_their_folders(
         assert list(rows[0]) == list(LINE_COLUMNS)
 
 
-def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, no_write_is_small):
     hot = Lake(spark, tmp_path)
     with session_settings(spark, UNCOALESCED):
         hot.replace(lines(spark, *({"line_no": number} for number in range(800))))
@@ -234,7 +239,9 @@ def test_compaction_merges_only_fragmented_partitions_and_changes_no_row(spark,
     assert len(rows) == 5 and rows == in_line_order(rows)
 
 
-def test_compaction_of_a_large_partition_settles_on_several_files(spark, tmp_path):
+def test_compaction_of_a_large_partition_settles_on_several_files(
+    spark, tmp_path, no_write_is_small
+):
     large = Lake(spark, tmp_path, rows_per_file=100)
     with session_settings(spark, UNCOALESCED):
         large.replace(lines(spark, *({"line_no": number} for number in range(399))))
