@@ -31,7 +31,7 @@ LEVELS_PER_DOUBLING = 8
 LONGEST_CLASS = 4
 # A signal is named as a reason if at most one bill in 10^1.5, about 30, has as much of it.
 REASON_RARITY = 1.5
-# A signal this rare makes a suspect on its own.
+# A signal this rare makes a suspect on its own; it takes a thousand similar bills to tell.
 DAMNING_RARITY = 3.0
 
 

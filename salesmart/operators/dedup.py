@@ -54,6 +54,17 @@ def count_duplicates(lines: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFra
     )
 
 
+def may_repeat_in(batch: DataFrame, store: str = "store_id") -> Column:
+    """A condition that every stored line meets if its key is also in ``batch``.
+
+    The key has no date, so all months must be searched. But a scan can use this to skip other
+    stores and, where bills are numbered in order, the files and row groups of older bills.
+    """
+    stores, least_bill = batch.agg(F.collect_set("store_id"), F.min("bill_no")).first()
+    bill = F.col("bill_no")
+    return F.col(store).isin(stores) & (bill.isNull() | (bill >= least_bill))
+
+
 def _keep_one(
     rows: DataFrame,
     key: Sequence[str],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart import filesystem
 from salesmart.functions.calendar import Period
+from salesmart.operators.dedup import may_repeat_in
 from salesmart.schema import INT, LINE_COLUMNS, LINE_KEY, LINE_ORDER, LINE_SCHEMA, TEXT, struct_of
 from salesmart.session import local_frame
 from salesmart.sources.object_store import ObjectStore
@@ -83,14 +84,8 @@ class Lake:
         return rows.select(*LINE_COLUMNS)
 
     def lines_near(self, batch: DataFrame) -> DataFrame:
-        """A part of :meth:`lines` that holds every line that shares its key with one of ``batch``.
-
-        The key has no date, so all months must be searched. But other stores' folders are left
-        unread, and where bills are numbered in order, file statistics rule out the older ones.
-        """
-        stores, least = batch.agg(F.collect_set("store_id"), F.min("bill_no")).first()
-        recent = F.col("bill_no").isNull() | (F.col("bill_no") >= least)
-        return self.read().where(F.col("store").isin(stores) & recent).select(*LINE_COLUMNS)
+        """A part of :meth:`lines`, cheaper to read, with every line whose key is in ``batch``."""
+        return self.read().where(may_repeat_in(batch, "store")).select(*LINE_COLUMNS)
 
     def read_partition(self, partition: Partition) -> DataFrame:
         """One store's month. No other partition's files are read, or even listed."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.amounts import SALE, has_type
-from salesmart.operators.dedup import file_order
+from salesmart.operators.dedup import file_order, may_repeat_in
 from salesmart.operators.intervals import SPAN
 from salesmart.operators.joins import absent_from, join_on
 from salesmart.pricing.lookups import list_prices
@@ -57,9 +57,8 @@ class NewLineStream(StreamingJob):
         return self.in_batches(first_seen, self.emit).outputMode("update")
 
     def emit(self, first_seen: DataFrame, batch_id: int) -> None:
-        self.emitted.overwrite_partition(
-            (batch_id,), absent_from(first_seen, self.loaded, LINE_KEY)
-        )
+        new = absent_from(first_seen, self.loaded.where(may_repeat_in(first_seen)), LINE_KEY)
+        self.emitted.overwrite_partition((batch_id,), new)
 
     def result(self) -> DataFrame:
         return self.emitted.read().drop("batch")

@@ -9,7 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmart.functions.amounts import money, or_zero, signed_amount, sum_where
 from salesmart.functions.calendar import month_key, month_label
 from salesmart.maintenance.changes import beside_loaded, is_new, late_lines
-from salesmart.operators.dedup import arrival_order, file_order, keep_first, keep_latest
+from salesmart.operators.dedup import (
+    arrival_order,
+    file_order,
+    keep_first,
+    keep_latest,
+    may_repeat_in,
+)
 from salesmart.operators.joins import join_lookup, narrow_to
 from salesmart.revenue.reconcile import monthly_net_revenue, reconcile
 from salesmart.schema import (
@@ -57,6 +63,7 @@ class LineLedger:
             keep, wins = keep_first, F.struct(*file_order()) < F.struct(*file_order("loaded."))
         offered = lines.select(*_VERSION_COLUMNS, signed_amount().alias("amount"))
         earlier = self.entries.read().where((F.col("batch") < batch_id) & (F.col("sign") == 1))
+        earlier = earlier.where(may_repeat_in(offered))
         counting = keep(narrow_to(earlier.select(*offered.columns), offered, LINE_KEY))
 
         comes_in = F.struct(*offered.columns, F.lit(1).alias("sign"))
@@ -94,8 +101,9 @@ class DailyRevenueStream(StreamingJob):
         """Total the store-days that the batch touches afresh, and upsert them."""
         self.days.recover()
         touched = materialize(self.ledger.post(lines, batch_id).select(*STORE_DAY).distinct())
+        recent = F.col("business_date") >= touched.agg(F.min("business_date")).scalar()
         totals = (
-            join_lookup(self.ledger.entries.read(), touched, STORE_DAY, "left_semi")
+            join_lookup(self.ledger.entries.read().where(recent), touched, STORE_DAY, "left_semi")
             .groupBy(*STORE_DAY, "bill_no")
             .agg(F.sum("sign").alias("lines"), F.sum(F.col("amount") * F.col("sign")).alias("net"))
             .where(F.col("lines") > 0)
@@ -141,7 +149,8 @@ class ReconciliationStream(StreamingJob):
         return self.in_batches(feed, self.update)
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        self.ledger.post(materialize(late_lines(self.loaded, lines)), batch_id)
+        late = late_lines(self.loaded.where(may_repeat_in(lines)), lines)
+        self.ledger.post(materialize(late), batch_id)
         self.write_report()
 
     def write_report(self) -> None:
