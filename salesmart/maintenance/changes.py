@@ -65,9 +65,8 @@ def partition_changes(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
         return sum_where(F.col("part").isin(*parts), F.col(measure))
 
     def after(measure: str) -> Column:
-        return total(measure, "old", "added", "changed_to") - total(
-            measure, "removed", "changed_from"
-        )
+        gone = total(measure, "removed", "changed_from")
+        return total(measure, "old", "added", "changed_to") - gone
 
     rows_old, rows_new = total("row_count", "old"), after("row_count")
     checksum_old = checksum_of(rows_old, [total(name, "old") for name in DIGEST_SUMS])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +58,13 @@ def unmatched_sales(
     revisions: DataFrame,
 ) -> DataFrame:
     """Per product code, the lines that fail to match the masters exactly once, by first reason."""
-    facts = lines.select(
-        "store_id", "product_code", "business_date", billed_amount().alias("amount")
-    )
-    facts = join_lookup(
-        facts, stores.select("store_id", F.lit(True).alias("known_store")), ["store_id"], "left"
-    )
-    facts = join_in_force(
-        facts, _fault_timeline(products, categories, revisions), "product_code", how="left"
-    )
+    known_stores = stores.select("store_id", F.lit(True).alias("known_store"))
+    faults = _fault_timeline(products, categories, revisions)
+    amount = billed_amount().alias("amount")
+    facts = lines.select("store_id", "product_code", "business_date", amount)
+    facts = join_lookup(facts, known_stores, ["store_id"], "left")
+    facts = join_in_force(facts, faults, "product_code", how="left")
+    facts = facts.where(F.isnull("known_store") | F.isnull("versions") | F.isnotnull("fault"))
     facts = facts.groupBy("product_code", "known_store", "versions", "fault").agg(
         F.count("*").alias("lines"),
         F.min("business_date").alias("first_date"),
@@ -82,7 +82,6 @@ def unmatched_sales(
     return (
         facts.join(codes, "product_code", "left")
         .withColumn("reason", reason)
-        .dropna(subset="reason")
         .groupBy("reason", "product_code")
         .agg(
             F.sum("lines").alias("lines"),
@@ -95,22 +94,21 @@ def unmatched_sales(
 
 def _fault_timeline(products: DataFrame, categories: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each code's spans, with the number of ``versions`` and the ``fault`` of a sale there."""
+    versions = products.withColumnsRenamed(dict(zip(VERSION, SPAN)))
     layers = {
-        "versions": products,
-        "categorized": products.join(categories, "category_id", "left_semi"),
+        "versions": versions,
+        "categorized": versions.join(categories, "category_id", "left_semi"),
+        "prices": priced_versions(products, revisions.dropna(subset="selling_price")),
     }
-    spans = priced_versions(products, revisions.dropna(subset="selling_price"))
-    spans = spans.select("product_code", *SPAN, F.lit(1).alias("prices"))
-    for name, versions in layers.items():
-        layer = versions.select("product_code", *VERSION, F.lit(1)).toDF(
-            "product_code", *SPAN, name
-        )
-        spans = spans.unionByName(layer, allowMissingColumns=True)
+    marked = [
+        rows.select("product_code", *SPAN, F.lit(1).alias(name)) for name, rows in layers.items()
+    ]
+    spans = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
     fault = (
         F.when(F.col("versions") > 1, "several_versions")
         .when(F.col("categorized") == 0, "unknown_category")
         .when(F.col("prices") == 0, "no_price")
         .when(F.col("prices") > 1, "several_prices")
     )
-    counted = coverage(spans, ["product_code"], SPAN, count=["prices", *layers])
+    counted = coverage(spans, ["product_code"], SPAN, count=list(layers))
     return counted.select("product_code", *SPAN, "versions", fault.alias("fault"))

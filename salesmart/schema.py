@@ -74,3 +74,8 @@ PRICE_CHANGE_SCHEMA = struct_of(
     change_id=LONG, product_sk=LONG, selling_price=PRICE, effective_from=DATE
 )
 FINANCE_SCHEMA = struct_of(month=TEXT, revenue_inr=DecimalType(20, 4))
+
+
+def line_fields(*names: str) -> StructType:
+    """A schema of these columns of a received line."""
+    return StructType([RECEIVED_LINE_SCHEMA[name] for name in names])

@@ -74,9 +74,11 @@ class StreamingJob(ABC):
         return stream.writeStream.foreachBatch(run)
 
     def table(
-        self, name: str, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[
-            str
-        ] = ()
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> ParquetTable:
         folder = filesystem.join(self.home, name)
         return ParquetTable(self.spark, folder, schema, partition_by, sort_by).create_if_absent()

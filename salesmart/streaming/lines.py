@@ -13,7 +13,7 @@ from salesmart.operators.dedup import file_order, may_repeat_in
 from salesmart.operators.intervals import SPAN
 from salesmart.operators.joins import absent_from, join_on
 from salesmart.pricing.lookups import list_prices
-from salesmart.schema import LINE_KEY, NUMBERED_LINE_SCHEMA, PRICE, TEXT, struct_of
+from salesmart.schema import LINE_KEY, NUMBERED_LINE_SCHEMA, PRICE, TEXT, line_fields, struct_of
 from salesmart.streaming.base import StreamingJob
 from salesmart.workspace import materialize
 
@@ -25,11 +25,7 @@ ALERT_COLUMNS = (
     "product_code",
     "unit_price",
 )
-ALERT_SCHEMA = struct_of(
-    **{
-        name: NUMBERED_LINE_SCHEMA[name].dataType for name in ALERT_COLUMNS
-    }, list_price=PRICE, direction=TEXT
-)
+ALERT_SCHEMA = struct_of(line_fields(*ALERT_COLUMNS), list_price=PRICE, direction=TEXT)
 
 
 class NewLineStream(StreamingJob):

@@ -18,27 +18,13 @@ from salesmart.operators.dedup import (
 )
 from salesmart.operators.joins import join_lookup, narrow_to
 from salesmart.revenue.reconcile import monthly_net_revenue, reconcile
-from salesmart.schema import (
-    AMOUNT,
-    DATE,
-    INT,
-    LINE_KEY,
-    LONG,
-    MONEY,
-    RECEIVED_LINE_SCHEMA,
-    TEXT,
-    struct_of,
-)
+from salesmart.schema import AMOUNT, DATE, INT, LINE_KEY, LONG, MONEY, TEXT, line_fields, struct_of
 from salesmart.sources.tables import ParquetTable
 from salesmart.streaming.base import StreamingJob
 from salesmart.workspace import materialize
 
 _VERSION_COLUMNS = (*LINE_KEY, "business_date", "source_file", "source_row", "received_at")
-LEDGER_SCHEMA = struct_of(
-    **{
-        name: RECEIVED_LINE_SCHEMA[name].dataType for name in _VERSION_COLUMNS
-    }, amount=AMOUNT, sign=INT
-)
+LEDGER_SCHEMA = struct_of(line_fields(*_VERSION_COLUMNS), amount=AMOUNT, sign=INT)
 STORE_DAY = ("store_id", "business_date")
 
 
@@ -56,11 +42,11 @@ class LineLedger:
     def post(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Enter a batch of received lines, and return its entries."""
         if self.latest_wins:
-            keep, wins = keep_latest, F.struct(*arrival_order()) > F.struct(
-                *arrival_order("loaded.")
-            )
+            keep = keep_latest
+            wins = F.struct(*arrival_order()) > F.struct(*arrival_order("loaded."))
         else:
-            keep, wins = keep_first, F.struct(*file_order()) < F.struct(*file_order("loaded."))
+            keep = keep_first
+            wins = F.struct(*file_order()) < F.struct(*file_order("loaded."))
         offered = lines.select(*_VERSION_COLUMNS, signed_amount().alias("amount"))
         earlier = self.entries.read().where((F.col("batch") < batch_id) & (F.col("sign") == 1))
         earlier = earlier.where(may_repeat_in(offered))

@@ -55,11 +55,8 @@ class TradingSessionStream(StreamingJob):
         )
         incoming = materialize(self._count(spans.select(*_SESSION).distinct()))
         month = month_key(F.col("session_start").cast("date"))
-        self.sessions.exchange(
-            outgoing.withColumn("month_key", month), incoming.withColumn(
-                "month_key", month
-            ), SESSION_KEY
-        )
+        placed = [rows.withColumn("month_key", month) for rows in (outgoing, incoming)]
+        self.sessions.exchange(*placed, SESSION_KEY)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("month_key")

@@ -1,6 +1,7 @@
 """The basic definitions once more, in plain Python, for checking results that SQL cannot state."""
 
 from collections import defaultdict
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 
@@ -50,8 +51,6 @@ def category_on(versions: list[dict], day) -> int | None:
     covering = [
         version
         for version in versions
-        if version["valid_from"] and version["valid_to"] and version["valid_from"] <= day < version[
-            "valid_to"
-        ]
+        if (version["valid_from"] or date.max) <= day < (version["valid_to"] or date.min)
     ]
     return covering[0]["category_id"] if len(covering) == 1 else None

@@ -117,9 +117,8 @@ def _number(rng: random.Random, choices: list) -> Decimal | None:
 
 def _line(rng: random.Random, key: tuple, day: date) -> tuple:
     store, bill_no, line_no = key
-    ts = datetime.combine(day, rng.choice(CLOCKS)) + timedelta(
-        days=rng.choice([0] * 8 + [1, -2, 30])
-    )
+    ts = datetime.combine(day, rng.choice(CLOCKS))
+    ts += timedelta(days=rng.choice([0] * 8 + [1, -2, 30]))
     code = rng.choice(ODD_CODES if rng.random() < 0.1 else CODES[: rng.choice([3, 8, 22])])
     values = (code, _number(rng, QUANTITIES), _number(rng, PRICES), rng.choice(TYPES))
     return (
@@ -226,9 +225,8 @@ def _landing_tables(rng: random.Random) -> dict[str, list[tuple]]:
         rows, name = rng.choice([plain, alias]), f"{stem}.{rng.choice(['parquet', 'Parquet'])}"
         for position in rng.sample(range(-5, 50), 12):
             seconds = 1_710_037_800 + position
-            moment = seconds if rows is alias else datetime(1970, 1, 1) + timedelta(
-                seconds=seconds, microseconds=7
-            )
+            clock = datetime(1970, 1, 1) + timedelta(seconds=seconds, microseconds=7)
+            moment = seconds if rows is alias else clock
             amounts = [
                 rng.choice([1.0, 2.0005, -0.00005, 1e7, float("nan"), None]) for _ in range(2)
             ]

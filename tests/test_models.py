@@ -32,9 +32,9 @@ def test_store_forecast_beats_the_recent_mean(spark, data_dir):
 
     rows = backtest.forecasts.collect()
     assert sorted(row[:3] for row in rows) == sorted(
-        (store, today - timedelta(age), revenue[store, age]) for store in stores for age in range(
-            28
-        )
+        (store, today - timedelta(age), revenue[store, age])
+        for store in stores
+        for age in range(28)
     )
     means = {store: sum(revenue[store, age] for age in range(28, 56)) / 28 for store in stores}
     baseline_error = sum(
@@ -64,9 +64,9 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
     rows = queries.forecast_product_demand(spark, medium_dir).collect()
 
     assert sorted(row[:3] for row in rows) == sorted(
-        (code, today - timedelta(7 * age + 6), sold[code, age]) for code in codes for age in range(
-            4
-        )
+        (code, today - timedelta(7 * age + 6), sold[code, age])
+        for code in codes
+        for age in range(4)
     )
     assert all(isfinite(row.forecast_units) and row.forecast_units >= 0 for row in rows)
     baseline_error = sum(abs(row.actual_units - sold[row.product_code, 4]) for row in rows)

@@ -39,9 +39,8 @@ def test_quantiles_are_bill_values_of_nearly_the_right_rank(spark, data_dir):
         (min(map(exact.month, bill)), store, exact.rounded(sum(map(exact.net, bill))))
         for (store, _), bill in exact.bills(archived(data_dir, "lake_lines")).items()
     ]
-    groups = exact.grouped(bills, lambda bill: bill[:2]) | exact.grouped(
-        bills, lambda bill: (bill[0], None)
-    )
+    groups = exact.grouped(bills, lambda bill: bill[:2])
+    groups |= exact.grouped(bills, lambda bill: (bill[0], None))
 
     estimates = queries.approx_bill_value_quantiles(spark, data_dir).collect()
 

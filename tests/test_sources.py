@@ -72,9 +72,8 @@ def test_files_restored_in_many_pieces_keep_their_order(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark, tmp_path):
     (tmp_path / "someone else's").write_text("")
-    with session_settings(
-        spark, {"spark.checkpoint.dir": tmp_path}
-    ), workspace.scratch_scope(spark):
+    shared = session_settings(spark, {"spark.checkpoint.dir": tmp_path})
+    with shared, workspace.scratch_scope(spark):
         run_together(spark, [lambda: workspace.materialize(spark.range(3))])
         assert list(tmp_path.rglob("*.parquet"))
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["someone else's"]

@@ -51,9 +51,8 @@ def test_a_line_is_emitted_once_and_never_revised(spark, tmp_path, deliver):
 
 def test_every_new_key_is_emitted_as_one_of_its_own_rows(spark, awkward_dir):
     incoming = archived(awkward_dir, "incoming_lines")
-    new_keys = set(map(exact.line_key, incoming)) - set(
-        map(exact.line_key, archived(awkward_dir, "lake_lines"))
-    )
+    loaded = archived(awkward_dir, "lake_lines")
+    new_keys = set(map(exact.line_key, incoming)) - set(map(exact.line_key, loaded))
 
     emitted = stream_dedup_lines(spark, awkward_dir).collect()
 
