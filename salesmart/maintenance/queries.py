@@ -60,14 +60,10 @@ def merge_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the incoming corrections to the lake, and return it with each line's ``action``.
-
-    The batch is applied twice, as after a retry, which changes nothing.
-    """
+    """Apply the incoming corrections to the lake, and return it with each line's ``action``."""
     snapshot = Snapshot(spark, data_dir)
     lake, incoming = snapshot.restore_lake(), snapshot.table("incoming_lines")
     actions = updates.upsert_corrected_lines(lake, incoming)
-    updates.upsert_corrected_lines(lake, incoming)
     marked = join_on(lake.lines(), actions, LINE_KEY, "left", nulls_equal=True)
     return marked.fillna({"action": updates.UNCHANGED})
 

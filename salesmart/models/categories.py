@@ -7,7 +7,7 @@ known products is an honest leave-one-out figure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import is_sale, or_zero
@@ -33,6 +33,7 @@ def infer_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     sales = lines.where(is_sale())
     today = lines.agg(F.max("business_date")).scalar()
     known = sole_versions(products, ["category_id"]).where(SPAN.cover(today))
+    known = known.select("product_code", F.col("category_id").alias("known"))
     log_price = F.avg(_millionths(F.log2("unit_price"))) / _MILLION
     # A shelf holds the products of one price band that are all sold by weight, or all by the piece.
     shelf = F.struct(
@@ -42,26 +43,31 @@ def infer_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     codes = materialize(
         sales.groupBy("product_code")
         .agg(F.count("*").alias("sale_lines"), shelf.alias("shelf"))
-        .join(
-            known.select("product_code", F.col("category_id").alias("known")),
-            "product_code",
-            "left",
-        )
+        .join(known, "product_code", "left")
     )
 
+    # One row per category, the commonest first.
+    categories = (
+        _by_category(codes)
+        .agg(F.count("*").alias("codes"), F.sum("sale_lines").alias("traffic"))
+        .orderBy(F.desc("codes"), "category")
+        .collect()
+    )
+    evidence = _shelf_evidence(codes)
+    if categories:
+        evidence = evidence.union(_companion_evidence(sales, codes, categories))
     best = (
-        _shelf_evidence(codes)
-        .union(_companion_evidence(sales, codes))
-        .groupBy("product_code", "category")
+        evidence.groupBy("product_code", "category")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("product_code")
         .agg(F.max_by("category", F.struct("evidence", "category")).alias("category"))
     )
+    fallback = _commonest_other_category(categories)
     return codes.join(best, "product_code", "left").select(
         "product_code",
         "sale_lines",
         F.col("known").alias("known_category_id"),
-        F.coalesce("category", _commonest_other_category(codes)).alias("predicted_category_id"),
+        F.coalesce("category", fallback).alias("predicted_category_id"),
     )
 
 
@@ -95,43 +101,43 @@ def _shelf_evidence(codes: DataFrame) -> DataFrame:
     )
 
 
-def _companion_evidence(sales: DataFrame, codes: DataFrame) -> DataFrame:
-    """A product meets the categories of each of its baskets, never the other products."""
+def _companion_evidence(sales: DataFrame, codes: DataFrame, categories: list[Row]) -> DataFrame:
+    """A product meets one row of category counts per basket, never the other products."""
     contents = sales.dropna(subset="bill_no").select(*BILL_KEY, "product_code").distinct()
-    contents = materialize(
-        join_lookup(contents, codes.select("product_code", "known"), ["product_code"])
-    )
-    mixes = (
-        contents.groupBy(*BILL_KEY, F.col("known").alias("category"))
-        .count()
-        .withColumn("size", F.sum("count").over(Window.partitionBy(*BILL_KEY)))
-        .where(F.col("category").isNotNull() & (F.col("size") > 1))
-    )
+    labels = codes.select("product_code", "known")
+    contents = materialize(join_lookup(contents, labels, ["product_code"]))
+    mix = F.array(*(F.count_if(F.col("known") == one.category).cast("int") for one in categories))
     # The products of one basket are not independent witnesses, so a long basket counts for less.
-    vote = _without_own("count") / F.sqrt(F.col("size") - 1)
-    votes = (
-        join_lookup(contents, mixes, BILL_KEY)
-        .where(_without_own("count") > 0)
-        .groupBy("product_code", "category")
-        .agg(F.sum(_millionths(vote)).alias("votes"))
-    )
-    traffic = _by_category(codes).agg(F.sum("sale_lines").alias("traffic"))
-    all_lines = codes.agg(F.sum("sale_lines")).scalar()
-    chance = _without_own("traffic", F.col("sale_lines")) / (all_lines - F.col("sale_lines"))
-    evidence = F.col("votes") * F.log1p(COMPANION_ODDS / chance)
+    weight = _millionths(F.try_divide(F.lit(1), F.sqrt(F.count("*") - 1)))
+    mixes = contents.groupBy(*BILL_KEY).agg(mix.alias("mix"), weight.alias("weight"))
+
+    tallies = [
+        F.struct(
+            F.lit(one.category).cast("long").alias("category"),
+            F.lit(one.traffic).cast("long").alias("traffic"),
+            F.sum(F.col("mix")[index] * F.col("weight")).alias("votes"),
+        )
+        for index, one in enumerate(categories)
+    ]
+    votes, own_lines = _without_own("votes", F.col("own_votes")), F.col("sale_lines")
+    other_lines = codes.agg(F.sum("sale_lines")).scalar() - own_lines
+    evidence = votes * F.log1p(COMPANION_ODDS * other_lines / _without_own("traffic", own_lines))
     return (
-        votes.join(codes, "product_code")
-        .join(traffic, "category")
+        join_lookup(contents, mixes.dropna(subset="weight"), BILL_KEY)
+        .groupBy("product_code")
+        .agg(F.sum("weight").alias("own_votes"), F.array(*tallies).alias("tallies"))
+        .join(codes, "product_code")
+        .select("product_code", "known", "sale_lines", "own_votes", F.inline("tallies"))
+        .where(votes > 0)
         .select("product_code", "category", evidence.cast("long").alias("evidence"))
     )
 
 
-def _commonest_other_category(codes: DataFrame) -> Column:
+def _commonest_other_category(categories: list[Row]) -> Column:
     """The guess for a product with no evidence. Without its own row, one of the top two leads."""
-    leaders = _by_category(codes).count().orderBy(F.desc("count"), "category").take(2)
-    if not leaders:
+    if not categories:
         return F.lit(None)
-    first, second = leaders[0], leaders[-1]
-    overtaken = (1 - first["count"], first.category) > (-second["count"], second.category)
+    first, second = categories[0], categories[:2][-1]
+    overtaken = (1 - first.codes, first.category) > (-second.codes, second.category)
     for_own = second.category if overtaken else first.category
     return F.when(F.col("known") == first.category, for_own).otherwise(first.category)

@@ -64,7 +64,10 @@ class LandingStream(StreamingJob):
         return self.verdicts.read().dropna(subset="reason").select("source_file", "reason", "batch")
 
     def _new_files(self, announced: DataFrame, batch_id: int) -> DataFrame:
-        """The announced files, and new empty or hidden ones, which Spark never announces."""
+        """The announced files, and new empty or hidden ones, which Spark never announces.
+
+        A hidden file starts no batch either, and so waits for the next file that does.
+        """
         files = self.folder.source_files()
         finished = self.verdicts.read().where(F.col("batch") < batch_id)
         unannounced = files.where((F.col("size_bytes") == 0) | F.col("source_file").rlike("^[._]"))

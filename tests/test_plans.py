@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether the reports hold up on large data."""
 
+from functools import partial
+
 import pytest
 
 from salesmart.catalog import REPORTS, snapshot_queries
@@ -7,6 +9,7 @@ from salesmart.maintenance.changes import late_lines
 from salesmart.marts import products, stores
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.fingerprint import fingerprint
+from salesmart.portable_sql import has_portable_sql
 from salesmart.session import run_together
 from salesmart.sketches.sampling import sample_bills
 from salesmart.sources.snapshot import Snapshot
@@ -61,3 +64,10 @@ def test_top_lists_are_cut_down_before_their_shuffle(snapshot):
 def test_unused_columns_are_not_read(snapshot):
     plan = physical_plan(stores.hourly_traffic(snapshot.table("lake_lines")))
     assert "source_file" not in plan and "product_code" not in plan
+
+
+def test_queries_without_a_statement_run_on_empty_tables(spark, empty_dir):
+    unstated = [query for query in snapshot_queries().values() if not has_portable_sql(query)]
+    results = run_together(spark, [partial(query, spark, empty_dir) for query in unstated])
+    with_rows = [query.__name__ for query, result in zip(unstated, results) if result.collect()]
+    assert with_rows == ["partition_pruning_savings"]
