@@ -166,7 +166,7 @@ OPTIONS = {
 SHARED_OPTIONS = {
     "explain": {
         "action": "store_true",
-        "help": "show Spark's plan of the result instead of its rows",
+        "help": "do the command's work, but show the result's plan instead of its rows",
     },
     "output": {"help": "write the whole result here as Parquet instead of showing it"},
     "show": {"type": int, "default": 50, "help": "how many rows to show"},

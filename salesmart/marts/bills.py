@@ -25,6 +25,7 @@ from salesmart.functions.calendar import month_label
 from salesmart.functions.exact import as_integer, floor_share
 from salesmart.operators.asof import join_latest_before
 from salesmart.schema import AMOUNT, BILL_KEY, LINE_KEY
+from salesmart.workspace import materialize
 
 # A bill is worked through in blocks of this many line numbers.
 BLOCK_LINES = 4096
@@ -105,7 +106,7 @@ def allocate_discounts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
     share = paise_through(through) - paise_through(through - exact(amount))
     return (
         billed.where(sold)
-        .join(discounted, block)
+        .join(materialize(discounted), block)
         .withColumn("through", exact(F.col("sold_before")) + F.sum(exact(amount)).over(in_block))
         .select(
             *LINE_KEY,

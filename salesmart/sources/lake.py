@@ -128,7 +128,8 @@ class Lake:
     def rewrite(self, partitions: list[Partition]) -> None:
         """Store the rows of these partitions afresh, sorted and in as few files as will do."""
         written = [partition.as_written() for partition in partitions]
-        self.table.rewrite_partitions(written, self.table.read_partitions(written))
+        rows = self.table.read_partitions(written)
+        self.table.rewrite_partitions(written, rows, fewest_files=True)
 
     def upsert(self, replaced: DataFrame, replacements: DataFrame, inserts: DataFrame) -> None:
         """Put ``replacements`` in the place of the stored lines ``replaced``, and add ``inserts``.

@@ -28,6 +28,9 @@ PartitionValues = tuple
 ROWS_PER_FILE = 4_000_000
 # Up to this size a write's time goes to opening files, and no partition can be too large.
 SMALL_WRITE_BYTES = 2 << 20
+# A rewrite is cut into at least this many pieces, as long as they stay this large.
+REWRITE_PIECES = 16
+LEAST_ROWS_PER_PIECE = 50_000
 
 # Readers skip folders whose name begins with an underscore.
 JOURNAL = "_journal"
@@ -135,18 +138,22 @@ class ParquetTable:
         )
         self.rewrite_partitions(touched, staying.unionByName(incoming.select(*self.schema.names)))
 
-    def rewrite_partitions(self, partitions: Sequence[PartitionValues], rows: DataFrame) -> None:
+    def rewrite_partitions(
+        self, partitions: Sequence[PartitionValues], rows: DataFrame, fewest_files: bool = False
+    ) -> None:
         """Replace these partitions by ``rows``, which may be derived from them.
 
         The new rows are first stored in a journal entry. A run that stops before the entry is
         complete has changed nothing; one that stops later is finished by :meth:`recover`.
+
+        A partition with much of the work is shared among tasks, unless ``fewest_files`` is set.
         """
         if not partitions:
             return
         entry = filesystem.join(self.root, JOURNAL, f"{time.time_ns()}-{uuid.uuid4().hex}")
         rows.select(*self.schema.names).write.parquet(filesystem.join(entry, "rows"))
         filesystem.write_marker(self.spark, filesystem.join(entry, PENDING), json.dumps(partitions))
-        self._apply(entry)
+        self._apply(entry, fewest_files)
         system, path = filesystem.locate(self.spark, entry)
         system.delete(path, True)
 
@@ -163,17 +170,20 @@ class ParquetTable:
             if filesystem.exists(self.spark, filesystem.join(journal, name, PENDING))
         ]
 
-    def _apply(self, entry: str) -> None:
+    def _apply(self, entry: str, fewest_files: bool = False) -> None:
         marker = filesystem.join(entry, PENDING)
         rows = self.spark.read.schema(self.schema).parquet(filesystem.join(entry, "rows"))
         counting = rows.groupBy(*self.partition_by).agg(F.count("*").alias("_rows"))
         sizes = counting.collect()
+        total = sum(size["_rows"] for size in sizes)
+        file_rows = self.rows_per_file
+        if not fewest_files:
+            file_rows = min(file_rows, max(total // REWRITE_PIECES, LEAST_ROWS_PER_PIECE))
 
         one_per_folder = F.broadcast(local_frame(self.spark, sizes, counting.schema))
         sized = rows.join(one_per_folder, list(self.partition_by))
-        file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("_rows") / self.rows_per_file))
-        full_files = sum(size["_rows"] for size in sizes) // self.rows_per_file
-        tasks = self.spark.sparkContext.defaultParallelism + 2 * full_files
+        file_no = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("_rows") / file_rows))
+        tasks = self.spark.sparkContext.defaultParallelism + 2 * (total // self.rows_per_file)
         files = sized.repartition(tasks, *self.partition_by, file_no)
         # The files are sized already; a hard cap would cut a small remainder off some of them.
         writer = self._writer(files, partitionOverwriteMode="dynamic", maxRecordsPerFile=0)

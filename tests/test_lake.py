@@ -200,7 +200,7 @@ def test_upsert_moves_a_line_out_of_its_partition_and_spares_the_others(spark, l
 def test_a_rewrite_stopped_between_removing_and_publishing_is_finished_by_the_next_run(
     spark, lake, monkeypatch
 ):
-    def stop_midway(table, entry):
+    def stop_midway(table, *_):
         for name in data_files(table.root):
             if "month=10/store=S01" in name:
                 Path(table.root, name).unlink()
