@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import fits_broadcast, hot_keys, join_lookup, join_salted
+from salesmart.operators.stars import as_stars
 from salesmart.workspace import materialize
 
+EDGES_PER_TASK = 1_000_000
 ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -30,13 +33,15 @@ def connected_components(
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the least hash, until no edge is left. The graph never grows, and the number of
-    passes is logarithmic even for a long chain.
+    passes is logarithmic even for a long chain. Before each pass the tasks turn the edges that they
+    hold into stars, which merge at once.
     """
     merges = []
-    remaining = materialize(edges.select("src", "dst"))
-    while not merges or not remaining.isEmpty():
-        merges.append(materialize(_choose_leaders(remaining, seed=len(merges))))
-        remaining = materialize(_contract(remaining, merges[-1]))
+    remaining = materialize(edges.select("src", "dst").dropna())
+    while (size := remaining.count()) or not merges:
+        stars = materialize(_shorten_paths(remaining, size, seed=len(merges)))
+        merges.append(materialize(_choose_leaders(stars, seed=len(merges))))
+        remaining = materialize(_contract(stars, merges[-1]))
 
     members = merges.pop()
     for earlier in reversed(merges):
@@ -52,6 +57,12 @@ def connected_components(
     return join_lookup(members, components, ["leader"]).drop("leader")
 
 
+def _shorten_paths(edges: DataFrame, size: int, seed: int) -> DataFrame:
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    gathered = edges.withColumns(hashes).coalesce(size // EDGES_PER_TASK + 1)
+    return gathered.mapInArrow(partial(as_stars, EDGES_PER_TASK), edges.schema)
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
