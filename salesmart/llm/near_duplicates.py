@@ -6,11 +6,11 @@ and a class is a connected group of such links.
 1. Every shingle gets its document frequency in the whole corpus.
 2. A text with too much of its weight in shingles of its own can have no link, and stops here.
    Texts with the same words go on as one.
-3. The others are signed by consistent weighted sampling, and meet in a bucket per band.
-4. In each bucket a few pivots are compared with the members of other classes, the verified links
-   are merged, and the pivots leave. This repeats, with more pivots, until no bucket holds two
-   classes. A group of copies so costs about one comparison per member, yet every pair in a bucket
-   ends up compared, ruled out by its weights alone, or in one class.
+3. The others are signed by consistent weighted sampling and meet in a bucket per band, where each
+   is compared with the bucket's centre. A group of copies so costs a few comparisons per member.
+4. Buckets that still hold several classes are settled exactly. Their texts meet again under each
+   of their rarest shingles (Xiao, Wang, Lin and Yu, 2008), where weights alone rule out nearly all
+   pairs. Ever more pivots are compared with the rest and leave, until no two classes meet.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from salesmart.operators.graph import connected_components
 from salesmart.operators.joins import hot_keys, join_lookup, join_salted, narrow_to
 from salesmart.schema import DOUBLE, LONG, struct_of
 
-PIVOT_GROWTH = 32
+PIVOT_GROWTH = 256
 # Weights are stored in single precision, which must not lose a pair that is just at the threshold.
 ROUNDING = 1e-6
 
@@ -124,10 +124,9 @@ def _weighed_documents(docs: DataFrame, similarity: Similarity, block_bytes: int
 
 def _linked_classes(texts: DataFrame, threshold: float) -> DataFrame:
     """The ``label`` of each ``node``, which is equal for nodes that verified links connect."""
-    labels = texts.select("node", F.col("node").alias("label"))
-    members = texts.select(
-        "node", F.col("node").alias("label"), "shared", "own", F.explode("buckets").alias("bucket")
-    )
+    own_label = F.col("node").alias("label")
+    labels = texts.select("node", own_label)
+    members = texts.select("node", own_label, "shared", "own", F.explode("buckets").alias("bucket"))
     for step in count():
         members = settle(_open_members(members, threshold, step))
         if members.isEmpty():
@@ -136,7 +135,28 @@ def _linked_classes(texts: DataFrame, threshold: float) -> DataFrame:
         members = members.where(~F.col("is_pivot")).drop("is_pivot")
         if not links.isEmpty():
             merged = settle(connected_components(links).select("node", "component"))
-            labels, members = (settle(_relabel(rows, merged)) for rows in (labels, members))
+            labels, members = settle(_relabel(labels, merged)), _relabel(members, merged)
+        if step == 0:
+            members = settle(_by_rare_shingles(members, texts, threshold))
+
+
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The texts of the buckets with several classes, as members of a bucket per rare shingle.
+
+    A pair need only be compared under the rarest shingle that it shares. There, all the rarer
+    shingles of either text count as its ``own``, which for a near copy means all its edits.
+    """
+    mixed = members.select("bucket", "label").distinct().groupBy("bucket").count()
+    unsettled = join_lookup(members, mixed.where("count > 1"), ["bucket"], "left_semi")
+    unsettled = settle(unsettled.select("node", "label").distinct())
+    return (
+        narrow_to(texts.drop("buckets"), unsettled, ["node"])
+        .join(unsettled, "node")
+        .mapInArrow(
+            partial(_list_rare_shingles, threshold),
+            "node binary, label binary, shared double, own double, bucket long",
+        )
+    )
 
 
 def _open_members(members: DataFrame, threshold: float, step: int) -> DataFrame:
@@ -179,9 +199,9 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     )
     return (
         join_lookup(members, pivots, ["bucket"], where=worth_comparing)
-        .select("node", "pivot.node", "label", "pivot.label", weights)
+        .groupBy("node", "pivot.node", "label", "pivot.label")
+        .agg(F.max(weights))
         .toDF("node", "pivot", "src", "dst", "weights")
-        .distinct()
     )
 
 
@@ -238,7 +258,8 @@ def _weigh(similarity: Similarity, n_documents: int, block: Block) -> list:
     for row in np.flatnonzero(np.diff(block.bounds) == 0):
         nodes[row] = row_hashes[row].as_py().to_bytes(8, "big", signed=True)
 
-    usable = np.rec.fromarrays([keys[index[is_shared]], weight[is_shared]], dtype=FEATURE)
+    commonness = 4 * np.log2(frequency[is_shared])
+    usable = np.rec.fromarrays([keys[index[is_shared]], weight[is_shared], commonness], FEATURE)
     bounds = np.searchsorted(owner[is_shared], np.arange(size + 1))
     may_link = (shared > 0) & (shared >= (similarity.threshold - ROUNDING) * (shared + own))
     features = [None] * size
@@ -254,13 +275,38 @@ def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator
             features = np.frombuffer(stored.as_buffer(), FEATURE)
             if own:
                 # The text's own shingles match nothing, so one feature can stand for them all.
-                lump = (int.from_bytes(node.as_py()[:8], "big"), own)
+                lump = (int.from_bytes(node.as_py()[:8], "big"), own, 0)
                 features = np.append(features, np.array([lump], FEATURE))
             samples = consistent_samples(features, similarity.bands * similarity.samples_per_band)
             buckets.append(band_keys(samples, similarity.bands))
         yield batch.append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
 
 
+def _list_rare_shingles(
+    threshold: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles from the rarest on, for as long as the rest could still make a link."""
+    for batch in filter(len, batches):
+        totals = batch["shared"].to_numpy() + batch["own"].to_numpy()
+        keys, rests = [], []
+        for total, stored in zip(totals, batch["features"]):
+            features = np.frombuffer(stored.as_buffer(), FEATURE)
+            features = features[np.argsort(features["commonness"], kind="stable")]
+            rest = np.cumsum(features["weight"][::-1], dtype=np.float64)[::-1]
+            rests.append(rest[rest >= threshold * total])
+            keys.append(features["key"][: len(rests[-1])])
+        row, shared = np.repeat(np.arange(len(keys)), list(map(len, keys))), np.concatenate(rests)
+        yield pa.record_batch(
+            {
+                "node": batch["node"].take(row),
+                "label": batch["label"].take(row),
+                "shared": shared,
+                "own": totals[row] - shared,
+                "bucket": np.concatenate(keys).view(np.int64),
+            }
+        )
+
+
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         common = [

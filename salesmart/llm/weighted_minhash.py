@@ -6,7 +6,8 @@ import numpy as np
 
 from salesmart.llm.words import scrambled
 
-FEATURE = np.dtype([("key", "<u8"), ("weight", "<f4")])
+# ``commonness`` grows with the number of sets that have the feature, and is the same in them all.
+FEATURE = np.dtype([("key", "<u8"), ("weight", "<f4"), ("commonness", "u1")])
 # So many features are sampled from at once, which keeps the arrays in the processor's cache.
 FEATURES_AT_ONCE = 256
 DRAWS_PER_SAMPLE = 5
