@@ -14,6 +14,8 @@ from salesmart.llm.spans import let
 from salesmart.llm.tasks import settle, whole_text
 from salesmart.operators.joins import join_lookup
 
+UNKNOWN = "unknown"
+
 # A statement of copyright runs to the end of its line, or to a notice on the same line.
 COPYRIGHT = (
     r"(?:copyright\h*+(?:\(c\)|©|\d{4})|\(c\)\h*+\d{4}|©)"
@@ -45,8 +47,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``known`` has a ``license_id``, a ``category`` and a ``text``. Gives ``doc_id``, ``digest``
     (the SHA-256 of the canonical text), ``license_id`` (if the entire text is that licence),
-    ``licenses`` (all that were found, sorted) and ``category`` (the least free of them, or
-    ``unknown``). Of licences with one canonical text, the least id is reported.
+    ``licenses`` (that one, or else all found in its parts) and ``category`` (the least free of
+    them, or ``unknown``). Of licences with one canonical text, the least id is reported.
 
     A null text is empty and matches nothing; others are read whole. Rows equal in id and canonical
     text, null ids included, give one row. Other columns are ignored. Either table may be empty.
@@ -64,15 +66,17 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
     is_entire = F.col("part_digest") == F.col("digest")
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("license.category"))
-    strictest = F.max(F.struct(strictness, "license.category"))["category"]
+    entire = F.min(F.when(is_entire, F.col("license")))
+    strictest = F.max(F.struct(strictness, "license"))["license"]
+    found = F.when(entire.isNotNull(), F.array(entire)).otherwise(F.collect_set("license"))
     return (
         join_lookup(parts, digests, ["part_digest"], "left")
         .where(is_entire | F.isnotnull("license"))
         .groupBy("doc_id", "digest")
         .agg(
-            F.min(F.when(is_entire, F.col("license.license_id"))).alias("license_id"),
-            F.sort_array(F.collect_set("license.license_id")).alias("licenses"),
-            F.coalesce(strictest, F.lit("unknown")).alias("category"),
+            entire["license_id"].alias("license_id"),
+            F.sort_array(F.array_distinct(found["license_id"])).alias("licenses"),
+            F.coalesce(F.coalesce(entire, strictest)["category"], F.lit(UNKNOWN)).alias("category"),
         )
         .withColumn("digest", F.lower(F.hex("digest")))
     )

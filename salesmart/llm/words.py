@@ -20,6 +20,9 @@ NOT_SPACE = byte_class(string.whitespace, others=True)
 # ASCII letters and digits, and everything beyond ASCII.
 ALPHANUMERIC = byte_class(string.ascii_letters + string.digits)[:128] + b"\1" * 128
 
+# The small letters that do not come back from their capitals.
+CASE_FOLDS = {"ß": "ss", "ς": "σ"}
+
 # Stands for the words before the start of a text.
 START = np.uint64(0x5354415254)
 
@@ -89,6 +92,8 @@ def normalised_words(texts: pa.Array) -> Words:
     words = split_words(texts, ALPHANUMERIC, lower_ascii=True)
     foreign = pc.invert(pc.string_is_ascii(words.vocabulary))
     folded = pc.utf8_lower(pc.utf8_normalize(words.vocabulary.filter(foreign), "NFKD"))
+    for letter, in_any_case in CASE_FOLDS.items():
+        folded = pc.replace_substring(folded, letter, in_any_case)
     plain = pc.replace_substring_regex(folded, r"[\pP\pZ\p{Cf}]+", "")
     return replace(words, vocabulary=pc.replace_with_mask(words.vocabulary, foreign, plain))
 
