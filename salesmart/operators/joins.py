@@ -19,6 +19,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # The sample that finds hot keys sees about this many rows of the smallest of them.
 SAMPLED_ROWS_PER_HOT_KEY = 200
 SLICES_PER_PARTITION = 4
+BYTES_PER_KEY_HASH = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -122,13 +123,19 @@ def join_lookup(
 def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of ``history`` that holds all of its rows with a key from ``batch``, nulls equal.
 
-    Use it before joining the two. A small batch filters the history during its scan, so that
-    only the matches are shuffled; with a large batch the history is returned as it is.
+    Use it before joining the two, whose keys must have the same types. The distinct key hashes of a
+    small batch filter the history during its scan, so that little but the matches is shuffled; with
+    a large batch the history is returned as it is.
     """
     wanted = batch.select(*keys)
     if not fits_broadcast(wanted):
         return history
-    return join_on(history, F.broadcast(wanted), keys, "left_semi", nulls_equal=True)
+    # Files of repetitive keys are far smaller than their rows, so the keys are counted as well.
+    most = batch.sparkSession._jconf.autoBroadcastJoinThreshold() // BYTES_PER_KEY_HASH
+    hashes = wanted.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
+    if hashes.count() > most:
+        return history
+    return history.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
 def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Families of files that share lines, directly or through other resends.
 
-The files that hold one line key form a *circle*, all linked to each other. Circles are never
-expanded into pairs: for families, each file is tied to one file of its circle, and direct links
-are counted from the sizes of the circles.
+The files that hold one line key form a *circle*, all linked to each other. For families, each file
+is tied to one file of its circle. Direct links are counted from the sizes of a file's two widest
+circles, and only what its further circles add is listed file by file.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -62,8 +62,9 @@ def _circle_members(lines: DataFrame) -> DataFrame:
 def _count_links(members: DataFrame) -> DataFrame:
     """Per file, the number of other files in any of its circles.
 
-    That is the size of its largest circle plus the outsiders in its smaller ones, so a circle of
-    very many files is only probed. Files in the same circles are counted once, as a ``kind``.
+    That is the size of its largest circle, its ``home``, plus the outsiders in the others. Those in
+    the circle with the most are counted once per home, for all its files together; only the rest
+    are listed. Files in the same circles are counted once, as a ``kind``.
     """
     files = materialize(
         members.groupBy("source_file").agg(
@@ -76,16 +77,25 @@ def _count_links(members: DataFrame) -> DataFrame:
     roll = members.select("circle", F.col("source_file").alias("other"))
     visits = members.join(examples, "source_file").where(F.col("circle") != F.col("home"))
     visits = materialize(visits.select("kind", "home", "circle"))
-    beyond_home = (
+    beyond_home = materialize(
         visits.select("home", "circle")
         .distinct()
         .join(roll, "circle")
         .join(roll.toDF("home", "other"), ["home", "other"], "left_anti")
     )
-    outsiders = (
-        visits.join(beyond_home, ["home", "circle"])
+    sizes = beyond_home.groupBy("home", "circle").agg(F.count("*").alias("beyond"))
+    visits = materialize(join_lookup(visits, sizes, ["home", "circle"]))
+    widest = visits.groupBy("kind").agg(F.max(F.struct("beyond", "circle")).alias("widest"))
+    narrower = join_lookup(visits, widest, ["kind"]).where("circle != widest.circle")
+    listed = (
+        narrower.select("kind", "home", "circle", F.col("widest.circle").alias("second"))
+        .join(beyond_home, ["home", "circle"])
+        .join(roll.toDF("second", "other"), ["second", "other"], "left_anti")
         .groupBy("kind")
-        .agg(F.count_distinct("other").alias("outsiders"))
+        .agg(F.count_distinct("other").alias("listed"))
+    )
+    outsiders = widest.join(listed, "kind", "left").select(
+        "kind", (F.col("widest.beyond") + or_zero("listed")).alias("outsiders")
     )
     linked = F.col("largest.size") - 1 + or_zero("outsiders")
     return files.join(outsiders, "kind", "left").select("source_file", linked.alias("linked_files"))

@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from salesmart.schema import DATE, TILL_TIME
+from salesmart.schema import DATE, LINE_SCHEMA, TILL_TIME
 from salesmart.session import local_frame
 from salesmart.sources.snapshot import TABLE_SCHEMAS
 
@@ -66,6 +67,14 @@ def received(spark: SparkSession, *changes: dict) -> DataFrame:
     return frame(spark, schema, [[record[name] for name in schema.names] for record in records])
 
 
+def many_lines(spark, count: int, **expressions: str):
+    """Default lines, except for the columns given as SQL over the line's ``id``."""
+    values = {name: F.lit(value) for name, value in LINE_DEFAULTS.items()}
+    values |= {name: F.expr(text) for name, text in expressions.items()}
+    columns = [values[field.name].cast(field.dataType).alias(field.name) for field in LINE_SCHEMA]
+    return spark.range(count).select(*columns)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with decimals, dates and times as text."""
     rows = (result.select(*columns) if columns else result).collect()

@@ -5,16 +5,7 @@ from pyspark.sql import functions as F
 from salesmart.marts.bills import match_returns
 from salesmart.quality.file_families import file_families
 from salesmart.quality.masters import overlapping_versions
-from salesmart.schema import LINE_SCHEMA
-from tests.builders import LINE_DEFAULTS, received, rows_of
-
-
-def many_lines(spark, count: int, **expressions: str):
-    """Default lines, except for the columns given as SQL over the line's ``id``."""
-    values = {name: F.lit(value) for name, value in LINE_DEFAULTS.items()}
-    values |= {name: F.expr(text) for name, text in expressions.items()}
-    columns = [values[field.name].cast(field.dataType).alias(field.name) for field in LINE_SCHEMA]
-    return spark.range(count).select(*columns)
+from tests.builders import many_lines, received, rows_of
 
 
 def test_one_line_resent_in_fifty_thousand_files(spark):
@@ -30,6 +21,26 @@ def test_one_line_resent_in_fifty_thousand_files(spark):
     ]
 
 
+def test_two_large_overlapping_circles_whose_shared_files_have_links_of_their_own(spark):
+    size = 30_000
+    first = many_lines(spark, 2 * size, bill_no="'one'", source_file="concat('f', id)")
+    second = many_lines(spark, 2 * size, bill_no="'two'", source_file=f"concat('f', id + {size})")
+    private = many_lines(
+        spark,
+        2 * size,
+        bill_no="id DIV 2",
+        source_file=f"if(id % 2 = 0, concat('f', id DIV 2 + {size}), concat('own', id))",
+    )
+
+    families = file_families(first.union(second).union(private), received(spark))
+
+    assert rows_of(families.groupBy("linked_files").count()) == [
+        (1, size),
+        (2 * size - 1, 2 * size),
+        (3 * size, size),
+    ]
+
+
 def test_a_best_seller_with_a_return_after_every_sale(spark):
     trade = many_lines(
         spark,

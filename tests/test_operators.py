@@ -203,7 +203,26 @@ def test_a_runaway_basket_is_not_expanded(spark):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, either_way):
+def test_only_distinct_keys_within_a_counted_bound_are_broadcast(spark):
+    history = spark.range(1000).selectExpr("id AS key")
+    repeats, many = (
+        materialize(spark.range(200_000, numPartitions=1).selectExpr(f"{key} AS key"))
+        for key in ("id DIV 100000", "id DIV 20")
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 79_000}):
+        assert joins.fits_broadcast(many)
+        assert joins.narrow_to(history, many, ["key"]) is history
+        narrowed = joins.narrow_to(history, repeats, ["key"])
+        plan = physical_plan(narrowed)
+        assert narrowed.count() == 2
+    assert plan.index("BroadcastExchange") < plan.index("HashAggregate")
+
+
+@pytest.mark.parametrize("edges_per_task", [20, 1000])
+def test_components_of_a_long_chain_a_star_and_a_loop(
+    spark, either_way, monkeypatch, edges_per_task
+):
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", edges_per_task)
     order = random.Random(4).sample(range(120), 120)
     edges = [
         *zip(order, order[1:]),
