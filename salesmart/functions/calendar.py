@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ class Period:
         return month.between(self.start.year * 100 + self.start.month, last.year * 100 + last.month)
 
 
+def till_time(moment: datetime | None) -> Column:
+    """A time without a zone as a constant, which a plain literal would put in the session's."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_label(day: Column | str = "business_date") -> Column:
     """The month as ``yyyy-MM`` text."""
     return F.date_format(day, "yyyy-MM")

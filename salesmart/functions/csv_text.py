@@ -35,9 +35,13 @@ def dialect_of(header: Column) -> Column:
     )
 
 
+def separator_of(dialect: Column) -> Column:
+    return F.when(dialect == SEMICOLON, ";").otherwise(",")
+
+
 def split_fields(line: Column, dialect: Column) -> Column:
     """The fields of a line, still in their quotes. Lines without quotes take a plain split."""
-    separator = F.when(dialect == SEMICOLON, ";").otherwise(",")
+    separator = separator_of(dialect)
     field = F.when(dialect == SEMICOLON, _FIELD.format(";")).otherwise(_FIELD.format(","))
     quoted = F.regexp_extract_all(F.concat(separator, line), field, 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))

@@ -4,7 +4,7 @@ Each gives null for a value that has the wrong form or does not fit, and never r
 depends on the session's time zone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ COMPACT_DATE = r"(?!0000)(\d{4})(\d\d)(\d\d)"
 ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
 # dd-MM-yyyy HH:mm:ss, leading zeros optional
 DAY_FIRST_TIME = r"(\d\d?)-(\d\d?)-(?!0000)(\d{4}) (\d\d?:\d\d?:\d\d?)"
+# Z, or +HH:mm up to 18 hours with the colon optional, after the last digit of a time
+ZONE_OFFSET = r"(?<=\d) ?(?:Z|([+-])(0\d|1[0-8]):?([0-5]\d)) *\z"
 
 MICROS_PER_SECOND = 1_000_000
 # 0001-01-01 00:00:00 and the last microsecond of 9999, counted from 1970.
@@ -64,6 +66,14 @@ def parse_day_first_time(text: Column) -> Column:
     return iso.try_cast(TILL_TIME)
 
 
+def parse_with_offset(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """A time that ``parse`` reads once any zone offset is cut off, moved to UTC by that offset."""
+    sign, hours, minutes = (F.regexp_extract(text, ZONE_OFFSET, group) for group in (1, 2, 3))
+    ahead = F.concat(sign, hours).try_cast(LONG) * 60 + F.concat(sign, minutes).try_cast(LONG)
+    shift = F.expr("INTERVAL 1 MINUTE") * F.coalesce(ahead, F.lit(0))
+    return parse(F.regexp_replace(text, ZONE_OFFSET, "")) - shift
+
+
 def parse_epoch_time(text: Column) -> Column:
     return from_epoch_seconds(parse_whole_number(text, LONG))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import money, net_amount
 from salesmart.functions.file_names import CSV, name_order
-from salesmart.ingest.normalize import Delivery
+from salesmart.ingest.normalize import Delivery, dry_run, first_lines
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.ordering import number_rows
 from salesmart.schema import LINE_KEY
@@ -45,20 +45,18 @@ def header_drift(folder: LandingFolder) -> DataFrame:
     )
 
 
-def normalization_report(delivery: Delivery) -> DataFrame:
+def normalization_report(folder: LandingFolder) -> DataFrame:
     """Whether each file would load, with its rows and its line types as ``RETURN=2|SALE=40``."""
     counted = F.sort_array(F.collect_list(F.struct("line_type", "count")))
     entries = F.transform(counted, lambda entry: F.concat_ws("=", entry.line_type, entry["count"]))
+    files, counts = dry_run(folder)
     line_types = (
-        delivery.lines()
-        .dropna(subset="line_type")
-        .groupBy("source_file", "line_type")
-        .count()
+        counts.dropna(subset="line_type")
         .groupBy("source_file")
         .agg(F.array_join(entries, "|").alias("line_types"))
     )
     good = F.col("reason").isNull()
-    return delivery.files.join(line_types, "source_file", "left").select(
+    return files.join(line_types, "source_file", "left").select(
         "source_file",
         "layout",
         F.when(good, "SUCCESS").otherwise("FAILED").alias("status"),
@@ -68,9 +66,9 @@ def normalization_report(delivery: Delivery) -> DataFrame:
     )
 
 
-def file_preview(delivery: Delivery, rows: int = PREVIEW_ROWS) -> DataFrame:
+def file_preview(folder: LandingFolder, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first few normalised lines of every good file."""
-    return delivery.lines().where(F.col("source_row") <= rows)
+    return first_lines(folder, rows)
 
 
 def load_balance(delivery: Delivery) -> DataFrame:

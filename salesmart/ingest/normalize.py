@@ -7,7 +7,8 @@ A file is bad for the first of these reasons that applies, and otherwise good:
 ``empty_file``
     It has no header.
 ``unreadable_file``
-    It is named as Parquet but is not, or holds a required column in a type that makes no sense.
+    It is named as Parquet but is not, is damaged in its footer or its data, or holds a required
+    column in a type that makes no sense. A failure of the storage is an error, not a verdict.
 ``missing_column``
     A required column is absent.
 ``malformed_row``
@@ -37,6 +38,9 @@ EMPTY_FILE = "empty_file"
 UNREADABLE_FILE = "unreadable_file"
 MISSING_COLUMN = "missing_column"
 
+_SPLIT = ("source_file", "split_start")
+_FAULTS = (MALFORMED_ROW, BAD_VALUE)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -66,7 +70,49 @@ def read_delivery(folder: LandingFolder, files: DataFrame | None = None) -> Deli
     Each file is parsed once, into a scratch table. Row numbers and verdicts then come from a
     summary with one row per split, so neither needs a file's rows to meet in one task.
     """
-    files = folder.source_files() if files is None else files
+    inspected, parsed = _scan(folder, folder.source_files() if files is None else files)
+    parsed = materialize(parsed)
+    splits = materialize(_summarize_splits(_tally(parsed), inspected))
+    return Delivery(_judge_files(folder, inspected, splits), _number_rows(parsed, splits))
+
+
+def dry_run(folder: LandingFolder) -> tuple[DataFrame, DataFrame]:
+    """Check every row as :func:`read_delivery` does, but store only counts.
+
+    Returns the ``files`` of a delivery, and the ``count`` of each ``line_type`` in each good one.
+    """
+    inspected, parsed = _scan(folder, folder.source_files())
+    tallies = materialize(_tally(parsed, "line_type"))
+    splits = materialize(_summarize_splits(tallies, inspected))
+    has_header = (F.col("first_seq") + F.col("shift") == 0).cast("int")
+    line_types = (
+        join_lookup(tallies, splits.where(F.isnull("file_fault")), _SPLIT)
+        .groupBy("source_file", "line_type")
+        .agg(F.sum(F.col("rows") - has_header).alias("count"))
+        .where("count > 0")
+    )
+    return _judge_files(folder, inspected, splits), line_types
+
+
+def first_lines(folder: LandingFolder, count: int) -> DataFrame:
+    """The first ``count`` lines of each good file. All rows are checked, but few are stored."""
+    inspected, parsed = _scan(folder, folder.source_files())
+    # A split's first rows with each fault, and a Parquet file's last, are enough for the verdict.
+    early = F.row_number().over(Window.partitionBy(*_SPLIT, "fault", "is_last").orderBy("seq"))
+    last_rows = inspected.select("source_file", (F.col("stored_rows") - 1).alias("last_seq"))
+    kept = materialize(
+        join_lookup(parsed, last_rows, ["source_file"])
+        .withColumn("is_last", F.col("seq") == F.col("last_seq"))
+        .withColumn("place", early)
+        .where(F.col("place") <= count + 1)
+    )
+    splits = materialize(_summarize_splits(_tally(kept), inspected))
+    lines = Delivery(_judge_files(folder, inspected, splits), _number_rows(kept, splits)).lines()
+    return lines.where(F.col("source_row") <= count)
+
+
+def _scan(folder: LandingFolder, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inspected files, and the rows of those whose layout is sound."""
     inspected = materialize(folder.inspect(files).withColumn("reason", _layout_fault()))
     readable = inspected.where(F.col("reason").isNull())
 
@@ -76,28 +122,35 @@ def read_delivery(folder: LandingFolder, files: DataFrame | None = None) -> Deli
     if from_parquet is not None:
         parsed = parsed.union(from_parquet.withColumn("header_rows", F.lit(0)))
     problem = F.col("problem")
-    parsed = materialize(parsed).withColumns(
-        {
-            "fault": F.when(problem != MALFORMED_ROW, BAD_VALUE).otherwise(problem),
-            "bad_column": F.when(problem != MALFORMED_ROW, problem),
-        }
-    )
+    faults = {
+        "fault": F.when(problem != MALFORMED_ROW, BAD_VALUE).otherwise(problem),
+        "bad_column": F.when(problem != MALFORMED_ROW, problem),
+    }
+    return inspected, parsed.withColumns(faults).drop("problem")
 
-    splits = materialize(_summarize_splits(parsed))
-    rows = (
-        join_lookup(parsed, splits.drop("data_rows"), ["source_file", "split_start"])
+
+def _number_rows(parsed: DataFrame, splits: DataFrame) -> DataFrame:
+    return (
+        join_lookup(parsed, splits.where(F.isnotnull("data_rows")).drop("data_rows"), _SPLIT)
         .withColumn("source_row", F.col("seq") + F.col("shift"))
         .where(F.col("source_row") > 0)
         .select(*NUMBERED_LINE_SCHEMA.names, "fault", "bad_column", "raw_text", "file_fault")
     )
+
+
+def _judge_files(folder: LandingFolder, inspected: DataFrame, splits: DataFrame) -> DataFrame:
     verdicts = splits.where("opens_file").select("source_file", "file_fault", "data_rows")
-    judged = inspected.join(verdicts, "source_file", "left").select(
+    files = inspected.join(verdicts, "source_file", "left")
+    cut_short = F.isnull("reason") & (F.col("stored_rows") > 0) & F.isnull("data_rows")
+    folder.confirm_damage(files.where(cut_short).select("source_file")).count()
+    return files.select(
         "source_file",
         F.when(F.col("format") == PARQUET, PARQUET).otherwise(F.col("dialect")).alias("layout"),
-        F.coalesce("reason", "file_fault").alias("reason"),
-        "data_rows",
+        F.coalesce("reason", F.when(cut_short, UNREADABLE_FILE), "file_fault").alias("reason"),
+        F.when(F.isnull("reason") & (F.col("stored_rows") == 0), 0)
+        .otherwise(F.col("data_rows"))
+        .alias("data_rows"),
     )
-    return Delivery(judged, rows)
 
 
 def _layout_fault() -> Column:
@@ -113,17 +166,28 @@ def _layout_fault() -> Column:
     )
 
 
-def _summarize_splits(parsed: DataFrame) -> DataFrame:
+def _tally(parsed: DataFrame, *by: str) -> DataFrame:
+    """Per split, the number of rows, the first and last of them, and the last with each fault."""
+    return parsed.groupBy(*_SPLIT, "header_rows", *by).agg(
+        F.count("*").alias("rows"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        *(F.max(F.when(F.col("fault") == fault, F.col("seq"))).alias(fault) for fault in _FAULTS),
+    )
+
+
+def _summarize_splits(tallies: DataFrame, inspected: DataFrame) -> DataFrame:
     """Per split, the ``shift`` that turns ``seq`` into the row's number, and its file's verdict.
 
     A CSV header comes out as row 0, which is how it is told from a copy of it further down.
+    ``data_rows`` is null for a Parquet file that gave fewer rows than its footer counts.
     """
-    faults = (MALFORMED_ROW, BAD_VALUE)
-    splits = parsed.groupBy("source_file", "split_start", "header_rows").agg(
-        F.count("*").alias("rows"),
-        F.min("seq").alias("first_seq"),
-        *(F.max(F.when(F.col("fault") == fault, F.col("seq"))).alias(fault) for fault in faults),
+    splits = tallies.groupBy(*_SPLIT, "header_rows").agg(
+        F.sum("rows").alias("rows"),
+        F.min("first_seq").alias("first_seq"),
+        *(F.max(name).alias(name) for name in ("last_seq", *_FAULTS)),
     )
+    splits = splits.join(inspected.select("source_file", "stored_rows"), "source_file")
     file = Window.partitionBy("source_file")
     earlier = file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.sum("rows").over(earlier)
@@ -133,12 +197,13 @@ def _summarize_splits(parsed: DataFrame) -> DataFrame:
             "opens_file": rows_before.isNull(),
         }
     )
-    found = [F.when(F.max(F.col(fault) + F.col("shift")).over(file) > 0, fault) for fault in faults]
+    found = [F.when(F.max(F.col(name) + F.col("shift")).over(file) > 0, name) for name in _FAULTS]
+    cut_short = F.sum(F.col("last_seq") - F.col("first_seq") + 1).over(file) != F.col("stored_rows")
+    data_rows = F.sum("rows").over(file) - F.col("header_rows")
     return shifted.select(
-        "source_file",
-        "split_start",
+        *_SPLIT,
         "shift",
         "opens_file",
-        F.coalesce(*found).alias("file_fault"),
-        (F.sum("rows").over(file) - F.col("header_rows")).alias("data_rows"),
+        F.coalesce(F.when(cut_short, UNREADABLE_FILE), *found).alias("file_fault"),
+        F.when(cut_short, None).otherwise(data_rows).alias("data_rows"),
     )

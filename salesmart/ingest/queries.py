@@ -86,8 +86,7 @@ def normalize_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalization_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: the layout, verdict, rows and line types of every file."""
-    folder = Snapshot(spark, data_dir).restore_landing()
-    return file_reports.normalization_report(read_delivery(folder))
+    return file_reports.normalization_report(Snapshot(spark, data_dir).restore_landing())
 
 
 def file_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def file_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three lines of every good file, for a check by eye."""
-    return file_reports.file_preview(read_delivery(Snapshot(spark, data_dir).restore_landing()))
+    return file_reports.file_preview(Snapshot(spark, data_dir).restore_landing())
 
 
 def profile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import csv_text, parsing
 from salesmart.operators.joins import join_lookup
-from salesmart.schema import INT, LINE_COLUMNS, LINE_SCHEMA, TEXT, TILL_TIME
+from salesmart.schema import INT, LINE_COLUMNS, LINE_SCHEMA, LONG, TEXT, TILL_TIME
 from salesmart.sources.landing import REQUIRED_COLUMNS, FileRules, LandingFolder, column_position
 
 MALFORMED_ROW = "malformed_row"
@@ -51,6 +51,7 @@ READ_TYPES = {
 }
 # Splits an Arrow type such as "timestamp[ns]" or "decimal128(12, 3)" into its name and the rest.
 ARROW_TYPE = r"(\w+)(.*)"
+PAST_DAMAGE = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
 
 
 def csv_lines(folder: LandingFolder, files: DataFrame) -> DataFrame:
@@ -59,13 +60,16 @@ def csv_lines(folder: LandingFolder, files: DataFrame) -> DataFrame:
     ``files`` needs ``source_file``, ``scan_name``, ``dialect`` and ``width``. All of its columns
     are repeated on each line, beside ``malformed``, ``split_start`` and ``seq``.
     """
-    reader = folder.spark.read.format("text").option("lineSep", "\n")
-    raw = folder.scan(reader, files.select("source_file", "scan_name").collect())
-    value = F.col("value")
-    text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    lines = raw.where(~value.isin("", "\r")).select(
-        text.alias("text"), *_place_in_file(F.monotonically_increasing_id())
-    )
+    if folder.rules.quoted_line_breaks:
+        lines = folder.records(files).withColumn("split_start", F.lit(0).cast(LONG))
+    else:
+        reader = folder.spark.read.format("text").option("lineSep", "\n")
+        raw = folder.scan(reader, files.select("source_file", "scan_name").collect())
+        value = F.col("value")
+        text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+        lines = raw.where(~value.isin("", "\r")).select(
+            text.alias("text"), *_place_in_file(F.monotonically_increasing_id())
+        )
     malformed = csv_text.is_malformed(F.col("fields"), F.col("width")) | ~F.is_valid_utf8("text")
     return (
         join_lookup(lines, files, ["scan_name"])
@@ -100,8 +104,9 @@ def csv_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
     )
     dialect, time = F.col("dialect"), F.col("ts")
     parsed = {name: _parse_text(name, folder.rules) for name in TYPED_COLUMNS}
+    day_first = _parse_time(parsing.parse_day_first_time, folder.rules)
     parsed["ts"] = (
-        F.when(dialect == csv_text.SEMICOLON, parsing.parse_day_first_time(time))
+        F.when(dialect == csv_text.SEMICOLON, day_first)
         .when(dialect == csv_text.EPOCH, parsing.parse_epoch_time(time))
         .otherwise(parsed["ts"])
     )
@@ -122,7 +127,10 @@ def has_readable_types() -> Column:
 
 
 def parquet_rows(folder: LandingFolder, files: DataFrame) -> DataFrame | None:
-    """The rows of Parquet files, in one scan per layout; None without files."""
+    """The rows of Parquet files, in one scan per layout; None without files.
+
+    A file's rows end where it cannot be read, so they must be counted against its ``stored_rows``.
+    """
     names_by_layout = defaultdict(list)
     layouts = files.select("source_file", "scan_name", parquet_layout())
     for name, scan_name, layout in layouts.collect():
@@ -145,7 +153,8 @@ def _layout_rows(folder: LandingFolder, keys: DataFrame, layout: tuple, names: l
             parsed[name] = _convert_stored(name, kind, parameters, folder.rules)
         stored.append((value if name in TYPED_COLUMNS else value.cast(TEXT)).alias(name))
 
-    raw = folder.scan(folder.spark.read.format("parquet").schema(", ".join(declared)), names)
+    reader = folder.spark.read.format("parquet").schema(", ".join(declared))
+    raw = folder.scan(reader.options(**PAST_DAMAGE), names)
     rows = raw.select(*stored, *_place_in_file(F.col("_metadata.row_index")))
     return _judged(join_lookup(rows, keys, ["scan_name"]), parsed, F.lit(False), F.lit(None))
 
@@ -153,12 +162,17 @@ def _layout_rows(folder: LandingFolder, keys: DataFrame, layout: tuple, names: l
 def _parse_text(name: str, rules: FileRules) -> Column:
     text, kind = F.col(name), LINE_SCHEMA[name].dataType
     if kind == TILL_TIME:
-        return parsing.parse_text_time(text, rules.time_formats)
+        return _parse_time(lambda time: parsing.parse_text_time(time, rules.time_formats), rules)
     if kind == INT:
         return parsing.parse_whole_number(text, kind)
     return parsing.parse_decimal(text, kind)
 
 
+def _parse_time(parse: Callable[[Column], Column], rules: FileRules) -> Column:
+    time = F.col("ts")
+    return parsing.parse_with_offset(time, parse) if rules.zone_offsets else parse(time)
+
+
 def _convert_stored(name: str, kind: str, parameters: str, rules: FileRules) -> Column:
     """A Parquet column in its canonical type; null where the value does not fit."""
     value = F.col(name)

@@ -54,15 +54,23 @@ def count_duplicates(lines: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFra
     )
 
 
-def may_repeat_in(batch: DataFrame, store: str = "store_id") -> Column:
-    """A condition that every stored line meets if its key is also in ``batch``.
+def key_reach(batch: DataFrame) -> tuple[list[str], Column]:
+    """The stores in ``batch``, and a condition that the bill number of each of its keys meets.
 
-    The key has no date, so all months must be searched. But a scan can use this to skip other
-    stores and, where bills are numbered in order, the files and row groups of older bills.
+    The key has no date, so all months must be searched. But a scan can use these to skip other
+    stores and, where bills are numbered in order, the files and row groups of other bills.
     """
-    stores, least_bill = batch.agg(F.collect_set("store_id"), F.min("bill_no")).first()
-    bill = F.col("bill_no")
-    return F.col(store).isin(stores) & (bill.isNull() | (bill >= least_bill))
+    stores, least, greatest, unbilled = batch.agg(
+        F.collect_set("store_id"), F.min("bill_no"), F.max("bill_no"), F.max(F.isnull("bill_no"))
+    ).first()
+    in_range = F.col("bill_no").between(least, greatest)
+    return stores, in_range | F.isnull("bill_no") if unbilled else in_range
+
+
+def may_repeat_in(batch: DataFrame) -> Column:
+    """A condition that every stored line meets if its key is also in ``batch``."""
+    stores, bills = key_reach(batch)
+    return F.col("store_id").isin(stores) & bills
 
 
 def _keep_one(

@@ -1,9 +1,9 @@
 """A checksum of a set of lines that ignores their order and how they are split into files.
 
-Each line is hashed with SHA-256 and the digests are added up as numbers. Addition commutes, so
-every task reduces its lines to a few sums and no line is sorted or shuffled; unlike XOR, it also
-notices a line that comes three times. The checksum is the SHA-256 of the row count and the sums.
-It detects accidents, and is not meant to withstand someone who crafts lines to collide.
+Each line is hashed with SHA-256, the digest is hashed on into four numbers, and these are added up.
+Addition commutes, so every task reduces its lines to a few sums and no line is sorted or shuffled;
+unlike XOR, it also notices a line that comes three times. The checksum is the SHA-256 of the row
+count and the sums. It detects accidents, and is not meant to withstand crafted collisions.
 """
 
 from __future__ import annotations

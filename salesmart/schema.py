@@ -74,6 +74,8 @@ PRICE_CHANGE_SCHEMA = struct_of(
     change_id=LONG, product_sk=LONG, selling_price=PRICE, effective_from=DATE
 )
 FINANCE_SCHEMA = struct_of(month=TEXT, revenue_inr=DecimalType(20, 4))
+POSTING_SCHEMA = struct_of(FINANCE_SCHEMA, store_id=TEXT, posting_id=LONG)
+AUDIT_SCHEMA = struct_of(audit_id=LONG, store_id=TEXT, bill_no=TEXT, finding=TEXT)
 
 
 def line_fields(*names: str) -> StructType:

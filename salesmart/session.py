@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 import pyarrow as pa
@@ -84,6 +84,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """For opening many paths at once. Left alone, Spark starts a task for each just to list it."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {setting: spark.sparkContext.defaultParallelism})
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python rows as a DataFrame of known size that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row)) for row in rows]

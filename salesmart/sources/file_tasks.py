@@ -7,11 +7,14 @@ so executors need only PyArrow.
 from __future__ import annotations
 
 import io
+import re
 import shutil
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -23,40 +26,147 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PEEK_SCHEMA = "header string, stored_columns array<struct<name: string, kind: string>>"
+PEEK_SCHEMA = (
+    "header string, stored_columns array<struct<name: string, kind: string>>, stored_rows long"
+)
 _STORED_COLUMNS = pa.list_(pa.struct([("name", pa.string()), ("kind", pa.string())]))
+RECORD_SCHEMA = "text binary, scan_name string, seq long"
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 COPY_BLOCK_BYTES = 1 << 20
+# Column names beyond this many bytes of a first line are not seen.
+MAX_HEADER_BYTES = 1 << 20
+# A quote that is still open after this many bytes of a row is taken never to close.
+MAX_RECORD_BYTES = 16 << 20
 
+_BAD_DATA = (OSError, ValueError, NotImplementedError)
 
-def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The file system that holds a folder, and its path there."""
-    return pafs.FileSystem.from_uri(uri)
+# What may stand in quotes, and a row that ends there, given its separator.
+_QUOTED = rb'(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rb'(?:(?:"%(quoted)s"|(?!"))[^%(sep)s]*+%(sep)s)*+"%(quoted)s'
 
 
-def list_files(uri: str) -> list[tuple[str, int]]:
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder for tasks to open. The keys of an object store are never part of its URI."""
+
+    uri: str
+    s3_options: Mapping[str, str | None] | None = field(default=None, repr=False)
+
+    def open(self) -> tuple[pafs.FileSystem, str]:
+        """The file system that holds the folder, and its path there."""
+        if self.s3_options is None:
+            return pafs.FileSystem.from_uri(self.uri)
+        path = self.uri.partition("://")[2].rstrip("/")
+        own_endpoint = self.s3_options.get("endpoint_override")
+        region = None if own_endpoint else pafs.resolve_s3_region(path.partition("/")[0])
+        return pafs.S3FileSystem(region=region, **self.s3_options), path
+
+
+class StorageError(RuntimeError):
+    """A file's bytes could not be fetched, which says nothing about the file."""
+
+
+class _GuardedFile(io.RawIOBase):
+    """Keeps failures of the storage apart from the ``OSError`` that PyArrow raises for bad data."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.file, self.seek, self.tell = file, file.seek, file.tell
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self.file.read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
+def list_files(source: TaskFolder) -> list[tuple[str, int]]:
     """The name and size of every file directly in a folder, empty and hidden ones included."""
-    system, folder = open_folder(uri)
+    system, folder = source.open()
     entries = system.get_file_info(pafs.FileSelector(folder))
     return [(entry.base_name, entry.size) for entry in entries if entry.is_file]
 
 
-def peek_into_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def peek_into_files(
+    source: TaskFolder, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Extend rows that have a ``source_file`` and a ``format`` by ``PEEK_SCHEMA``."""
-    system, folder = open_folder(uri)
+    system, folder = source.open()
     for batch in batches:
-        headers, footers = [], []
+        headers, columns, rows = [], [], []
         for name, kind in zip(batch["source_file"].to_pylist(), batch["format"].to_pylist()):
             with system.open_input_file(f"{folder}/{name}") as file:
                 headers.append(_first_line(file) if kind == "csv" else None)
-                footers.append(_stored_columns(file) if kind == "parquet" else None)
+                footer = _footer(file) if kind == "parquet" else (None, None)
+            columns.append(footer[0])
+            rows.append(footer[1])
         batch = batch.append_column("header", pa.array(headers, pa.string()))
-        yield batch.append_column("stored_columns", pa.array(footers, _STORED_COLUMNS))
+        batch = batch.append_column("stored_columns", pa.array(columns, _STORED_COLUMNS))
+        yield batch.append_column("stored_rows", pa.array(rows, pa.int64()))
 
 
-def _first_line(file: pa.NativeFile) -> str | None:
+def confirm_damage(
+    source: TaskFolder, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass on each ``source_file`` that a scan gave up on, but fail if the file is sound."""
+    system, folder = source.open()
+    for batch in batches:
+        for name in batch["source_file"].to_pylist():
+            with system.open_input_file(f"{folder}/{name}") as file:
+                try:
+                    reader = pq.ParquetFile(_GuardedFile(file), page_checksum_verification=True)
+                    found = sum(map(len, reader.iter_batches(use_threads=False)))
+                except _BAD_DATA:
+                    continue
+            if found == reader.metadata.num_rows:
+                raise StorageError(f"{name} is sound but was not read to its end; try again")
+        yield batch
+
+
+def read_records(source: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-empty rows of CSV files whose quoted fields may span lines, as ``RECORD_SCHEMA``.
+
+    Where such a row ends depends on all before it, so one task streams through each file.
+    """
+    system, folder = source.open()
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with system.open_input_file(f"{folder}/{file['source_file']}") as opened:
+            records, done = _records(opened, file["separator"].encode()), 0
+            while texts := _next_block(records):
+                names, places = [file["scan_name"]] * len(texts), range(done, done + len(texts))
+                yield pa.record_batch({"text": texts, "scan_name": names, "seq": places})
+                done += len(texts)
+
+
+def _records(file: pa.NativeFile, separator: bytes) -> Iterator[bytes]:
+    ends_in_quotes = re.compile(_ENDS_IN_QUOTES % {b"quoted": _QUOTED, b"sep": separator}).fullmatch
+    record = bytearray()
     for index, line in enumerate(io.BufferedReader(file)):
+        line = line.removeprefix(BYTE_ORDER_MARK) if index == 0 else line
+        goes_on = ends_in_quotes(b'"' + line if record else line)
+        record += line
+        if not goes_on or len(record) > MAX_RECORD_BYTES:
+            if text := record.removesuffix(b"\n").removesuffix(b"\r"):
+                yield bytes(text)
+            record.clear()
+    if record:
+        yield bytes(record)
+
+
+def _next_block(records: Iterator[bytes]) -> list[bytes]:
+    block, size = [], 0
+    while size < COPY_BLOCK_BYTES and (record := next(records, None)):
+        block.append(record)
+        size += len(record)
+    return block
+
+
+def _first_line(file: pa.NativeFile) -> str | None:
+    lines = iter(partial(io.BufferedReader(file).readline, MAX_HEADER_BYTES), b"")
+    for index, line in enumerate(lines):
         if index == 0:
             line = line.removeprefix(BYTE_ORDER_MARK)
         if line := line.removesuffix(b"\n").removesuffix(b"\r"):
@@ -64,26 +174,31 @@ def _first_line(file: pa.NativeFile) -> str | None:
     return None
 
 
-def _stored_columns(file: pa.NativeFile) -> list[tuple[str, str]] | None:
-    """The name and Arrow type of each column, or None if the file is not Parquet."""
+def _footer(file: pa.NativeFile) -> tuple[list[tuple[str, str]] | None, int | None]:
+    """The stored columns and the number of rows, or None for both if the footer is damaged."""
     try:
-        footer = pq.read_metadata(file).schema
-    except pa.ArrowInvalid:
-        return None
+        footer = pq.read_metadata(_GuardedFile(file))
+        return _stored_columns(footer.schema), footer.num_rows
+    except _BAD_DATA:
+        return None, None
+
+
+def _stored_columns(footer: pq.ParquetSchema) -> list[tuple[str, str]]:
+    """The name and Arrow type of each column."""
     legacy_times = {column.path for column in footer if column.physical_type == "INT96"}
     columns = []
-    for field in footer.to_arrow_schema():
-        kind = field.type.value_type if pa.types.is_dictionary(field.type) else field.type
-        columns.append((field.name, "int96" if field.name in legacy_times else str(kind)))
+    for column in footer.to_arrow_schema():
+        kind = column.type.value_type if pa.types.is_dictionary(column.type) else column.type
+        columns.append((column.name, "int96" if column.name in legacy_times else str(kind)))
     return columns
 
 
 def copy_files(
-    source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatch]
+    source: TaskFolder, destination: TaskFolder, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Copy each ``source_file`` to the target folder under its ``scan_name``."""
-    system, folder = open_folder(source_uri)
-    target = open_folder(target_uri)
+    system, folder = source.open()
+    target = destination.open()
     for batch in batches:
         for name, copy in zip(batch["source_file"].to_pylist(), batch["scan_name"].to_pylist()):
             with _new_file(*target, copy) as out:
@@ -92,14 +207,14 @@ def copy_files(
 
 
 def write_pieces(
-    uri: str, as_text: bool, batches: Iterable[pa.RecordBatch]
+    destination: TaskFolder, as_text: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write sorted ``(piece, columns...)`` rows, a batch at a time, as one file per ``piece``.
 
     A text piece has one column of lines, of which the nulls are skipped. Yields each ``piece``
     with the name that it is ``stored_as``.
     """
-    system, folder = open_folder(uri)
+    system, folder = destination.open()
     for piece, runs in groupby(_runs(batches), key=itemgetter(0)):
         stored_as = uuid.uuid4().hex
         with system.open_output_stream(f"{folder}/{stored_as}") as out:
@@ -108,11 +223,11 @@ def write_pieces(
 
 
 def join_pieces(
-    source_uri: str, target_uri: str, batches: Iterable[pa.RecordBatch]
+    source: TaskFolder, destination: TaskFolder, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Make each ``file_name`` out of its stored ``pieces``, in their order."""
-    system, folder = open_folder(source_uri)
-    target = open_folder(target_uri)
+    system, folder = source.open()
+    target = destination.open()
     for batch in batches:
         for file in batch.to_pylist():
             paths = [f"{folder}/{name}" for name in file["pieces"]]

@@ -1,10 +1,16 @@
 """Finance's hand-kept CSV sheet of monthly revenue."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schema import FINANCE_SCHEMA
 
+log = logging.getLogger(__name__)
+
+LOGGED_FIGURES = 20
+
 _SHEET_FORMAT = {
     "header": True,
     "escape": '"',
@@ -14,13 +20,31 @@ _SHEET_FORMAT = {
 
 
 def read_finance_sheet(spark: SparkSession, location: str) -> DataFrame:
-    """``month`` and ``revenue_inr``, found by header name. An unreadable figure is null.
+    """``month`` and ``revenue_inr``, found by header name. An unreadable figure is null and logged.
 
     Types are not inferred, since that would turn a month such as ``2024-01`` into a timestamp.
     """
+    sheet = _cells(spark, location)
+    for month, written in _unreadable(sheet).take(LOGGED_FIGURES):
+        log.warning("finance's figure for %s is not a plain number: %r", month, written)
+    return sheet.select(*(F.col(field.name).try_cast(field.dataType) for field in FINANCE_SCHEMA))
+
+
+def unreadable_figures(spark: SparkSession, location: str) -> DataFrame:
+    """The ``month`` and ``revenue_inr``, as written, of every figure that is not a number."""
+    return _unreadable(_cells(spark, location))
+
+
+def _cells(spark: SparkSession, location: str) -> DataFrame:
     # With a null token that no sheet contains, an empty cell is null and a quoted "" stays text.
     sheet = spark.read.csv(str(location), multiLine=True, nullValue="\0", **_SHEET_FORMAT)
-    return sheet.select(*(F.col(field.name).try_cast(field.dataType) for field in FINANCE_SCHEMA))
+    return sheet.select(*FINANCE_SCHEMA.names)
+
+
+def _unreadable(sheet: DataFrame) -> DataFrame:
+    figure = F.col("revenue_inr")
+    number = figure.try_cast(FINANCE_SCHEMA["revenue_inr"].dataType)
+    return sheet.where((F.trim(figure) != "") & number.isNull())
 
 
 def write_finance_sheet(figures: DataFrame, folder: str) -> None:

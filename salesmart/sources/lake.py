@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart import filesystem
 from salesmart.functions.calendar import Period
-from salesmart.operators.dedup import may_repeat_in
-from salesmart.schema import INT, LINE_COLUMNS, LINE_KEY, LINE_ORDER, LINE_SCHEMA, TEXT, struct_of
+from salesmart.operators.dedup import key_reach
+from salesmart.schema import INT, LINE_KEY, LINE_ORDER, LINE_SCHEMA, TEXT, struct_of
 from salesmart.session import local_frame
 from salesmart.sources.object_store import ObjectStore
 from salesmart.sources.tables import ROWS_PER_FILE, ParquetTable, PartitionValues
@@ -18,8 +19,8 @@ from salesmart.sources.tables import ROWS_PER_FILE, ParquetTable, PartitionValue
 PARTITION_KEY = ("year", "month", "store")
 
 # The month is written as text, to keep its leading zero, and read as a number.
-_WRITTEN_SCHEMA = struct_of(LINE_SCHEMA, year=INT, month=TEXT, store=TEXT)
-_READ_SCHEMA = struct_of(LINE_SCHEMA, year=INT, month=INT, store=TEXT)
+_WRITTEN_FOLDERS = struct_of(year=INT, month=TEXT, store=TEXT)
+FOLDER_SCHEMA = struct_of(year=INT, month=INT, store=TEXT)
 _FOLDER_NAMES = r"/year=([^/]*)/month=([^/]*)/store=([^/]*)/[^/]*\z"
 
 
@@ -54,7 +55,7 @@ def partition_columns() -> dict[str, Column]:
 
 
 class Lake:
-    """A lake at a path or URI."""
+    """A lake at a path or URI. A ``schema`` may add columns, such as lineage, to its lines."""
 
     def __init__(
         self,
@@ -62,17 +63,21 @@ class Lake:
         uri: str,
         object_store: ObjectStore | None = None,
         rows_per_file: int = ROWS_PER_FILE,
+        schema: StructType = LINE_SCHEMA,
     ) -> None:
         self.spark = spark
         self.root = object_store.attach(spark, uri) if object_store else str(uri)
+        self.columns = schema.names
+        self._read_schema = struct_of(schema, FOLDER_SCHEMA)
+        written = struct_of(schema, _WRITTEN_FOLDERS)
         self.table = ParquetTable(
-            spark, self.root, _WRITTEN_SCHEMA, PARTITION_KEY, LINE_ORDER, rows_per_file, gather=True
+            spark, self.root, written, PARTITION_KEY, LINE_ORDER, rows_per_file, gather=True
         )
 
     def read(self) -> DataFrame:
         """All lines, with their folder's ``year``, ``month`` and ``store``."""
         self.table.check_whole()
-        return self.spark.read.schema(_READ_SCHEMA).parquet(self.root)
+        return self.spark.read.schema(self._read_schema).parquet(self.root)
 
     def lines(self, period: Period | None = None) -> DataFrame:
         """The canonical columns. With a period, the folders of other months are left unread."""
@@ -81,19 +86,21 @@ class Lake:
             rows = rows.where(
                 period.touches(F.col("year") * 100 + F.col("month")) & period.contains()
             )
-        return rows.select(*LINE_COLUMNS)
+        return rows.select(*self.columns)
 
     def lines_near(self, batch: DataFrame) -> DataFrame:
         """A part of :meth:`lines`, cheaper to read, with every line whose key is in ``batch``."""
-        return self.read().where(may_repeat_in(batch, "store")).select(*LINE_COLUMNS)
+        self.table.check_whole()
+        stores, bills = key_reach(batch)
+        return self.table.read_where("store", stores).where(bills).select(*self.columns)
 
     def read_partition(self, partition: Partition) -> DataFrame:
         """One store's month. No other partition's files are read, or even listed."""
         self.table.check_whole()
         folder = self.table.partition_folder(partition.as_written())
         if not filesystem.exists(self.spark, folder):
-            return local_frame(self.spark, [], _READ_SCHEMA)
-        return self.spark.read.schema(_READ_SCHEMA).option("basePath", self.root).parquet(folder)
+            return local_frame(self.spark, [], self._read_schema)
+        return self.spark.read.load(folder, "parquet", self._read_schema, basePath=self.root)
 
     def row_counts(self, name: str = "row_count") -> DataFrame:
         """The number of rows in each partition."""
@@ -113,14 +120,14 @@ class Lake:
 
     def replace(self, lines: DataFrame, written: Observation | None = None) -> None:
         """Make ``lines`` the whole lake."""
-        self.table.replace(_placed(lines), written)
+        self.table.replace(self._placed(lines), written)
 
     def append(self, lines: DataFrame) -> None:
-        self.table.append(_placed(lines))
+        self.table.append(self._placed(lines))
 
     def replace_partitions(self, lines: DataFrame) -> list[Partition]:
         """Replace each partition in which ``lines`` has a row, and return those partitions."""
-        placed = _placed(lines)
+        placed = self._placed(lines)
         written = self.table.partitions_of(placed)
         self.table.rewrite_partitions(written, placed)
         return [Partition(year, int(month), store) for year, month, store in written]
@@ -137,17 +144,20 @@ class Lake:
         A line and its replacement change places in one rewrite, even across partitions. Inserts
         join that rewrite where it covers their partition, and are appended elsewhere.
         """
-        outgoing, incoming, added = _placed(replaced), _placed(replacements), _placed(inserts)
+        outgoing, incoming, added = map(self._placed, (replaced, replacements, inserts))
         rewritten = self.table.within(self.table.partitions_of(outgoing.union(incoming)))
         self.table.exchange(outgoing, incoming.union(added.where(rewritten)), LINE_KEY)
         self.table.append(added.where(~rewritten))
 
+    def exchange(self, outgoing: DataFrame, incoming: DataFrame) -> None:
+        """Remove some stored lines and add others, in one rewrite of just their partitions."""
+        self.table.exchange(self._placed(outgoing), self._placed(incoming), LINE_KEY)
+
     def recover(self) -> None:
         """Finish any rewrite that a stopped run left half done."""
         self.table.recover()
 
-
-def _placed(lines: DataFrame) -> DataFrame:
-    folders = partition_columns()
-    folders["month"] = F.lpad(folders["month"].cast(TEXT), 2, "0")
-    return lines.select(*LINE_COLUMNS).withColumns(folders)
+    def _placed(self, lines: DataFrame) -> DataFrame:
+        folders = partition_columns()
+        folders["month"] = F.lpad(folders["month"].cast(TEXT), 2, "0")
+        return lines.select(*self.columns).withColumns(folders)

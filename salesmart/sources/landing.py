@@ -14,12 +14,19 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import filesystem
-from salesmart.functions.csv_text import NULL_TOKENS, SEMICOLON, dialect_of, split_fields, unquote
+from salesmart.functions.csv_text import (
+    NULL_TOKENS,
+    SEMICOLON,
+    dialect_of,
+    separator_of,
+    split_fields,
+    unquote,
+)
 from salesmart.functions.file_names import PARQUET, file_format, name_keys
 from salesmart.schema import LONG, TEXT, struct_of
-from salesmart.session import local_frame, session_settings
+from salesmart.session import local_frame, quick_listing
 from salesmart.sources import file_tasks
-from salesmart.sources.object_store import arrow_uri
+from salesmart.sources.object_store import task_folder
 from salesmart.workspace import scratch_folder
 
 # The columns that every file must have, in any order.
@@ -43,12 +50,16 @@ class FileRules:
     """The conventions in which one chain's tills may differ from another's.
 
     ``time_formats`` are Spark datetime patterns without a zone, tried in turn on a text time that
-    is not written as ``yyyy-MM-dd HH:mm:ss``.
+    is not written as ``yyyy-MM-dd HH:mm:ss``. With ``zone_offsets``, a text time may end in ``Z``
+    or an offset such as ``+05:30``, and then becomes UTC wall time. With ``quoted_line_breaks``, a
+    quoted CSV field may span lines; a file is then read by one task however large it is.
     """
 
     aliases: Mapping[str, str] = field(default_factory=COLUMN_ALIASES.copy)
     null_tokens: Sequence[str] = NULL_TOKENS
     time_formats: Sequence[str] = ()
+    zone_offsets: bool = False
+    quoted_line_breaks: bool = False
 
     def canonical_name(self, written: Column) -> Column:
         renamed = [F.when(written == alias, name) for alias, name in self.aliases.items()]
@@ -62,14 +73,14 @@ class LandingFolder:
         self.spark = spark
         self.rules = rules or FileRules()
         self.location = str(location)
-        self._uri = arrow_uri(spark, self.location)
+        self._files = task_folder(spark, self.location)
 
     def source_files(self) -> DataFrame:
         """One row per CSV or Parquet file, from the listing alone.
 
         Columns: ``source_file``, ``size_bytes``, ``format``, ``store_id`` and ``business_date``.
         """
-        listing = file_tasks.list_files(self._uri)
+        listing = file_tasks.list_files(self._files)
         return (
             local_frame(self.spark, listing, struct_of(source_file=TEXT, size_bytes=LONG))
             .withColumns({"format": file_format("source_file"), **name_keys("source_file")})
@@ -79,12 +90,12 @@ class LandingFolder:
     def inspect(self, files: DataFrame) -> DataFrame:
         """Add what the first line or the footer of each file says. Tasks read nothing else.
 
-        ``header`` and ``dialect`` describe a CSV file and ``stored_columns`` a Parquet file.
-        ``written_names`` are the file's column names, and ``column_names`` the same after aliases.
-        ``scan_name`` is the name under which :meth:`scan` shows the file.
+        ``header`` and ``dialect`` describe a CSV file, ``stored_columns`` and ``stored_rows`` a
+        Parquet file. ``written_names`` are the file's column names, and ``column_names`` the same
+        after aliases. ``scan_name`` is the name under which :meth:`scan` shows the file.
         """
         peeked = files.mapInArrow(
-            partial(file_tasks.peek_into_files, self._uri),
+            partial(file_tasks.peek_into_files, self._files),
             f"{files.schema.toDDL()}, {file_tasks.PEEK_SCHEMA}",
         )
         header_names = F.transform(split_fields(F.col("header"), F.col("dialect")), unquote)
@@ -108,19 +119,28 @@ class LandingFolder:
         awkward = [(name, scanned) for name, scanned in names if name != scanned]
         if awkward:
             copies = scratch_folder(self.spark, "copies")
-            copy = partial(
-                file_tasks.copy_files, self._uri, arrow_uri(self.spark, copies)
-            )
+            copy = partial(file_tasks.copy_files, self._files, task_folder(self.spark, copies))
             schema = struct_of(source_file=TEXT, scan_name=TEXT)
             local_frame(self.spark, awkward, schema).mapInArrow(copy, schema).count()
             paths += [filesystem.join(copies, scanned) for _, scanned in awkward]
 
-        # Left alone, Spark starts one task per path just to look up its size.
-        listing_tasks = self.spark.sparkContext.defaultParallelism
-        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        with session_settings(self.spark, {setting: listing_tasks}):
+        with quick_listing(self.spark):
             return reader.load(paths)
 
+    def records(self, files: DataFrame) -> DataFrame:
+        """``text``, ``scan_name`` and ``seq`` of the rows of CSV files, which may span lines."""
+        separator = separator_of(F.col("dialect")).alias("separator")
+        spread = files.select("source_file", "scan_name", separator).repartition(
+            self.spark.sparkContext.defaultParallelism, "scan_name"
+        )
+        read = partial(file_tasks.read_records, self._files)
+        rows = spread.mapInArrow(read, file_tasks.RECORD_SCHEMA)
+        return rows.withColumn("text", F.col("text").cast(TEXT))
+
+    def confirm_damage(self, files: DataFrame) -> DataFrame:
+        """Parquet ``files`` as they are, but reading them fails unless each is really damaged."""
+        return files.mapInArrow(partial(file_tasks.confirm_damage, self._files), files.schema)
+
 
 def missing_columns() -> Column:
     """The required columns that an inspected file lacks."""

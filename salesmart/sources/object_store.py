@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from urllib.parse import quote, urlencode, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
 from salesmart import filesystem
+from salesmart.sources.file_tasks import TaskFolder
 
 
 @dataclass(frozen=True)
@@ -41,19 +42,20 @@ class ObjectStore:
         return parts._replace(scheme="s3a").geturl()
 
 
-def arrow_uri(spark: SparkSession, location: str) -> str:
-    """``location`` as PyArrow opens it. On S3A that includes the session's keys: never log it."""
+def task_folder(spark: SparkSession, location: str) -> TaskFolder:
+    """``location`` as tasks open it with PyArrow; on S3A, with the session's settings and keys."""
     if not location.startswith("s3a://"):
-        return filesystem.qualified_uri(spark, location)
-    bucket, _, path = location.removeprefix("s3a://").partition("/")
+        return TaskFolder(filesystem.qualified_uri(spark, location))
+    bucket = urlsplit(location).netloc
     hadoop = spark._jsc.hadoopConfiguration()
 
     def setting(name: str) -> str | None:
         return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}")
 
-    keys = [setting("access.key"), setting("secret.key")]
-    login = ":".join(quote(key, safe="") for key in keys) + "@" if all(keys) else ""
-    options = {"scheme": "http" if setting("connection.ssl.enabled") == "false" else "https"}
-    if setting("endpoint"):
-        options["endpoint_override"] = setting("endpoint")
-    return f"s3://{login}{bucket}/{quote(path)}?{urlencode(options)}"
+    options = {
+        "access_key": setting("access.key"),
+        "secret_key": setting("secret.key"),
+        "endpoint_override": setting("endpoint"),
+        "scheme": "http" if setting("connection.ssl.enabled") == "false" else "https",
+    }
+    return TaskFolder(location, options)

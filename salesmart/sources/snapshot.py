@@ -6,6 +6,7 @@ are rehearsed on a scratch copy, which this module restores with every row as it
 
 from __future__ import annotations
 
+import logging
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 
 from salesmart import filesystem
 from salesmart.schema import (
+    AUDIT_SCHEMA,
     DOUBLE,
     FINANCE_SCHEMA,
     LINE_SCHEMA,
     LONG,
     MASTER_SCHEMAS,
     PRICE_CHANGE_SCHEMA,
+    POSTING_SCHEMA,
     RECEIVED_LINE_SCHEMA,
     TEXT,
     TILL_TIME,
@@ -33,9 +36,11 @@ from salesmart.sources.finance import write_finance_sheet
 from salesmart.sources.lake import Lake
 from salesmart.sources.landing import LandingFolder
 from salesmart.sources.masters import MasterDatabase, Masters
-from salesmart.sources.object_store import arrow_uri
+from salesmart.sources.object_store import ObjectStore, task_folder
 from salesmart.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 CSV_ARCHIVES = ("landing_csv",)
 PARQUET_ARCHIVES = ("landing_parquet_plain", "landing_parquet_alias")
 
@@ -57,6 +62,8 @@ TABLE_SCHEMAS = {
     ),
     "price_changes": PRICE_CHANGE_SCHEMA,
     "finance_monthly": FINANCE_SCHEMA,
+    "finance_postings": POSTING_SCHEMA,
+    "bill_audits": AUDIT_SCHEMA,
     **MASTER_SCHEMAS,
 }
 
@@ -77,8 +84,9 @@ class Snapshot:
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
-    def restore_lake(self) -> Lake:
-        lake = Lake(self.spark, scratch_folder(self.spark, "lake"))
+    def restore_lake(self, uri: str | None = None, store: ObjectStore | None = None) -> Lake:
+        """The loaded lines as a lake, in a scratch folder unless a ``uri`` is given."""
+        lake = Lake(self.spark, uri or scratch_folder(self.spark, "lake"), store)
         lake.replace(self.table("lake_lines"))
         return lake
 
@@ -87,7 +95,7 @@ class Snapshot:
     ) -> LandingFolder:
         """Write the archived files out again: in pieces of bounded length, then joined."""
         workshop, folder = (scratch_folder(self.spark, label) for label in ("pieces", "landing"))
-        source, target = (arrow_uri(self.spark, path) for path in (workshop, folder))
+        source, target = (task_folder(self.spark, path) for path in (workshop, folder))
         in_order = F.sort_array(F.collect_list(F.struct("piece_no", "stored_as"))).stored_as
         files = (
             reduce(DataFrame.union, [self._write_pieces(name, source) for name in archives])
@@ -103,15 +111,20 @@ class Snapshot:
         write_finance_sheet(self.table("finance_monthly"), location)
         return location
 
-    def restore_masters(self, *names: str) -> Masters:
-        """These master tables behind JDBC, in the in-memory database that ships with Spark.
+    def restore_masters(self, *names: str, live: Masters | None = None) -> Masters:
+        """The ``live`` masters, or else these tables in the in-memory database that Spark ships.
 
         Only its own process sees that database, so on a cluster the archived tables are used.
         """
+        if live is not None:
+            return live
         if not is_single_process(self.spark):
+            log.warning("no master database was given; reading the tables in %s", self.folder)
             return self
-        log = filesystem.join(self.spark._jvm.System.getProperty("java.io.tmpdir"), "derby.log")
-        self.spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log)
+        log.info("no master database was given; restoring %s in memory", ", ".join(names))
+        system = self.spark._jvm.System
+        own_log = filesystem.join(system.getProperty("java.io.tmpdir"), "derby.log")
+        system.getProperties().putIfAbsent("derby.stream.error.file", own_log)
         url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
         first, *others = names
         self.table(first).write.jdbc(f"{url};create=true", first)
@@ -133,7 +146,7 @@ class Snapshot:
         self.table("incoming_lines").repartitionByRange(files, *arrival).write.parquet(outbox)
         return self._deliver(outbox, suffix=".parquet")
 
-    def _write_pieces(self, archive: str, uri: str) -> DataFrame:
+    def _write_pieces(self, archive: str, target: file_tasks.TaskFolder) -> DataFrame:
         rows = self.table(archive)
         _, position, *contents = rows.columns
         as_text = archive in CSV_ARCHIVES
@@ -144,7 +157,7 @@ class Snapshot:
             .sortWithinPartitions("piece", position)
             .select("piece", *contents)
             .mapInArrow(
-                partial(file_tasks.write_pieces, uri, as_text), "piece string, stored_as string"
+                partial(file_tasks.write_pieces, target, as_text), "piece string, stored_as string"
             )
             .select(
                 F.substring_index("piece", "/", 1).alias("file_name"),
@@ -156,10 +169,10 @@ class Snapshot:
 
     def _deliver(self, outbox: str, suffix: str = "") -> Iterator[str]:
         inbox = scratch_folder(self.spark, "inbox")
-        outbox_uri = arrow_uri(self.spark, outbox)
-        system, source = file_tasks.open_folder(outbox_uri)
-        _, target = file_tasks.open_folder(arrow_uri(self.spark, inbox))
-        names = [name for name, _ in file_tasks.list_files(outbox_uri) if name.endswith(suffix)]
+        sent = task_folder(self.spark, outbox)
+        system, source = sent.open()
+        _, target = task_folder(self.spark, inbox).open()
+        names = [name for name, _ in file_tasks.list_files(sent) if name.endswith(suffix)]
         # Stores do not send in order: a resend may well come before its original.
         names.sort(key=lambda name: zlib.crc32(name.encode()))
         for delivery in range(DELIVERIES):

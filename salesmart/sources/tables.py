@@ -6,11 +6,13 @@ Old data is only ever removed by Spark's own overwrite modes. A table has one wr
 from __future__ import annotations
 
 import json
+import re
 import secrets
 import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +20,17 @@ from pyspark.sql.types import StructType
 
 from salesmart import filesystem
 from salesmart.filesystem import NO_CHECKSUM_FILES
-from salesmart.operators.joins import estimated_bytes, join_on
+from salesmart.operators.joins import join_on
 from salesmart.operators.ordering import nulls_last
-from salesmart.session import local_frame
+from salesmart.session import local_frame, quick_listing, session_settings
+from salesmart.workspace import materialize, scratch_scope
 
 # The values of a table's partition columns, in their order.
 PartitionValues = tuple
 
 ROWS_PER_FILE = 4_000_000
-# Up to this size a write's time goes to opening files, and no partition can be too large.
-SMALL_WRITE_BYTES = 2 << 20
+# Opening a file costs as much as many rows, so a write's tasks are not merged for being small.
+KEEP_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # A rewrite is cut into at least this many pieces, as long as they stay this large.
 REWRITE_PIECES = 16
 LEAST_ROWS_PER_PIECE = 50_000
@@ -80,7 +83,20 @@ class ParquetTable:
 
     def read_partitions(self, partitions: Iterable[PartitionValues]) -> DataFrame:
         """The rows of these partitions. No other partition's files are opened."""
-        return self.read().where(self.within(partitions))
+        partitions = list(partitions)
+        outermost = {values[0] for values in partitions}
+        return self.read_where(self.partition_by[0], outermost).where(self.within(partitions))
+
+    def read_where(self, column: str, values: Iterable) -> DataFrame:
+        """The rows with one of these values in a partition column. No other file is even listed."""
+        names = (re.sub(r"[,}]", r"\\\g<0>", self._folder_name(column, value)) for value in values)
+        above = [f"{name}=*" for name in self.partition_by[: self.partition_by.index(column)]]
+        pattern = filesystem.join(self.root, *above, "{" + ",".join([f"{column}=", *names]) + "}")
+        system, path = filesystem.locate(self.spark, pattern)
+        if not system.globStatus(path):
+            return local_frame(self.spark, [], self.schema)
+        with quick_listing(self.spark):
+            return self.spark.read.load(pattern, "parquet", self.schema, basePath=self.root)
 
     def within(self, partitions: Iterable[PartitionValues]) -> Column:
         wanted = ["/".join(map(str, values)) for values in partitions]
@@ -91,23 +107,26 @@ class ParquetTable:
         return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
 
     def partition_folder(self, values: PartitionValues) -> str:
-        paths = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        levels = zip(self.partition_by, values, strict=True)
-        return filesystem.join(
-            self.root, *(paths.getPartitionPathString(name, str(value)) for name, value in levels)
-        )
+        return filesystem.join(self.root, *map(self._folder_name, self.partition_by, values))
 
     def replace(self, rows: DataFrame, written: Observation | None = None) -> None:
         """Replace everything, including partitions that ``rows`` lack and a stopped write's debris.
 
-        Spark clears the folder first, so input that may fail to be read should be stored before.
-        ``written`` gets the number of ``rows``, counted in the last stage to be exact.
+        An earlier table stays readable until all of ``rows`` are written, and so survives a write
+        that fails. ``written`` gets the number of ``rows``, counted in the last stage to be exact.
         """
-        self._check_folder_holds_nothing_else()
-        rows = self._arranged(rows)
-        if written is not None:
-            rows = rows.observe(written, F.count("*").alias("rows"))
-        self._writer(rows, partitionOverwriteMode="static").parquet(self.root, "overwrite")
+        names = self._own_names()
+        if SUCCESS not in names or IN_PROGRESS in names or self._pending_entries():
+            self._write(rows, "overwrite", written, partitionOverwriteMode="static")
+        elif not self.partition_by:
+            with scratch_scope(self.spark):
+                self._write(materialize(rows), "overwrite", written)
+        else:
+            # A dynamic overwrite writes aside and publishes in its commit.
+            earlier = set(self._data_files())
+            self._write(rows, "overwrite", written, partitionOverwriteMode="dynamic")
+            passed_over = earlier.intersection(self._data_files())
+            self._write_empty({file.rpartition("/")[0] for file in passed_over})
 
     def append(self, rows: DataFrame) -> None:
         """Add files, leaving the existing ones as they are. ``rows`` is read more than once."""
@@ -116,7 +135,7 @@ class ParquetTable:
         # Hadoop commits all it finds under the job's attempt number, which is 0 by default. A
         # number of its own keeps this append from publishing the leftovers of a killed one.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
-        self._writer(self._arranged(rows), **attempt).parquet(self.root, "append")
+        self._write(rows, "append", **attempt)
 
     def overwrite_partition(self, values: PartitionValues, rows: DataFrame) -> None:
         """Replace one partition by rows that can be computed again if the write is stopped."""
@@ -192,27 +211,43 @@ class ParquetTable:
         # A dynamic overwrite passes over the partitions that are left without a row.
         filled = {tuple(size)[:-1] for size in sizes}
         listed = set(map(tuple, json.loads(filesystem.read_marker(self.spark, marker))))
-        for values in listed - filled:
-            nothing = self._writer(rows.limit(0), partitionOverwriteMode="static")
-            nothing.parquet(self.partition_folder(values), "overwrite")
+        self._write_empty(map(self.partition_folder, listed - filled))
         filesystem.rename(self.spark, marker, filesystem.join(entry, APPLIED))
 
-    def _check_folder_holds_nothing_else(self) -> None:
-        """Keep a mistyped location from being wiped."""
+    def _write_empty(self, partition_folders: Iterable[str]) -> None:
+        no_rows = local_frame(self.spark, [], self.schema)
+        nothing = self._writer(no_rows, partitionOverwriteMode="static")
+        for folder in partition_folders:
+            nothing.parquet(folder, "overwrite")
+
+    def _own_names(self) -> list[str]:
+        """What the folder holds, which must be this table's, or a mistyped location is wiped."""
         own = ("_", ".", f"{self.partition_by[0]}=" if self.partition_by else "part-")
-        for name in filesystem.child_names(self.spark, self.root):
+        names = filesystem.child_names(self.spark, self.root)
+        for name in names:
             if not name.startswith(own):
                 raise FileExistsError(
                     f"will not replace {self.root}: {name} is not part of this table"
                 )
+        return names
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Even ranges of the sort order: a small partition gets one file, a hot one many tasks."""
-        if not self.gather:
-            return rows
-        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.repartitionByRange(*self.partition_by, *nulls_last(*self.sort_by))
+    def _data_files(self) -> Iterable[str]:
+        return map(unquote, self.read().inputFiles())
+
+    def _folder_name(self, column: str, value: object) -> str:
+        paths = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return paths.getPartitionPathString(column, str(value))
+
+    def _write(
+        self, rows: DataFrame, mode: str, written: Observation | None = None, **options: object
+    ) -> None:
+        """When rows are gathered, a small partition gets one file and a hot one many tasks."""
+        if self.gather:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if written is not None:
+            rows = rows.observe(written, F.count("*").alias("rows"))
+        with session_settings(self.spark, KEEP_WRITE_TASKS if self.gather else {}):
+            self._writer(rows, **options).parquet(self.root, mode)
 
     def _writer(self, rows: DataFrame, **options: object) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,7 +16,8 @@ from salesmart import filesystem
 from salesmart.schema import struct_of
 from salesmart.sources.tables import ParquetTable
 
-DEFINITION = "_table.json"
+# Each save adds a definition, and the last one holds.
+DEFINITION = re.compile(r"_table(\.\d+)?\.json")
 
 
 class Warehouse:
@@ -34,7 +36,7 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table has been written to the end."""
-        return filesystem.exists(self.spark, filesystem.join(self.root, name, DEFINITION))
+        return bool(self._definitions(name))
 
     def save(
         self,
@@ -43,7 +45,7 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Store ``rows`` under ``name``, replacing any earlier table; returns the stored table."""
+        """Store ``rows`` under ``name`` and return them. A failure leaves an earlier table be."""
         schema = struct_of(**{field.name: field.dataType for field in rows.schema})
         folder = filesystem.join(self.root, name)
         ParquetTable(self.spark, folder, schema, partition_by, sort_by).replace(rows)
@@ -52,9 +54,9 @@ class Warehouse:
             "partition_by": partition_by,
             "sort_by": sort_by,
         }
-        filesystem.write_marker(
-            self.spark, filesystem.join(folder, DEFINITION), json.dumps(definition)
-        )
+        versions = self._definitions(name)
+        marker = filesystem.join(folder, f"_table.{len(versions):06d}.json")
+        filesystem.write_marker(self.spark, marker, json.dumps(definition))
         self.register(name)
         return self.table(name)
 
@@ -80,10 +82,10 @@ class Warehouse:
 
     def files(self, name: str) -> ParquetTable:
         """The files behind a table. After changing them, :meth:`register` the table again."""
-        if not self.has(name):
+        if not (versions := self._definitions(name)):
             raise LookupError(f"the warehouse at {self.root} has no table {name}")
         folder = filesystem.join(self.root, name)
-        stored = json.loads(filesystem.read_marker(self.spark, filesystem.join(folder, DEFINITION)))
+        stored = json.loads(filesystem.read_marker(self.spark, versions[-1]))
         schema = StructType.fromJson(stored["schema"])
         return ParquetTable(self.spark, folder, schema, stored["partition_by"], stored["sort_by"])
 
@@ -104,6 +106,11 @@ class Warehouse:
         if files.partition_by:
             self.spark.catalog.recoverPartitions(table)
 
+    def _definitions(self, name: str) -> list[str]:
+        folder = filesystem.join(self.root, name)
+        names = filter(DEFINITION.fullmatch, filesystem.child_names(self.spark, folder))
+        return [filesystem.join(folder, found) for found in sorted(names, key=len)]
+
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 

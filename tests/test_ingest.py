@@ -21,7 +21,14 @@ from salesmart.sources.warehouse import Warehouse
 from salesmart.workspace import materialize
 from tests import brute_force as exact
 from tests.builders import archived, data_files, lines, rows_of
-from tests.worked_example import HEADER, PARQUET_ROW, write_csv, write_landing
+from tests.worked_example import (
+    DAMAGED_PARTS,
+    HEADER,
+    PARQUET_ROW,
+    write_csv,
+    write_damaged_parquet,
+    write_landing,
+)
 
 GOOD_ROW = "B9,1,P1,1,1.00,SALE,2024-10-01 10:00:00"
 MOMENT = datetime(2024, 3, 10, 2, 30)
@@ -207,6 +214,51 @@ def test_another_chain_may_have_its_own_rules(spark, tmp_path):
     assert rows_of(found, "bill_no", "qty", "ts") == [("NA", None, str(MOMENT)), ("T1", None, None)]
 
 
+def test_zone_offsets_and_quoted_line_breaks_are_options(spark, tmp_path):
+    write_csv(
+        tmp_path,
+        "SALES_A_20240310.csv",
+        HEADER,
+        'B1,1,"two ""long""\r\n\nlines",1,1,SALE,2024-03-10T08:00:00+05:30\r',
+        "",
+        'B1,2,6" nail,1,1,SALE,2024-03-10 02:00:00-00:30',
+    )
+    write_csv(tmp_path, "SALES_B_20240310.csv", HEADER, 'B1,1,"never closed', GOOD_ROW)
+    zoned = pa.Table.from_pylist([PARQUET_ROW | {"txn_time": "2024-03-10T02:30:00Z"}])
+    pq.write_table(zoned, tmp_path / "SALES_C_20240310.parquet")
+    assert read_delivery(LandingFolder(spark, tmp_path)).lines().isEmpty()
+
+    rules = FileRules(zone_offsets=True, quoted_line_breaks=True)
+    delivery = read_delivery(LandingFolder(spark, tmp_path, rules))
+
+    assert rows_of(delivery.bad_files()) == [("SALES_B_20240310.csv", "malformed_row")]
+    assert rows_of(delivery.lines(), "store_id", "source_row", "product_code", "ts") == [
+        ("A", 1, 'two "long"\r\n\nlines', str(MOMENT)),
+        ("A", 2, '6" nail', str(MOMENT)),
+        ("C", 1, PARQUET_ROW["item_code"], str(MOMENT)),
+    ]
+
+
+def test_damaged_parquet_files_are_named_and_set_aside_whole(spark, tmp_path):
+    inbox = tmp_path / "landing"
+    write_csv(inbox, "SALES_Z_20241001.csv", HEADER, GOOD_ROW)
+    damaged = [(write_damaged_parquet(inbox, part), "unreadable_file") for part in DAMAGED_PARTS]
+    folder, lake = LandingFolder(spark, inbox), Lake(spark, tmp_path / "lake")
+
+    report = file_reports.normalization_report(folder).where("status = 'FAILED'")
+    assert rows_of(report, "source_file", "reason") == damaged
+    assert rows_of(file_reports.file_preview(folder), "store_id") == [("Z",)]
+    with pytest.raises(load.BadFileError, match=damaged[0][0]):
+        load.load_landing(folder, lake, strict=True)
+    assert load.load_landing(folder, lake).files_set_aside == len(damaged)
+    assert rows_of(lake.lines(), "store_id") == [("Z",)]
+
+
+def test_a_sound_file_that_a_scan_gave_up_on_is_an_error(folder):
+    with pytest.raises(Exception, match="is sound"):
+        folder.confirm_damage(folder.source_files().where("format = 'parquet'")).count()
+
+
 def test_the_csv_parser_is_small_enough_for_the_jvm_to_compile(spark, folder, capsys):
     """HotSpot only interprets methods of over 8000 bytes, which halves the speed of a load."""
     files = materialize(folder.inspect(folder.source_files().where("format = 'csv'")))

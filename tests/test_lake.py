@@ -17,10 +17,13 @@ from salesmart.session import session_settings
 from salesmart.sources.lake import PARTITION_KEY, Lake, Partition, partition_columns
 from salesmart.sources.snapshot import Snapshot
 from salesmart.sources.tables import ParquetTable, UnfinishedWriteError
+from salesmart.sources.warehouse import Warehouse
 from tests import brute_force as exact
 from tests.builders import archived, data_files, frame, lines, received, rows_of
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+TINY_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+TOO_LONG_FOR_A_FOLDER = "S" * 300
 
 
 class Stop(Exception):
@@ -46,11 +49,6 @@ def lake(spark, tmp_path):
     return stored
 
 
-@pytest.fixture
-def no_write_is_small(monkeypatch):
-    monkeypatch.setattr("salesmart.sources.tables.SMALL_WRITE_BYTES", 0)
-
-
 @pytest.fixture(scope="module")
 def awkward_lake(spark, awkward_dir):
     return Snapshot(spark, awkward_dir).restore_lake()
@@ -67,10 +65,10 @@ def test_lines_come_back_unchanged_from_sorted_files_in_their_folders(
         assert list(rows[0]) == list(LINE_COLUMNS)
 
 
-def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, no_write_is_small):
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     hot = Lake(spark, tmp_path)
-    with session_settings(spark, UNCOALESCED):
-        hot.replace(lines(spark, *({"line_no": number} for number in range(800))))
+    with session_settings(spark, TINY_TASKS):
+        hot.replace(lines(spark, *({"line_no": number} for number in range(800))).repartition(8))
     assert max(pq.read_metadata(tmp_path / name).num_rows for name in data_files(tmp_path)) < 200
 
 
@@ -125,10 +123,10 @@ def test_a_folder_that_is_not_a_lake_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_lake_whose_load_failed_cannot_be_read_until_it_is_loaded_again(spark, lake):
-    too_long_for_a_folder = "S" * 300
+def test_a_lake_whose_first_load_failed_cannot_be_read_until_it_is_loaded_again(spark, tmp_path):
+    lake = Lake(spark, tmp_path)
     with pytest.raises(Exception, match="SSS"):
-        lake.replace(lines(spark, {"store_id": too_long_for_a_folder}))
+        lake.replace(lines(spark, {"store_id": TOO_LONG_FOR_A_FOLDER}))
     with pytest.raises(UnfinishedWriteError):
         updates.merge_late_lines(lake, received(spark, {}))
 
@@ -136,6 +134,27 @@ def test_a_lake_whose_load_failed_cannot_be_read_until_it_is_loaded_again(spark,
     assert lake.read().count() == 1
 
 
+def test_a_lake_outlives_a_replacement_that_fails_midway(spark, lake):
+    before = rows_of(lake.read())
+    with pytest.raises(Exception, match="SSS"):
+        lake.replace(lines(spark, {"bill_no": "new"}, {"store_id": TOO_LONG_FOR_A_FOLDER}))
+    assert rows_of(lake.read()) == before
+
+
+@pytest.mark.parametrize("partition_by", [[], ["store_id"]])
+def test_a_warehouse_table_outlives_a_save_that_fails_midway(spark, tmp_path, partition_by):
+    warehouse = Warehouse(spark, tmp_path / "ware house")
+    warehouse.save("sales", lines(spark, {}, {"store_id": "S 0%2"}), partition_by)
+    lost = F.raise_error("lost").cast("string")
+    with pytest.raises(Exception, match="lost"):
+        failing = lines(spark, {}).repartition(1).withColumn("bill_no", lost)
+        warehouse.save("sales", failing, partition_by)
+    assert warehouse.table("sales").count() == 2
+
+    narrower = lines(spark, {"bill_no": "new"}).select("bill_no", "store_id")
+    assert rows_of(warehouse.save("sales", narrower, partition_by)) == [("new", "S01")]
+
+
 def test_reload_reads_its_input_before_it_removes_anything(spark, lake):
     before = data_files(lake.root)
     unreadable = (
@@ -239,12 +258,10 @@ def test_compaction_merges_only_fragmented_partitions_and_changes_no_row(spark,
     assert len(rows) == 5 and rows == in_line_order(rows)
 
 
-def test_compaction_of_a_large_partition_settles_on_several_files(
-    spark, tmp_path, no_write_is_small
-):
+def test_compaction_of_a_large_partition_settles_on_several_files(spark, tmp_path):
     large = Lake(spark, tmp_path, rows_per_file=100)
-    with session_settings(spark, UNCOALESCED):
-        large.replace(lines(spark, *({"line_no": number} for number in range(399))))
+    with session_settings(spark, TINY_TASKS):
+        large.replace(lines(spark, *({"line_no": number} for number in range(399))).repartition(8))
         assert updates.compact_lake(large) == [(2024, 10, "S01")]
     assert 1 < len(data_files(tmp_path)) < 8
     assert updates.compact_lake(large) == []

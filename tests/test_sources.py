@@ -6,10 +6,10 @@ import pytest
 
 from salesmart import workspace
 from salesmart.session import run_together, session_settings
-from salesmart.sources.finance import read_finance_sheet
+from salesmart.sources.finance import read_finance_sheet, unreadable_figures
 from salesmart.sources.lake import Lake
 from salesmart.sources.masters import MasterDatabase
-from salesmart.sources.object_store import ObjectStore, arrow_uri
+from salesmart.sources.object_store import ObjectStore, task_folder
 from salesmart.sources.snapshot import Snapshot
 from tests import snapshots
 from tests.builders import archived, rows_of
@@ -28,10 +28,14 @@ def test_object_store_settings_hold_for_one_bucket(spark):
     assert found == ["store.example:9000", "made-up-key", "made-up-secret", "false", "true"]
     assert hadoop.get("fs.s3a.secret.key") is None
     assert "made-up" not in repr(store)
-    assert arrow_uri(spark, "s3a://sales/in box") == (
-        "s3://made-up-key:made-up-secret@sales/in%20box"
-        "?scheme=http&endpoint_override=store.example%3A9000"
-    )
+    folder = task_folder(spark, "s3a://sales/in box")
+    assert "made-up" not in folder.uri + repr(folder)
+    assert folder.s3_options == {
+        "access_key": "made-up-key",
+        "secret_key": "made-up-secret",
+        "endpoint_override": "store.example:9000",
+        "scheme": "http",
+    }
 
 
 def test_a_postgres_connection_is_always_read_only(spark):
@@ -53,6 +57,14 @@ def test_finance_sheet_is_read_by_header_with_months_as_text(spark, tmp_path):
     )
 
 
+def test_a_figure_that_is_not_a_number_is_reported(spark, tmp_path, caplog):
+    sheet = tmp_path / "finance.csv"
+    sheet.write_text('month,revenue_inr\n2024-01,"1,23,456.00"\n2024-02,\n2024-03,5\n')
+    read_finance_sheet(spark, sheet)
+    assert "1,23,456.00" in caplog.text
+    assert rows_of(unreadable_figures(spark, sheet)) == [("2024-01", "1,23,456.00")]
+
+
 def test_files_restored_in_many_pieces_keep_their_order(spark, tmp_path):
     positions = [step * 40_000 for step in range(-20, 20)]
     folder = snapshots.write_snapshot(

@@ -65,11 +65,27 @@ MASTERS = {
 FINANCE_SHEET = "month,revenue_inr\n2024-03,15.00\n2024-10,83.01\n2024-12,50.00\n"
 
 
+DAMAGED_PARTS = ("first", "footer", "last")
+
+
 def write_csv(folder: Path, name: str, *lines: str) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
+def write_damaged_parquet(folder: Path, part: str) -> str:
+    """A file whose footer, or first or last row group, is corrupted on purpose."""
+    path = folder / f"SALES_{part}_20241001.parquet"
+    rows = [PARQUET_ROW | {"line_no": number} for number in range(30)]
+    pq.write_table(pa.Table.from_pylist(rows), path, row_group_size=10)
+    footer, content = pq.read_metadata(path), bytearray(path.read_bytes())
+    first, last = (footer.row_group(group).column(1).data_page_offset for group in (0, 2))
+    start = {"first": first, "last": last, "footer": len(content) - 8 - footer.serialized_size}[part]
+    content[start : start + 30] = b"\xff" * 30
+    path.write_bytes(content)
+    return path.name
+
+
 def write_landing(folder: Path) -> Path:
     for name, lines in CSV_FILES.items():
         write_csv(folder, name, *lines)
