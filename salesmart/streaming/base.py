@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesmart import filesystem
-from salesmart.schema import LONG, RECEIVED_LINE_SCHEMA, struct_of
+from salesmart.schema import LONG, RECEIVED_LINE_SCHEMA, TEXT, struct_of
 from salesmart.session import session_settings
 from salesmart.sources.tables import ParquetTable
+from salesmart.streaming.memory import RunningTotals, StoreLog
 from salesmart.workspace import materialize, scratch_scope
 
 MAX_FILES_PER_BATCH = 10_000
@@ -86,3 +88,14 @@ class StreamingJob(ABC):
     def batch_log(self, name: str, schema: StructType, sort_by: Sequence[str] = ()) -> ParquetTable:
         """A table with a partition per ``batch``, which a repeated batch overwrites."""
         return self.table(name, struct_of(schema, batch=LONG), ["batch"], sort_by)
+
+    def store_log(self, name: str, schema: StructType, sort_by: Sequence[str]) -> StoreLog:
+        stored = struct_of(schema, batch=LONG, store=TEXT, generation=LONG)
+        table = self.table(name, stored, ["store", "generation"], sort_by)
+        return StoreLog(replace(table, gather=True), schema.names)
+
+    def running_totals(self, name: str, key: StructType, measures: StructType) -> RunningTotals:
+        """Totals that are stored in a folder for each value of the first column of their key."""
+        first, *others = key.names
+        table = self.table(name, struct_of(key, measures, batch=LONG), [first], others)
+        return RunningTotals(table, key.names, measures.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,8 +20,12 @@ VERDICT_SCHEMA = struct_of(source_file=TEXT, layout=TEXT, reason=TEXT, data_rows
 
 
 def watch_landing(folder: LandingFolder, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """A stream of the names of new files. A file must be whole when it gets its name."""
-    return (
+    """A stream of the names of new files. A file must be whole when it gets its name.
+
+    Spark never announces empty or hidden files. A null name at every trigger starts a batch that
+    looks for those even when nothing else has come.
+    """
+    announced = (
         folder.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         # Spark would pass over a file that kept a modification time of more than a week ago.
@@ -29,6 +33,8 @@ def watch_landing(folder: LandingFolder, max_files: int = MAX_FILES_PER_BATCH) -
         .load(folder.location)
         .select(F.substring_index("path", "/", -1).alias("source_file"))
     )
+    ticks = folder.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return announced.union(ticks.select(F.lit(None).cast(TEXT)))
 
 
 class LandingStream(StreamingJob):
@@ -43,6 +49,7 @@ class LandingStream(StreamingJob):
         self.folder = folder
         self.lake = lake
         self.verdicts = self.batch_log("files", VERDICT_SCHEMA)
+        self.swept = self.table("swept", struct_of(source_file=TEXT, batch=LONG), ["batch"])
         lake.table.create_if_absent()
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -50,12 +57,16 @@ class LandingStream(StreamingJob):
 
     def merge(self, announced: DataFrame, batch_id: int) -> None:
         self.lake.recover()
-        delivery = read_delivery(self.folder, self._new_files(announced, batch_id))
+        files = materialize(self._new_files(announced, batch_id))
+        if files.isEmpty():
+            return
+        delivery = read_delivery(self.folder, files)
         comes_first = F.struct(*name_order()) < F.struct(*name_order("loaded.source_file"))
         lines = delivery.lines()
         offered = beside_loaded(keep_first(lines), self.lake.lines_near(lines))
         apply_changes(self.lake, offered.where(is_new() | comes_first))
         self.verdicts.overwrite_partition((batch_id,), delivery.files)
+        self.swept.append(files.where(_is_unannounced()).withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         return self.lake.lines()
@@ -64,13 +75,12 @@ class LandingStream(StreamingJob):
         return self.verdicts.read().dropna(subset="reason").select("source_file", "reason", "batch")
 
     def _new_files(self, announced: DataFrame, batch_id: int) -> DataFrame:
-        """The announced files, and new empty or hidden ones, which Spark never announces.
-
-        A hidden file starts no batch either, and so waits for the next file that does.
-        """
         files = self.folder.source_files()
-        finished = self.verdicts.read().where(F.col("batch") < batch_id)
-        unannounced = files.where((F.col("size_bytes") == 0) | F.col("source_file").rlike("^[._]"))
+        finished = self.swept.read().where(F.col("batch") < batch_id)
         return files.join(announced, "source_file", "left_semi").union(
-            unannounced.join(finished, "source_file", "left_anti")
+            files.where(_is_unannounced()).join(finished, "source_file", "left_anti")
         )
+
+
+def _is_unannounced() -> Column:
+    return (F.col("size_bytes") == 0) | F.col("source_file").rlike("^[._]")

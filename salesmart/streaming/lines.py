@@ -9,52 +9,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.amounts import SALE, has_type
-from salesmart.operators.dedup import file_order, may_repeat_in
+from salesmart.maintenance.changes import late_lines
+from salesmart.operators.dedup import key_reach
 from salesmart.operators.intervals import SPAN
-from salesmart.operators.joins import absent_from, join_on
+from salesmart.operators.joins import absent_from, join_lookup
 from salesmart.pricing.lookups import list_prices
 from salesmart.schema import LINE_KEY, NUMBERED_LINE_SCHEMA, PRICE, TEXT, line_fields, struct_of
 from salesmart.streaming.base import StreamingJob
 from salesmart.workspace import materialize
 
-ALERT_COLUMNS = (
-    "source_file",
-    "source_row",
-    *LINE_KEY,
-    "business_date",
-    "product_code",
-    "unit_price",
-)
+ROW_KEY = ("source_file", "source_row")
+ALERT_COLUMNS = (*ROW_KEY, *LINE_KEY, "business_date", "product_code", "unit_price")
 ALERT_SCHEMA = struct_of(line_fields(*ALERT_COLUMNS), list_price=PRICE, direction=TEXT)
 
 
 class NewLineStream(StreamingJob):
-    """Emits each line key that is not ``loaded`` once, in the batch where it first comes."""
+    """Emits each line key that is not ``loaded`` once, in the batch where it first comes.
+
+    The row is chosen within that batch, so nothing but keys is remembered.
+    """
 
     def __init__(self, spark: SparkSession, home: str, loaded: DataFrame) -> None:
         super().__init__(spark, home)
         self.loaded = loaded
         self.emitted = self.batch_log("lines", NUMBERED_LINE_SCHEMA)
+        self.keys = self.store_log("keys", line_fields(*LINE_KEY), ["bill_no", "line_no"])
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        # dropDuplicates would keep any one of a key's rows. An aggregation keeps the first in file
-        # order, and since a batch has one timestamp, a key seen at only one time is new.
-        values = [name for name in NUMBERED_LINE_SCHEMA.names if name not in LINE_KEY]
-        first_seen = (
-            feed.withColumn("seen", F.current_timestamp())
-            .groupBy(*LINE_KEY)
-            .agg(
-                F.min_by(F.struct(*values), F.struct(*file_order())).alias("line"),
-                (F.min("seen") == F.max("seen")).alias("is_new"),
-            )
-            .where("is_new")
-            .select(*LINE_KEY, "line.*")
-        )
-        return self.in_batches(first_seen, self.emit).outputMode("update")
+        return self.in_batches(feed.select(*NUMBERED_LINE_SCHEMA.names), self.emit)
 
-    def emit(self, first_seen: DataFrame, batch_id: int) -> None:
-        new = absent_from(first_seen, self.loaded.where(may_repeat_in(first_seen)), LINE_KEY)
-        self.emitted.overwrite_partition((batch_id,), new)
+    def emit(self, lines: DataFrame, batch_id: int) -> None:
+        stores, bills = key_reach(lines)
+        loaded = self.loaded.where(F.col("store_id").isin(stores)).select(*LINE_KEY)
+        known = loaded.union(self.keys.before(batch_id, stores)).where(bills)
+        self.emitted.overwrite_partition((batch_id,), late_lines(known, lines))
+        self.keys.add(self.emitted.read_where("batch", [batch_id]), batch_id)
 
     def result(self) -> DataFrame:
         return self.emitted.read().drop("batch")
@@ -77,19 +66,28 @@ class PriceAlertStream(StreamingJob):
         super().__init__(spark, home)
         self.prices = materialize(list_prices(products, revisions).where(F.col("list_price") > 0))
         self.tolerance = tolerance
-        self.alerts = self.table("alerts", ALERT_SCHEMA)
+        self.alerts = self.batch_log("alerts", ALERT_SCHEMA)
+        self.raised = self.store_log("raised", line_fields("store_id", *ROW_KEY), ROW_KEY)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
+        return self.in_batches(feed.where(has_type(SALE)).select(*ALERT_COLUMNS), self.check)
+
+    def check(self, sales: DataFrame, batch_id: int) -> None:
+        """Prices are joined per batch, where a best seller's rows can be found and salted."""
         gap = F.col("unit_price") - F.col("list_price")
-        sales = feed.where(has_type(SALE))
-        alerts = (
-            join_on(sales, self.prices, ["product_code"], where=SPAN.cover(F.col("business_date")))
+        in_force = SPAN.cover(F.col("business_date"))
+        alerts = materialize(
+            join_lookup(sales, self.prices, ["product_code"], where=in_force)
             .where(F.abs(gap) > F.col("list_price") * self.tolerance)
             .withColumn("direction", F.when(gap < 0, "UNDER").otherwise("OVER"))
             .select(*ALERT_SCHEMA.names)
-            .dropDuplicates(["source_file", "source_row"])
+            .distinct()
         )
-        return alerts.writeStream.format("parquet").option("path", self.alerts.root)
+        file = F.col("source_file")
+        stores, *files = alerts.agg(F.collect_set("store_id"), F.min(file), F.max(file)).first()
+        raised = self.raised.before(batch_id, stores).where(file.between(*files))
+        self.alerts.overwrite_partition((batch_id,), absent_from(alerts, raised, ROW_KEY))
+        self.raised.add(self.alerts.read_where("batch", [batch_id]), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("batch")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.functions.amounts import money, or_zero, signed_amount, sum_where
+from salesmart.functions.amounts import money, signed_amount, sum_where
 from salesmart.functions.calendar import month_key, month_label
 from salesmart.maintenance.changes import beside_loaded, is_new, late_lines
 from salesmart.operators.dedup import (
@@ -14,33 +14,47 @@ from salesmart.operators.dedup import (
     file_order,
     keep_first,
     keep_latest,
+    key_reach,
     may_repeat_in,
 )
-from salesmart.operators.joins import join_lookup, narrow_to
-from salesmart.revenue.reconcile import monthly_net_revenue, reconcile
-from salesmart.schema import AMOUNT, DATE, INT, LINE_KEY, LONG, MONEY, TEXT, line_fields, struct_of
-from salesmart.sources.tables import ParquetTable
+from salesmart.operators.joins import narrow_to
+from salesmart.revenue.reconcile import reconcile
+from salesmart.schema import (
+    AMOUNT,
+    BILL_KEY,
+    DATE,
+    INT,
+    LINE_KEY,
+    LONG,
+    MONEY,
+    TEXT,
+    TOTAL,
+    line_fields,
+    struct_of,
+)
 from salesmart.streaming.base import StreamingJob
 from salesmart.workspace import materialize
 
 _VERSION_COLUMNS = (*LINE_KEY, "business_date", "source_file", "source_row", "received_at")
-LEDGER_SCHEMA = struct_of(line_fields(*_VERSION_COLUMNS), amount=AMOUNT, sign=INT)
+VERSION_SCHEMA = struct_of(line_fields(*_VERSION_COLUMNS), amount=AMOUNT)
 STORE_DAY = ("store_id", "business_date")
+# The loaded lines are entered as a batch that comes before all others.
+OPENING_BATCH = -1
 
 
 class LineLedger:
-    """Which version of each line counts, as entries that are only ever added.
-
-    A version is entered with ``sign`` 1, and again with -1 when another takes its place. A batch's
-    entries depend only on the batches before it, so posting it again gives the same entries.
-    """
+    """Every version of a line that has counted; the best of them is the one that counts now."""
 
-    def __init__(self, entries: ParquetTable, latest_wins: bool) -> None:
-        self.entries = entries
+    def __init__(self, job: StreamingJob, latest_wins: bool) -> None:
+        self.versions = job.store_log("ledger", VERSION_SCHEMA, ["bill_no", "line_no"])
         self.latest_wins = latest_wins
 
-    def post(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Enter a batch of received lines, and return its entries."""
+    def post(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Enter a batch of received lines. Posting it again gives the same results.
+
+        Returns the versions that counted before, for its bills at least, and its changes: with
+        ``sign`` 1 the versions that come in, and with -1 those that they replace.
+        """
         if self.latest_wins:
             keep = keep_latest
             wins = F.struct(*arrival_order()) > F.struct(*arrival_order("loaded."))
@@ -48,20 +62,20 @@ class LineLedger:
             keep = keep_first
             wins = F.struct(*file_order()) < F.struct(*file_order("loaded."))
         offered = lines.select(*_VERSION_COLUMNS, signed_amount().alias("amount"))
-        earlier = self.entries.read().where((F.col("batch") < batch_id) & (F.col("sign") == 1))
-        earlier = earlier.where(may_repeat_in(offered))
-        counting = keep(narrow_to(earlier.select(*offered.columns), offered, LINE_KEY))
+        stores, bills = key_reach(offered)
+        earlier = self.versions.before(batch_id, stores).where(bills)
+        counted = materialize(keep(narrow_to(earlier, offered, BILL_KEY)))
 
         comes_in = F.struct(*offered.columns, F.lit(1).alias("sign"))
         goes_out = F.col("loaded").withField("sign", F.lit(-1))
-        entries = (
-            beside_loaded(keep(offered), counting)
+        changes = materialize(
+            beside_loaded(keep(offered), counted)
             .where(is_new() | wins)
             .select(F.inline(F.array(comes_in, goes_out)))
             .dropna(subset="sign")
         )
-        self.entries.overwrite_partition((batch_id,), entries)
-        return self.entries.read_partitions([(batch_id,)])
+        self.versions.add(changes.where("sign = 1"), batch_id)
+        return counted, changes
 
 
 class DailyRevenueStream(StreamingJob):
@@ -69,48 +83,43 @@ class DailyRevenueStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
-        self.ledger = LineLedger(self.batch_log("ledger", LEDGER_SCHEMA), latest_wins=True)
-        schema = struct_of(
-            store_id=TEXT,
-            business_date=DATE,
-            lines=LONG,
-            bills=LONG,
-            net_revenue=MONEY,
-            month_key=INT,
+        self.ledger = LineLedger(self, latest_wins=True)
+        self.days = self.running_totals(
+            "daily_store_revenue",
+            struct_of(month_key=INT, store_id=TEXT, business_date=DATE),
+            struct_of(lines=LONG, bills=LONG, net_revenue=TOTAL),
         )
-        self.days = self.table("daily_store_revenue", schema, ["month_key"], STORE_DAY)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return self.in_batches(feed, self.update)
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        """Total the store-days that the batch touches afresh, and upsert them."""
-        self.days.recover()
-        touched = materialize(self.ledger.post(lines, batch_id).select(*STORE_DAY).distinct())
-        recent = F.col("business_date") >= touched.agg(F.min("business_date")).scalar()
-        totals = (
-            join_lookup(self.ledger.entries.read().where(recent), touched, STORE_DAY, "left_semi")
+        """Add the batch's changes. A bill counts for a day while it has any line on that day."""
+        counted, changes = self.ledger.post(lines, batch_id)
+        before, gained = F.count_if(F.isnull("sign")), F.sum("sign")
+        per_bill = (
+            changes.unionByName(counted, allowMissingColumns=True)
             .groupBy(*STORE_DAY, "bill_no")
-            .agg(F.sum("sign").alias("lines"), F.sum(F.col("amount") * F.col("sign")).alias("net"))
-            .where(F.col("lines") > 0)
-            .groupBy(*STORE_DAY)
             .agg(
-                F.sum("lines").alias("lines"),
-                F.count("bill_no").alias("bills"),
-                money(or_zero(F.sum("net"))).alias("net_revenue"),
+                gained.alias("lines"),
+                (_one_if(before + gained > 0) - _one_if(before > 0)).alias("bills"),
+                F.sum(F.col("amount") * F.col("sign")).alias("net_revenue"),
             )
+            .dropna(subset="lines")
+            .withColumn("bills", F.when(F.isnotnull("bill_no"), F.col("bills")))
         )
-        outgoing, incoming = (
-            rows.withColumn("month_key", month_key()) for rows in (touched, materialize(totals))
-        )
-        self.days.exchange(outgoing, incoming, STORE_DAY)
+        self.days.add(per_bill.withColumn("month_key", month_key()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.read().drop("month_key")
+        days = self.days.read().where("lines > 0").drop("month_key")
+        return days.withColumn("net_revenue", money("net_revenue"))
 
 
 class ReconciliationStream(StreamingJob):
-    """The monthly reconciliation of the ``loaded`` lines together with the late ones so far."""
+    """The monthly reconciliation of the ``loaded`` lines together with the late ones so far.
+
+    The loaded lines are totalled at the first start only, so they must not change.
+    """
 
     def __init__(
         self, spark: SparkSession, home: str, loaded: DataFrame, finance: DataFrame
@@ -118,8 +127,12 @@ class ReconciliationStream(StreamingJob):
         super().__init__(spark, home)
         self.loaded = loaded
         self.finance = finance
-        self.loaded_revenue = materialize(monthly_net_revenue(loaded))
-        self.ledger = LineLedger(self.batch_log("ledger", LEDGER_SCHEMA), latest_wins=False)
+        self.ledger = LineLedger(self, latest_wins=False)
+        self.months = self.running_totals(
+            "months",
+            struct_of(year=INT, month=TEXT),
+            struct_of(net_revenue=TOTAL, priced_lines=LONG, late_lines=LONG),
+        )
         schema = struct_of(
             month=TEXT,
             finance_revenue=MONEY,
@@ -129,6 +142,10 @@ class ReconciliationStream(StreamingJob):
             late_lines=LONG,
         )
         self.report = self.table("reconciliation", schema)
+        self.months.table.recover()
+        if self.months.read().isEmpty():
+            opening = loaded.withColumns({"amount": signed_amount(), "sign": F.lit(1)})
+            self.months.add(_by_month(opening).withColumn("late_lines", F.lit(0)), OPENING_BATCH)
         self.write_report()
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -136,21 +153,32 @@ class ReconciliationStream(StreamingJob):
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         late = late_lines(self.loaded.where(may_repeat_in(lines)), lines)
-        self.ledger.post(materialize(late), batch_id)
+        _, changes = self.ledger.post(materialize(late), batch_id)
+        self.months.add(_by_month(changes), batch_id)
         self.write_report()
 
     def write_report(self) -> None:
-        sign, amount = F.col("sign"), F.col("amount")
         # Amounts that were all taken back leave no revenue, rather than a revenue of zero.
-        late_revenue = F.when(sum_where(amount.isNotNull(), sign) > 0, F.sum(amount * sign))
-        late = self.ledger.entries.read().groupBy(month_label().alias("month"))
-        monthly = (
-            late.agg(late_revenue.alias("net_revenue"), F.sum(sign).alias("late_lines"))
-            .unionByName(self.loaded_revenue, allowMissingColumns=True)
-            .groupBy("month")
-            .agg(F.sum("net_revenue").alias("net_revenue"), F.sum("late_lines").alias("late_lines"))
-        )
+        revenue = F.when(F.col("priced_lines") > 0, F.col("net_revenue")).alias("net_revenue")
+        monthly = self.months.read().select("month", revenue, "late_lines")
         self.report.replace(reconcile(monthly, self.finance).fillna({"late_lines": 0}))
 
     def result(self) -> DataFrame:
         return self.report.read()
+
+
+def _one_if(condition: Column) -> Column:
+    return condition.cast("int")
+
+
+def _by_month(changes: DataFrame) -> DataFrame:
+    sign, amount = F.col("sign"), F.col("amount")
+    return (
+        changes.groupBy(F.trunc("business_date", "month").alias("business_date"))
+        .agg(
+            F.sum(amount * sign).alias("net_revenue"),
+            sum_where(amount.isNotNull(), sign).alias("priced_lines"),
+            F.sum(sign).alias("late_lines"),
+        )
+        .withColumns({"year": F.year("business_date"), "month": month_label()})
+    )

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.functions.calendar import month_key
+from salesmart.functions.calendar import month_key, till_time
 from salesmart.operators.joins import join_lookup
 from salesmart.schema import INT, LONG, TEXT, TILL_TIME, struct_of
 from salesmart.streaming.base import StreamingJob
@@ -39,7 +39,7 @@ class TradingSessionStream(StreamingJob):
     ) -> None:
         super().__init__(spark, home)
         self.gap = gap
-        self.events = self.batch_log("events", EVENT_SCHEMA)
+        self.events = self.store_log("events", EVENT_SCHEMA, ["ts"])
         self.sessions = self.table("sessions", SESSION_SCHEMA, ["month_key"], SESSION_KEY)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -48,12 +48,12 @@ class TradingSessionStream(StreamingJob):
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Replace the sessions that the batch reaches, and count their lines afresh."""
         self.sessions.recover()
-        self.events.overwrite_partition((batch_id,), events)
+        self.events.add(events, batch_id)
         spans = materialize(self._regroup(events))
         outgoing = spans.where(~F.col("is_new")).select(
             "store_id", F.col("first").alias("session_start")
         )
-        incoming = materialize(self._count(spans.select(*_SESSION).distinct()))
+        incoming = materialize(self._count(spans.select(*_SESSION).distinct(), batch_id))
         month = month_key(F.col("session_start").cast("date"))
         placed = [rows.withColumn("month_key", month) for rows in (outgoing, incoming)]
         self.sessions.exchange(*placed, SESSION_KEY)
@@ -71,7 +71,7 @@ class TradingSessionStream(StreamingJob):
         new = events.groupBy("store_id", slot).agg(
             F.min("ts").alias("first"), F.max("ts").alias("last")
         )
-        stored = self.sessions.read().select(*_SESSION, F.lit(False))
+        stored = self._sessions_near(events).select(*_SESSION, F.lit(False))
         timeline = Window.partitionBy("store_id").orderBy("first", "is_new")
         reach = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + self.gap
         session = Window.partitionBy("store_id", "session_no")
@@ -90,21 +90,42 @@ class TradingSessionStream(StreamingJob):
             .where("reached")
         )
 
-    def _count(self, sessions: DataFrame) -> DataFrame:
-        days = F.sequence(F.col("session_start").cast("date"), F.col("session_end").cast("date"))
-        inside = F.col("ts").between(F.col("session_start"), F.col("session_end"))
-        # The bound lets the scan skip the files of older batches by their statistics.
-        recent = F.col("ts") >= sessions.agg(F.min("session_start")).scalar()
-        events = self.events.read().where(recent).withColumn("day", F.col("ts").cast("date"))
+    def _sessions_near(self, events: DataFrame) -> DataFrame:
+        """The stored sessions on the days, of the stores, that ``events`` are within a gap of."""
+        early, late = F.col("ts") - self.gap, F.col("ts") + self.gap
+        reach = events.agg(F.collect_set("store_id"), F.min(early), F.max(late))
+        stores, first, last = reach.first()
+        # These bounds let the scan skip the files and row groups of other times and stores.
+        in_reach = self.sessions.read().where(
+            F.col("store_id").isin(stores)
+            & (F.col("session_end") >= till_time(first))
+            & (F.col("session_start") <= till_time(last))
+        )
+        reached = events.select("store_id", _days(early, late)).distinct()
+        by_day = in_reach.select(*_SESSION, _days(F.col("session_start"), F.col("session_end")))
+        return by_day.join(reached, ["store_id", "day"], "left_semi").drop("day").distinct()
+
+    def _count(self, sessions: DataFrame, batch_id: int) -> DataFrame:
+        start, end = F.col("session_start"), F.col("session_end")
+        stores, *span = sessions.agg(F.collect_set("store_id"), F.min(start), F.max(end)).first()
+        events = (
+            self.events.before(batch_id + 1, stores)
+            .where(F.col("ts").between(*map(till_time, span)))
+            .withColumn("day", F.col("ts").cast("date"))
+        )
         return (
             join_lookup(
                 events,
-                sessions.withColumn("day", F.explode(days)),
+                sessions.select("*", _days(start, end)),
                 ["store_id", "day"],
-                where=inside,
+                where=F.col("ts").between(start, end),
             )
             .select(*_SESSION, "bill_no", "line_no")
             .distinct()
             .groupBy(*_SESSION)
             .agg(F.count_distinct("bill_no").alias("bills"), F.count("*").alias("lines"))
         )
+
+
+def _days(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("day")

@@ -15,8 +15,8 @@ from salesmart.streaming.queries import stream_dedup_lines
 from salesmart.streaming.revenue import DailyRevenueStream, ReconciliationStream
 from salesmart.streaming.sessions import TradingSessionStream
 from tests import brute_force as exact
-from tests.builders import archived, lines, received, rows_of, table
-from tests.worked_example import HEADER, MASTERS, write_csv
+from tests.builders import archived, data_files, lines, received, rows_of, table
+from tests.worked_example import HEADER, MASTERS, write_csv, write_damaged_parquet
 
 
 def catch_up_with_a_crash(job, feed) -> None:
@@ -149,3 +149,35 @@ def test_an_original_file_displaces_its_resend_even_in_another_partition(spark,
 
     assert rows_of(job.result(), "business_date", "qty") == [("2024-10-31", "2.000")]
     assert rows_of(job.quarantined()) == [("SALES_S01_20241102.csv", "empty_file", 0)]
+
+
+def test_a_lone_hidden_file_is_loaded_and_a_damaged_one_does_not_stop_the_stream(spark, tmp_path):
+    inbox = tmp_path / "landing"
+    write_csv(inbox, "SALES_S01_20240101.csv", HEADER, "B1,1,P1,1,10,SALE,")
+    damaged = write_damaged_parquet(inbox, "last")
+    folder = LandingFolder(spark, inbox)
+    job = LandingStream(folder, Lake(spark, tmp_path / "lake"), tmp_path / "home")
+    job.catch_up(watch_landing(folder))
+
+    write_csv(inbox, "_S02_20240101.csv", HEADER, "B1,1,P1,1,10,SALE,")
+    catch_up_with_a_crash(job, watch_landing(folder))
+
+    assert rows_of(job.result(), "store_id") == [("S01",), ("S02",)]
+    assert rows_of(job.quarantined()) == [(damaged, "unreadable_file", 0)]
+
+
+@pytest.mark.parametrize("job_type", [DailyRevenueStream, TradingSessionStream])
+def test_history_is_compacted_and_a_batch_opens_only_its_own_part(
+    spark, tmp_path, monkeypatch, job_type
+):
+    monkeypatch.setattr("salesmart.streaming.memory.BATCHES_PER_GENERATION", 2)
+    job = job_type(spark, tmp_path)
+    for batch in range(2):
+        sent = [{"store_id": store, "line_no": batch} for store in ("S01", "S02")]
+        job.update(received(spark, *sent), batch)
+    (other_stores,) = (name for name in data_files(tmp_path) if "store=S02" in name)
+    Path(tmp_path, other_stores).write_bytes(b"corrupted for the test")
+
+    job.update(received(spark, {"line_no": 9}), 2)
+
+    assert rows_of(job.result(), "store_id", "bills", "lines") == [("S01", 1, 3), ("S02", 1, 2)]
