@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.models import categories, forecasts, segments
-from salesmart.models.suspects import score_bills
+from salesmart.models.suspects import findings_by_score, score_bills
 from salesmart.sources.snapshot import Snapshot
 from salesmart.sources.warehouse import Warehouse
 from salesmart.workspace import materialize, scratch_folder
@@ -46,6 +46,12 @@ def infer_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_suspect_bills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bill scored by how unusual its returns, voids, discounts and off-list prices are."""
+    """Every bill scored by the money in its returns, voids, discounts and off-list prices."""
     tables = Snapshot(spark, data_dir).tables("lake_lines", "products", "price_revisions")
     return score_bills(*tables)
+
+
+def suspect_score_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each band of the suspect score, how many bills it has and what auditors found in them."""
+    audits = Snapshot(spark, data_dir).table("bill_audits")
+    return findings_by_score(flag_suspect_bills(spark, data_dir), audits)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from salesmart.schema import BILL_KEY, DOUBLE, INT, LONG, struct_of
 from salesmart.session import local_frame
 from salesmart.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CENTRE_SCHEMA = struct_of(segment=INT, category_id=LONG, share=DOUBLE)
 MAX_ITERATIONS = 60
 
@@ -112,6 +115,8 @@ def refill_centres(distinct: DataFrame, centres: list, count: int) -> list:
         elif sizes == [bills for _, bills, _ in found]:
             break
         sizes = [bills for _, bills, _ in found]
+    else:
+        log.warning("bills were still changing segment after %d iterations", MAX_ITERATIONS)
     return centres
 
 

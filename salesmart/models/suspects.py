@@ -1,12 +1,14 @@
-"""Scoring bills for till fraud and keying errors, by how rare their irregularities are.
+"""Scoring bills for till fraud and keying errors, by the money that they put at stake.
 
-There are no labelled frauds to learn from. Each signal is therefore compared among bills of similar
-length, per line. Its rarity is 2 if one such bill in a hundred has as much, 3 if one in a thousand.
+Each signal is an amount of rupees, and its score is that amount in orders of magnitude: 1 if it is
+ten times what the bill could be expected to have, 2 if a hundred times. A bill's expectation is a
+fixed share of its own sales and of a typical line. So a verdict rests on the size of the amount,
+and not on how many other bills there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import (
@@ -17,6 +19,7 @@ from salesmart.functions.amounts import (
     has_type,
     money,
     net_amount,
+    or_zero,
     sum_where,
 )
 from salesmart.operators.intervals import join_in_force
@@ -25,20 +28,30 @@ from salesmart.schema import BILL_KEY
 from salesmart.workspace import materialize
 
 VOID = "VOID"
-# Amounts are compared in steps of about 9%, which leaves a signal some hundreds of levels at most.
-LEVELS_PER_DOUBLING = 8
-# Bills are compared in classes of 1, 2 to 3, 4 to 7 lines and so on; the last is 2^4 or more.
-LONGEST_CLASS = 4
-# A signal is named as a reason if at most one bill in 10^1.5, about 30, has as much of it.
-REASON_RARITY = 1.5
-# A signal this rare makes a suspect on its own; it takes a thousand similar bills to tell.
-DAMNING_RARITY = 3.0
+CLEAN, FAULTS = "CLEAN", ("FRAUD", "MISKEYED")
+
+# The share of a bill's trade that is unremarkable for each signal. Customers return things and
+# tills give discounts every day; a price that is wrong by a digit is never right.
+USUAL_SHARES = {
+    "refunded": 0.1,
+    "voided": 0.05,
+    "discounted": 0.02,
+    "undercharged": 0.005,
+    "overcharged": 0.005,
+    "refunded_above_list": 0.005,
+}
+# Billing this many times the list price, or that part of it, is a slip of a digit or worse.
+MISKEY_FACTOR = 8
+# No audit is worth less than this many rupees.
+LEAST_STAKE = 10
+REASON_SCORE = 1.0
+SUSPECT_SCORE = 1.5
+SCORE_BAND = 0.25
 
 
 def signals() -> dict[str, Column]:
     """Aggregates over a bill's lines: the rupees at stake in each kind of irregularity."""
-    size = F.abs(billed_amount())
-    above_list = F.abs("qty") * (F.col("unit_price") - F.col("list_price"))
+    size, above_list = F.abs(billed_amount()), _above_list()
     return {
         "refunded": sum_where(has_type(RETURN), size),
         "voided": sum_where(has_type(VOID), size),
@@ -50,13 +63,19 @@ def signals() -> dict[str, Column]:
 
 
 def score_bills(
-    lines: DataFrame, products: DataFrame, revisions: DataFrame, suspect_score: float = 4.0
+    lines: DataFrame,
+    products: DataFrame,
+    revisions: DataFrame,
+    suspect_score: float = SUSPECT_SCORE,
 ) -> DataFrame:
-    """Every bill with its signals, its ``score`` (the sum of their rarities) and its ``reasons``.
+    """Every bill with its signals, its ``score`` for all of them together, and its ``reasons``.
 
-    A bill is a ``suspect`` from ``suspect_score`` on, or for a single very rare signal.
+    ``miskeyed`` is the money in prices that are off by ``MISKEY_FACTOR``. A bill is a ``suspect``
+    from ``suspect_score`` on, and a miskeyed one scores that much however large it is.
     """
-    names = list(signals())
+    price, listed = F.abs("unit_price"), F.col("list_price")
+    far_off = F.greatest(price, listed) >= MISKEY_FACTOR * F.least(price, listed)
+    is_miskeyed = has_type(SALE, RETURN) & (price > 0) & (listed > 0) & far_off
     billed = lines.dropna(subset="bill_no").drop("ts", "source_file")
     bills = materialize(
         join_in_force(billed, list_prices(products, revisions), "product_code", how="left")
@@ -65,43 +84,55 @@ def score_bills(
             F.min("business_date").alias("business_date"),
             F.count("*").alias("lines"),
             money(F.sum(net_amount())).alias("net_amount"),
+            money(sum_where(has_type(SALE), F.abs("qty") * F.least(price, listed))).alias("sold"),
             *(money(amount).alias(name) for name, amount in signals().items()),
+            money(sum_where(is_miskeyed, F.abs(_above_list()))).alias("miskeyed"),
         )
     )
-    rated = bills.withColumn("_rarities", _rarity_table(bills, names).scalar())
-    rarities = {name: F.col("_rarities")[_length_class()][name][_level(name)] for name in names}
-    score = F.round(sum(rarities.values()), 6)
-    rarest = F.greatest(*rarities.values())
-    reasons = [F.when(rarity >= REASON_RARITY, name) for name, rarity in rarities.items()]
-    return rated.select(
-        *bills.columns,
+    # A geometric mean, which a few huge bills hardly move.
+    per_line = F.col("sold").cast("double") / F.col("lines")
+    typical_line = bills.agg(F.round(F.exp(F.avg(F.log(per_line))), 2)).scalar()
+    trade = F.greatest(F.col("sold").cast("double") + or_zero(typical_line), F.lit(LEAST_STAKE))
+
+    excess = {
+        name: F.when(F.col(name) >= LEAST_STAKE, F.col(name) / (share * trade)).otherwise(0)
+        for name, share in USUAL_SHARES.items()
+    }
+    for_miskeying = F.when(F.col("miskeyed") >= LEAST_STAKE, suspect_score)
+    score = F.greatest(F.round(F.log10(1 + sum(excess.values())), 6), for_miskeying)
+    reasons = [F.when(times >= 10**REASON_SCORE, name) for name, times in excess.items()]
+    named = F.nullif(F.concat_ws(",", *reasons), F.lit(""))
+    return bills.select(
+        "*",
         score.alias("score"),
-        ((score >= suspect_score) | (rarest >= DAMNING_RARITY)).alias("suspect"),
-        F.concat_ws(",", *reasons).alias("reasons"),
+        (score >= suspect_score).alias("suspect"),
+        F.coalesce(named, F.when(for_miskeying > 0, "miskeyed"), F.lit("")).alias("reasons"),
     )
 
 
-def _length_class() -> Column:
-    return F.least(F.floor(F.log2("lines")), F.lit(LONGEST_CLASS))
-
+def findings_by_score(scored: DataFrame, audits: DataFrame) -> DataFrame:
+    """Per band of the score: its ``bills``, how many were ``audited``, and how many ``faulty``.
 
-def _level(amount: str) -> Column:
-    return F.ceil(F.log2(F.col(amount).cast("double") / F.col("lines") + 1) * LEVELS_PER_DOUBLING)
+    A bill is faulty if most of its audits that came to a finding say so.
+    """
+    finding = F.upper(F.trim("finding"))
+    verdicts = (
+        audits.distinct()
+        .where(finding.isin(CLEAN, *FAULTS))
+        .groupBy(*BILL_KEY)
+        .agg((F.avg(finding.isin(*FAULTS).cast("int")) > 0.5).alias("faulty"))
+    )
+    return (
+        scored.join(verdicts, list(BILL_KEY), "left")
+        .groupBy((F.floor(F.col("score") / SCORE_BAND) * SCORE_BAND).alias("score_from"))
+        .agg(
+            F.count("*").alias("bills"),
+            F.count("faulty").alias("audited"),
+            F.count_if("faulty").alias("faulty"),
+        )
+        .orderBy("score_from")
+    )
 
 
-def _rarity_table(bills: DataFrame, names: list[str]) -> DataFrame:
-    """One value of bounded size: nested maps from length class, signal and level to rarity."""
-    keys = ["length_class", "signal", "level"]
-    levels = (
-        bills.unpivot("lines", names, "signal", "amount")
-        .withColumns({"length_class": _length_class(), "level": _level("amount")})
-        .groupBy(*keys)
-        .count()
-    )
-    peers = Window.partitionBy("length_class", "signal")
-    at_least = F.sum("count").over(peers.orderBy(F.desc("level")))
-    table = levels.withColumn("value", F.log10(F.sum("count").over(peers) / at_least))
-    while keys:
-        entries = F.collect_list(F.struct(keys.pop(), "value"))
-        table = table.groupBy(*keys).agg(F.map_from_entries(entries).alias("value"))
-    return table
+def _above_list() -> Column:
+    return F.abs("qty") * (F.col("unit_price") - F.col("list_price"))

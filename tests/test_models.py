@@ -14,7 +14,7 @@ from salesmart.models.suspects import score_bills
 from salesmart.schema import QUANTITY
 from salesmart.sources.snapshot import Snapshot
 from tests import brute_force as exact
-from tests.builders import archived, frame, lines, rows_of, table
+from tests.builders import archived, frame, lines, many_lines, rows_of, table
 
 BACKTESTS = [forecasts.store_revenue_backtest, forecasts.product_demand_backtest]
 
@@ -226,3 +226,34 @@ def test_planted_frauds_rank_among_the_most_suspect_bills(spark, medium_dir):
     assert verdicts["pocketed"] == (True, "voided")
     assert verdicts["honest"] == (False, "")
     assert sum(row.suspect for row in scored) < 0.02 * len(scored)
+
+
+@pytest.mark.parametrize("others", [50, 500, 50_000])
+def test_a_miskeyed_price_is_suspect_and_a_paisa_is_not_among_any_number_of_bills(spark, others):
+    products = table(spark, "products", (1, "P1", 1, "2020-01-01", "9999-12-31"))
+    revisions = table(spark, "price_revisions", (1, "10", "2020-01-01", "9999-12-31"))
+    planted = lines(
+        spark,
+        {"bill_no": "hundredfold", "unit_price": "1000"},
+        {"bill_no": "paisa", "unit_price": "10.01"},
+        {"bill_no": "buried", "unit_price": "1000"},
+        {"bill_no": "buried", "qty": "100000"},
+    )
+    clean = many_lines(spark, others, bill_no="id")
+
+    suspects = score_bills(clean.union(planted), products, revisions).where("suspect")
+
+    assert rows_of(suspects, "bill_no", "reasons") == [
+        ("buried", "miskeyed"),
+        ("hundredfold", "overcharged"),
+    ]
+
+
+def test_auditors_find_more_faults_in_bills_with_high_scores(spark, medium_dir):
+    bands = queries.suspect_score_yield(spark, medium_dir).collect()
+
+    def fault_rate(chosen):
+        return sum(band.faulty for band in chosen) / sum(band.audited for band in chosen)
+
+    high, low = ([band for band in bands if (band.score_from >= 1) == side] for side in (1, 0))
+    assert fault_rate(high) > 3 * fault_rate(low)
