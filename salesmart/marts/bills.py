@@ -33,17 +33,17 @@ BLOCK_LINES = 4096
 
 def bill_totals(lines: DataFrame) -> DataFrame:
     """One row per bill, with its date, first time, counts and amounts."""
-    bills = lines.dropna(subset="bill_no").groupBy(*BILL_KEY)
-    totals = bills.agg(
-        F.min("business_date").alias("business_date"),
-        F.min("ts").alias("first_ts"),
-        F.count("*").alias("lines"),
-        *totals_by_type("net_amount"),
+    return (
+        lines.dropna(subset="bill_no")
+        .groupBy(*BILL_KEY)
+        .agg(
+            F.min("business_date").alias("business_date"),
+            F.min("ts").alias("first_ts"),
+            F.count("*").alias("lines"),
+            F.count_distinct("product_code").alias("products"),
+            *totals_by_type("net_amount"),
+        )
     )
-    # Counted together with the rest, distinct products would drag every sum through their shuffle.
-    products = bills.agg(F.count_distinct("product_code").alias("products"))
-    counts = [*BILL_KEY, "business_date", "first_ts", "lines", "products"]
-    return totals.join(products, list(BILL_KEY)).select(*counts, *totals.drop(*counts).columns)
 
 
 def monthly_bills(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.calendar import Period
 from salesmart.pricing import effects, history, lookups, price_lists
+from salesmart.pricing.price_index import chained_price_index
+from salesmart.sources.masters import Masters
 from salesmart.sources.snapshot import Snapshot
 from salesmart.sources.warehouse import Warehouse
 from salesmart.workspace import scratch_folder
@@ -25,12 +27,20 @@ def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_list_on_date(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
+def price_list_on_date(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, masters: Masters | None = None
+) -> DataFrame:
     """The products and prices valid on one day, out of the master database."""
-    masters = Snapshot(spark, data_dir).restore_masters(*PRICE_MASTERS, "product_categories")
+    tables = (*PRICE_MASTERS, "product_categories")
+    masters = Snapshot(spark, data_dir).restore_masters(*tables, live=masters)
     return price_lists.price_list_on(masters, day)
 
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's billed prices month by month, apart from changes in what is bought."""
+    return chained_price_index(*Snapshot(spark, data_dir).tables("lake_lines", "products"))
+
+
 def price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions and revisions flattened into one effective-dated price list per product code."""
     return price_lists.price_timeline(*Snapshot(spark, data_dir).tables(*PRICE_MASTERS))

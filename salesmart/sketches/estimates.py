@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import month_label
 from salesmart.marts.bills import monthly_bills
+from salesmart.operators.joins import join_lookup
 from salesmart.schema import BILL_KEY
+from salesmart.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%, in 16 KB at most.
 HLL_REGISTER_BITS = 14
@@ -46,16 +48,24 @@ def distinct_counts(summaries: DataFrame) -> DataFrame:
 
 
 def bill_value_quantiles(lines: DataFrame) -> DataFrame:
-    """The median and upper quantiles of bill value per month and store, and per month overall."""
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        monthly_bills(lines)
-        .groupingSets([["month", "store_id"], ["month"]], "month", "store_id")
-        .agg(
-            F.count("*").alias("bills"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+    """The median and upper quantiles of bill value per month and store, and per month overall.
+
+    The sketch works in doubles, so each estimate is traced back to the exact value of its bill.
+    """
+    group, rough = ["month", "store_id"], F.col("value").cast("double")
+    own_and_all = F.explode(F.array("store_id", F.lit(None)))
+    bills = materialize(monthly_bills(lines).select(*group, "value"))
+    bills = bills.withColumn("store_id", own_and_all)
+    estimates = bills.groupBy(*group).agg(
+        F.count("*").alias("bills"),
+        F.percentile_approx(rough, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
     )
+    exact = [
+        F.min(F.when(rough == F.col("estimates")[index], F.col("value"))).alias(name)
+        for index, name in enumerate(QUANTILES)
+    ]
+    traced = join_lookup(bills, materialize(estimates), group, nulls_equal=True)
+    return traced.groupBy(*group, "bills").agg(*exact)
 
 
 def heavy_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.session import run_together
+from salesmart.sources.masters import Masters
 from salesmart.sources.snapshot import Snapshot
 from salesmart.sources.warehouse import Warehouse
-from salesmart.star import tables
+from salesmart.star import repair, tables
 from salesmart.workspace import scratch_folder
 
 
-def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, data_dir: str, masters: Masters | None = None
+) -> DataFrame:
     """Build the five tables from the lake and the master database, and count each."""
     snapshot = Snapshot(spark, data_dir)
-    restore_masters = partial(snapshot.restore_masters, *tables.DIMENSION_SOURCES.values())
+    sources = tables.DIMENSION_SOURCES.values()
+    restore_masters = partial(snapshot.restore_masters, *sources, live=masters)
     lake, masters = run_together(spark, [snapshot.restore_lake, restore_masters])
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     return tables.build_star_schema(warehouse, lake.lines(), masters).row_counts
@@ -48,6 +52,13 @@ def refresh_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored product dimension without gaps or overlaps, with each row's number of lines."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    products, lines = Snapshot(spark, data_dir).tables("products", "lake_lines")
+    return repair.save_repaired_products(warehouse, products, lines)
+
+
 def warehouse_with_facts(snapshot: Snapshot) -> Warehouse:
     """A scratch warehouse that holds the facts and calendar of the snapshot's loaded lines."""
     warehouse = Warehouse(snapshot.spark, scratch_folder(snapshot.spark, "warehouse"))

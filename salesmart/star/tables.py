@@ -15,8 +15,8 @@ from salesmart.functions.calendar import Period, date_key, month_key
 from salesmart.maintenance.changes import late_lines
 from salesmart.pricing.lookups import with_version
 from salesmart.quality.masters import overlapping_versions
-from salesmart.schema import LINE_COLUMNS
-from salesmart.session import run_together
+from salesmart.schema import LINE_COLUMNS, line_fields
+from salesmart.session import local_frame, run_together
 from salesmart.sources.masters import Masters
 from salesmart.sources.warehouse import Warehouse
 from salesmart.workspace import materialize
@@ -76,17 +76,23 @@ def calendar_rows(facts: DataFrame) -> DataFrame:
     )
 
 
-def save_facts(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
-    """Replace the fact table, which is stored by month, and its calendar."""
-    run_together(
-        warehouse.spark,
-        [
-            partial(
-                warehouse.save, FACT_SALES, fact_rows(lines, products), ["month_key"], ["date_key"]
-            ),
-            partial(warehouse.save, DIM_DATE, calendar_rows(lines)),
-        ],
-    )
+def save_fact_table(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
+    """Replace the fact table, which is stored by month."""
+    warehouse.save(FACT_SALES, fact_rows(lines, products), ["month_key"], ["date_key"])
+
+
+def save_facts(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> int:
+    """Replace the fact table and its calendar, and return the number of ``lines``."""
+
+    def save_calendar() -> int:
+        day = F.col("business_date")
+        *span, count = lines.agg(F.min(day), F.max(day), F.count("*")).first()
+        ends = local_frame(warehouse.spark, zip(span), line_fields("business_date"))
+        warehouse.save(DIM_DATE, calendar_rows(ends))
+        return count
+
+    save_table = partial(save_fact_table, warehouse, lines, products)
+    return run_together(warehouse.spark, [save_calendar, save_table])[0]
 
 
 def build_star_schema(warehouse: Warehouse, lines: DataFrame, masters: Masters) -> StarBuild:
@@ -99,14 +105,15 @@ def build_star_schema(warehouse: Warehouse, lines: DataFrame, masters: Masters)
         ],
     )
     products = warehouse.table(DIM_PRODUCT)
-    save_facts(warehouse, lines, products)
-
     overlaps = overlapping_versions(products)
+    line_count, overlap_count = run_together(
+        warehouse.spark, [partial(save_facts, warehouse, lines, products), overlaps.count]
+    )
     checks = [
         partial(_check_dimension_keys, warehouse),
-        partial(_check_fact_grain, warehouse, lines),
+        partial(_check_fact_grain, warehouse, line_count),
     ]
-    overlap_count, *_ = run_together(warehouse.spark, [overlaps.count, *checks])
+    run_together(warehouse.spark, checks)
     if overlap_count:
         log.warning(
             "product versions overlap in %d spans; facts there have no product_sk", overlap_count
@@ -157,7 +164,7 @@ def _check_dimension_keys(warehouse: Warehouse) -> None:
         raise StarSchemaError(f"{repeated.table} has the key {repeated.key} more than once")
 
 
-def _check_fact_grain(warehouse: Warehouse, lines: DataFrame) -> None:
-    facts, expected = warehouse.table(FACT_SALES).count(), lines.count()
+def _check_fact_grain(warehouse: Warehouse, expected: int) -> None:
+    facts = warehouse.table(FACT_SALES).count()
     if facts != expected:
         raise StarSchemaError(f"{FACT_SALES} has {facts} rows for {expected} lines")
