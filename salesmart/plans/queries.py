@@ -9,22 +9,30 @@ from salesmart.revenue.queries import DEFAULT_PERIOD, DEFAULT_PRICE_PERIODS
 from salesmart.schema import MASTER_SCHEMAS
 from salesmart.session import run_together
 from salesmart.sources.lake import Lake
+from salesmart.sources.masters import Masters
+from salesmart.sources.object_store import ObjectStore
 from salesmart.sources.snapshot import Snapshot
 from salesmart.sources.warehouse import Warehouse
 from salesmart.workspace import scratch_folder
 
 
-def run_warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_warehouse_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    masters: Masters | None = None,
+    lake_uri: str | None = None,
+    object_store: ObjectStore | None = None,
+) -> DataFrame:
     """Run every stage, with a stop and a restart after the star schema, and sum up the outputs."""
     snapshot = Snapshot(spark, data_dir)
-    restore_masters = partial(snapshot.restore_masters, *MASTER_SCHEMAS)
+    restore_masters = partial(snapshot.restore_masters, *MASTER_SCHEMAS, live=masters)
     landing, masters, finance_sheet = run_together(
         spark, [snapshot.restore_landing, restore_masters, snapshot.restore_finance_sheet]
     )
     run = WarehouseRun(
         name="rehearsal",
         landing=landing,
-        lake=Lake(spark, scratch_folder(spark, "lake")),
+        lake=Lake(spark, lake_uri or scratch_folder(spark, "lake"), object_store),
         warehouse=Warehouse(spark, scratch_folder(spark, "warehouse")),
         masters=masters,
         finance_sheet=finance_sheet,

@@ -1,16 +1,24 @@
-"""Searching for the reasons why finance's figure for a month differs from the lake's.
+"""Searching for the reasons why a figure of finance's differs from the lake's.
 
-An explanation is a guess at how finance got its figure: which of a few other bookkeeping rules it
-used, up to which hour it had seen files that the lake lacks, and whether it applied their
-corrections. Every combination is tried on monthly totals, so the search stays small.
+An explanation is a guess at how finance got its figure. It has up to three parts:
 
-Only an exact explanation is evidence. Among so many guesses some come close by chance, so a partial
-one is no more than a lead.
+- some other bookkeeping rules;
+- a *selection* of files that finance booked or missed: any one file, a whole store, or all that had
+  come by some moment;
+- one more file, or one *exception* from the selection.
+
+All such guesses are tried on per-file totals. The last part is found by looking up the amount that
+the first two leave, so files are never paired with each other.
+
+Only a guess that is right to the paisa counts, and among millions some are right by luck. So the
+search also notes which gaps a few whole rupees larger or smaller it could have explained as simply.
+If that is more than a few in a hundred, the gap stays unexplained.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,17 +35,21 @@ from salesmart.functions.amounts import (
     sum_where,
 )
 from salesmart.functions.calendar import month_label
-from salesmart.operators.joins import join_on
-from salesmart.revenue.reconcile import MISMATCH, TOLERANCE, reconcile
+from salesmart.operators.joins import join_lookup, join_on
+from salesmart.revenue.reconcile import TOLERANCE
 from salesmart.revenue.restatements import CORRECTION, LATE_FILE, revenue_effects
-from salesmart.schema import TOTAL
+from salesmart.schema import LONG, TOTAL
+from salesmart.session import shuffle_partitions
 from salesmart.workspace import materialize
 
 EXPLAINED = "EXPLAINED"
-PARTLY_EXPLAINED = "PARTLY_EXPLAINED"
 UNEXPLAINED = "UNEXPLAINED"
 
-FILE_CAUSES = (LATE_FILE, CORRECTION)
+MISSED_FILE = "missed_file"
+# The kinds of file that finance may have taken together.
+RECEIVED_KINDS = ((LATE_FILE,), (CORRECTION,), (LATE_FILE, CORRECTION))
+STORE_KINDS = (*RECEIVED_KINDS, (MISSED_FILE,))
+
 # Finance may have closed a month before the files of its last days came.
 EARLY_CLOSES = {"last_day_missing": 1, "last_two_days_missing": 2, "last_three_days_missing": 3}
 # At most one rule of each group can have been used.
@@ -47,69 +59,85 @@ RULE_GROUPS = (
     ("other_types_counted",),
     tuple(EARLY_CLOSES),
 )
-# With enough causes any gap can be approached by chance. Unless an explanation is exact, each of
-# its causes must therefore close at least this share of the gap.
-LEAST_GAIN_PER_CAUSE = Decimal("0.1")
 
-_CASE = ["month", "finance_revenue"]
+# Near misses are counted within a band of this many rupees.
+BAND_RUPEES = 100
+# An explanation stands if luck would give one as simple for at most this share of gaps.
+MAX_CHANCE = 0.03
 
+_unite = partial(DataFrame.unionByName, allowMissingColumns=True)
 
-def explain_gaps(loaded: DataFrame, incoming: DataFrame, finance: DataFrame) -> DataFrame:
-    """The best explanation of each distinct mismatch, as one row per cause.
 
-    ``gap`` is finance's figure less the calculated one. ``amount`` is what a cause adds, with its
-    ``source_file`` if it is a late or corrected file, and ``unexplained`` is what all the causes
-    leave. A mismatch that nothing explains has one row, without a cause.
+def explain_gaps(
+    loaded: DataFrame, incoming: DataFrame, finance: DataFrame, by: Sequence[str] = ("month",)
+) -> DataFrame:
+    """The simplest explanation of each distinct mismatch, as one row per rule or file.
+
+    ``finance`` has a ``revenue_inr`` per ``by``, which is the month or the month and the store.
+    ``gap`` is that figure less the calculated one. ``amount`` is what a cause adds, ``unexplained``
+    what all the causes leave, and ``chance`` the estimated odds of such a fit by luck. A mismatch
+    that nothing explains has one row, without a cause.
     """
-    daily = loaded.groupBy("business_date", "line_type").agg(
-        F.sum(signed_amount()).alias("net"),
-        F.sum(billed_amount()).alias("billed"),
-        F.sum(F.abs(billed_amount())).alias("size"),
-    )
-    monthly = daily.groupBy(month_label().alias("month")).agg(
-        F.sum("net").alias("net_revenue"),
-        F.sum("net").cast(TOTAL).alias("exact_revenue"),
-        _rule_effects().alias("rule_effects"),
-    )
-    mismatches = materialize(
-        reconcile(monthly, finance)
-        .where(F.col("status") == MISMATCH)
-        .dropDuplicates(_CASE)
-        .withColumn("gap", money(F.col("finance_revenue") - or_zero("calculated_revenue")))
-        .drop("status", "difference")
-    )
-    files = materialize(
-        revenue_effects(loaded, incoming)
-        .groupBy(month_label().alias("month"), "cause", "source_file")
-        .agg(F.sum("amount").cast(TOTAL).alias("amount"), F.max("received_at").alias("received_at"))
-        .where(F.col("amount") != 0)
+    daily = materialize(
+        loaded.groupBy("store_id", "source_file", "business_date", "line_type")
+        .agg(
+            F.sum(signed_amount()).alias("net"),
+            F.sum(billed_amount()).alias("billed"),
+            F.sum(F.abs(billed_amount())).alias("size"),
+        )
+        .withColumn("month", month_label())
     )
-    best = materialize(_best_explanations(mismatches, _cutoffs(files)))
+    mismatches = materialize(_mismatches(daily, finance, by))
+    files = materialize(_file_effects(daily, revenue_effects(loaded, incoming), by))
+    case = [*by, "finance_revenue"]
+    best = _simplest_fits(_guesses(mismatches, files, by), case)
+    cases = materialize(join_on(mismatches, best, case, "left", nulls_equal=True))
 
-    seen = F.array_contains("causes", F.col("cause")) & (F.col("received_at") <= F.col("cutoff"))
-    by_file = join_on(best, files, ["month"], where=seen)
-    by_rule = best.select("*", F.explode("rule_effects").alias("cause", "amount")).where(
-        F.array_contains("causes", F.col("cause"))
+    explained = F.col("chance").isNotNull()
+    is_extra = F.col("file").eqNullSafe(F.col("extra"))
+    by_file = join_lookup(files, cases.where(explained), by, where=_selects("file") != is_extra)
+    by_rule = cases.select("*", F.explode("rule_effects").alias("cause", "amount"))
+    parts = [
+        by_file.select("*", "file.cause", "file.source_file", "file.amount"),
+        by_rule.where(F.array_contains("rules", F.col("cause"))),
+        cases.where(~explained),
+    ]
+    return reduce(_unite, parts).select(
+        *case,
+        "calculated_revenue",
+        "gap",
+        F.when(explained, EXPLAINED).otherwise(UNEXPLAINED).alias("status"),
+        "cause",
+        "source_file",
+        money("amount").alias("amount"),
+        money(F.when(explained, 0).otherwise(F.col("gap"))).alias("unexplained"),
+        "chance",
     )
-    unexplained = best.where(F.size("causes") == 0)
-    status = (
-        F.when(F.size("causes") == 0, UNEXPLAINED)
-        .when(F.abs("unexplained") < TOLERANCE, EXPLAINED)
-        .otherwise(PARTLY_EXPLAINED)
+
+
+def explain_store_gaps(loaded: DataFrame, incoming: DataFrame, postings: DataFrame) -> DataFrame:
+    """:func:`explain_gaps` for each store's month in finance's journal or in the lake.
+
+    The figure is the sum of the distinct postings, and zero if there are none.
+    """
+    by = ("month", "store_id")
+    traded = loaded.select("business_date", "store_id").distinct().withColumn("month", month_label())
+    entries = _unite(postings.distinct(), traded)
+    figures = entries.groupBy(*by).agg(or_zero(F.sum("revenue_inr")).alias("revenue_inr"))
+    return explain_gaps(loaded, incoming, figures, by)
+
+
+def _mismatches(daily: DataFrame, finance: DataFrame, by: Sequence[str]) -> DataFrame:
+    totals = daily.groupBy(*by).agg(
+        F.sum("net").cast(TOTAL).alias("exact_revenue"), _rule_effects().alias("rule_effects")
     )
     return (
-        by_file.unionByName(by_rule, allowMissingColumns=True)
-        .unionByName(unexplained, allowMissingColumns=True)
-        .select(
-            *_CASE,
-            "calculated_revenue",
-            "gap",
-            status.alias("status"),
-            "cause",
-            "source_file",
-            money("amount").alias("amount"),
-            "unexplained",
-        )
+        finance.select(*by, money("revenue_inr").alias("finance_revenue"))
+        .distinct()
+        .join(totals, list(by), "left")
+        .withColumn("calculated_revenue", money("exact_revenue"))
+        .withColumn("gap", money(F.col("finance_revenue") - or_zero("calculated_revenue")))
+        .where(F.isnull("gap") | (F.abs("gap") >= TOLERANCE))
     )
 
 
@@ -130,52 +158,126 @@ def _rule_effects() -> Column:
     )
 
 
-def _cutoffs(files: DataFrame) -> DataFrame:
-    """Per month and hour in which files came, what each choice of them adds up to that hour."""
-    day, hour = F.col("received_at").cast("date"), F.hour("received_at")
-    hourly = files.groupBy("month", day, hour).agg(
-        F.max("received_at").alias("cutoff"),
-        *(sum_where(F.col("cause") == one, F.col("amount")).alias(one) for one in FILE_CAUSES),
+def _file_effects(daily: DataFrame, received: DataFrame, by: Sequence[str]) -> DataFrame:
+    """As a struct ``file``, what booking each received file, or missing a loaded one, would add."""
+    missed = daily.withColumns({"cause": F.lit(MISSED_FILE), "amount": -F.col("net")})
+    identity = ["source_file", "cause", "store_id"]
+    return (
+        _unite(received.withColumn("month", month_label()), missed)
+        .groupBy("month", *identity)
+        .agg(F.sum("amount").cast(TOTAL).alias("amount"), F.max("received_at").alias("received_at"))
+        .where(F.col("amount") != 0)
+        .select(*by, F.struct("received_at", *identity, "amount").alias("file"))
+    )
+
+
+def _selections(files: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each ``selection`` of files, described as :func:`_selects` reads it, with its total."""
+    flat = files.select("month", "file.*")
+
+    def of_kinds(kinds: Sequence[Sequence[str]]) -> DataFrame:
+        choices = flat.withColumn("causes", F.explode(F.lit(list(map(list, kinds)))))
+        return choices.where(F.array_contains("causes", F.col("cause")))
+
+    total = F.sum("amount").alias("amount")
+    so_far = F.sum("amount").over(Window.partitionBy(*by, "causes").orderBy("cutoff"))
+    arrivals = of_kinds(RECEIVED_KINDS).groupBy(*by, "causes", F.col("received_at").alias("cutoff"))
+    selections = [
+        flat.withColumn("causes", F.array("cause")),
+        of_kinds(STORE_KINDS).groupBy("month", "store_id", "causes").agg(total),
+        arrivals.agg(total).withColumn("amount", so_far),
+    ]
+    selection = F.struct("causes", "store_id", "source_file", "cutoff").alias("selection")
+    selected = F.col("amount").cast(TOTAL).alias("selected")
+    return reduce(_unite, selections).select(*by, selection, selected)
+
+
+def _selects(file: str) -> Column:
+    """Whether the ``selection`` holds a file. A null part of a selection sets no condition."""
+    selection, file = F.col("selection"), F.col(file)
+    conditions = [
+        file["store_id"] == selection["store_id"],
+        file["source_file"] == selection["source_file"],
+        file["received_at"] <= selection["cutoff"],
+    ]
+    of_its_kind = F.coalesce(F.array_contains(selection["causes"], file["cause"]), F.lit(False))
+    return F.least(of_its_kind, *conditions)
+
+
+def _extras(files: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each amount that adding or excepting one ``extra`` file gives, under the paise next to it.
+
+    A store's files of equal amount cannot be told apart, so the first and the last stand for all.
+    """
+    return (
+        files.groupBy(*by, F.col("file.store_id").alias("store"), "file.cause", "file.amount")
+        .agg(F.array_distinct(F.array(F.min("file"), F.max("file"))).alias("ends"))
+        .select(*by, F.explode("ends").alias("extra"))
+        .withColumn("is_exception", F.explode(F.lit([False, True])))
+        .withColumn("added", F.expr("IF(is_exception, -extra.amount, extra.amount)"))
+        .withColumn("paise", F.explode(F.sequence(*_paise_around(F.col("added")))))
     )
-    so_far = Window.partitionBy("month").orderBy("cutoff")
-    totals = hourly.withColumns({one: F.sum(one).over(so_far).cast(TOTAL) for one in FILE_CAUSES})
 
-    def choice(*causes: str) -> Column:
-        effect = sum(map(F.col, causes)).cast(TOTAL)
-        return F.struct(F.lit(list(causes)).alias("file_causes"), effect.alias("file_effect"))
 
-    choices = F.array(choice(LATE_FILE), choice(CORRECTION), choice(*FILE_CAUSES))
-    return totals.select("month", "cutoff", F.inline(choices))
+def _paise_around(amount: Column) -> list[Column]:
+    return [(rounded(amount, F.lit(2)) * 100).try_cast(LONG) for rounded in (F.floor, F.ceil)]
+
 
+def _with_rules(mismatches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each mismatch with each set of ``rules`` that have an effect, and the revenue by them."""
 
-def _best_explanations(mismatches: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Each mismatch with the ``causes`` and ``cutoff`` that leave the least ``unexplained``."""
+    def effect(rule: Column) -> Column:
+        return F.try_element_at("rule_effects", rule)
+
+    chosen = mismatches.withColumn("rules", F.array().cast("array<string>"))
+    for group in RULE_GROUPS:
+        choices = F.filter(F.lit([None, *group]), lambda rule: rule.isNull() | (effect(rule) != 0))
+        chosen = chosen.withColumn("rule", F.explode(choices))
+        chosen = chosen.withColumn("rules", F.array_compact(F.array_append("rules", F.col("rule"))))
+    revenue = F.aggregate(
+        "rules", or_zero("exact_revenue"), lambda total, rule: (total + effect(rule)).cast(TOTAL)
+    )
+    return chosen.select(*by, "finance_revenue", "rules", revenue.alias("guess"))
 
-    def add_effect(total: Column, rule: Column) -> Column:
-        return (total + or_zero(F.try_element_at("rule_effects", rule))).cast(TOTAL)
 
-    groups = [f"rule_{number}" for number in range(len(RULE_GROUPS))]
-    by_rules = mismatches
-    for name, rules in zip(groups, RULE_GROUPS):
-        by_rules = by_rules.withColumn(name, F.explode(F.lit([None, *rules])))
-    by_rules = by_rules.withColumn("causes", F.array_compact(F.array(*groups))).withColumn(
-        "guess", F.aggregate("causes", or_zero("exact_revenue"), add_effect)
+def _guesses(mismatches: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Guesses with their ``miss``, among them all that are right or off by a few whole rupees."""
+    by_rules = materialize(_with_rules(mismatches, by))
+    selections = _selections(files, by).repartition(shuffle_partitions(files.sparkSession))
+    selected = join_lookup(materialize(selections), by_rules, by)
+    guess, figure = F.col("guess"), F.col("finance_revenue").cast(TOTAL)
+    partial_guesses = _unite(
+        by_rules, selected.withColumn("guess", (guess + F.col("selected")).cast(TOTAL))
     )
-    with_files = by_rules.join(cutoffs, "month").withColumns(
-        {
-            "causes": F.concat("causes", "file_causes"),
-            "guess": F.col("guess") + F.col("file_effect"),
-        }
+
+    def place(paise: Column) -> dict[str, Column]:
+        return {"band": paise - F.pmod(paise, 100 * BAND_RUPEES), "odd_paise": F.pmod(paise, 100)}
+
+    extras = materialize(_extras(files, by).withColumns(place(F.col("paise"))))
+    wanted = partial_guesses.withColumns(place((money(figure - guess) * 100).try_cast(LONG)))
+    is_single = F.col("selection.source_file").isNotNull()
+    in_order = F.struct("selection.source_file", F.col("selection.causes")[0]) < F.struct(
+        "extra.source_file", F.col("extra")["cause"]
     )
+    goes_with = (_selects("extra") == F.col("is_exception")) & (~is_single | in_order)
+    completed = join_lookup(wanted, extras, [*by, "band", "odd_paise"], where=goes_with)
+    completed = completed.withColumn("miss", figure - money(guess + F.col("added")))
+
+    as_they_are = partial_guesses.withColumn("miss", figure - money(guess))
+    close = _unite(as_they_are.where(F.abs("miss") < BAND_RUPEES // 2), completed)
+    return close.where(F.col("miss") % 1 == 0)
 
-    left, cost = F.abs("unexplained"), F.abs("gap") * F.size("causes") * LEAST_GAIN_PER_CAUSE
-    penalty = F.when(left >= TOLERANCE, left + cost).otherwise(0)
-    merit = F.struct(penalty, F.size("causes"), "cutoff", "causes")
-    best = (
-        by_rules.unionByName(with_files, allowMissingColumns=True)
-        .withColumn("unexplained", money(F.col("finance_revenue") - money("guess")))
-        .groupBy(*_CASE)
-        .agg(F.min_by(F.struct("causes", "cutoff", "unexplained"), merit).alias("best"))
-        .select(*_CASE, "best.*")
+
+def _simplest_fits(guesses: DataFrame, case: Sequence[str]) -> DataFrame:
+    """Per case, the right guess with the fewest parts, unless chance would do as well."""
+    parts = F.size("rules") + sum(F.isnotnull(name).cast("int") for name in ("selection", "extra"))
+    # One file is preferred to a larger selection with the same total.
+    guess = F.struct(parts, F.isnull("selection.source_file"), "rules", "selection", "extra")
+    as_simple = Window.partitionBy(*case).orderBy("parts")
+    return (
+        guesses.groupBy(*case, "miss")
+        .agg(F.min(parts).alias("parts"), F.min(guess).alias("fit"))
+        .withColumn("chance", F.count_if(F.col("miss") != 0).over(as_simple) / (BAND_RUPEES - 1))
+        .where((F.col("miss") == 0) & (F.col("chance") <= MAX_CHANCE))
+        .select(*case, "fit.rules", "fit.selection", "fit.extra", "chance")
     )
-    return join_on(mismatches, best, _CASE, nulls_equal=True)

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.functions.amounts import money
 from salesmart.functions.calendar import Period
 from salesmart.revenue import reconcile, reports, restatements
-from salesmart.revenue.gaps import explain_gaps
+from salesmart.revenue.gaps import explain_gaps, explain_store_gaps
 from salesmart.session import run_together
 from salesmart.sources.finance import read_finance_sheet
+from salesmart.sources.masters import Masters
+from salesmart.sources.object_store import ObjectStore
 from salesmart.sources.snapshot import Snapshot
-from salesmart.star.queries import warehouse_with_facts
-from salesmart.star.tables import facts_in
+from salesmart.sources.warehouse import Warehouse
+from salesmart.star.tables import facts_in, save_fact_table
+from salesmart.workspace import scratch_folder
 
 DEFAULT_PERIOD = Period.month(2024, 10)
 DEFAULT_PRICE_PERIODS = {
@@ -23,33 +26,52 @@ DEFAULT_PRICE_PERIODS = {
 
 
 def revenue_by_store_category(
-    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    masters: Masters | None = None,
+    lake_uri: str | None = None,
+    object_store: ObjectStore | None = None,
 ) -> DataFrame:
-    """Billed revenue per store and category, joining the lake to the master database."""
+    """Billed revenue per store and category, joining the lake to the master database.
+
+    The lake is restored at ``lake_uri``, if one is given, with the settings of ``object_store``.
+    """
     snapshot = Snapshot(spark, data_dir)
-    restore_masters = partial(snapshot.restore_masters, "stores", "products", "product_categories")
-    lake, masters = run_together(spark, [snapshot.restore_lake, restore_masters])
+    tables = ("stores", "products", "product_categories")
+    restore_lake = partial(snapshot.restore_lake, lake_uri, object_store)
+    restore_masters = partial(snapshot.restore_masters, *tables, live=masters)
+    lake, masters = run_together(spark, [restore_lake, restore_masters])
     return reports.revenue_by_store_category(lake.lines(period), masters, period)
 
 
 def revenue_at_historical_price(
-    spark: SparkSession, data_dir: str, periods: Mapping[str, Period] = DEFAULT_PRICE_PERIODS
+    spark: SparkSession,
+    data_dir: str,
+    periods: Mapping[str, Period] = DEFAULT_PRICE_PERIODS,
+    masters: Masters | None = None,
 ) -> DataFrame:
     """The stored facts of each period, valued at the master database's prices of the day."""
     snapshot = Snapshot(spark, data_dir)
-    restore_masters = partial(snapshot.restore_masters, "products", "price_revisions")
-    warehouse, masters = run_together(
-        spark, [partial(warehouse_with_facts, snapshot), restore_masters]
-    )
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    store_facts = partial(save_fact_table, warehouse, *snapshot.tables("lake_lines", "products"))
+    restore_masters = partial(snapshot.restore_masters, "products", "price_revisions", live=masters)
+    _, masters = run_together(spark, [store_facts, restore_masters])
     return reports.revenue_at_historical_price(
         facts_in(warehouse, periods.values()), masters, periods
     )
 
 
-def reconcile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_monthly(
+    spark: SparkSession,
+    data_dir: str,
+    lake_uri: str | None = None,
+    object_store: ObjectStore | None = None,
+) -> DataFrame:
     """The lake's monthly net revenue against finance's sheet. The tally of matches is logged."""
     snapshot = Snapshot(spark, data_dir)
-    lake, sheet = run_together(spark, [snapshot.restore_lake, snapshot.restore_finance_sheet])
+    restore_lake = partial(snapshot.restore_lake, lake_uri, object_store)
+    lake, sheet = run_together(spark, [restore_lake, snapshot.restore_finance_sheet])
     return reconcile.reconcile_lines(lake.lines(), read_finance_sheet(spark, sheet))
 
 
@@ -68,11 +90,17 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_reconciliation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late files, corrections and bookkeeping rules that best explain each mismatched month."""
+    """The files and bookkeeping rules that explain each mismatched month to the paisa."""
     tables = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines", "finance_monthly")
     return explain_gaps(*tables)
 
 
+def explain_posting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and rules that explain where finance's journal differs from a store's month."""
+    tables = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines", "finance_postings")
+    return explain_store_gaps(*tables)
+
+
 def revenue_measure_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why, month by month, the store and category report differs from the reconciliation."""
     snapshot = Snapshot(spark, data_dir)

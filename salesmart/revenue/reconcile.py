@@ -23,9 +23,9 @@ TOLERANCE = Decimal("0.01")
 
 def monthly_net_revenue(lines: DataFrame) -> DataFrame:
     """Per ``month``, the unrounded ``net_revenue``; null if no line of it has an amount."""
-    return lines.groupBy(month_label().alias("month")).agg(
-        F.sum(signed_amount()).alias("net_revenue")
-    )
+    first_day = F.trunc("business_date", "month").alias("month")
+    monthly = lines.groupBy(first_day).agg(F.sum(signed_amount()).alias("net_revenue"))
+    return monthly.withColumn("month", month_label("month"))
 
 
 def reconcile(monthly: DataFrame, finance: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:

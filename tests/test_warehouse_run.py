@@ -11,15 +11,16 @@ from salesmart.functions.calendar import Period
 from salesmart.ingest.load import BadFileError
 from salesmart.plans import warehouse_run
 from salesmart.pricing.price_lists import price_list_on
-from salesmart.revenue import reports
+from salesmart.revenue import queries, reports
 from salesmart.schema import MASTER_SCHEMAS
 from salesmart.sources.lake import Lake
 from salesmart.sources.landing import LandingFolder
+from salesmart.sources.object_store import ObjectStore
 from salesmart.sources.snapshot import Snapshot
 from salesmart.sources.warehouse import Warehouse
 from salesmart.star import tables as star
-from tests import worked_example
-from tests.builders import lines, physical_plan, received, rows_of, table
+from tests import snapshots, worked_example
+from tests.builders import data_files, lines, physical_plan, received, rows_of, table
 
 OCTOBER = Period.month(2024, 10)
 PRICE_PERIODS = {
@@ -194,3 +195,18 @@ def test_refreshing_twice_equals_one_rebuild(spark, tmp_path):
     assert added == [2, 0]
     for name in (star.FACT_SALES, star.DIM_DATE):
         assert rows_of(refreshed.table(name)) == rows_of(rebuilt.table(name))
+
+
+def test_a_query_uses_the_callers_database_and_lake_and_says_when_it_has_none(
+    spark, masters, tmp_path, monkeypatch, caplog
+):
+    folder = snapshots.write_snapshot(tmp_path, lake_lines=lines(spark, {}).collect())
+    given = {"lake_uri": (tmp_path / "lake").as_uri(), "object_store": ObjectStore()}
+
+    report = queries.revenue_by_store_category(spark, folder, masters=masters, **given)
+
+    assert rows_of(report, "store_id", "revenue") == [("S01", "10.00")]
+    assert len(data_files(tmp_path / "lake")) == 1
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    Snapshot(spark, folder).restore_masters("stores")
+    assert "no master database was given" in caplog.text
