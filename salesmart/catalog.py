@@ -9,13 +9,14 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.baskets import affinity, itemsets
-from salesmart.maintenance import changes
+from salesmart.maintenance import changes, versions
 from salesmart.marts import bills, products, stores
 from salesmart.models import categories, forecasts, suspects
-from salesmart.pricing import effects, lookups, price_lists
+from salesmart.pricing import effects, lookups, price_index, price_lists
 from salesmart.quality import clocks, completeness, file_families, lines, masters, resends
 from salesmart.revenue import gaps, restatements
 from salesmart.sketches import estimates, sampling
+from salesmart.star import repair
 
 LAKE, INCOMING, FINANCE = "lake_lines", "incoming_lines", "finance_monthly"
 STORES, PRODUCTS, CATEGORIES, PRICES = "stores", "products", "product_categories", "price_revisions"
@@ -28,6 +29,7 @@ REPORTS = {
     "audit_sample_bills": (sampling.sample_bills, LAKE),
     "bill_totals": (bills.bill_totals, LAKE),
     "billed_vs_list_price": (effects.billed_vs_list_price, LAKE, PRODUCTS, PRICES),
+    "category_price_index": (price_index.chained_price_index, LAKE, PRODUCTS),
     "category_restatement": (restatements.category_restatement, LAKE, PRODUCTS),
     "changed_partitions": (changes.partition_changes, LAKE, INCOMING),
     "daily_store_sales": (stores.daily_store_sales, LAKE),
@@ -45,6 +47,7 @@ REPORTS = {
     "lake_column_profile": (lines.column_profile, LAKE),
     "late_line_restatement": (restatements.late_line_restatement, LAKE, INCOMING),
     "line_rule_violations": (lines.rule_violations, LAKE),
+    "line_version_history": (versions.line_versions, LAKE, INCOMING),
     "master_interval_audit": (masters.master_interval_audit, PRODUCTS, PRICES),
     "match_returns_to_sales": (bills.match_returns, LAKE),
     "missing_store_days": (completeness.missing_store_days, LAKE, STORES),
@@ -56,6 +59,7 @@ REPORTS = {
     "product_affinity_groups": (affinity.affinity_groups, LAKE),
     "product_basket_rank": (affinity.basket_rank, LAKE),
     "product_pair_affinity": (affinity.pair_affinity, LAKE),
+    "repair_product_history": (repair.repaired_products, PRODUCTS, LAKE),
     "resend_conflicts": (resends.resend_conflicts, LAKE, INCOMING),
     "resend_file_families": (file_families.file_families, LAKE, INCOMING),
     "reused_bill_numbers": (resends.reused_bill_numbers, LAKE, INCOMING),

@@ -22,15 +22,17 @@ from salesmart.functions.calendar import Period
 from salesmart.ingest import file_reports, load, quarantine
 from salesmart.ingest.normalize import read_delivery
 from salesmart.ingest.profile import profile_csv_files
-from salesmart.maintenance import footprint, updates
+from salesmart.maintenance import footprint, updates, versions
 from salesmart.maintenance.export import export_period
+from salesmart.maintenance.releases import PublishedLake, ReleaseError
+from salesmart.maintenance.withdrawals import withdraw_files
 from salesmart.operators.fingerprint import fingerprint
 from salesmart.plans.warehouse_run import WarehouseRun
 from salesmart.pricing.history import apply_price_changes
 from salesmart.pricing.price_lists import price_list_on
 from salesmart.revenue import reconcile, reports
-from salesmart.schema import PRICE_CHANGE_SCHEMA, RECEIVED_LINE_SCHEMA
-from salesmart.session import build_session
+from salesmart.schema import PRICE_CHANGE_SCHEMA, RECEIVED_LINE_SCHEMA, line_fields
+from salesmart.session import build_session, local_frame
 from salesmart.sources.finance import read_finance_sheet
 from salesmart.sources.lake import PARTITION_KEY, Lake, Partition
 from salesmart.sources.landing import FileRules, LandingFolder
@@ -49,7 +51,13 @@ from salesmart.streaming.sessions import TradingSessionStream
 log = logging.getLogger(__name__)
 
 # Failures whose message says enough, and which need no stack trace.
-EXPECTED_ERRORS = (load.LoadError, star.StarSchemaError, UnfinishedWriteError, OSError)
+EXPECTED_ERRORS = (
+    load.LoadError,
+    star.StarSchemaError,
+    ReleaseError,
+    UnfinishedWriteError,
+    OSError,
+)
 
 
 def parse_period(text: str) -> Period:
@@ -90,7 +98,11 @@ class Inputs:
         return store.attach(self.spark, given)
 
     def landing(self) -> LandingFolder:
-        rules = FileRules(time_formats=self.args.time_format)
+        rules = FileRules(
+            time_formats=self.args.time_format,
+            zone_offsets=self.args.zone_offsets,
+            quoted_line_breaks=self.args.quoted_line_breaks,
+        )
         return LandingFolder(self.spark, self.location("landing"), rules)
 
     def lake(self) -> Lake:
@@ -146,11 +158,14 @@ OPTIONS = {
     "incoming": {"help": "Parquet folder of received lines"},
     "changes": {"help": "Parquet folder of price changes"},
     "snapshot": {"help": "folder of archived tables"},
-    "audit": {"help": "folder in which to record the load"},
+    "audit": {"help": "folder in which to record the load or withdrawal"},
     "home": {"help": "folder for the stream's checkpoint and tables"},
     "to": {"help": "folder to write"},
     "name": {"help": "one of the names that the list command shows"},
     "job": {"choices": list(LINE_STREAMS)},
+    "files": {"nargs": "+", "help": "names of source files"},
+    "release": {"type": int, "help": "number of a published release"},
+    "at": {"type": datetime.fromisoformat, "help": "yyyy-MM-ddTHH:mm:ss"},
     "store": {"help": "store id"},
     "month": {"type": parse_month, "help": "yyyy-MM"},
     "day": {"type": date.fromisoformat, "help": "yyyy-MM-dd"},
@@ -172,6 +187,8 @@ SHARED_OPTIONS = {
     "show": {"type": int, "default": 50, "help": "how many rows to show"},
     "spark-master": {"help": "such as local[8]; leave it out under spark-submit"},
     "time-format": {"action": "append", "default": [], "help": "a further pattern for text times"},
+    "zone-offsets": {"action": "store_true", "help": "accept text times that end in Z or +05:30"},
+    "quoted-line-breaks": {"action": "store_true", "help": "let quoted CSV fields span lines"},
     "database": {"help": "catalog name of the warehouse"},
     "db-schema": {"help": "schema of the master tables"},
     "db-connections": {"type": int, "default": 1, "help": "parallel reads of a large master table"},
@@ -214,18 +231,13 @@ def _headers(inputs, args):
 @command("dry-run", "landing")
 def _dry_run(inputs, args):
     """Say of every file whether it would load."""
-    return (
-        file_reports.normalization_report(read_delivery(inputs.landing()))
-        .orderBy("status", "source_file")
-    )
+    return file_reports.normalization_report(inputs.landing()).orderBy("status", "source_file")
 
 
 @command("preview", "landing")
 def _preview(inputs, args):
     """Show the first lines of every good file."""
-    return file_reports.file_preview(read_delivery(inputs.landing())).orderBy(
-        "source_file", "source_row"
-    )
+    return file_reports.file_preview(inputs.landing()).orderBy("source_file", "source_row")
 
 
 @command("ingest", "landing", "lake", optional=["audit", "run", "strict"])
@@ -273,6 +285,34 @@ def _upsert(inputs, args):
     return updates.upsert_corrected_lines(inputs.lake(), inputs.table("incoming_lines"))
 
 
+@command("withdraw", "files", "incoming", "lake", "audit")
+def _withdraw(inputs, args):
+    """Take files back out of the lake, and show the lines that are restored in their place."""
+    files = local_frame(inputs.spark, zip(args.files), line_fields("source_file"))
+    return withdraw_files(
+        inputs.lake(), files, inputs.table("incoming_lines"), inputs.location("audit")
+    )
+
+
+@command("known-at", "warehouse", "at")
+def _known_at(inputs, args):
+    """Show the lines as they were known at a moment, from the stored line_version_history."""
+    return versions.known_at(inputs.warehouse().table(versions.TABLE), args.at)
+
+
+@command("publish", "lake", "to")
+def _publish(inputs, args):
+    """Send the lake's changed partitions to another place, and make them a new release."""
+    target = PublishedLake(inputs.spark, inputs.location("to"))
+    log.info("published release %d", target.publish(inputs.lake()))
+
+
+@command("roll-back", "to", "release")
+def _roll_back(inputs, args):
+    """Make an earlier release of a published lake the current one."""
+    PublishedLake(inputs.spark, inputs.location("to")).roll_back(args.release)
+
+
 @command("compact", "lake")
 def _compact(inputs, args):
     """Merge the lake's small files, and show each partition's files before and after."""

@@ -1,20 +1,28 @@
 """The lake jobs, run on a lake restored from a snapshot folder."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import Period
-from salesmart.maintenance import changes, footprint, updates
+from salesmart.maintenance import changes, footprint, updates, versions
 from salesmart.maintenance.export import export_period
+from salesmart.maintenance.releases import PublishedLake
+from salesmart.maintenance.withdrawals import withdraw_files
 from salesmart.operators.dedup import count_duplicates, keep_first
 from salesmart.operators.joins import join_on
-from salesmart.schema import LINE_KEY, NUMBERED_LINE_SCHEMA
+from salesmart.schema import LINE_KEY, NUMBERED_LINE_SCHEMA, UNITS
 from salesmart.sources.lake import PARTITION_KEY, Partition
+from salesmart.sources.object_store import ObjectStore
 from salesmart.sources.snapshot import Snapshot
+from salesmart.sources.warehouse import Warehouse
 from salesmart.workspace import materialize, scratch_folder
 
 DEFAULT_PARTITION = Partition(2024, 10, "S01")
 DEFAULT_PERIOD = Period.month(2024, 10)
+DEFAULT_WITHDRAWN = Period(date(2025, 1, 8), date(2025, 1, 15))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +76,55 @@ def upsert_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.fillna({"action": updates.UNCHANGED})
 
 
+def withdraw_source_files(
+    spark: SparkSession, data_dir: str, received: Period = DEFAULT_WITHDRAWN
+) -> DataFrame:
+    """Merge the incoming lines, withdraw the files of one week, and mark the ``restored`` lines."""
+    snapshot = Snapshot(spark, data_dir)
+    lake, incoming = snapshot.restore_lake(), snapshot.table("incoming_lines")
+    updates.merge_late_lines(lake, incoming)
+    files = incoming.where(received.contains("received_at")).select("source_file")
+    restored = withdraw_files(lake, files, incoming, scratch_folder(spark, "audit"))
+    marks = restored.select(*LINE_KEY, F.lit(True).alias("restored"))
+    marked = join_on(lake.lines(), marks, LINE_KEY, "left", nulls_equal=True)
+    return marked.fillna({"restored": False})
+
+
+def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of every version of every line, with the time for which it was known."""
+    loaded, incoming = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines")
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return warehouse.save(versions.TABLE, versions.line_versions(loaded, incoming))
+
+
+def publish_lake(
+    spark: SparkSession,
+    data_dir: str,
+    target_uri: str | None = None,
+    object_store: ObjectStore | None = None,
+) -> DataFrame:
+    """What readers see after a first release, a broken-off one, a second one and a roll-back."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.restore_lake()
+    target = PublishedLake(spark, target_uri or scratch_folder(spark, "published"), object_store)
+
+    def seen(stage: str) -> DataFrame:
+        partitions = target.read().groupBy(*PARTITION_KEY)
+        totals = [F.count("*").alias("row_count"), F.sum("qty").cast(UNITS).alias("qty_total")]
+        counted = partitions.agg(*totals, F.max("sent_in").alias("sent_in"))
+        return materialize(counted.select(F.lit(stage).alias("stage"), "*"))
+
+    first = target.publish(lake)
+    stages = [seen("first")]
+    updates.merge_late_lines(lake, snapshot.table("incoming_lines"))
+    next(target.prepare(lake).send(), None)
+    stages.append(seen("failed"))
+    target.publish(lake)
+    stages.append(seen("second"))
+    target.roll_back(first)
+    return reduce(DataFrame.union, [*stages, seen("rolled_back")])
+
+
 def changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the incoming corrections would change the rows and checksum of each partition."""
     loaded, incoming = Snapshot(spark, data_dir).tables("lake_lines", "incoming_lines")

@@ -48,6 +48,14 @@ SESSION = [
     ("reload --incoming incoming --lake second", ""),
     ("compare --lake lake --other second", "|0|NULL|"),
     ("checksum --lake second --per-partition", "|2024|10|S01|2|"),
+    ("publish --lake second --to published", ""),
+    ("roll-back --to published --release 1", ""),
+    ("withdraw --files none.csv --incoming incoming --lake second --audit taken", "|bill_no|"),
+    (
+        "report --name line_version_history --lake second --incoming incoming --warehouse past",
+        "|version_no|",
+    ),
+    ("known-at --warehouse past --at 2024-12-31T00:00:00", "|late|"),
     ("watch --landing landing --lake lake --home watch", "|reason|"),
     (
         "run --run night --landing landing --lake lake --warehouse warehouse --masters masters"
