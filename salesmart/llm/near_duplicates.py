@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from salesmart.llm.blocks import Block, Corpus
-from salesmart.llm.tasks import SLICE_BYTES, row_hash, row_key, settle
+from salesmart.llm.tasks import SLICE_BYTES, row_hash, row_key, settle, settle_result
 from salesmart.llm.weighted_minhash import FEATURE, band_keys, consistent_samples, overlap
 from salesmart.llm.words import digests_of, longer_grams, normalised_words, owners
 from salesmart.operators.graph import connected_components
@@ -66,12 +66,14 @@ def near_duplicate_classes(
     The least id of a class is kept, a null id last; rows equal in id and text get equal results.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _classes(docs, similarity, block_bytes).drop("row_hash")
+    classify = partial(_classes, docs, similarity, block_bytes)
+    return settle_result(docs.sparkSession, classify).drop("row_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, the ``kept`` one, with all its columns as they were."""
-    kept = settle(_classes(docs, similarity, SLICE_BYTES).where("kept").select(row_key()))
+    classify = partial(_classes, docs, similarity, SLICE_BYTES)
+    kept = settle_result(docs.sparkSession, classify).where("kept").select(row_key())
     return (
         docs.select(F.struct("*").alias("row"), row_key(row_hash()))
         .join(kept, "row_key", "left_semi")

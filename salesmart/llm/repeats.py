@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.spans import covered, let, outermost, splice
-from salesmart.llm.tasks import map_texts, row_hash, row_key, settle, whole_text
+from salesmart.llm.tasks import map_texts, row_hash, row_key, settle, settle_result, whole_text
 from salesmart.llm.words import (
     byte_class,
     character_offsets,
@@ -80,9 +80,12 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     span = F.struct("start", "end", "first_doc_id", "first_start")
     widest_first = F.struct("start", (-F.col("end")).alias("back"), span.alias("span"))
     spans = F.sort_array(F.collect_list(widest_first))["span"]
-    repeats = repeated_units(docs, **options).distinct()
-    cuts = settle(repeats.groupBy(row_key()).agg(let(spans, outermost).alias("removed")))
 
+    def find_cuts() -> DataFrame:
+        repeats = repeated_units(docs, **options).distinct()
+        return repeats.groupBy(row_key()).agg(let(spans, outermost).alias("removed"))
+
+    cuts = settle_result(docs.sparkSession, find_cuts)
     rows = docs.select("doc_id", whole_text().alias("text"), row_key(row_hash()))
     removed = F.col("removed")
     return (

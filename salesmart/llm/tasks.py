@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesmart.schema import struct_of
 from salesmart.session import session_settings
-from salesmart.workspace import materialize
+from salesmart.workspace import materialize, scratch_scope
 
 # A task's working arrays take some tens of times the text that it looks at in one go.
 SLICE_BYTES = 4 << 20
@@ -48,6 +49,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settle_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`settle` what ``job`` returns, and give back the scratch tables that it made."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(settle, job())
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches whose last column is a text to about ``size`` bytes. No text is ever cut."""
     for batch in batches:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.tasks import map_texts, settle, slices, whole_text
 from salesmart.llm.toxicity import ToxicityModel, clause_matcher, probability, read_words, terms_of
 from salesmart.llm.words import ALPHANUMERIC, hashes_of, longer_grams, owners, split_words
+from salesmart.workspace import scratch_scope
 
 MAX_EXAMPLES = 30_000
 MAX_INSULTS = 20_000
@@ -45,26 +46,29 @@ def fit_toxicity(
     Null labels and ids are ignored, and an id with both labels is toxic. Unless there are examples
     of both kinds, the result is the default model.
     """
-    examples = _examples(docs, labels, max_examples)
-    if examples.select("toxic").distinct().count() < 2:
-        return ToxicityModel()
-    insults = _find_insults(examples, max_insults)
-    matcher = clause_matcher(ToxicityModel(insults))
-    described = map_texts(
-        examples, lambda texts: [list(matcher.read(texts)[0])], "features array<double>", ["toxic"]
-    ).toArrow()
+    with scratch_scope(docs.sparkSession):
+        examples = _examples(docs, labels, max_examples)
+        if examples.select("toxic").distinct().count() < 2:
+            return ToxicityModel()
+        insults = _find_insults(examples, max_insults)
+        read = clause_matcher(ToxicityModel(insults)).read
+        described = map_texts(
+            examples, lambda texts: [list(read(texts)[0])], "features array<double>", ["toxic"]
+        ).toArrow()
     features = np.stack(described["features"].to_numpy())
     return ToxicityModel(insults, _fit_curve(features, described["toxic"].to_numpy()))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    drawn = (
+    known = settle(
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    # The least tickets win. Only those with a chance are sent on to the task that picks them.
+    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    hopefuls = known.where(ticket * known.count() <= 2 * max_examples)
+    drawn = hopefuls.orderBy(ticket, "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max(whole_text()).alias("text"))
     named = map_texts(one_per_id, _family, "family long", one_per_id.columns)

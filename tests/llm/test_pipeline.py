@@ -21,9 +21,10 @@ PLANTED = [
 
 
 def corpus(spark, folder, rows) -> str:
+    docs = frame(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     return write_tables(
         folder,
-        documents=cluttered(frame(spark, rows)).withColumn("n_chars", F.length("text").cast("long")),
+        documents=cluttered(docs),
         labels=frame(spark, [], "doc_id long, toxic int"),
         benchmark=frame(spark, [(1, QUESTION)], "item_id long, text string"),
     )

@@ -82,7 +82,7 @@ def test_the_policy_agrees_with_the_quality_labels(spark, medium_dir):
     assert sum(agreeing) >= 0.99 * len(agreeing)
 
 
-def test_ablations_of_a_stored_ledger_equal_applying_each_smaller_policy(spark, small_dir, tmp_path):
+def test_ablations_of_a_stored_ledger_equal_each_smaller_policy(spark, small_dir, tmp_path):
     build_ledger(queries.read_table(spark, small_dir), str(tmp_path / "ledger"))
     ledger = spark.read.parquet(str(tmp_path / "ledger"))
     bits = [row.failure_bits for row in ledger.collect()]
