@@ -64,6 +64,8 @@ RULE_GROUPS = (
 BAND_RUPEES = 100
 # An explanation stands if luck would give one as simple for at most this share of gaps.
 MAX_CHANCE = 0.03
+# Books kept in whole rupees can seldom give that much evidence, so there a likely fit is shown too.
+MAX_CHANCE_WITHOUT_PAISE = 0.33
 
 _unite = partial(DataFrame.unionByName, allowMissingColumns=True)
 
@@ -121,8 +123,8 @@ def explain_store_gaps(loaded: DataFrame, incoming: DataFrame, postings: DataFra
     The figure is the sum of the distinct postings, and zero if there are none.
     """
     by = ("month", "store_id")
-    traded = loaded.select("business_date", "store_id").distinct().withColumn("month", month_label())
-    entries = _unite(postings.distinct(), traded)
+    traded = loaded.select("business_date", "store_id").distinct()
+    entries = _unite(postings.distinct(), traded.withColumn("month", month_label()))
     figures = entries.groupBy(*by).agg(or_zero(F.sum("revenue_inr")).alias("revenue_inr"))
     return explain_gaps(loaded, incoming, figures, by)
 
@@ -273,11 +275,13 @@ def _simplest_fits(guesses: DataFrame, case: Sequence[str]) -> DataFrame:
     parts = F.size("rules") + sum(F.isnotnull(name).cast("int") for name in ("selection", "extra"))
     # One file is preferred to a larger selection with the same total.
     guess = F.struct(parts, F.isnull("selection.source_file"), "rules", "selection", "extra")
+    has_paise = F.col("finance_revenue") % 1 != 0
+    max_chance = F.when(has_paise, MAX_CHANCE).otherwise(MAX_CHANCE_WITHOUT_PAISE)
     as_simple = Window.partitionBy(*case).orderBy("parts")
     return (
         guesses.groupBy(*case, "miss")
         .agg(F.min(parts).alias("parts"), F.min(guess).alias("fit"))
         .withColumn("chance", F.count_if(F.col("miss") != 0).over(as_simple) / (BAND_RUPEES - 1))
-        .where((F.col("miss") == 0) & (F.col("chance") <= MAX_CHANCE))
+        .where((F.col("miss") == 0) & (F.col("chance") <= max_chance))
         .select(*case, "fit.rules", "fit.selection", "fit.extra", "chance")
     )

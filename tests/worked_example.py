@@ -80,7 +80,8 @@ def write_damaged_parquet(folder: Path, part: str) -> str:
     pq.write_table(pa.Table.from_pylist(rows), path, row_group_size=10)
     footer, content = pq.read_metadata(path), bytearray(path.read_bytes())
     first, last = (footer.row_group(group).column(1).data_page_offset for group in (0, 2))
-    start = {"first": first, "last": last, "footer": len(content) - 8 - footer.serialized_size}[part]
+    footer_start = len(content) - 8 - footer.serialized_size
+    start = {"first": first, "last": last, "footer": footer_start}[part]
     content[start : start + 30] = b"\xff" * 30
     path.write_bytes(content)
     return path.name
