@@ -37,12 +37,15 @@ class Block:
     ids: np.ndarray
     vocabulary: np.ndarray
     bounds: np.ndarray
-    # By name, the corpus-wide totals of the keys that this block sent, flat and in their order.
+    # By name, the answers to the keys that this block sent, in their order.
     totals: Mapping[str, np.ndarray]
 
 
 # Gives a block's distinct 64-bit keys in ascending order, and one or more numbers for each.
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+# Makes the whole number to send back for a key out of its sums, a row for each kind of amount, and
+# of a mark that is true for just one of the blocks whose first amount for the key was not zero.
+Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -87,21 +90,33 @@ class Corpus:
 
         return self.blocks.groupBy("block").applyInArrow(run, schema)
 
-    def with_totals(self, name: str, tally: Tally) -> Corpus:
-        """Sum by key what ``tally`` gives for each block, into ``block.totals[name]``."""
+    def with_totals(
+        self,
+        name: str,
+        tally: Tally,
+        answer: Answer = lambda sums, _: sums[0],
+        amount_type: type = np.uint32,
+    ) -> Corpus:
+        """Sum by key what ``tally`` gives for each block, and ``answer`` in ``totals[name]``."""
         spark = self.blocks.sparkSession
         buckets = max(shuffle_partitions(spark), self.n_words // WORDS_PER_BUCKET)
 
         def ask(row: pa.Table) -> pa.Table:
-            return _by_bucket(row["block"][0], *tally(_unpacked(row)), buckets)
+            keys, amounts = tally(_unpacked(row))
+            return _by_bucket(row["block"][0], keys, amounts.astype(amount_type), buckets)
+
+        def reply(asked: pa.Table) -> pa.Table:
+            return _answered(asked.sort_by("block"), amount_type, answer)
 
         answers = (
             self.blocks.groupBy("block")
-            .applyInArrow(ask, "block long, bucket long, keys binary, amounts binary")
+            .applyInArrow(ask, "block long, bucket long, low binary, high binary, amounts binary")
             .groupBy("bucket")
-            .applyInArrow(_summed, "block long, bucket long, amounts binary")
+            .applyInArrow(reply, "block long, bucket long, answers binary")
             .groupBy("block")
-            .agg(F.collect_list(F.struct("bucket", "amounts")).alias(name))
+            .applyInArrow(_joined_answers, "block long, answers binary")
+            .toDF("block", name)
+            .repartition("block")
         )
         answered = self.blocks.join(_pinned(answers).hint("merge"), "block", "left")
         return replace(self, blocks=answered)
@@ -116,52 +131,74 @@ def _pinned(rows: DataFrame) -> DataFrame:
 
 def _packed(part: pa.RecordBatch, words: Words) -> list:
     documents = part.drop_columns("_text").append_column("n_words", pa.array(np.diff(words.bounds)))
-    # Byte by byte, since the high bytes of small numbers compress to almost nothing.
-    planes = words.ids.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return [
         pa.ListArray.from_arrays([0, part.num_rows], documents.to_struct_array()),
-        [zstandard.compress(planes, 1)],
+        [_compressed(words.ids)],
         [hashes_of(words.vocabulary).tobytes()],
     ]
 
 
 def _unpacked(row: pa.Table) -> Block:
     documents = row["documents"][0].values
-    planes = np.frombuffer(zstandard.decompress(row["ids"][0].as_py()), np.uint8)
-    totals = {}
-    for name in row.drop_columns(["block", "documents", "ids", "vocabulary"]).column_names:
-        answers = row[name][0].values
-        raw = joined_bytes(answers.sort(by="bucket").field("amounts"))[0] if answers else b""
-        totals[name] = np.frombuffer(raw, np.float64)
+    names = row.drop_columns(["block", "documents", "ids", "vocabulary"]).column_names
     return Block(
         documents,
-        np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<i4"),
+        _expanded(row["ids"][0].as_py()),
         np.frombuffer(row["vocabulary"][0].as_py(), np.uint64),
         bounds_of(documents.field("n_words").to_numpy()),
-        totals,
+        {name: _expanded(row[name][0].as_py()) for name in names},
     )
 
 
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0, byte by byte, since their high bytes compress to almost nothing."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
+
+
+def _expanded(stored: bytes | None) -> np.ndarray:
+    if stored is None:
+        return np.empty(0, np.int64)
+    planes = np.frombuffer(zstandard.decompress(stored[1:]), np.uint8).reshape(stored[0], -1)
+    return np.column_stack(planes).view(f"<u{stored[0]}").ravel().astype(np.int64)
+
+
 def _by_bucket(block: pa.Scalar, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> pa.Table:
     """A row for each bucket, which owns an even range of keys, with the block's part of it."""
     owner = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     bucket, sizes = np.unique(owner.astype(np.int64), return_counts=True)
-    bounds = bounds_of(sizes)
-    return pa.table(
-        {
-            "block": pa.repeat(block, len(bucket)),
-            "bucket": bucket,
-            "keys": cut_into_binaries(keys, bounds).cast(pa.binary()),
-            "amounts": cut_into_binaries(amounts.astype(np.float64), bounds).cast(pa.binary()),
-        }
-    )
-
-
-def _summed(asked: pa.Table) -> pa.Table:
-    raw_keys, _ = joined_bytes(asked["keys"].combine_chunks())
-    raw_amounts, offsets = joined_bytes(asked["amounts"].combine_chunks())
-    _, slot = np.unique(np.frombuffer(raw_keys, np.uint64), return_inverse=True)
-    amounts = np.frombuffer(raw_amounts, np.float64).reshape(len(slot), -1)
-    sums = np.column_stack([np.bincount(slot, column)[slot] for column in amounts.T])
-    answers = cut_into_binaries(sums.reshape(-1), offsets // sums.itemsize).cast(pa.binary())
-    return asked.select(["block", "bucket"]).append_column("amounts", answers)
+    # The high bits of neighbouring keys repeat, and compress well on their own.
+    quarters = keys.astype("<u8").view("<u2").reshape(-1, 4)
+    parts = {"low": quarters[:, :3], "high": quarters[:, 3], "amounts": amounts}
+    packed = {
+        name: cut_into_binaries(values, bounds_of(sizes)).cast(pa.binary())
+        for name, values in parts.items()
+    }
+    return pa.table({"block": pa.repeat(block, len(bucket)), "bucket": bucket, **packed})
+
+
+def _answered(asked: pa.Table, amount_type: type, answer: Answer) -> pa.Table:
+    high, offsets = _numbers(asked["high"], "<u2")
+    keys = np.column_stack([_numbers(asked["low"], "<u2")[0].reshape(-1, 3), high]).view("<u8")
+    distinct, slot = np.unique(keys.ravel(), return_inverse=True)
+    amounts = _numbers(asked["amounts"], amount_type)[0].reshape(len(slot), -1).T
+    sums = np.array([np.bincount(slot, kind)[slot] for kind in amounts])
+
+    givers, last_giver = np.flatnonzero(amounts[0]), np.full(len(distinct), -1)
+    np.maximum.at(last_giver, slot[givers], givers)
+    answers = answer(sums, last_giver[slot] == np.arange(len(slot))).astype("<i8")
+    packed = cut_into_binaries(answers, offsets).cast(pa.binary())
+    return asked.select(["block", "bucket"]).append_column("answers", packed)
+
+
+def _joined_answers(replies: pa.Table) -> pa.Table:
+    answers, _ = _numbers(replies.sort_by("bucket")["answers"], "<i8")
+    return pa.table({"block": replies["block"][:1], "answers": [_compressed(answers)]})
+
+
+def _numbers(column: pa.ChunkedArray, kind: type | str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers packed in a binary column, end to end, and the bounds of its rows among them."""
+    raw, offsets = joined_bytes(column.combine_chunks())
+    numbers = np.frombuffer(raw, kind)
+    return numbers, offsets // numbers.itemsize

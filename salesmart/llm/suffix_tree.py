@@ -22,15 +22,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.blocks import Block, Corpus
 from salesmart.llm.tasks import SLICE_BYTES
-from salesmart.llm.words import (
-    NOT_SPACE,
-    START,
-    longer_grams,
-    owners,
-    preceding,
-    segment_sums,
-    split_words,
-)
+from salesmart.llm.words import NOT_SPACE, START, preceding, scrambled, segment_sums, split_words
 from salesmart.schema import DOUBLE, LONG, struct_of
 
 END = np.uint64(0x454E44)
@@ -74,8 +66,8 @@ def score_documents(
 
     tree = _Tree(settings, n_texts, n_texts + (n_words or 0))
     for depth in range(settings.max_depth + 1):
-        corpus = corpus.with_totals(f"counts_{depth}", partial(tree.count_followers, depth))
-    corpus = corpus.with_totals("nodes", tree.measure_nodes)
+        corpus = corpus.with_totals(f"edges_{depth}", partial(tree.count_edges, depth), _flagged)
+    corpus = corpus.with_totals("nodes", tree.measure_nodes, tree.test_nodes, np.float32)
     schema = struct_of(
         docs.select("doc_id", trains).schema,
         n_tokens=LONG,
@@ -90,60 +82,90 @@ def score_documents(
 
 @dataclass
 class _Level:
-    """The positions of a block whose context of one depth is a candidate, and facts about each."""
+    """The part of one depth of the tree that a block's tokens pass through.
 
+    A node is a candidate context, and an edge such a context with a token after it.
+    """
+
+    # The positions whose context is a node, and the edge that each takes.
     at: np.ndarray
-    trains: np.ndarray
-    node: np.ndarray
-    node_count: np.ndarray
-    # The distinct pairs of context and next token, and which of them each position holds.
-    edges: np.ndarray
     edge: np.ndarray
-    edge_count: np.ndarray | None = None
+    node_keys: np.ndarray
+    node_counts: np.ndarray
+    edge_keys: np.ndarray
+    # For each edge its node, and the edge a level up that lacks its oldest token.
+    node: np.ndarray
+    suffix: np.ndarray | None = None
+    # For each edge its count in training, and whether this block is the one to report it.
+    counts: np.ndarray | None = None
+    reports: np.ndarray | None = None
+
+    def log_shares(self) -> np.ndarray:
+        return np.log(np.maximum(self.counts, 1) / np.maximum(self.node_counts, 1)[self.node])
+
+    def below(self, root: _Level, bounds: np.ndarray, train_texts: int, min_count: int) -> _Level:
+        """The next level, whose nodes are this one's frequent edges and the start of a text."""
+        counts = np.append(self.counts, train_texts)
+        frequent = np.flatnonzero(counts >= min_count)
+        node_keys = np.append(self.edge_keys, START)[frequent]
+        numbers = np.full(len(counts) + 1, -1)
+        numbers[frequent] = np.arange(len(frequent))
+
+        taken = np.full(len(root.at), -1)
+        taken[self.at] = self.edge
+        node = numbers[preceding(taken, bounds, len(self.counts))]
+        at = np.flatnonzero(node >= 0)
+        keys = scrambled(node_keys)[node[at]] + root.edge_keys[root.edge[at]]
+        keys, edge = np.unique(keys, return_inverse=True)
+        example = np.empty(len(keys), np.int64)
+        example[edge] = at
+        return _Level(at, edge, node_keys, counts[frequent], keys, node[example], taken[example])
 
 
 @dataclass(frozen=True)
 class _Tree:
-    """The steps that run on each block."""
+    """The steps that run inside tasks."""
 
     settings: TreeSettings
     train_texts: int
     train_tokens: int
 
-    def count_followers(self, depth: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    def count_edges(self, depth: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
         level = next(islice(self._levels(block), depth, None))
-        return level.edges, np.bincount(level.edge, level.trains)
+        return level.edge_keys, np.bincount(level.edge, _trains(block)[level.at])
 
     def measure_nodes(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's distinct followers and divergence; both are sums over training positions."""
-        levels = list(self._levels(block))
-        gains = [np.zeros(len(levels[0].at))]
-        for suffix, level in pairwise(levels):
-            in_suffix = np.searchsorted(suffix.at, level.at)
-            gains.append(_log_share(level) - _log_share(suffix)[in_suffix])
-        followers = [1 / np.maximum(level.edge_count, 1) for level in levels]
-        trains = np.concatenate([level.trains for level in levels])
-        nodes, slot = _distinct_nodes(levels)
-        sums = [np.bincount(slot, np.concatenate(parts) * trains) for parts in (followers, gains)]
-        return nodes, np.column_stack(sums)
+        """The block's part of each node's distinct followers, and of its divergence."""
+        levels, trains, measures = list(self._levels(block)), _trains(block), []
+        for above, level in pairwise([None, *levels]):
+            gain = level.log_shares() - above.log_shares()[level.suffix] if above else 0
+            parts = (level.reports, gain * np.bincount(level.edge, trains[level.at]))
+            measures.append([np.bincount(level.node, part, len(level.node_keys)) for part in parts])
+        keys, order = _all_nodes(levels)
+        return keys[order], np.hstack(measures).T[order]
+
+    def test_nodes(self, sums: np.ndarray, _: np.ndarray) -> np.ndarray:
+        followers, divergence = sums
+        return _flagged(sums, divergence >= self.settings.nats_per_follower * followers)
 
     def score(self, block: Block) -> list:
         root, *deeper = levels = list(self._levels(block))
-        followers, divergence = block.totals["nodes"].reshape(-1, 2).T
-        followers = followers.round()
-        retained = divergence >= self.settings.nats_per_follower * followers
-        slots = np.split(_distinct_nodes(levels)[1], np.cumsum([len(level.at) for level in levels]))
+        answers = np.empty_like(block.totals["nodes"])
+        answers[_all_nodes(levels)[1]] = block.totals["nodes"]
+        answers = np.split(answers, np.cumsum([len(level.node_keys) for level in levels]))
 
-        base = (root.edge_count + 1) / (self.train_tokens + followers[slots[0]] + 1)
-        smoothed, chosen, state_depth = base.copy(), base.copy(), np.zeros(len(base), np.int8)
+        smoothed = (root.counts + 1) / (self.train_tokens + answers[0] // 2 + 1)
+        base = np.log10(smoothed)[root.edge]
+        chosen, state_depth = base.copy(), np.zeros(len(base), np.int8)
         discount = self.settings.discount
-        for depth, (level, slot) in enumerate(zip(deeper, slots[1:]), 1):
-            own = np.maximum(level.edge_count - discount, 0)
-            shared_out = discount * followers[slot] * smoothed[level.at]
-            smoothed[level.at] = (own + shared_out) / level.node_count
-            in_state = level.at[retained[slot]]
-            chosen[in_state] = smoothed[in_state]
-            state_depth[in_state] = depth
+        for depth, level in enumerate(deeper, 1):
+            followers, retained = np.divmod(answers[depth][level.node], 2)
+            own = np.maximum(level.counts - discount, 0)
+            shared_out = discount * followers * smoothed[level.suffix]
+            smoothed = (own + shared_out) / level.node_counts[level.node]
+            in_state = np.flatnonzero(retained[level.edge])
+            chosen[level.at[in_state]] = np.log10(smoothed[level.edge[in_state]])
+            state_depth[level.at[in_state]] = depth
 
         bounds = _token_bounds(block)
         n_tokens = np.diff(bounds)
@@ -151,49 +173,43 @@ class _Tree:
             block.documents.field("doc_id"),
             block.documents.field("training"),
             n_tokens,
-            segment_sums(root.edge_count > 0, bounds),
+            segment_sums((root.counts > 0)[root.edge], bounds),
             np.full(len(n_tokens), self.train_tokens),
-            np.add.reduceat(np.log10(base), bounds[:-1]),
-            np.add.reduceat(np.log10(chosen), bounds[:-1]),
+            np.add.reduceat(base, bounds[:-1]),
+            np.add.reduceat(chosen, bounds[:-1]),
             segment_sums(state_depth, bounds) / n_tokens,
         ]
 
     def _levels(self, block: Block) -> Iterator[_Level]:
         """The levels from the root down, as far as the first whose counts are not yet known."""
-        bounds = _token_bounds(block)
-        flags = block.documents.field("training").to_numpy(zero_copy_only=False)
-        trains = flags[owners(bounds)]
-        edges, rank = np.unique(np.append(block.vocabulary, END), return_inverse=True)
+        keys, rank = np.unique(np.append(block.vocabulary, END), return_inverse=True)
         edge = rank[np.insert(block.ids, block.bounds[1:], len(block.vocabulary))]
-        grams = tokens = edges[edge]
-        at = np.arange(len(tokens))
-        everywhere = np.full(len(at), float(self.train_tokens))
-        level = _Level(at, trains, np.zeros_like(tokens), everywhere, edges, edge)
-
+        only_node = np.zeros(1, np.uint64), np.array([self.train_tokens])
+        root = _Level(np.arange(len(edge)), edge, *only_node, keys, np.zeros(len(keys), np.int64))
+        level, bounds = root, _token_bounds(block)
         for depth in range(self.settings.max_depth + 1):
-            if (counts := block.totals.get(f"counts_{depth}")) is not None:
-                level.edge_count = counts[level.edge]
+            if depth:
+                level = level.below(root, bounds, self.train_texts, self.settings.min_count)
+            if (answers := block.totals.get(f"edges_{depth}")) is not None:
+                level.counts, level.reports = answers >> 1, answers & 1
             yield level
-            if counts is None or depth == self.settings.max_depth:
-                return
-            # A context and its next token together are the longer context of the next position.
-            seen = np.zeros(len(tokens))
-            seen[level.at] = level.edge_count
-            seen = preceding(seen, bounds, self.train_texts)
-            at = np.flatnonzero(seen >= self.settings.min_count)
-            node = preceding(grams, bounds, START)[at] + np.uint64(depth)
-            grams = longer_grams(grams, tokens, bounds)
-            edges, edge = np.unique(grams[at], return_inverse=True)
-            level = _Level(at, trains[at], node, seen[at], edges, edge)
+
+
+def _flagged(sums: np.ndarray, flag: np.ndarray) -> np.ndarray:
+    """A count and a flag as one number."""
+    return 2 * sums[0] + flag
 
 
 def _token_bounds(block: Block) -> np.ndarray:
     return block.bounds + np.arange(len(block.bounds))
 
 
-def _log_share(level: _Level) -> np.ndarray:
-    return np.log(np.maximum(level.edge_count, 1) / np.maximum(level.node_count, 1))
+def _trains(block: Block) -> np.ndarray:
+    flags = block.documents.field("training").to_numpy(zero_copy_only=False)
+    return np.repeat(flags, np.diff(_token_bounds(block)))
 
 
-def _distinct_nodes(levels: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([level.node for level in levels]), return_inverse=True)
+def _all_nodes(levels: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the nodes of all levels, and the order that sorts them."""
+    keys = np.concatenate([level.node_keys + depth for depth, level in enumerate(levels)])
+    return keys, np.argsort(keys, kind="stable")
