@@ -6,6 +6,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm import packing, pii
@@ -14,6 +17,7 @@ from salesmart.llm.near_duplicates import drop_near_duplicates
 from salesmart.llm.queries import checksummed_pieces, read_table, trained_toxicity_model
 from salesmart.llm.tasks import settle
 from salesmart.llm.toxicity import remove_toxic
+from salesmart.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = settle(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    packing.assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

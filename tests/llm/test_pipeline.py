@@ -49,9 +49,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids == [*Tokenizer.from_file(default_vocabulary()).encode("Write to [EMAIL]").ids, 0]
 
 
-def test_most_of_the_given_documents_reach_nearly_full_sequences(spark, small_dir):
-    totals = [F.count_distinct("doc_id"), F.count_distinct("sequence_id"), F.sum("length")]
-    documents, sequences, tokens = corpus_pipeline.run(spark, small_dir).agg(*totals).first()
+def test_most_of_the_given_documents_reach_nearly_full_sequences(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, str(tmp_path / "sequences")])
+    written = spark.read.parquet(str(tmp_path / "sequences"))
+    sequences, tokens = written.agg(F.count("*"), F.sum("length")).first()
+    documents = written.select(F.explode("pieces.doc_id")).distinct().count()
     assert 0.6 < documents / queries.read_table(spark, small_dir).count() < 0.95
     assert sequences == pytest.approx(tokens / 2048, abs=2)
 
