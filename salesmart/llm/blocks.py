@@ -27,6 +27,8 @@ from salesmart.session import session_settings, shuffle_partitions
 from salesmart.workspace import checkpoint
 
 WORDS_PER_BUCKET = 500_000
+# Numbers travel as their low bytes and, apart, their high bytes, which repeat and so compress.
+KEY_LOW_BYTES, ANSWER_LOW_BYTES = 6, 1
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,11 @@ class Block:
     totals: Mapping[str, np.ndarray]
 
 
-# Gives a block's distinct 64-bit keys in ascending order, and one or more numbers for each.
-Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
-# Makes the whole number to send back for a key out of its sums, a row for each kind of amount, and
-# of a mark that is true for just one of the blocks whose first amount for the key was not zero.
-Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Gives a block's distinct 64-bit keys in ascending order, then one or more arrays of their amounts.
+Tally = Callable[[Block], Sequence[np.ndarray]]
+# Makes the whole number to send back for a key out of the sums of its amounts, and of a mark that
+# is true for just one of the blocks whose first amount for the key was not zero.
+Answer = Callable[[Sequence[np.ndarray], np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -95,27 +97,30 @@ class Corpus:
         name: str,
         tally: Tally,
         answer: Answer = lambda sums, _: sums[0],
-        amount_type: type = np.uint32,
+        amount_types: Sequence[type] = (np.uint32,),
     ) -> Corpus:
         """Sum by key what ``tally`` gives for each block, and ``answer`` in ``totals[name]``."""
         spark = self.blocks.sparkSession
         buckets = max(shuffle_partitions(spark), self.n_words // WORDS_PER_BUCKET)
+        amounts = {f"amount_{number}": kind for number, kind in enumerate(amount_types)}
 
         def ask(row: pa.Table) -> pa.Table:
-            keys, amounts = tally(_unpacked(row))
-            return _by_bucket(row["block"][0], keys, amounts.astype(amount_type), buckets)
+            keys, *given = tally(_unpacked(row))
+            typed = {name: values.astype(amounts[name]) for name, values in zip(amounts, given)}
+            return _by_bucket(row["block"][0], keys, typed, buckets)
 
         def reply(asked: pa.Table) -> pa.Table:
-            return _answered(asked.sort_by("block"), amount_type, answer)
+            return _answered(asked.sort_by("block"), amounts, answer)
 
+        cell = "block long, bucket long, low binary, high binary"
         answers = (
             self.blocks.groupBy("block")
-            .applyInArrow(ask, "block long, bucket long, low binary, high binary, amounts binary")
+            .applyInArrow(ask, ", ".join([cell, *(f"{amount} binary" for amount in amounts)]))
             .groupBy("bucket")
-            .applyInArrow(reply, "block long, bucket long, answers binary")
+            .applyInArrow(reply, cell)
             .groupBy("block")
             .applyInArrow(_joined_answers, "block long, answers binary")
-            .toDF("block", name)
+            .withColumnRenamed("answers", name)
             .repartition("block")
         )
         answered = self.blocks.join(_pinned(answers).hint("merge"), "block", "left")
@@ -164,41 +169,50 @@ def _expanded(stored: bytes | None) -> np.ndarray:
     return np.column_stack(planes).view(f"<u{stored[0]}").ravel().astype(np.int64)
 
 
-def _by_bucket(block: pa.Scalar, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> pa.Table:
+def _by_bucket(
+    block: pa.Scalar, keys: np.ndarray, amounts: Mapping[str, np.ndarray], buckets: int
+) -> pa.Table:
     """A row for each bucket, which owns an even range of keys, with the block's part of it."""
     owner = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     bucket, sizes = np.unique(owner.astype(np.int64), return_counts=True)
-    # The high bits of neighbouring keys repeat, and compress well on their own.
-    quarters = keys.astype("<u8").view("<u2").reshape(-1, 4)
-    parts = {"low": quarters[:, :3], "high": quarters[:, 3], "amounts": amounts}
-    packed = {
-        name: cut_into_binaries(values, bounds_of(sizes)).cast(pa.binary())
-        for name, values in parts.items()
-    }
-    return pa.table({"block": pa.repeat(block, len(bucket)), "bucket": bucket, **packed})
-
-
-def _answered(asked: pa.Table, amount_type: type, answer: Answer) -> pa.Table:
-    high, offsets = _numbers(asked["high"], "<u2")
-    keys = np.column_stack([_numbers(asked["low"], "<u2")[0].reshape(-1, 3), high]).view("<u8")
-    distinct, slot = np.unique(keys.ravel(), return_inverse=True)
-    amounts = _numbers(asked["amounts"], amount_type)[0].reshape(len(slot), -1).T
-    sums = np.array([np.bincount(slot, kind)[slot] for kind in amounts])
+    parts = _in_rows({**_low_and_high(keys, KEY_LOW_BYTES), **amounts}, bounds_of(sizes))
+    return pa.table({"block": pa.repeat(block, len(bucket)), "bucket": bucket, **parts})
+
+
+def _answered(asked: pa.Table, amount_types: Mapping[str, type], answer: Answer) -> pa.Table:
+    keys, bounds = _whole_numbers(asked, KEY_LOW_BYTES)
+    distinct, slot = np.unique(keys, return_inverse=True)
+    amounts = [_bytes_of(asked[name])[0].view(kind) for name, kind in amount_types.items()]
+    sums = [np.bincount(slot, amount)[slot] for amount in amounts]
 
     givers, last_giver = np.flatnonzero(amounts[0]), np.full(len(distinct), -1)
     np.maximum.at(last_giver, slot[givers], givers)
-    answers = answer(sums, last_giver[slot] == np.arange(len(slot))).astype("<i8")
-    packed = cut_into_binaries(answers, offsets).cast(pa.binary())
-    return asked.select(["block", "bucket"]).append_column("answers", packed)
+    answers = answer(sums, last_giver[slot] == np.arange(len(slot)))
+    parts = _in_rows(_low_and_high(answers, ANSWER_LOW_BYTES), bounds)
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], **parts})
 
 
 def _joined_answers(replies: pa.Table) -> pa.Table:
-    answers, _ = _numbers(replies.sort_by("bucket")["answers"], "<i8")
+    answers, _ = _whole_numbers(replies.sort_by("bucket"), ANSWER_LOW_BYTES)
     return pa.table({"block": replies["block"][:1], "answers": [_compressed(answers)]})
 
 
-def _numbers(column: pa.ChunkedArray, kind: type | str) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers packed in a binary column, end to end, and the bounds of its rows among them."""
+def _in_rows(arrays: Mapping[str, np.ndarray], bounds: np.ndarray) -> dict[str, pa.Array]:
+    return {name: cut_into_binaries(one, bounds).cast(pa.binary()) for name, one in arrays.items()}
+
+
+def _low_and_high(numbers: np.ndarray, low_bytes: int) -> dict[str, np.ndarray]:
+    octets = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
+    return {"low": octets[:, :low_bytes], "high": octets[:, low_bytes:]}
+
+
+def _whole_numbers(rows: pa.Table, low_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in the ``low`` and ``high`` of all rows, and the rows' bounds among them."""
+    (low, offsets), (high, _) = _bytes_of(rows["low"]), _bytes_of(rows["high"])
+    octets = np.hstack([low.reshape(-1, low_bytes), high.reshape(-1, 8 - low_bytes)])
+    return octets.view("<u8").ravel(), offsets // low_bytes
+
+
+def _bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     raw, offsets = joined_bytes(column.combine_chunks())
-    numbers = np.frombuffer(raw, kind)
-    return numbers, offsets // numbers.itemsize
+    return np.frombuffer(raw, np.uint8), offsets

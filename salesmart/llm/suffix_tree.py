@@ -11,7 +11,7 @@ that its own tokens pass through. Words and contexts are known by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, pairwise
@@ -67,7 +67,8 @@ def score_documents(
     tree = _Tree(settings, n_texts, n_texts + (n_words or 0))
     for depth in range(settings.max_depth + 1):
         corpus = corpus.with_totals(f"edges_{depth}", partial(tree.count_edges, depth), _flagged)
-    corpus = corpus.with_totals("nodes", tree.measure_nodes, tree.test_nodes, np.float32)
+    measure_types = (np.uint32, np.float32)
+    corpus = corpus.with_totals("nodes", tree.measure_nodes, tree.test_nodes, measure_types)
     schema = struct_of(
         docs.select("doc_id", trains).schema,
         n_tokens=LONG,
@@ -96,10 +97,24 @@ class _Level:
     # For each edge its node, and the edge a level up that lacks its oldest token.
     node: np.ndarray
     suffix: np.ndarray | None = None
-    # For each edge its count in training, and whether this block is the one to report it.
+    # Each edge's count in the block's training texts, and the edges that other blocks may have too.
+    own_counts: np.ndarray | None = None
+    shared: np.ndarray | None = None
+    # For each edge its count in all training texts, and whether it is this block that reports it.
     counts: np.ndarray | None = None
     reports: np.ndarray | None = None
 
+    def count(self, trains: np.ndarray, above: _Level | None, answers: np.ndarray | None) -> None:
+        """Count the edges here, and overall too once the ``answers`` for the shared ones are in."""
+        self.own_counts = np.bincount(self.edge[trains[self.at]], minlength=len(self.edge_keys))
+        self.shared = np.arange(len(self.edge_keys))
+        if above:
+            # No other block has an edge if none has its suffix.
+            self.shared = np.flatnonzero((above.counts > above.own_counts)[self.suffix])
+        if answers is not None:
+            self.counts, self.reports = self.own_counts.copy(), self.own_counts > 0
+            self.counts[self.shared], self.reports[self.shared] = answers >> 1, answers & 1
+
     def log_shares(self) -> np.ndarray:
         return np.log(np.maximum(self.counts, 1) / np.maximum(self.node_counts, 1)[self.node])
 
@@ -132,19 +147,19 @@ class _Tree:
 
     def count_edges(self, depth: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
         level = next(islice(self._levels(block), depth, None))
-        return level.edge_keys, np.bincount(level.edge, _trains(block)[level.at])
+        return level.edge_keys[level.shared], level.own_counts[level.shared]
 
-    def measure_nodes(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    def measure_nodes(self, block: Block) -> tuple[np.ndarray, ...]:
         """The block's part of each node's distinct followers, and of its divergence."""
-        levels, trains, measures = list(self._levels(block)), _trains(block), []
+        levels, measures = list(self._levels(block)), []
         for above, level in pairwise([None, *levels]):
             gain = level.log_shares() - above.log_shares()[level.suffix] if above else 0
-            parts = (level.reports, gain * np.bincount(level.edge, trains[level.at]))
+            parts = (level.reports, gain * level.own_counts)
             measures.append([np.bincount(level.node, part, len(level.node_keys)) for part in parts])
         keys, order = _all_nodes(levels)
-        return keys[order], np.hstack(measures).T[order]
+        return keys[order], *np.hstack(measures)[:, order]
 
-    def test_nodes(self, sums: np.ndarray, _: np.ndarray) -> np.ndarray:
+    def test_nodes(self, sums: Sequence[np.ndarray], _: np.ndarray) -> np.ndarray:
         followers, divergence = sums
         return _flagged(sums, divergence >= self.settings.nats_per_follower * followers)
 
@@ -186,16 +201,16 @@ class _Tree:
         edge = rank[np.insert(block.ids, block.bounds[1:], len(block.vocabulary))]
         only_node = np.zeros(1, np.uint64), np.array([self.train_tokens])
         root = _Level(np.arange(len(edge)), edge, *only_node, keys, np.zeros(len(keys), np.int64))
-        level, bounds = root, _token_bounds(block)
+        above, level, bounds, trains = None, root, _token_bounds(block), _trains(block)
         for depth in range(self.settings.max_depth + 1):
             if depth:
-                level = level.below(root, bounds, self.train_texts, self.settings.min_count)
-            if (answers := block.totals.get(f"edges_{depth}")) is not None:
-                level.counts, level.reports = answers >> 1, answers & 1
+                above = level
+                level = above.below(root, bounds, self.train_texts, self.settings.min_count)
+            level.count(trains, above, block.totals.get(f"edges_{depth}"))
             yield level
 
 
-def _flagged(sums: np.ndarray, flag: np.ndarray) -> np.ndarray:
+def _flagged(sums: Sequence[np.ndarray], flag: np.ndarray) -> np.ndarray:
     """A count and a flag as one number."""
     return 2 * sums[0] + flag
 
