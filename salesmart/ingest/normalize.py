@@ -29,7 +29,7 @@ from salesmart.functions.file_names import CSV, PARQUET
 from salesmart.ingest import row_readers
 from salesmart.ingest.row_readers import BAD_VALUE, MALFORMED_ROW
 from salesmart.operators.joins import join_lookup
-from salesmart.schema import NUMBERED_LINE_SCHEMA
+from salesmart.schema import LINE_COLUMNS, NUMBERED_LINE_SCHEMA
 from salesmart.sources.landing import LandingFolder, missing_columns
 from salesmart.workspace import materialize
 
@@ -97,18 +97,21 @@ def dry_run(folder: LandingFolder) -> tuple[DataFrame, DataFrame]:
 def first_lines(folder: LandingFolder, count: int) -> DataFrame:
     """The first ``count`` lines of each good file. All rows are checked, but few are stored."""
     inspected, parsed = _scan(folder, folder.source_files())
-    # A split's first rows with each fault, and a Parquet file's last, are enough for the verdict.
-    early = F.row_number().over(Window.partitionBy(*_SPLIT, "fault", "is_last").orderBy("seq"))
-    last_rows = inspected.select("source_file", (F.col("stored_rows") - 1).alias("last_seq"))
-    kept = materialize(
-        join_lookup(parsed, last_rows, ["source_file"])
-        .withColumn("is_last", F.col("seq") == F.col("last_seq"))
-        .withColumn("place", early)
-        .where(F.col("place") <= count + 1)
+    # Only a Parquet row knows its number. Of CSV rows, each split's first with each fault will do.
+    is_csv = F.col("header_rows") == 1
+    place = F.row_number().over(Window.partitionBy(*_SPLIT, "fault").orderBy("seq"))
+    early = parsed.where(is_csv).withColumn("place", place).where(F.col("place") <= count + 1)
+    line = F.when(is_csv | (F.col("seq") < count), F.struct(*LINE_COLUMNS, "seq"))
+    rows = early.drop("place").union(parsed.where(~is_csv)).withColumn("line", line)
+    tallies = materialize(_tally(rows, "line"))
+    splits = materialize(_summarize_splits(tallies, inspected))
+    _judge_files(folder, inspected, splits)
+    return (
+        join_lookup(tallies, splits.where(F.isnull("file_fault")), _SPLIT)
+        .select("line.*", (F.col("line.seq") + F.col("shift")).alias("source_row"))
+        .where(F.col("source_row").between(1, count))
+        .drop("seq")
     )
-    splits = materialize(_summarize_splits(_tally(kept), inspected))
-    lines = Delivery(_judge_files(folder, inspected, splits), _number_rows(kept, splits)).lines()
-    return lines.where(F.col("source_row") <= count)
 
 
 def _scan(folder: LandingFolder, files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,11 +170,10 @@ def _layout_fault() -> Column:
 
 
 def _tally(parsed: DataFrame, *by: str) -> DataFrame:
-    """Per split, the number of rows, the first and last of them, and the last with each fault."""
+    """Per split, the number of rows, the first of them, and the last with each fault."""
     return parsed.groupBy(*_SPLIT, "header_rows", *by).agg(
         F.count("*").alias("rows"),
         F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
         *(F.max(F.when(F.col("fault") == fault, F.col("seq"))).alias(fault) for fault in _FAULTS),
     )
 
@@ -185,7 +187,7 @@ def _summarize_splits(tallies: DataFrame, inspected: DataFrame) -> DataFrame:
     splits = tallies.groupBy(*_SPLIT, "header_rows").agg(
         F.sum("rows").alias("rows"),
         F.min("first_seq").alias("first_seq"),
-        *(F.max(name).alias(name) for name in ("last_seq", *_FAULTS)),
+        *(F.max(name).alias(name) for name in _FAULTS),
     )
     splits = splits.join(inspected.select("source_file", "stored_rows"), "source_file")
     file = Window.partitionBy("source_file")
@@ -198,8 +200,8 @@ def _summarize_splits(tallies: DataFrame, inspected: DataFrame) -> DataFrame:
         }
     )
     found = [F.when(F.max(F.col(name) + F.col("shift")).over(file) > 0, name) for name in _FAULTS]
-    cut_short = F.sum(F.col("last_seq") - F.col("first_seq") + 1).over(file) != F.col("stored_rows")
     data_rows = F.sum("rows").over(file) - F.col("header_rows")
+    cut_short = data_rows != F.col("stored_rows")
     return shifted.select(
         *_SPLIT,
         "shift",

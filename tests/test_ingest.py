@@ -152,7 +152,9 @@ def test_rows_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pat
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         delivery = read_delivery(LandingFolder(spark, tmp_path))
+        preview = file_reports.file_preview(LandingFolder(spark, tmp_path), 2)
 
+    assert rows_of(preview, "line_no", "source_row") == [(1, 1), (1, 1), (2, 2), (2, 2)]
     assert rows_of(delivery.lines(), "line_no", "source_row") == [
         (n, n) for n in range(1, count + 1) for _ in "ab"
     ]
