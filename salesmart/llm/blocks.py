@@ -27,8 +27,6 @@ from salesmart.session import session_settings, shuffle_partitions
 from salesmart.workspace import checkpoint
 
 WORDS_PER_BUCKET = 500_000
-# Numbers travel as their low bytes and, apart, their high bytes, which repeat and so compress.
-KEY_LOW_BYTES, ANSWER_LOW_BYTES = 6, 1
 
 
 @dataclass(frozen=True)
@@ -43,7 +41,7 @@ class Block:
     totals: Mapping[str, np.ndarray]
 
 
-# Gives a block's distinct 64-bit keys in ascending order, then one or more arrays of their amounts.
+# Gives a block's 64-bit keys in ascending order, then one or more arrays of whole amounts for them.
 Tally = Callable[[Block], Sequence[np.ndarray]]
 # Makes the whole number to send back for a key out of the sums of its amounts, and of a mark that
 # is true for just one of the blocks whose first amount for the key was not zero.
@@ -97,27 +95,37 @@ class Corpus:
         name: str,
         tally: Tally,
         answer: Answer = lambda sums, _: sums[0],
-        amount_types: Sequence[type] = (np.uint32,),
+        amount_bytes: Sequence[int] = (1,),
+        key_bytes: int = 8,
     ) -> Corpus:
-        """Sum by key what ``tally`` gives for each block, and ``answer`` in ``totals[name]``."""
+        """Sum by key what ``tally`` gives for each block, and ``answer`` in ``totals[name]``.
+
+        ``amount_bytes`` has the usual width of each amount; wider ones only compress less well.
+        Keys are told apart by their ``key_bytes`` highest bytes.
+        """
         spark = self.blocks.sparkSession
         buckets = max(shuffle_partitions(spark), self.n_words // WORDS_PER_BUCKET)
-        amounts = {f"amount_{number}": kind for number, kind in enumerate(amount_types)}
+        key = _Packed("key", key_bytes - 2)
+        amounts = [_Packed(f"amount_{number}", width) for number, width in enumerate(amount_bytes)]
 
         def ask(row: pa.Table) -> pa.Table:
             keys, *given = tally(_unpacked(row))
-            typed = {name: values.astype(amounts[name]) for name, values in zip(amounts, given)}
-            return _by_bucket(row["block"][0], keys, typed, buckets)
+            owner = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            bucket, sizes = np.unique(owner.astype(np.int64), return_counts=True)
+            cells = {"block": pa.repeat(row["block"][0], len(bucket)), "bucket": bucket}
+            cells |= key.columns(keys >> np.uint64(64 - 8 * key_bytes), bounds_of(sizes))
+            for amount, numbers in zip(amounts, given, strict=True):
+                cells |= amount.columns(_zigzag(numbers.astype(np.int64)), bounds_of(sizes))
+            return pa.table(cells)
 
         def reply(asked: pa.Table) -> pa.Table:
-            return _answered(asked.sort_by("block"), amounts, answer)
+            return _answered(asked.sort_by("block"), key, amounts, answer)
 
-        cell = "block long, bucket long, low binary, high binary"
         answers = (
             self.blocks.groupBy("block")
-            .applyInArrow(ask, ", ".join([cell, *(f"{amount} binary" for amount in amounts)]))
+            .applyInArrow(ask, _cell_schema(key, *amounts))
             .groupBy("bucket")
-            .applyInArrow(reply, cell)
+            .applyInArrow(reply, _cell_schema(_ANSWER))
             .groupBy("block")
             .applyInArrow(_joined_answers, "block long, answers binary")
             .withColumnRenamed("answers", name)
@@ -169,50 +177,63 @@ def _expanded(stored: bytes | None) -> np.ndarray:
     return np.column_stack(planes).view(f"<u{stored[0]}").ravel().astype(np.int64)
 
 
-def _by_bucket(
-    block: pa.Scalar, keys: np.ndarray, amounts: Mapping[str, np.ndarray], buckets: int
-) -> pa.Table:
-    """A row for each bucket, which owns an even range of keys, with the block's part of it."""
-    owner = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    bucket, sizes = np.unique(owner.astype(np.int64), return_counts=True)
-    parts = _in_rows({**_low_and_high(keys, KEY_LOW_BYTES), **amounts}, bounds_of(sizes))
-    return pa.table({"block": pa.repeat(block, len(bucket)), "bucket": bucket, **parts})
+@dataclass(frozen=True)
+class _Packed:
+    """Runs of unsigned numbers in two binary columns, as their high bytes compress best alone."""
 
+    name: str
+    low_bytes: int
 
-def _answered(asked: pa.Table, amount_types: Mapping[str, type], answer: Answer) -> pa.Table:
-    keys, bounds = _whole_numbers(asked, KEY_LOW_BYTES)
-    distinct, slot = np.unique(keys, return_inverse=True)
-    amounts = [_bytes_of(asked[name])[0].view(kind) for name, kind in amount_types.items()]
-    sums = [np.bincount(slot, amount)[slot] for amount in amounts]
+    def columns(self, numbers: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+        parts = numbers.astype("<u8").view(self._layout())
+        return {
+            name: cut_into_binaries(parts[name], bounds).cast(pa.binary())
+            for name in parts.dtype.names
+        }
 
-    givers, last_giver = np.flatnonzero(amounts[0]), np.full(len(distinct), -1)
-    np.maximum.at(last_giver, slot[givers], givers)
-    answers = answer(sums, last_giver[slot] == np.arange(len(slot)))
-    parts = _in_rows(_low_and_high(answers, ANSWER_LOW_BYTES), bounds)
-    return pa.table({"block": asked["block"], "bucket": asked["bucket"], **parts})
+    def read(self, cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all rows, and the rows' bounds among them."""
+        layout = self._layout()
+        stored = (joined_bytes(cells[name].combine_chunks()) for name in layout.names)
+        (low, offsets), (high, _) = stored
+        parts = [np.frombuffer(low, layout[0]), np.frombuffer(high, layout[1])]
+        return np.rec.fromarrays(parts, layout).view("<u8", np.ndarray), offsets // self.low_bytes
 
+    def _layout(self) -> np.dtype:
+        widths = {"low": self.low_bytes, "high": 8 - self.low_bytes}
+        return np.dtype([(f"{self.name}_{part}", f"V{width}") for part, width in widths.items()])
 
-def _joined_answers(replies: pa.Table) -> pa.Table:
-    answers, _ = _whole_numbers(replies.sort_by("bucket"), ANSWER_LOW_BYTES)
-    return pa.table({"block": replies["block"][:1], "answers": [_compressed(answers)]})
+
+_ANSWER = _Packed("answer", 1)
 
 
-def _in_rows(arrays: Mapping[str, np.ndarray], bounds: np.ndarray) -> dict[str, pa.Array]:
-    return {name: cut_into_binaries(one, bounds).cast(pa.binary()) for name, one in arrays.items()}
+def _cell_schema(*packed: _Packed) -> str:
+    """A cell is what passes between a block and a bucket, which owns an even range of keys."""
+    columns = (f"{one.name}_low binary, {one.name}_high binary" for one in packed)
+    return ", ".join(["block long", "bucket long", *columns])
 
 
-def _low_and_high(numbers: np.ndarray, low_bytes: int) -> dict[str, np.ndarray]:
-    octets = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
-    return {"low": octets[:, :low_bytes], "high": octets[:, low_bytes:]}
+def _zigzag(signed: np.ndarray) -> np.ndarray:
+    """0, -1, 1, -2 and so on as 0, 1, 2, 3, which keeps the high bytes of small numbers zero."""
+    return (signed << 1) ^ (signed >> 63)
 
 
-def _whole_numbers(rows: pa.Table, low_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in the ``low`` and ``high`` of all rows, and the rows' bounds among them."""
-    (low, offsets), (high, _) = _bytes_of(rows["low"]), _bytes_of(rows["high"])
-    octets = np.hstack([low.reshape(-1, low_bytes), high.reshape(-1, 8 - low_bytes)])
-    return octets.view("<u8").ravel(), offsets // low_bytes
+def _signed(zigzag: np.ndarray) -> np.ndarray:
+    return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
 
 
-def _bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    raw, offsets = joined_bytes(column.combine_chunks())
-    return np.frombuffer(raw, np.uint8), offsets
+def _answered(asked: pa.Table, key: _Packed, amounts: list[_Packed], answer: Answer) -> pa.Table:
+    keys, bounds = key.read(asked)
+    distinct, slot = np.unique(keys, return_inverse=True)
+    given = [_signed(amount.read(asked)[0]) for amount in amounts]
+    sums = [np.bincount(slot, numbers)[slot] for numbers in given]
+
+    givers, last_giver = np.flatnonzero(given[0]), np.full(len(distinct), -1)
+    np.maximum.at(last_giver, slot[givers], givers)
+    answers = _ANSWER.columns(answer(sums, last_giver[slot] == np.arange(len(slot))), bounds)
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], **answers})
+
+
+def _joined_answers(replies: pa.Table) -> pa.Table:
+    answers, _ = _ANSWER.read(replies.sort_by("bucket"))
+    return pa.table({"block": replies["block"][:1], "answers": [_compressed(answers)]})

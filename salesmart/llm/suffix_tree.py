@@ -6,11 +6,12 @@ is a candidate, and is retained if what follows it diverges from what follows it
 token is scored in the state of its longest retained context.
 
 The tree grows with the corpus and is never in one place: each block of documents is sent the nodes
-that its own tokens pass through. Words and contexts are known by 64-bit hashes.
+that its own tokens pass through. Words and contexts are known by their hashes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,10 @@ from salesmart.llm.words import NOT_SPACE, START, preceding, scrambled, segment_
 from salesmart.schema import DOUBLE, LONG, struct_of
 
 END = np.uint64(0x454E44)
+# Divergences are summed as whole numbers of these, so the order of summing cannot change a test.
+UNITS_PER_NAT = 1024
+# A node's key is long enough that at most one node in 2^23 shares it with another.
+SPARE_KEY_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -67,8 +72,11 @@ def score_documents(
     tree = _Tree(settings, n_texts, n_texts + (n_words or 0))
     for depth in range(settings.max_depth + 1):
         corpus = corpus.with_totals(f"edges_{depth}", partial(tree.count_edges, depth), _flagged)
-    measure_types = (np.uint32, np.float32)
-    corpus = corpus.with_totals("nodes", tree.measure_nodes, tree.test_nodes, measure_types)
+    most_nodes = 1 + settings.max_depth * tree.train_tokens // settings.min_count
+    key_bytes = min(math.ceil((most_nodes.bit_length() + SPARE_KEY_BITS) / 8), 8)
+    corpus = corpus.with_totals(
+        "nodes", tree.measure_nodes, tree.test_nodes, amount_bytes=(1, 2), key_bytes=key_bytes
+    )
     schema = struct_of(
         docs.select("doc_id", trains).schema,
         n_tokens=LONG,
@@ -150,18 +158,19 @@ class _Tree:
         return level.edge_keys[level.shared], level.own_counts[level.shared]
 
     def measure_nodes(self, block: Block) -> tuple[np.ndarray, ...]:
-        """The block's part of each node's distinct followers, and of its divergence."""
+        """What the edges that this block reports add to each node's followers and divergence."""
         levels, measures = list(self._levels(block)), []
         for above, level in pairwise([None, *levels]):
             gain = level.log_shares() - above.log_shares()[level.suffix] if above else 0
-            parts = (level.reports, gain * level.own_counts)
+            parts = (level.reports, level.reports * np.round(gain * level.counts * UNITS_PER_NAT))
             measures.append([np.bincount(level.node, part, len(level.node_keys)) for part in parts])
         keys, order = _all_nodes(levels)
         return keys[order], *np.hstack(measures)[:, order]
 
     def test_nodes(self, sums: Sequence[np.ndarray], _: np.ndarray) -> np.ndarray:
         followers, divergence = sums
-        return _flagged(sums, divergence >= self.settings.nats_per_follower * followers)
+        needed = self.settings.nats_per_follower * followers * UNITS_PER_NAT
+        return _flagged(sums, divergence >= needed)
 
     def score(self, block: Block) -> list:
         root, *deeper = levels = list(self._levels(block))
@@ -226,5 +235,6 @@ def _trains(block: Block) -> np.ndarray:
 
 def _all_nodes(levels: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the nodes of all levels, and the order that sorts them."""
-    keys = np.concatenate([level.node_keys + depth for depth, level in enumerate(levels)])
-    return keys, np.argsort(keys, kind="stable")
+    marked = [level.node_keys + np.uint64(depth) for depth, level in enumerate(levels)]
+    keys = scrambled(np.concatenate(marked))
+    return keys, np.argsort(keys)
