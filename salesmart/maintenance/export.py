@@ -15,6 +15,7 @@ def export_period(lake: Lake, period: Period, folder: str) -> DataFrame:
     The files, taken in the order of their names, hold the rows in ``row_no`` order.
     """
     numbered = number_rows(lake.lines(period), nulls_last(*LINE_ORDER), "row_no")
-    export = ParquetTable(lake.spark, str(folder), struct_of(struct_of(row_no=LONG), LINE_SCHEMA))
+    schema = struct_of(struct_of(row_no=LONG), LINE_SCHEMA)
+    export = ParquetTable(lake.spark, str(folder), schema, keeps_order=True)
     export.replace(numbered)
     return export.read()

@@ -12,6 +12,8 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -22,8 +24,8 @@ from salesmart import filesystem
 from salesmart.filesystem import NO_CHECKSUM_FILES
 from salesmart.operators.joins import join_on
 from salesmart.operators.ordering import nulls_last
-from salesmart.session import local_frame, quick_listing, session_settings
-from salesmart.workspace import materialize, scratch_scope
+from salesmart.session import local_frame, quick_listing, run_together, session_settings
+from salesmart.workspace import checkpoint, materialize, scratch_scope
 
 # The values of a table's partition columns, in their order.
 PartitionValues = tuple
@@ -34,6 +36,7 @@ KEEP_WRITE_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1
 # A rewrite is cut into at least this many pieces, as long as they stay this large.
 REWRITE_PIECES = 16
 LEAST_ROWS_PER_PIECE = 50_000
+EMPTY_WRITES_AT_ONCE = 16
 
 # Readers skip folders whose name begins with an underscore.
 JOURNAL = "_journal"
@@ -53,7 +56,8 @@ class ParquetTable:
     """``schema`` includes the ``partition_by`` columns. Every file is ordered by ``sort_by``.
 
     Rows are written by the tasks that have them. Where there are so many partitions that this would
-    scatter them over small files, ``gather`` shuffles them first.
+    scatter them over small files, ``gather`` shuffles them first. With ``keeps_order``, the files
+    follow each other as the rows that replace the table do.
     """
 
     spark: SparkSession
@@ -63,6 +67,7 @@ class ParquetTable:
     sort_by: Sequence[str] = ()
     rows_per_file: int = ROWS_PER_FILE
     gather: bool = False
+    keeps_order: bool = False
 
     def create_if_absent(self) -> ParquetTable:
         if not filesystem.child_names(self.spark, self.root):
@@ -95,8 +100,7 @@ class ParquetTable:
         system, path = filesystem.locate(self.spark, pattern)
         if not system.globStatus(path):
             return local_frame(self.spark, [], self.schema)
-        with quick_listing(self.spark):
-            return self.spark.read.load(pattern, "parquet", self.schema, basePath=self.root)
+        return self._read_paths([pattern])
 
     def within(self, partitions: Iterable[PartitionValues]) -> Column:
         wanted = ["/".join(map(str, values)) for values in partitions]
@@ -120,13 +124,15 @@ class ParquetTable:
             self._write(rows, "overwrite", written, partitionOverwriteMode="static")
         elif not self.partition_by:
             with scratch_scope(self.spark):
-                self._write(materialize(rows), "overwrite", written)
+                aside = checkpoint(rows) if self.keeps_order else materialize(rows)
+                self._write(aside, "overwrite", written)
         else:
             # A dynamic overwrite writes aside and publishes in its commit.
             earlier = set(self._data_files())
             self._write(rows, "overwrite", written, partitionOverwriteMode="dynamic")
-            passed_over = earlier.intersection(self._data_files())
-            self._write_empty({file.rpartition("/")[0] for file in passed_over})
+            if passed_over := earlier.intersection(self._data_files()):
+                stale = self.partitions_of(self._read_paths(list(passed_over)))
+                self.rewrite_partitions(stale, local_frame(self.spark, [], self.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add files, leaving the existing ones as they are. ``rows`` is read more than once."""
@@ -216,9 +222,12 @@ class ParquetTable:
 
     def _write_empty(self, partition_folders: Iterable[str]) -> None:
         no_rows = local_frame(self.spark, [], self.schema)
-        nothing = self._writer(no_rows, partitionOverwriteMode="static")
-        for folder in partition_folders:
-            nothing.parquet(folder, "overwrite")
+
+        def write_nothing(folder: str) -> None:
+            self._writer(no_rows, partitionOverwriteMode="static").parquet(folder, "overwrite")
+
+        for folders in batched(partition_folders, EMPTY_WRITES_AT_ONCE):
+            run_together(self.spark, [partial(write_nothing, folder) for folder in folders])
 
     def _own_names(self) -> list[str]:
         """What the folder holds, which must be this table's, or a mistyped location is wiped."""
@@ -231,6 +240,10 @@ class ParquetTable:
                 )
         return names
 
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        with quick_listing(self.spark):
+            return self.spark.read.load(paths, "parquet", self.schema, basePath=self.root)
+
     def _data_files(self) -> Iterable[str]:
         return map(unquote, self.read().inputFiles())
 

@@ -268,9 +268,11 @@ def test_compaction_of_a_large_partition_settles_on_several_files(spark, tmp_pat
     assert large.read().count() == 399
 
 
-def test_export_files_follow_each_other_in_row_order(spark, awkward_lake, tmp_path):
+@pytest.mark.parametrize("exports", [1, 2])
+def test_export_files_follow_each_other_in_row_order(spark, awkward_lake, tmp_path, exports):
     with session_settings(spark, UNCOALESCED):
-        export_period(awkward_lake, Period.month(2024, 10), str(tmp_path))
+        for _ in range(exports):
+            export_period(awkward_lake, Period.month(2024, 10), str(tmp_path))
     files = sorted(tmp_path.glob("*.parquet"))
     rows = [row for path in files for row in pq.read_table(path).to_pylist()]
     assert len(files) > 1
