@@ -9,7 +9,7 @@ once per block however common it is, and the blocks never move again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from salesmart.llm.tasks import RELEASE_SHUFFLES, SLICE_BYTES, record_batch, slices, whole_text
+from salesmart.llm.tasks import RELEASE_SHUFFLES, SLICE_BYTES, map_slices, record_batch, whole_text
 from salesmart.llm.words import Words, bounds_of, cut_into_binaries, hashes_of, joined_bytes
 from salesmart.schema import LONG, struct_of
 from salesmart.session import session_settings, shuffle_partitions
@@ -70,12 +70,11 @@ class Corpus:
         schema = struct_of(documents=described, ids=BinaryType(), vocabulary=BinaryType())
         types = to_arrow_schema(schema)
 
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, block_bytes):
-                yield record_batch(_packed(part, split(part["_text"])), types)
+        def pack(part: pa.RecordBatch) -> pa.RecordBatch:
+            return record_batch(_packed(part, split(part["_text"])), types)
 
         # Sorted, so that a task that is run again makes the same blocks under the same numbers.
-        packed = rows.sortWithinPartitions(*rows.columns).mapInArrow(pack, schema)
+        packed = map_slices(rows.sortWithinPartitions(*rows.columns), pack, schema, block_bytes)
         numbered = packed.select(F.monotonically_increasing_id().alias("block"), "*")
         blocks = _pinned(numbered.repartition("block"))
         sizes = blocks.select(F.inline("documents")).agg(F.count("*"), F.sum("n_words")).first()

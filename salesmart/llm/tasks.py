@@ -19,6 +19,7 @@ from salesmart.workspace import materialize, scratch_scope
 
 # A task's working arrays take some tens of times the text that it looks at in one go.
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -62,12 +63,30 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         if not batch.num_rows:
             continue
         reached = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy() + 1, dtype=np.int64)
-        part = (reached - 1) * -(-reached[-1] // size) // reached[-1]
+        part = (reached - 1) * round(reached[-1] / size) // reached[-1]
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
+            _release_memory()
             yield batch.slice(start, end - start)
 
 
+def map_slices(
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    size: int = SLICE_BYTES,
+) -> DataFrame:
+    """What ``work`` makes of each of the :func:`slices` of ``rows``.
+
+    Spark buffers far larger batches on both sides of a task. So unless the session has a limit of
+    its own on their bytes, this gives it one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(lambda batches: map(work, slices(batches, size)), schema)
+
+
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as a batch with the types of ``schema``."""
     arrays = [
@@ -90,26 +109,30 @@ def map_texts(
     schema = struct_of(docs.select(*carry).schema, StructType.fromDDL(produces))
     types = to_arrow_schema(schema)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            *carried, texts = part.columns
-            yield record_batch([*carried, *work(texts)], types)
+    def run(part: pa.RecordBatch) -> pa.RecordBatch:
+        *carried, texts = part.columns
+        return record_batch([*carried, *work(texts)], types)
 
-    return docs.select(*carry, whole_text().alias("_text")).mapInArrow(run, schema)
+    return map_slices(docs.select(*carry, whole_text().alias("_text")), run, schema)
 
 
 def filter_texts(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text ``keeps`` marks as true."""
     position = [name.lower() for name in docs.columns].index("text")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            *columns, texts = part.filter(pa.array(keeps(part.columns[-1]))).columns
-            columns[position] = pc.if_else(columns[position], None, texts)
-            yield pa.RecordBatch.from_arrays(columns, names=part.schema.names[:-1])
+    def run(part: pa.RecordBatch) -> pa.RecordBatch:
+        *columns, texts = part.filter(pa.array(keeps(part.columns[-1]))).columns
+        columns[position] = pc.if_else(columns[position], None, texts)
+        return pa.RecordBatch.from_arrays(columns, names=part.schema.names[:-1])
 
     # The text travels once, as the last column; its own place only says whether it was null.
     names = ["text" if at == position else f"_{at}" for at in range(len(docs.columns))]
     numbered = docs.toDF(*names).withColumn("text", F.col("text").cast("string"))
     sent = numbered.withColumns({"text": F.isnull("text"), "_text": whole_text()})
-    return sent.mapInArrow(run, numbered.schema).toDF(*docs.columns)
+    return map_slices(sent, run, numbered.schema).toDF(*docs.columns)
+
+
+def _release_memory() -> None:
+    """Arrow and NumPy allocate apart, and each would keep the most that it has ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
