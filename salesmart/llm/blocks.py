@@ -120,15 +120,14 @@ class Corpus:
         def reply(asked: pa.Table) -> pa.Table:
             return _answered(asked.sort_by("block"), key, amounts, answer)
 
+        in_key_order = F.arrow_udf(_joined_answers, "binary")
         answers = (
             self.blocks.groupBy("block")
             .applyInArrow(ask, _cell_schema(key, *amounts))
             .groupBy("bucket")
             .applyInArrow(reply, _cell_schema(_ANSWER))
             .groupBy("block")
-            .applyInArrow(_joined_answers, "block long, answers binary")
-            .withColumnRenamed("answers", name)
-            .repartition("block")
+            .agg(in_key_order("bucket", "answer_low", "answer_high").alias(name))
         )
         answered = self.blocks.join(_pinned(answers).hint("merge"), "block", "left")
         return replace(self, blocks=answered)
@@ -233,6 +232,7 @@ def _answered(asked: pa.Table, key: _Packed, amounts: list[_Packed], answer: Ans
     return pa.table({"block": asked["block"], "bucket": asked["bucket"], **answers})
 
 
-def _joined_answers(replies: pa.Table) -> pa.Table:
-    answers, _ = _ANSWER.read(replies.sort_by("bucket"))
-    return pa.table({"block": replies["block"][:1], "answers": [_compressed(answers)]})
+def _joined_answers(bucket: pa.Array, low: pa.Array, high: pa.Array) -> bytes:
+    """Aggregate: a block's cells as one compressed value."""
+    cells = pa.table({"bucket": bucket, "answer_low": low, "answer_high": high})
+    return _compressed(_ANSWER.read(cells.sort_by("bucket"))[0])

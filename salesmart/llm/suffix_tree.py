@@ -75,7 +75,7 @@ def score_documents(
     most_nodes = 1 + settings.max_depth * tree.train_tokens // settings.min_count
     key_bytes = min(math.ceil((most_nodes.bit_length() + SPARE_KEY_BITS) / 8), 8)
     corpus = corpus.with_totals(
-        "nodes", tree.measure_nodes, tree.test_nodes, amount_bytes=(1, 2), key_bytes=key_bytes
+        "nodes", tree.measure_nodes, _test_nodes, amount_bytes=(1, 2), key_bytes=key_bytes
     )
     schema = struct_of(
         docs.select("doc_id", trains).schema,
@@ -158,35 +158,39 @@ class _Tree:
         return level.edge_keys[level.shared], level.own_counts[level.shared]
 
     def measure_nodes(self, block: Block) -> tuple[np.ndarray, ...]:
-        """What the edges that this block reports add to each node's followers and divergence."""
+        """What the edges that this block reports add to each node's repeats and surplus.
+
+        Repeats are a node's count less its followers, and the surplus is its divergence less what
+        its followers cost.
+        """
         levels, measures = list(self._levels(block)), []
         for above, level in pairwise([None, *levels]):
-            gain = level.log_shares() - above.log_shares()[level.suffix] if above else 0
-            parts = (level.reports, level.reports * np.round(gain * level.counts * UNITS_PER_NAT))
+            surplus = 0
+            if above:
+                gain = level.counts * (level.log_shares() - above.log_shares()[level.suffix])
+                surplus = np.round((gain - self.settings.nats_per_follower) * UNITS_PER_NAT)
+            parts = (level.reports * (level.counts - 1), level.reports * surplus)
             measures.append([np.bincount(level.node, part, len(level.node_keys)) for part in parts])
         keys, order = _all_nodes(levels)
         return keys[order], *np.hstack(measures)[:, order]
 
-    def test_nodes(self, sums: Sequence[np.ndarray], _: np.ndarray) -> np.ndarray:
-        followers, divergence = sums
-        needed = self.settings.nats_per_follower * followers * UNITS_PER_NAT
-        return _flagged(sums, divergence >= needed)
-
     def score(self, block: Block) -> list:
         root, *deeper = levels = list(self._levels(block))
         answers = np.empty_like(block.totals["nodes"])
         answers[_all_nodes(levels)[1]] = block.totals["nodes"]
         answers = np.split(answers, np.cumsum([len(level.node_keys) for level in levels]))
 
-        smoothed = (root.counts + 1) / (self.train_tokens + answers[0] // 2 + 1)
+        distinct_tokens = self.train_tokens - answers[0] // 2
+        smoothed = (root.counts + 1) / (self.train_tokens + distinct_tokens + 1)
         base = np.log10(smoothed)[root.edge]
         chosen, state_depth = base.copy(), np.zeros(len(base), np.int8)
         discount = self.settings.discount
         for depth, level in enumerate(deeper, 1):
-            followers, retained = np.divmod(answers[depth][level.node], 2)
+            repeats, retained = np.divmod(answers[depth][level.node], 2)
+            seen = level.node_counts[level.node]
             own = np.maximum(level.counts - discount, 0)
-            shared_out = discount * followers * smoothed[level.suffix]
-            smoothed = (own + shared_out) / level.node_counts[level.node]
+            shared_out = discount * (seen - repeats) * smoothed[level.suffix]
+            smoothed = (own + shared_out) / seen
             in_state = np.flatnonzero(retained[level.edge])
             chosen[level.at[in_state]] = np.log10(smoothed[level.edge[in_state]])
             state_depth[level.at[in_state]] = depth
@@ -224,6 +228,11 @@ def _flagged(sums: Sequence[np.ndarray], flag: np.ndarray) -> np.ndarray:
     return 2 * sums[0] + flag
 
 
+def _test_nodes(sums: Sequence[np.ndarray], _: np.ndarray) -> np.ndarray:
+    """Each node's repeats, and whether it is retained."""
+    return _flagged(sums, sums[1] >= 0)
+
+
 def _token_bounds(block: Block) -> np.ndarray:
     return block.bounds + np.arange(len(block.bounds))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import queries
 from salesmart.llm.suffix_tree import TreeSettings, score_documents
-from tests.llm.corpora import ODD_ROWS, cluttered, frame, id_and_text
+from tests.llm.corpora import ODD_ROWS, cluttered, frame, id_and_text, plan_of
 
 
 class PlainTree:
@@ -67,7 +67,9 @@ def assert_scored_like(tree, rows, found):
 def test_the_documents_score_as_under_a_plain_tree_and_better_than_the_base(spark, small_dir):
     rows = id_and_text(small_dir)
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(b"%d" % doc_id) % 7 == 2}
-    found = queries.language_model_scores(spark, small_dir).collect()
+    scores = queries.language_model_scores(spark, small_dir)
+    assert "Exchange" not in plan_of(scores)
+    found = scores.collect()
     assert {row.doc_id for row in found if row.held_out} == held_out
     tree = PlainTree(text for doc_id, text in rows if doc_id not in held_out)
     assert_scored_like(tree, rows, found)
