@@ -7,7 +7,7 @@ known products is an honest leave-one-out figure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import is_sale, or_zero
@@ -46,22 +46,12 @@ def infer_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
         .join(known, "product_code", "left")
     )
 
-    # One row per category, the commonest first.
-    categories = (
-        _by_category(codes)
-        .agg(F.count("*").alias("codes"), F.sum("sale_lines").alias("traffic"))
-        .orderBy(F.desc("codes"), "category")
-        .collect()
-    )
-    evidence = _shelf_evidence(codes)
-    if categories:
-        evidence = evidence.union(_companion_evidence(sales, codes, categories))
-    best = (
-        evidence.groupBy("product_code", "category")
-        .agg(F.sum("evidence").alias("evidence"))
-        .groupBy("product_code")
-        .agg(F.max_by("category", F.struct("evidence", "category")).alias("category"))
+    categories = materialize(
+        _by_category(codes).agg(F.count("*").alias("codes"), F.sum("sale_lines").alias("traffic"))
     )
+    evidence = _with_shelf_evidence(_companion_evidence(sales, codes, categories), codes)
+    likeliest = F.max_by("category", F.struct("evidence", "category"))
+    best = evidence.groupBy("product_code").agg(likeliest.alias("category"))
     fallback = _commonest_other_category(categories)
     return codes.join(best, "product_code", "left").select(
         "product_code",
@@ -90,54 +80,65 @@ def _by_category(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.dropna(subset="known").groupBy(*keys, F.col("known").alias("category"))
 
 
-def _shelf_evidence(codes: DataFrame) -> DataFrame:
-    others = _without_own("count")
+def _with_shelf_evidence(companions: DataFrame, codes: DataFrame) -> DataFrame:
+    """The whole evidence for each category that could be a product's likeliest.
+
+    One that no companion speaks for must lead the product's shelf. With the product's own row
+    taken out, that is one of the shelf's first two, so a product never meets the others.
+    """
+    shelves = materialize(_by_category(codes, "shelf").count())
+    by_size = Window.partitionBy("shelf").orderBy(F.desc("count"), F.desc("category"))
+    leaders = shelves.withColumn("place", F.row_number().over(by_size)).where("place <= 2")
+    guesses = join_lookup(codes, leaders, ["shelf"]).select("product_code", "category")
+    candidates = materialize(
+        companions.unionByName(guesses, allowMissingColumns=True)
+        .groupBy("product_code", "category")
+        .agg(F.sum("evidence").alias("evidence"))
+        .join(codes, "product_code")
+    )
+    others = or_zero(_without_own("count"))
+    evidence = or_zero("evidence") + _millionths(F.log1p(others / SMOOTHING))
     return (
-        join_lookup(codes, _by_category(codes, "shelf").count(), ["shelf"])
-        .where(others > 0)
-        .select(
-            "product_code", "category", _millionths(F.log1p(others / SMOOTHING)).alias("evidence")
-        )
+        join_lookup(candidates, shelves, ["shelf", "category"], "left")
+        .where(F.isnotnull("evidence") | (others > 0))
+        .select("product_code", "category", evidence.alias("evidence"))
     )
 
 
-def _companion_evidence(sales: DataFrame, codes: DataFrame, categories: list[Row]) -> DataFrame:
-    """A product meets one row of category counts per basket, never the other products."""
+def _companion_evidence(sales: DataFrame, codes: DataFrame, categories: DataFrame) -> DataFrame:
+    """A product meets one count for each category in its basket, never the other products."""
     contents = sales.dropna(subset="bill_no").select(*BILL_KEY, "product_code").distinct()
     labels = codes.select("product_code", "known")
     contents = materialize(join_lookup(contents, labels, ["product_code"]))
-    mix = F.array(*(F.count_if(F.col("known") == one.category).cast("int") for one in categories))
+    basket_size = F.sum("products").over(Window.partitionBy(*BILL_KEY))
     # The products of one basket are not independent witnesses, so a long basket counts for less.
-    weight = _millionths(F.try_divide(F.lit(1), F.sqrt(F.count("*") - 1)))
-    mixes = contents.groupBy(*BILL_KEY).agg(mix.alias("mix"), weight.alias("weight"))
-
-    tallies = [
-        F.struct(
-            F.lit(one.category).cast("long").alias("category"),
-            F.lit(one.traffic).cast("long").alias("traffic"),
-            F.sum(F.col("mix")[index] * F.col("weight")).alias("votes"),
-        )
-        for index, one in enumerate(categories)
-    ]
-    votes, own_lines = _without_own("votes", F.col("own_votes")), F.col("sale_lines")
+    mixes = (
+        contents.groupBy(*BILL_KEY, F.col("known").alias("category"))
+        .agg(F.count("*").alias("products"))
+        .withColumn("weight", _millionths(F.try_divide(F.lit(1), F.sqrt(basket_size - 1))))
+        .dropna(subset=["category", "weight"])
+    )
+    tallies = (
+        join_lookup(contents, mixes, BILL_KEY)
+        .groupBy("product_code", "category")
+        .agg(F.sum(_without_own("products") * F.col("weight")).alias("votes"))
+        .where("votes > 0")
+        .join(codes.drop("shelf"), "product_code")
+    )
+    own_lines = F.col("sale_lines")
     other_lines = codes.agg(F.sum("sale_lines")).scalar() - own_lines
-    evidence = votes * F.log1p(COMPANION_ODDS * other_lines / _without_own("traffic", own_lines))
-    return (
-        join_lookup(contents, mixes.dropna(subset="weight"), BILL_KEY)
-        .groupBy("product_code")
-        .agg(F.sum("weight").alias("own_votes"), F.array(*tallies).alias("tallies"))
-        .join(codes, "product_code")
-        .select("product_code", "known", "sale_lines", "own_votes", F.inline("tallies"))
-        .where(votes > 0)
-        .select("product_code", "category", evidence.cast("long").alias("evidence"))
+    surprise = F.log1p(COMPANION_ODDS * other_lines / _without_own("traffic", own_lines))
+    return join_lookup(tallies, categories, ["category"]).select(
+        "product_code", "category", (F.col("votes") * surprise).cast("long").alias("evidence")
     )
 
 
-def _commonest_other_category(categories: list[Row]) -> Column:
+def _commonest_other_category(categories: DataFrame) -> Column:
     """The guess for a product with no evidence. Without its own row, one of the top two leads."""
-    if not categories:
+    leaders = categories.orderBy(F.desc("codes"), "category").take(2)
+    if not leaders:
         return F.lit(None)
-    first, second = categories[0], categories[:2][-1]
+    first, second = leaders[0], leaders[-1]
     overtaken = (1 - first.codes, first.category) > (-second.codes, second.category)
     for_own = second.category if overtaken else first.category
     return F.when(F.col("known") == first.category, for_own).otherwise(first.category)

@@ -194,6 +194,22 @@ def test_own_master_rows_never_inform_a_prediction(spark, awkward_dir):
         assert prediction.predicted_category_id == subject.predicted_category_id
 
 
+def test_categories_are_inferred_among_thousands_of_them(spark):
+    codes = range(6000)
+    products = table(
+        spark, "products", *((sk, f"P{sk}", sk // 2, "2020-01-01", "9999-12-31") for sk in codes)
+    )
+    sales = ({"bill_no": f"B{sk // 2}", "line_no": sk, "product_code": f"P{sk}"} for sk in codes)
+    in_pairs = lines(spark, *sales)
+    predicted = infer_categories(in_pairs, products).select("product_code", "predicted_category_id")
+    assert dict(predicted.collect()) == {f"P{sk}": sk // 2 for sk in codes}
+
+
+def test_without_any_known_category_none_is_predicted(spark):
+    predicted = infer_categories(lines(spark, {}, {"line_no": 2}), table(spark, "products"))
+    assert rows_of(predicted, "sale_lines", "predicted_category_id") == [(2, None)]
+
+
 def test_planted_frauds_rank_among_the_most_suspect_bills(spark, medium_dir):
     loaded, products, revisions = Snapshot(spark, medium_dir).tables(
         "lake_lines", "products", "price_revisions"
