@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart import filesystem
 from salesmart.operators.intervals import REVISION, coverage, join_in_force
 from salesmart.operators.joins import join_lookup, measured
 from salesmart.schema import LONG, PRICE_CHANGE_SCHEMA
@@ -15,8 +18,9 @@ PRICE_HISTORY = "price_history"
 REJECTED_CHANGES = "rejected_price_changes"
 
 HISTORY_COLUMNS = ("product_sk", "selling_price", *REVISION, "change_id")
-# The history is stored in shards, so that a small feed rewrites a small part of it.
-HISTORY_SHARDS = 16
+# The history is stored in shards, so that what a feed costs follows its size and not the history's.
+ROWS_PER_SHARD = 250_000
+LEAST_SHARDS = 16
 
 
 def judge_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
@@ -81,22 +85,28 @@ def cut_revisions(history: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def apply_price_changes(
-    warehouse: Warehouse, revisions: DataFrame, changes: DataFrame
+    warehouse: Warehouse,
+    revisions: DataFrame,
+    changes: DataFrame,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Merge ``changes`` into the stored price history, and return that history.
 
     The history starts as a copy of the master's ``revisions``, which are never written to.
     Rejected changes are stored with their reason. Applying a feed again leaves the same history.
+    Only the shards of the versions that the feed names are read or rewritten.
     """
-    shard = F.pmod(F.hash("product_sk"), F.lit(HISTORY_SHARDS))
+    shard = F.pmod(F.hash("product_sk"), F.lit(_shard_count(warehouse, revisions, rows_per_shard)))
     if not warehouse.has(PRICE_HISTORY):
         copy = revisions.withColumn("change_id", F.lit(None).cast(LONG)).select(*HISTORY_COLUMNS)
-        warehouse.save(PRICE_HISTORY, copy.withColumn("shard", shard), ["shard"], ["product_sk"])
+        sharded = copy.withColumn("shard", shard).hint("rebalance", "shard")
+        warehouse.save(PRICE_HISTORY, sharded, ["shard"], ["product_sk"])
     stored = warehouse.files(PRICE_HISTORY)
     stored.recover()
 
     with scratch_scope(warehouse.spark):
-        judged = materialize(judge_changes(stored.read(), changes))
+        named = stored.partitions_of(changes.withColumn("shard", shard))
+        judged = materialize(judge_changes(stored.read_partitions(named), changes))
         warehouse.save(REJECTED_CHANGES, judged.where(F.col("reason").isNotNull()))
         accepted = judged.where(F.col("reason").isNull())
         touched = stored.partitions_of(accepted.withColumn("shard", shard))
@@ -104,3 +114,12 @@ def apply_price_changes(
         stored.rewrite_partitions(touched, merged.withColumn("shard", shard))
     warehouse.register(PRICE_HISTORY)
     return warehouse.table(PRICE_HISTORY).select(*HISTORY_COLUMNS)
+
+
+def _shard_count(warehouse: Warehouse, revisions: DataFrame, rows_per_shard: int) -> int:
+    """Chosen before the history is first stored. One that was stored without it has the least."""
+    spark, marker = warehouse.spark, filesystem.join(warehouse.root, f"_{PRICE_HISTORY}_shards")
+    if not filesystem.exists(spark, marker):
+        rows = 0 if warehouse.has(PRICE_HISTORY) else revisions.count()
+        filesystem.write_marker(spark, marker, str(max(LEAST_SHARDS, ceil(rows / rows_per_shard))))
+    return int(filesystem.read_marker(spark, marker))

@@ -88,6 +88,22 @@ def test_price_feed_is_merged_once_however_often_it_is_applied(spark, tmp_path):
     ) == merged
 
 
+def test_a_small_feed_rewrites_a_small_part_of_a_large_history(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    revisions = table(
+        spark, "price_revisions", *((sk, "10", "2024-01-01", "2025-01-01") for sk in range(2000))
+    )
+    feed = table(spark, "price_changes", *((sk, sk, "11", "2024-03-01") for sk in range(20)))
+    history.apply_price_changes(warehouse, revisions, feed.limit(0), rows_per_shard=20)
+    before = set(warehouse.files(history.PRICE_HISTORY).read().inputFiles())
+
+    merged = history.apply_price_changes(warehouse, revisions, feed)
+
+    assert (merged.count(), merged.where("selling_price = 11").count()) == (2020, 20)
+    after = set(warehouse.files(history.PRICE_HISTORY).read().inputFiles())
+    assert len(before) == 100 and len(before - after) <= 20
+
+
 def test_planted_causes_of_gaps_are_found(spark):
     def month_of_trade(day):
         kinds = [("SALE", "1000"), ("RETURN", "-37"), ("DISCOUNT", "11"), ("TAX", "53")]
