@@ -11,9 +11,14 @@ from salesmart.operators.intervals import REVISION, SPAN, VERSION, coverage, joi
 from salesmart.operators.joins import join_lookup
 
 
+def version_spans(products: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Each code's timeline, cut into spans with the number of versions in force as ``depth``."""
+    return coverage(products, ["product_code"], VERSION, columns)
+
+
 def sole_versions(products: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The spans in which a code has exactly one version, with that version's ``columns``."""
-    return coverage(products, ["product_code"], VERSION, columns).where("depth = 1").drop("depth")
+    return version_spans(products, columns).where("depth = 1").drop("depth")
 
 
 def with_version(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:

@@ -18,7 +18,7 @@ from salesmart.operators.intervals import (
     merge_spans,
 )
 from salesmart.operators.joins import join_lookup
-from salesmart.pricing.lookups import priced_versions
+from salesmart.pricing.lookups import priced_versions, version_spans
 
 
 def interval_issues(history: DataFrame, key: str, bounds: Bounds) -> DataFrame:
@@ -33,8 +33,12 @@ def interval_issues(history: DataFrame, key: str, bounds: Bounds) -> DataFrame:
 
 def overlapping_versions(products: DataFrame) -> DataFrame:
     """The maximal spans in which a product code has more than one version."""
-    issues = interval_issues(products, "product_code", VERSION)
-    return issues.where(F.col("issue") == "OVERLAP").drop("issue")
+    return overlaps_among(version_spans(products))
+
+
+def overlaps_among(spans: DataFrame) -> DataFrame:
+    """:func:`overlapping_versions`, from version spans that are already at hand."""
+    return merge_spans(spans, ["product_code"], F.col("depth") > 1).where("state").drop("state")
 
 
 def master_interval_audit(products: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import Period, date_key, month_key
 from salesmart.maintenance.changes import late_lines
-from salesmart.pricing.lookups import with_version
-from salesmart.quality.masters import overlapping_versions
+from salesmart.operators.intervals import join_in_force
+from salesmart.pricing.lookups import version_spans
+from salesmart.quality.masters import overlaps_among
 from salesmart.schema import LINE_COLUMNS, line_fields
 from salesmart.session import local_frame, run_together
 from salesmart.sources.masters import Masters
@@ -56,10 +57,7 @@ class StarBuild:
 
 def fact_rows(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every line once, keyed to its day and to its one product version, if it has just one."""
-    keyed = with_version(lines.select(*LINE_COLUMNS), products, "product_sk")
-    return keyed.select(
-        *LINE_COLUMNS, date_key().alias("date_key"), "product_sk", month_key().alias("month_key")
-    )
+    return _key_lines(lines, version_spans(products, ["product_sk"]))
 
 
 def calendar_rows(facts: DataFrame) -> DataFrame:
@@ -78,37 +76,45 @@ def calendar_rows(facts: DataFrame) -> DataFrame:
 
 def save_fact_table(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
     """Replace the fact table, which is stored by month."""
-    warehouse.save(FACT_SALES, fact_rows(lines, products), ["month_key"], ["date_key"])
+    _store_facts(warehouse, fact_rows(lines, products))
 
 
-def save_facts(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> int:
-    """Replace the fact table and its calendar, and return the number of ``lines``."""
+def save_calendar(warehouse: Warehouse, lines: DataFrame) -> int:
+    """Replace the calendar, and return the number of ``lines``, which the same scan counts."""
+    day = F.col("business_date")
+    *span, count = lines.agg(F.min(day), F.max(day), F.count("*")).first()
+    ends = local_frame(warehouse.spark, zip(span), line_fields("business_date"))
+    warehouse.save(DIM_DATE, calendar_rows(ends))
+    return count
 
-    def save_calendar() -> int:
-        day = F.col("business_date")
-        *span, count = lines.agg(F.min(day), F.max(day), F.count("*")).first()
-        ends = local_frame(warehouse.spark, zip(span), line_fields("business_date"))
-        warehouse.save(DIM_DATE, calendar_rows(ends))
-        return count
 
+def save_facts(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
+    """Replace the fact table and its calendar."""
     save_table = partial(save_fact_table, warehouse, lines, products)
-    return run_together(warehouse.spark, [save_calendar, save_table])[0]
+    run_together(warehouse.spark, [partial(save_calendar, warehouse, lines), save_table])
 
 
 def build_star_schema(warehouse: Warehouse, lines: DataFrame, masters: Masters) -> StarBuild:
     """Replace all five tables and check them. Each master table is read once."""
-    run_together(
+    copies = {
+        name: partial(warehouse.save, name, masters.table(source))
+        for name, source in DIMENSION_SOURCES.items()
+    }
+    copy_products = copies.pop(DIM_PRODUCT)
+
+    def cut_versions() -> DataFrame:
+        return materialize(version_spans(copy_products(), ["product_sk"]))
+
+    spans, *_ = run_together(warehouse.spark, [cut_versions, *copies.values()])
+    overlaps = overlaps_among(spans)
+    line_count, overlap_count, _ = run_together(
         warehouse.spark,
         [
-            partial(warehouse.save, name, masters.table(source))
-            for name, source in DIMENSION_SOURCES.items()
+            partial(save_calendar, warehouse, lines),
+            overlaps.count,
+            lambda: _store_facts(warehouse, _key_lines(lines, spans)),
         ],
     )
-    products = warehouse.table(DIM_PRODUCT)
-    overlaps = overlapping_versions(products)
-    line_count, overlap_count = run_together(
-        warehouse.spark, [partial(save_facts, warehouse, lines, products), overlaps.count]
-    )
     checks = [
         partial(_check_dimension_keys, warehouse),
         partial(_check_fact_grain, warehouse, line_count),
@@ -150,6 +156,17 @@ def facts_with_calendar(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _key_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    sole = spans.where("depth = 1").drop("depth")
+    return join_in_force(lines.select(*LINE_COLUMNS), sole, "product_code", how="left").select(
+        *LINE_COLUMNS, date_key().alias("date_key"), "product_sk", month_key().alias("month_key")
+    )
+
+
+def _store_facts(warehouse: Warehouse, facts: DataFrame) -> None:
+    warehouse.save(FACT_SALES, facts, ["month_key"], ["date_key"])
+
+
 def _check_dimension_keys(warehouse: Warehouse) -> None:
     keys = [
         warehouse.table(name).select(
