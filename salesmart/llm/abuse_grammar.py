@@ -23,6 +23,8 @@ class Role(IntFlag):
     OBJECT = auto()
     NEGATOR = auto()
     CONTRAST = auto()
+    MERELY = auto()
+    SPEAKER = auto()
     SAYING = auto()
     QUOTE = auto()
     # Roles that the transducers add.
@@ -56,7 +58,9 @@ WORDS = {
     Role.NEGATOR: """
         not no never nobody neither nor isn't aren't wasn't weren't don't doesn't didn't won't
         wouldn't cannot can't nicht nie kein keine ne pas jamais nunca nadie""",
-    Role.CONTRAST: "but however yet just aber sondern mais pero sino",
+    Role.CONTRAST: "but however yet aber sondern mais pero sino",
+    Role.MERELY: "just only merely nur seulement solo sólo",
+    Role.SPEAKER: "i i've we we've ich wir j'ai",
     Role.SAYING: """
         said says wrote writes told called claimed claims quoted reported shouted
         sagte schrieb nannte dit écrit traité dijo escribió llamó""",
@@ -108,8 +112,8 @@ def _threat(state: tuple[int, Role, int], role: Role) -> Arc:
 
 
 def _negation(reach: int, role: Role) -> Arc:
-    """A negator all but cancels the matches soon after it, up to a word like "but"."""
-    if role & (Role.NEGATOR | Role.CONTRAST):
+    """A negator all but cancels the matches soon after it, up to a word like "but" or "only"."""
+    if role & (Role.NEGATOR | Role.CONTRAST | Role.MERELY):
         return NEGATION_REACH if role & Role.NEGATOR else 0, role, 1.0
     if reach and role & MATCH:
         return reach - 1, role | Role.NEGATED, NEGATED_WEIGHT
@@ -117,12 +121,19 @@ def _negation(reach: int, role: Role) -> Arc:
 
 
 def _reported_speech(state: str, role: Role) -> Arc:
-    """Matches in quotation marks, or after a verb of saying, are someone else's words."""
+    """Matches in quotation marks, or after a verb of saying, are someone else's words.
+
+    A report ends at a word like "but", and what follows "I said" is still the writer's own.
+    """
     if role & Role.QUOTE:
         return "own" if state == "quoted" else "quoted", role, 1.0
-    if role & Role.SAYING and state == "own":
-        return "reported", role, 1.0
-    if role & MATCH and state != "own":
+    if state in ("own", "speaker"):
+        if role & Role.SAYING and state == "own":
+            return "reported", role, 1.0
+        return "speaker" if role & Role.SPEAKER else "own", role, 1.0
+    if role & Role.CONTRAST and state == "reported":
+        return "own", role, 1.0
+    if role & MATCH:
         return state, role | Role.REPORTED, REPORTED_WEIGHT
     return state, role, 1.0
 

@@ -99,3 +99,18 @@ def test_empty_tables_give_the_default_model_and_no_rows(spark):
     docs = frame(spark, [])
     assert fit_toxicity(docs, frame(spark, [], LABELS)) == ToxicityModel()
     assert score_toxicity(docs).isEmpty() and remove_toxic(docs).isEmpty()
+
+
+def test_a_report_or_a_denial_does_not_cover_the_writers_own_abuse(spark):
+    patterns = {
+        "I said you are an idiot": "aimed insult",
+        "She said hello but you are an idiot": "aimed insult",
+        "We told them we will hurt you": "aimed threat",
+        "You're not only an idiot": "aimed insult",
+        "She said you are just an idiot": "aimed insult reported",
+        "She claims I said you are an idiot": "aimed insult reported",
+        'He wrote "sorry but you are an idiot"': "aimed insult reported",
+    }
+    scored = score_toxicity(frame(spark, list(enumerate(patterns)))).orderBy("doc_id").collect()
+    assert [row.clauses[0].pattern for row in scored] == list(patterns.values())
+    assert [row.score < 0.5 for row in scored] == ["reported" in one for one in patterns.values()]
