@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.spans import covered, let, outermost, splice
@@ -27,8 +27,10 @@ from salesmart.operators.joins import join_lookup
 UNITS = ("paragraph", "line", "sentence")
 # Sentences catch the passages that were pasted into the middle of a line.
 DEFAULT_UNITS = ("line", "sentence")
-# Shorter units, by the bytes of their words, repeat by chance and are left alone.
+# A repeat of fewer bytes, counting those of its words, may be chance if it stands alone.
 MIN_UNIT_BYTES = 32
+# A whole line or paragraph that so many documents share is boilerplate, however short.
+MIN_SHARING_DOCUMENTS = 5
 
 LINE_FEED, SPACE, SENTENCE_END = byte_class("\n"), byte_class(" "), byte_class(".!?")
 
@@ -38,20 +40,26 @@ def repeated_units(
     units: Sequence[str] = DEFAULT_UNITS,
     min_bytes: int = MIN_UNIT_BYTES,
     rank: Column | None = None,
+    min_documents: int = MIN_SHARING_DOCUMENTS,
 ) -> DataFrame:
-    """Every occurrence of a unit but its first: ``doc_id``, ``row_hash``, ``start`` and ``end``.
+    """The occurrences of a unit after its first: ``doc_id``, ``row_hash``, ``start`` and ``end``.
 
     ``first_doc_id`` and ``first_start`` say where the first is. Units are equal if their words
     are, without case and punctuation. Documents come in the order of ``rank`` and then of their
     ids, nulls last. Only 128-bit digests and offsets are shuffled, and common digests are salted.
+
+    Units of every length are compared. A repeat counts if, with the repeats that adjoin it, it has
+    ``min_bytes``, or if it is a whole line or paragraph here and in ``min_documents`` documents in
+    all. Any other is taken for chance. Rows equal in id and text are one document.
     """
     if unknown := set(units) - set(UNITS):
         raise ValueError(f"unknown units: {sorted(unknown)}")
     ranks = [] if rank is None else [F.isnull(rank).alias("unranked"), rank.alias("rank")]
     found = map_texts(
         docs,
-        partial(_hash_units, [unit for unit in UNITS if unit in units], min_bytes),
-        "units array<struct<digest: binary, start: int, end: int>>",
+        partial(_hash_units, [unit for unit in UNITS if unit in units]),
+        "units array<struct<"
+        "digest: binary, start: int, end: int, bytes_before: int, n_bytes: int, whole: boolean>>",
         [*ranks, F.isnull("doc_id").alias("unnamed"), "doc_id", row_hash()],
     )
     order = found.columns[:-1]
@@ -59,11 +67,27 @@ def repeated_units(
 
     place = F.struct(*order, "start")
     firsts = occurrences.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    return (
-        join_lookup(occurrences, settle(firsts.where("n > 1").drop("n")), ["digest"])
+    sharing = (
+        occurrences.where(F.col("whole") & (F.col("n_bytes") < min_bytes))
+        .groupBy("digest")
+        .agg(F.count_distinct(row_key()).alias("n_documents"))
+    )
+    repeated = settle(firsts.where("n > 1").drop("n").join(sharing, "digest", "left"))
+    repeats = (
+        join_lookup(occurrences, repeated, ["digest"])
         .where(place != F.col("first"))
-        .select("doc_id", "row_hash", "start", "end", "first.doc_id", "first.start")
-        .toDF("doc_id", "row_hash", "start", "end", "first_doc_id", "first_start")
+        .select(
+            *("doc_id", "row_hash", "start", "end", "bytes_before", "n_bytes"),
+            F.col("first.doc_id").alias("first_doc_id"),
+            F.col("first.start").alias("first_start"),
+            (F.col("whole") & (F.col("n_documents") >= min_documents)).alias("boilerplate"),
+        )
+        .distinct()
+    )
+    return (
+        _with_run_bytes(repeats)
+        .where(F.col("boilerplate") | (F.col("run_bytes") >= min_bytes))
+        .select("doc_id", "row_hash", "start", "end", "first_doc_id", "first_start")
     )
 
 
@@ -82,8 +106,8 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     spans = F.sort_array(F.collect_list(widest_first))["span"]
 
     def find_cuts() -> DataFrame:
-        repeats = repeated_units(docs, **options).distinct()
-        return repeats.groupBy(row_key()).agg(let(spans, outermost).alias("removed"))
+        by_row = repeated_units(docs, **options).groupBy("doc_id", "row_hash")
+        return by_row.agg(let(spans, outermost).alias("removed")).select(row_key(), "removed")
 
     cuts = settle_result(docs.sparkSession, find_cuts)
     rows = docs.select("doc_id", whole_text().alias("text"), row_key(row_hash()))
@@ -100,18 +124,32 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     )
 
 
-def _hash_units(units: Sequence[str], min_bytes: int, texts: pa.Array) -> list[pa.Array]:
+def _with_run_bytes(repeats: DataFrame) -> DataFrame:
+    """Add ``run_bytes``: the size of the stretch of repeats, unbroken by any word, around each."""
+    begin, end = F.col("bytes_before"), F.col("bytes_before") + F.col("n_bytes")
+    in_text = Window.partitionBy("doc_id", "row_hash").orderBy(begin, "start", "end")
+    reach = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    in_run = Window.partitionBy("doc_id", "row_hash", "run")
+    return (
+        repeats.withColumn("opens", F.when(begin > F.coalesce(reach, F.lit(-1)), begin))
+        .withColumn("run", F.max("opens").over(in_text))
+        .withColumn("run_bytes", F.max(end).over(in_run) - F.col("run"))
+    )
+
+
+def _hash_units(units: Sequence[str], texts: pa.Array) -> list[pa.Array]:
     raw, offsets = joined_bytes(texts)
     words = normalised_words(texts)
     cuts = [np.union1d(offsets, _cuts(raw, unit, words.starts)) for unit in units]
     extents = np.concatenate([np.column_stack([at[:-1], at[1:]]) for at in cuts])
     first, end = np.searchsorted(words.starts, extents).T
+    whole = np.repeat([unit != "sentence" for unit in units], [len(at) - 1 for at in cuts])
 
     word_bytes = np.diff(joined_bytes(words.vocabulary)[1])[words.ids]
     reached = np.concatenate([[0], np.cumsum(word_bytes)])
-    long = np.flatnonzero(reached[end] - reached[first] >= max(min_bytes, 1))
+    worded = np.flatnonzero(reached[end] > reached[first])
     # A line of one sentence is a single unit, and the coarser kind, which comes first, names it.
-    chosen = long[np.unique(first[long] << 32 | end[long], return_index=True)[1]]
+    chosen = worded[np.unique(first[worded] << 32 | end[worded], return_index=True)[1]]
 
     owner = np.searchsorted(words.bounds, first[chosen], side="right") - 1
     places = character_offsets(raw, np.column_stack([offsets[owner], extents[chosen]]))
@@ -123,6 +161,9 @@ def _hash_units(units: Sequence[str], min_bytes: int, texts: pa.Array) -> list[p
             digest=pa.array(digests, pa.binary()),
             start=places[:, 1] - places[:, 0],
             end=places[:, 2] - places[:, 0],
+            bytes_before=reached[first[chosen]] - reached[words.bounds[owner]],
+            n_bytes=reached[end[chosen]] - reached[first[chosen]],
+            whole=whole[chosen],
         )
     ]
 

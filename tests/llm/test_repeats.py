@@ -1,10 +1,12 @@
 import re
 import unicodedata
+from collections import Counter
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from salesmart.llm import queries
-from salesmart.llm.repeats import MIN_UNIT_BYTES, remove_repeats
+from salesmart.llm.repeats import MIN_SHARING_DOCUMENTS, MIN_UNIT_BYTES, remove_repeats
 from salesmart.session import session_settings
 from tests.llm.corpora import ODD_ROWS, cluttered, frame, id_and_text, in_any_order
 
@@ -12,23 +14,39 @@ FOOTER = "Subscribe to our newsletter for more stories"
 SENTENCE = "This long sentence was pasted into several documents. "
 
 
+def words_of(unit: str) -> tuple[str, ...]:
+    written = re.findall(r"[^\W_]+", unit)
+    return tuple(unicodedata.normalize("NFKD", word).casefold() for word in written)
+
+
 def one_pass(rows):
     """Each text without the lines and sentences seen earlier, by plain Python."""
+    sharing = Counter(line for _, text in rows for line in set(map(words_of, text.split("\n"))))
     seen = set()
 
-    def is_repeat(unit: str) -> bool:
-        written = re.findall(r"[^\W_]+", unit)
-        words = tuple(unicodedata.normalize("NFKD", word).casefold() for word in written)
-        return words in seen or len("".join(words).encode()) >= MIN_UNIT_BYTES and seen.add(words)
+    def is_repeat(words: tuple[str, ...]) -> bool:
+        return words in seen or bool(seen.add(words))
+
+    def units(text: str):
+        """Each unit's span and words, whether it is a repeat, and whether it is a common line."""
+        for line in re.finditer(r".*\n|.+", text):
+            parts = re.compile(r".*?[.!?] |.+").finditer(text, *line.span())
+            sentences = [(part.span(), words) for part in parts if (words := words_of(part[0]))]
+            repeat = is_repeat(words := words_of(line[0]))
+            if len(sentences) > 1 and not repeat:
+                yield from ((span, own, is_repeat(own), False) for span, own in sentences)
+            elif words:
+                yield line.span(), words, repeat, sharing[words] >= MIN_SHARING_DOCUMENTS
 
     for doc_id, text in sorted(rows):
-        kept = ""
-        for line in re.findall(r".*\n|.+", text):
-            sentences = re.findall(r".*?[.!?] |.+|\n", line)
-            if not is_repeat(line):
-                alone = sum(bool(re.search(r"[^\W_]", part)) for part in sentences) < 2
-                kept += "".join(part for part in sentences if alone or not is_repeat(part))
-        yield doc_id, kept
+        gone = []
+        for repeat, run in groupby(units(text), key=lambda unit: unit[2]):
+            run = list(run)
+            long = sum(len("".join(unit[1]).encode()) for unit in run) >= MIN_UNIT_BYTES
+            gone += [span for span, _, _, common in run if repeat and (long or common)]
+        for start, end in reversed(gone):
+            text = text[:start] + text[end:]
+        yield doc_id, text
 
 
 def test_the_documents_lose_what_one_pass_would_take(spark, medium_dir):
@@ -54,6 +72,36 @@ def test_the_first_stays_and_offsets_point_into_the_originals(spark):
     assert list(map(tuple, second.removed)) == [(3, 50, 1, 59), (56, 110, 1, 0)]
 
 
+def cleaned_texts(spark, rows):
+    return [row.text for row in remove_repeats(frame(spark, rows)).orderBy("doc_id").collect()]
+
+
+def test_a_short_line_goes_if_many_documents_share_it(spark):
+    many = range(MIN_SHARING_DOCUMENTS)
+    rows = [(at, f"Share this\nPage {at}" + "\nThanks." * (at > 0)) for at in many]
+    tally = "".join(f"Yes\nItem {at}\n" for at in many)
+    untouched = [(100, "Do it. Share this. Now."), *[(101, tally)] * len(many)]
+    assert cleaned_texts(spark, rows + untouched) == [
+        "Share this\nPage 0",
+        *(f"Page {at}\nThanks." for at in many[1:]),
+        *(text for _, text in untouched),
+    ]
+
+
+def test_short_repeats_go_if_they_are_long_enough_together(spark):
+    verse = "Rain fell\nWind blew. Dogs ran.\n\nCats slept\n"
+    assert len("".join(words_of(verse))) == MIN_UNIT_BYTES
+    cases = [
+        (f"{verse}{SENTENCE}Bye.", f"{verse}{SENTENCE}Bye."),
+        (verse, "\n"),
+        (f"New. Dogs ran. {SENTENCE}Bye. Newer.", "New. Newer."),
+        (broken := verse.replace("\n\n", "\nSo\n"), broken),
+        (shorter := "Rain fell\nWind blew. Dogs ran.\nRain fell", shorter),
+    ]
+    texts, expected = zip(*cases)
+    assert cleaned_texts(spark, enumerate(texts)) == list(expected)
+
+
 def test_a_rank_chooses_who_keeps_a_paragraph(spark):
     paragraph = "A first short line of it\nand a second short line\n\n"
     rows = [(1, paragraph + "one", None), (2, paragraph + "two", 9), (3, paragraph + "three", 5)]
