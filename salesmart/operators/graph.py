@@ -38,8 +38,8 @@ def connected_components(
     """
     merges = []
     remaining = materialize(edges.select("src", "dst").dropna())
-    while (size := remaining.count()) or not merges:
-        stars = materialize(_shorten_paths(remaining, size, seed=len(merges)))
+    while not merges or not remaining.isEmpty():
+        stars = materialize(_shorten_paths(remaining, seed=len(merges)))
         merges.append(materialize(_choose_leaders(stars, seed=len(merges))))
         remaining = materialize(_contract(stars, merges[-1]))
 
@@ -57,10 +57,9 @@ def connected_components(
     return join_lookup(members, components, ["leader"]).drop("leader")
 
 
-def _shorten_paths(edges: DataFrame, size: int, seed: int) -> DataFrame:
+def _shorten_paths(edges: DataFrame, seed: int) -> DataFrame:
     hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
-    gathered = edges.withColumns(hashes).coalesce(size // EDGES_PER_TASK + 1)
-    return gathered.mapInArrow(partial(as_stars, EDGES_PER_TASK), edges.schema)
+    return edges.withColumns(hashes).mapInArrow(partial(as_stars, EDGES_PER_TASK), edges.schema)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -240,6 +240,22 @@ def test_components_of_a_long_chain_a_star_and_a_loop(
     )
 
 
+def test_a_small_graph_is_not_gathered_into_one_task(spark, monkeypatch):
+    choose_leaders, star_tasks = graph._choose_leaders, []
+
+    def counting_tasks(stars, seed):
+        star_tasks.append(len(stars.inputFiles()))
+        return choose_leaders(stars, seed)
+
+    monkeypatch.setattr(graph, "_choose_leaders", counting_tasks)
+    chain = spark.range(0, 200, numPartitions=4).selectExpr("id AS src", "id + 1 AS dst")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 4}):
+        found = graph.connected_components(chain)
+
+    assert rows_of(found) == [(node, 0, 201) for node in range(201)]
+    assert star_tasks[0] == 4
+
+
 def test_page_rank_equals_power_iteration(spark, either_way):
     edges = [(0, leaf, leaf) for leaf in range(1, 30)] + [(1, 2, 7), (30, 31, 1)]
     weights = np.zeros((32, 32))
