@@ -95,16 +95,14 @@ class Corpus:
         tally: Tally,
         answer: Answer = lambda sums, _: sums[0],
         amount_bytes: Sequence[int] = (1,),
-        key_bytes: int = 8,
     ) -> Corpus:
         """Sum by key what ``tally`` gives for each block, and ``answer`` in ``totals[name]``.
 
         ``amount_bytes`` has the usual width of each amount; wider ones only compress less well.
-        Keys are told apart by their ``key_bytes`` highest bytes.
         """
         spark = self.blocks.sparkSession
         buckets = max(shuffle_partitions(spark), self.n_words // WORDS_PER_BUCKET)
-        key = _Packed("key", key_bytes - 2)
+        key = _Packed("key", low_bytes=6)
         amounts = [_Packed(f"amount_{number}", width) for number, width in enumerate(amount_bytes)]
 
         def ask(row: pa.Table) -> pa.Table:
@@ -112,7 +110,7 @@ class Corpus:
             owner = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             bucket, sizes = np.unique(owner.astype(np.int64), return_counts=True)
             cells = {"block": pa.repeat(row["block"][0], len(bucket)), "bucket": bucket}
-            cells |= key.columns(keys >> np.uint64(64 - 8 * key_bytes), bounds_of(sizes))
+            cells |= key.columns(keys, bounds_of(sizes))
             for amount, numbers in zip(amounts, given, strict=True):
                 cells |= amount.columns(_zigzag(numbers.astype(np.int64)), bounds_of(sizes))
             return pa.table(cells)

@@ -11,7 +11,6 @@ that its own tokens pass through. Words and contexts are known by their hashes.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,8 +28,6 @@ from salesmart.schema import DOUBLE, LONG, struct_of
 END = np.uint64(0x454E44)
 # Divergences are summed as whole numbers of these, so the order of summing cannot change a test.
 UNITS_PER_NAT = 1024
-# A node's key is long enough that at most one node in 2^23 shares it with another.
-SPARE_KEY_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -72,11 +69,7 @@ def score_documents(
     tree = _Tree(settings, n_texts, n_texts + (n_words or 0))
     for depth in range(settings.max_depth + 1):
         corpus = corpus.with_totals(f"edges_{depth}", partial(tree.count_edges, depth), _flagged)
-    most_nodes = 1 + settings.max_depth * tree.train_tokens // settings.min_count
-    key_bytes = min(math.ceil((most_nodes.bit_length() + SPARE_KEY_BITS) / 8), 8)
-    corpus = corpus.with_totals(
-        "nodes", tree.measure_nodes, _test_nodes, amount_bytes=(1, 2), key_bytes=key_bytes
-    )
+    corpus = corpus.with_totals("nodes", tree.measure_nodes, _test_nodes, amount_bytes=(1, 2))
     schema = struct_of(
         docs.select("doc_id", trains).schema,
         n_tokens=LONG,

@@ -4,11 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import queries
 from salesmart.llm.suffix_tree import TreeSettings, score_documents
+from salesmart.llm.words import hashes_of, scrambled
 from tests.llm.corpora import ODD_ROWS, cluttered, frame, id_and_text, plan_of
 
 
@@ -92,6 +94,15 @@ def test_contexts_are_only_as_long_as_they_tell_something(spark):
         assert sum(tree.probabilities(contexts, token)[1] for token in tokens) == pytest.approx(1)
 
 
+def test_contexts_whose_keys_begin_alike_are_kept_apart(spark):
+    # Made-up words whose keys as contexts agree in their four highest bytes.
+    one, other = "w234168", "w231589"
+    assert len(set(scrambled(hashes_of(pa.array([one, other])) + 1) >> 32)) == 1
+    rows = [(at, f"{one} same {other} next{at}") for at in range(40)]
+    found = score_documents(frame(spark, rows), F.lit(True)).collect()
+    assert_scored_like(PlainTree(text for _, text in rows), rows, found)
+
+
 def test_odd_rows_are_all_scored(spark):
     found = score_documents(cluttered(frame(spark, ODD_ROWS)), F.col("doc_id") != 1003).collect()
     tree = PlainTree(text for doc_id, text in ODD_ROWS if doc_id not in (1003, None))
