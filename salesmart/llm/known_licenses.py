@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,15 +116,34 @@ terms of the GNU General Public License as published by the Free Software Founda
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# Copies of a long licence often stop before one of these, since no term follows it.
+OPTIONAL_ENDINGS = (
+    "END OF TERMS AND CONDITIONS",
+    "APPENDIX: How to apply the Apache License",
+    "How to Apply These Terms to Your New Programs",
+    "For more information, please refer to",
+)
+# Filled in, this becomes a statement of copyright, which is no part of a canonical text.
+COPYRIGHT_BLANK = "Copyright [yyyy] [name of copyright owner]"
+
+
+def full_texts() -> dict[str, str]:
+    """The entire texts of the long licences in ``license_texts``, by SPDX identifier."""
+    stored = files(__package__).joinpath("license_texts").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in stored}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id``, ``category`` and ``text`` for each wording: texts, headers and notices."""
-    rows = []
+    rows, long_texts = [], full_texts()
     for license_id, (category, *names) in LICENSES.items():
         wordings = [" ".join(parts) for parts in product(SUBJECTS, VERBS, ARTICLES, names, NOUNS)]
         wordings.append(f"SPDX-License-Identifier: {license_id}")
         if text := TEXTS.get(license_id):
             titles = product(ARTICLES[:2], names, ["License"], ["", f"({license_id})"])
             wordings += [text, *(" ".join(title) + f"\n{text}" for title in titles)]
+        if text := long_texts.get(license_id):
+            shortened = (text.partition(ending)[0] for ending in OPTIONAL_ENDINGS)
+            wordings += sorted({text, text.replace(COPYRIGHT_BLANK, ""), *shortened})
         rows += [(license_id, category, wording) for wording in wordings]
     return local_frame(spark, rows, KNOWN_SCHEMA)

@@ -1,4 +1,5 @@
 import textwrap
+from importlib.resources import files
 
 from salesmart.llm import queries
 from salesmart.llm.known_licenses import TEXTS
@@ -34,6 +35,18 @@ def test_every_known_text_is_told_from_the_others(spark):
     assert found == [*TEXTS, "BSD-2-Clause"]
 
 
+def test_the_long_licences_are_known_by_their_entire_texts(spark):
+    names = "Apache-2.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-3.0 MPL-2.0 Unlicense".split()
+    folder = files("salesmart.llm") / "license_texts"
+    texts = [(folder / f"{name}.txt").read_text("utf-8") for name in names]
+    apache = texts[0]
+    # The copyright holder and the changed term are made up.
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2024 Some One")
+    changed = apache.replace("royalty-free", "for a fee")
+    found = scanned(spark, *texts, filled_in, apache[: apache.index("APPENDIX")], changed)
+    assert [license_id for license_id, _, _ in found] == [*names, "Apache-2.0", "Apache-2.0", None]
+
+
 def test_notices_are_found_anywhere_and_the_least_free_decides(spark):
     header = textwrap.indent(TEXTS["MPL-2.0"], "// ")
     text = f"{prose(0, 30_000)}\n\n{header}\n\ncode\n# SPDX-License-Identifier: MIT\nmore"
