@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import is_sale
+from salesmart.operators.grouping import aggregate_groups
 from salesmart.pricing.lookups import with_version
 from salesmart.schema import BILL_KEY, DOUBLE, INT, LONG, struct_of
 from salesmart.session import local_frame
@@ -67,13 +68,11 @@ def bill_profiles(
     """Each bill with sales, its ``sale_lines``, and as ``profile`` their shares by category."""
     sales = lines.where(is_sale() & F.col("bill_no").isNotNull())
     shares = [F.count_if(F.col("category_id").eqNullSafe(one)) / F.count("*") for one in categories]
-    return (
-        with_version(
-            sales.select(*BILL_KEY, "product_code", "business_date"), products, "category_id"
-        )
-        .groupBy(*BILL_KEY)
-        .agg(F.count("*").alias("sale_lines"), F.array(*shares).alias("profile"))
+    placed = with_version(
+        sales.select(*BILL_KEY, "product_code", "business_date"), products, "category_id"
     )
+    measures = [F.count("*").alias("sale_lines"), F.array(*shares).alias("profile")]
+    return aggregate_groups(placed, BILL_KEY, *measures, sized_by=sales)
 
 
 def fit_segments(

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from salesmart.functions.calendar import Period
 from salesmart.operators.joins import join_lookup
+from salesmart.operators.large_lookups import join_stored_lookup
 from salesmart.workspace import materialize
 
 # Beyond this many intervals, a key's rows are compared only with the intervals near their day.
@@ -62,9 +63,8 @@ def join_in_force(
     if not long_histories.isEmpty():
         rows, history = _cut_into_slots(rows, history, materialize(long_histories), bounds, day)
         keys.append("_slot")
-    return (
-        join_lookup(rows, history, keys, how, where=bounds.cover(F.col(day))).drop(*bounds, "_slot")
-    )
+    paired = join_stored_lookup(rows, history, keys, how, where=bounds.cover(F.col(day)))
+    return paired.drop(*bounds, "_slot")
 
 
 def _cut_into_slots(

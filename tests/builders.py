@@ -95,3 +95,21 @@ def data_files(root) -> set[str]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute ``result``, and count the rows that go through its shuffles."""
+    execution = result.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    total, nodes = 0, [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
