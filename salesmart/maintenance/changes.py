@@ -1,6 +1,6 @@
 """What newly received lines mean for the lines already loaded.
 
-The loaded history is scanned, but only the rows that share a key with the batch are shuffled.
+The loaded history is scanned, but little more than the bills that the batch names is shuffled.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.amounts import sum_where
 from salesmart.operators.dedup import keep_first, keep_latest
 from salesmart.operators.fingerprint import DIGEST_SUMS, checksum_of, digest_sums
-from salesmart.operators.joins import absent_from, join_on, narrow_to
-from salesmart.schema import LINE_COLUMNS, LINE_KEY, LINE_VALUES
+from salesmart.operators.joins import absent_from, join_on
+from salesmart.operators.screens import join_screened, screen
+from salesmart.schema import BILL_KEY, LINE_COLUMNS, LINE_KEY, LINE_VALUES
 from salesmart.sources.lake import PARTITION_KEY, partition_columns
 
 
@@ -23,12 +24,16 @@ def late_lines(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def beside_loaded(offered: DataFrame, loaded: DataFrame) -> DataFrame:
     """Add the struct ``loaded`` to rows with distinct keys: the loaded row of that key, or null."""
-    stored = narrow_to(loaded, offered, LINE_KEY).select(
-        *LINE_KEY, F.struct(*loaded.columns).alias("loaded")
-    )
+    near, _ = screen(loaded, offered, BILL_KEY)
+    stored = near.select(*LINE_KEY, F.struct(*loaded.columns).alias("loaded"))
     return join_on(offered, stored, LINE_KEY, "left", nulls_equal=True)
 
 
+def with_marks(lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add to ``lines`` the other columns of ``marks``, which has a row for some of their keys."""
+    return join_screened(lines, marks, LINE_KEY, "left", BILL_KEY)
+
+
 def is_new() -> Column:
     return F.col("loaded").isNull()
 

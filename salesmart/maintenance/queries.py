@@ -72,8 +72,7 @@ def upsert_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     lake, incoming = snapshot.restore_lake(), snapshot.table("incoming_lines")
     actions = updates.upsert_corrected_lines(lake, incoming)
-    marked = join_on(lake.lines(), actions, LINE_KEY, "left", nulls_equal=True)
-    return marked.fillna({"action": updates.UNCHANGED})
+    return changes.with_marks(lake.lines(), actions).fillna({"action": updates.UNCHANGED})
 
 
 def withdraw_source_files(

@@ -3,9 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.maintenance import changes
 from salesmart.models.segments import bill_profiles
 from salesmart.operators.grouping import aggregate_groups
+from salesmart.operators.screens import join_screened
+from salesmart.schema import LINE_KEY
 from salesmart.session import session_settings
+from salesmart.sources import tables
+from salesmart.sources.lake import Lake
 from tests.builders import many_lines, rows_of, shuffled_rows
 
 LINES, RESENT = 20_000, 1_000
@@ -54,3 +59,42 @@ def test_a_runaway_group_collapses_before_the_shuffle(spark):
         counts = aggregate_groups(rows, ["key"], F.count("*").alias("rows"))
     assert rows_of(counts) == [*((key, 1) for key in range(100)), (None, LINES - 100)]
     assert shuffled_rows(counts) < 1000
+
+
+def resends(spark):
+    """Corrections of the last 500 lines of :func:`sales`, and 500 new lines."""
+    lines = sales(spark, RESENT, bill_no=f"(id + {LINES - RESENT // 2}) DIV 10", qty="2")
+    return lines.withColumns({"source_row": F.xxhash64(*LINE_KEY), "received_at": F.col("ts")})
+
+
+def test_corrections_leave_other_bills_unshuffled(spark):
+    found = changes.corrections(sales(spark), resends(spark))
+    assert shuffled_rows(found) < LINES / 4
+    assert rows_of(found.groupBy(changes.is_new()).count()) == [(False, 500), (True, 500)]
+
+
+def test_an_overfull_screen_loses_no_match_of_a_null_or_of_a_wider_type(spark):
+    history = spark.range(LINES).selectExpr("int(nullif(id, 0)) AS key")
+    batch = spark.range(0, 2 * LINES, 2).selectExpr("nullif(id, 0) AS key", "1 AS mark")
+    joined = join_screened(history, batch, ["key"], "left")
+    assert rows_of(joined.groupBy(F.col("key") % 2, "mark").count()) == [
+        (0, 1, LINES // 2 - 1),
+        (1, None, LINES // 2),
+        (None, 1, 1),
+    ]
+
+
+def test_a_rewrite_does_not_shuffle_the_lines_that_stay(spark, tmp_path, monkeypatch):
+    lake, moved, writer = Lake(spark, str(tmp_path)), [], tables.ParquetTable._writer
+    lake.replace(sales(spark))
+
+    def counting_writer(table, rows, **options):
+        moved.append(shuffled_rows(rows))
+        return writer(table, rows, **options)
+
+    monkeypatch.setattr(tables, "LEAST_ROWS_PER_PIECE", 1000)
+    monkeypatch.setattr(tables.ParquetTable, "_writer", counting_writer)
+    lake.exchange(sales(spark, 100), sales(spark, 100, qty="2"))
+
+    assert sum(moved) < LINES / 4
+    assert rows_of(lake.lines().groupBy("qty").count()) == [("1.000", LINES - 100), ("2.000", 100)]
