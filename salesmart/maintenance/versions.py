@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.calendar import till_time
 from salesmart.functions.file_names import name_order
 from salesmart.operators.joins import join_on
-from salesmart.schema import INT, LINE_COLUMNS, LINE_KEY, LINE_VALUES
+from salesmart.operators.screens import screen
+from salesmart.schema import BILL_KEY, INT, LINE_COLUMNS, LINE_KEY, LINE_VALUES
 from salesmart.workspace import materialize
 
 TABLE = "line_version_history"
@@ -29,11 +30,12 @@ def line_versions(
     and ``known_to`` for the last version. Loaded lines that were never resent are only passed on.
     """
     keys = materialize(incoming.select(*LINE_KEY).distinct())
+    near, others = screen(loaded, keys, BILL_KEY)
     resent, settled = (
-        join_on(loaded, keys, LINE_KEY, how, nulls_equal=True) for how in ("left_semi", "left_anti")
+        join_on(near, keys, LINE_KEY, how, nulls_equal=True) for how in ("left_semi", "left_anti")
     )
     changing = _versions(incoming.unionByName(resent, allowMissingColumns=True), block_rows)
-    only_versions = settled.withColumn("version_no", F.lit(1))
+    only_versions = settled.union(others).withColumn("version_no", F.lit(1))
     return changing.unionByName(only_versions, allowMissingColumns=True)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.maintenance import changes
+from salesmart.maintenance.versions import line_versions
 from salesmart.models.segments import bill_profiles
 from salesmart.operators.grouping import aggregate_groups
 from salesmart.operators.screens import join_screened
@@ -98,3 +99,9 @@ def test_a_rewrite_does_not_shuffle_the_lines_that_stay(spark, tmp_path, monkeyp
 
     assert sum(moved) < LINES / 4
     assert rows_of(lake.lines().groupBy("qty").count()) == [("1.000", LINES - 100), ("2.000", 100)]
+
+
+def test_lines_that_were_never_resent_enter_the_history_unshuffled(spark):
+    history = line_versions(sales(spark), resends(spark))
+    assert shuffled_rows(history) < LINES / 2
+    assert rows_of(history.groupBy("version_no").count()) == [(1, LINES + 500), (2, 500)]
