@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.maintenance import changes
 from salesmart.maintenance.versions import line_versions
+from salesmart.models import suspects
 from salesmart.models.segments import bill_profiles
 from salesmart.operators.grouping import aggregate_groups
 from salesmart.operators.screens import join_screened
@@ -105,3 +106,11 @@ def test_lines_that_were_never_resent_enter_the_history_unshuffled(spark):
     history = line_versions(sales(spark), resends(spark))
     assert shuffled_rows(history) < LINES / 2
     assert rows_of(history.groupBy("version_no").count()) == [(1, LINES + 500), (2, 500)]
+
+
+def test_only_audited_bills_are_shuffled_to_their_audits(spark):
+    scored = sales(spark, bill_no="nullif(id, 0)").withColumn("score", F.lit(0.0))
+    audits = sales(spark, RESENT, bill_no="nullif(id, 0)").withColumn("finding", F.lit("FRAUD"))
+    bands = suspects.findings_by_score(scored, audits)
+    assert shuffled_rows(bands) < LINES / 2
+    assert rows_of(bands) == [(0.0, LINES, RESENT - 1, RESENT - 1)]
