@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.amounts import sum_where
 from salesmart.operators.dedup import keep_first, keep_latest
 from salesmart.operators.fingerprint import DIGEST_SUMS, checksum_of, digest_sums
-from salesmart.operators.joins import absent_from, join_on
+from salesmart.operators.joins import join_on
 from salesmart.operators.screens import join_screened, screen
 from salesmart.schema import BILL_KEY, LINE_COLUMNS, LINE_KEY, LINE_VALUES
 from salesmart.sources.lake import PARTITION_KEY, partition_columns
@@ -19,7 +19,8 @@ from salesmart.sources.lake import PARTITION_KEY, partition_columns
 
 def late_lines(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
     """The first row, in file order, of each incoming line key that is not loaded yet."""
-    return absent_from(keep_first(incoming), loaded, LINE_KEY)
+    known, _ = screen(loaded.select(*LINE_KEY), incoming, BILL_KEY)
+    return join_on(keep_first(incoming), known, LINE_KEY, "left_anti", nulls_equal=True)
 
 
 def beside_loaded(offered: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from salesmart.operators.intervals import join_in_force
 from salesmart.pricing.lookups import version_spans
 from salesmart.quality.masters import overlaps_among
 from salesmart.schema import LINE_COLUMNS, line_fields
-from salesmart.session import local_frame, run_together
+from salesmart.session import local_frame, run_together, short_splits
 from salesmart.sources.masters import Masters
 from salesmart.sources.warehouse import Warehouse
 from salesmart.workspace import materialize
@@ -134,7 +134,8 @@ def refresh_facts(warehouse: Warehouse, incoming: DataFrame, products: DataFrame
     the facts and the batch, so a stopped refresh can simply be run again.
     """
     stored = warehouse.files(FACT_SALES).read()
-    added = materialize(fact_rows(late_lines(stored, incoming), products))
+    late = materialize(late_lines(stored, incoming).select(*LINE_COLUMNS))
+    added = materialize(fact_rows(late, products))
     days = stored.select("business_date").union(added.select("business_date"))
     warehouse.save(DIM_DATE, calendar_rows(days))
     warehouse.append(FACT_SALES, added)
@@ -164,7 +165,8 @@ def _key_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _store_facts(warehouse: Warehouse, facts: DataFrame) -> None:
-    warehouse.save(FACT_SALES, facts, ["month_key"], ["date_key"])
+    with short_splits(warehouse.spark):
+        warehouse.save(FACT_SALES, facts, ["month_key"], ["date_key"])
 
 
 def _check_dimension_keys(warehouse: Warehouse) -> None:

@@ -114,3 +114,9 @@ def test_only_audited_bills_are_shuffled_to_their_audits(spark):
     bands = suspects.findings_by_score(scored, audits)
     assert shuffled_rows(bands) < LINES / 2
     assert rows_of(bands) == [(0.0, LINES, RESENT - 1, RESENT - 1)]
+
+
+def test_late_lines_are_found_without_shuffling_all_stored_keys(spark):
+    late = changes.late_lines(sales(spark), resends(spark))
+    assert shuffled_rows(late) < LINES / 4
+    assert late.count() == 500
