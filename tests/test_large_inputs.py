@@ -13,7 +13,7 @@ from salesmart.schema import LINE_KEY
 from salesmart.session import session_settings
 from salesmart.sources import tables
 from salesmart.sources.lake import Lake
-from tests.builders import many_lines, rows_of, shuffled_rows
+from tests.builders import many_lines, rows_of, shuffled_rows, table
 
 LINES, RESENT = 20_000, 1_000
 
@@ -120,3 +120,10 @@ def test_late_lines_are_found_without_shuffling_all_stored_keys(spark):
     late = changes.late_lines(sales(spark), resends(spark))
     assert shuffled_rows(late) < LINES / 4
     assert late.count() == 500
+
+
+def test_bills_are_scored_in_more_tasks_as_the_lines_grow(spark):
+    revisions = table(spark, "price_revisions", (1, "12", "2020-01-01", "2030-01-01"))
+    scored = suspects.score_bills(sales(spark, store_id="id DIV 10 % 2"), products(spark), revisions)
+    assert len(scored.inputFiles()) >= LINES // 1000
+    assert rows_of(scored.groupBy("lines", "undercharged").count()) == [(10, "2.00", 2000)]
