@@ -62,9 +62,7 @@ def merge_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     added = updates.merge_late_lines(lake, incoming)
     updates.merge_late_lines(lake, incoming)
     marks = added.select(*LINE_KEY, F.lit(True).alias("inserted"))
-    return (
-        join_on(lake.lines(), marks, LINE_KEY, "left", nulls_equal=True).fillna({"inserted": False})
-    )
+    return changes.with_marks(lake.lines(), marks).fillna({"inserted": False})
 
 
 def upsert_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,9 @@ def test_bills_are_scored_in_more_tasks_as_the_lines_grow(spark):
     scored = suspects.score_bills(sales(spark, store_id="id DIV 10 % 2"), products(spark), revisions)
     assert len(scored.inputFiles()) >= LINES // 1000
     assert rows_of(scored.groupBy("lines", "undercharged").count()) == [(10, "2.00", 2000)]
+
+
+def test_marking_some_lines_leaves_the_others_unshuffled(spark):
+    marked = changes.with_marks(sales(spark), resends(spark).select(*LINE_KEY, "received_at"))
+    assert shuffled_rows(marked) < LINES / 4
+    assert rows_of(marked.agg(F.count("*"), F.count("received_at"))) == [(LINES, 500)]
