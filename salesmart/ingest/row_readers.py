@@ -102,12 +102,15 @@ def csv_rows(folder: LandingFolder, files: DataFrame) -> DataFrame:
             {name: csv_text.unless_null_token(F.col(name), nulls) for name in REQUIRED_COLUMNS}
         )
     )
-    dialect, time = F.col("dialect"), F.col("ts")
+    dialect = F.col("dialect")
+    # A column of its own, or the text would be parsed anew for each check of the time's range.
+    seconds = F.when(dialect == csv_text.EPOCH, parsing.parse_whole_number(F.col("ts"), LONG))
+    texts = texts.withColumn("seconds", seconds)
     parsed = {name: _parse_text(name, folder.rules) for name in TYPED_COLUMNS}
     day_first = _parse_time(parsing.parse_day_first_time, folder.rules)
     parsed["ts"] = (
         F.when(dialect == csv_text.SEMICOLON, day_first)
-        .when(dialect == csv_text.EPOCH, parsing.parse_epoch_time(time))
+        .when(dialect == csv_text.EPOCH, parsing.from_epoch_seconds(F.col("seconds")))
         .otherwise(parsed["ts"])
     )
     return _judged(texts, parsed, F.col("malformed"), F.col("text"))

@@ -1,8 +1,11 @@
 """Made-up inputs that outgrow a broadcast or a task, under limits lowered to match."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.ingest import normalize
 from salesmart.maintenance import changes
 from salesmart.maintenance.versions import line_versions
 from salesmart.models import suspects
@@ -13,6 +16,7 @@ from salesmart.schema import LINE_KEY
 from salesmart.session import session_settings
 from salesmart.sources import tables
 from salesmart.sources.lake import Lake
+from salesmart.sources.landing import LandingFolder
 from tests.builders import many_lines, rows_of, shuffled_rows, table
 
 LINES, RESENT = 20_000, 1_000
@@ -133,3 +137,16 @@ def test_marking_some_lines_leaves_the_others_unshuffled(spark):
     marked = changes.with_marks(sales(spark), resends(spark).select(*LINE_KEY, "received_at"))
     assert shuffled_rows(marked) < LINES / 4
     assert rows_of(marked.agg(F.count("*"), F.count("received_at"))) == [(LINES, 500)]
+
+
+def test_the_csv_parser_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    (tmp_path / "SALES_S01_20241001.csv").write_text(
+        "bill_no,line_no,product_code,qty,unit_price,line_type,ts\n"
+        "B1,1,P1,1,10,SALE,2024-10-01 10:00:00\n"
+    )
+    folder = LandingFolder(spark, str(tmp_path))
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+    with session_settings(spark, plain):
+        normalize._scan(folder, folder.source_files())[1].explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
