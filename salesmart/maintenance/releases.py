@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import filesystem
-from salesmart.operators.fingerprint import fingerprint
+from salesmart.operators.fingerprint import transfer_checksums
 from salesmart.operators.joins import join_lookup
 from salesmart.schema import INT, LINE_COLUMNS, LINE_SCHEMA, TEXT, struct_of
 from salesmart.session import local_frame, quick_listing
@@ -131,7 +131,7 @@ class Draft:
 
 
 def _checksums(lake: Lake) -> DataFrame:
-    return fingerprint(lake.read(), PARTITION_KEY, LINE_COLUMNS).select(*_CONTENT)
+    return transfer_checksums(lake.read(), PARTITION_KEY, LINE_COLUMNS)
 
 
 def _holds(parcel: Lake, contents: list) -> bool:

@@ -58,6 +58,20 @@ def fingerprint(
     return digest_sums(rows, by, columns).select(*by, "row_count", checksum.alias("checksum"))
 
 
+def transfer_checksums(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """A ``checksum`` per group, for comparing copies whose columns have the same types.
+
+    It is far cheaper than :func:`fingerprint`, because no row is turned into text: the stored
+    values are hashed to 128 bits, and the quarters of these are added up.
+    """
+    # Spark's hash passes over a null, so the places of the nulls are hashed too.
+    nulls = sum(F.isnull(name).cast("long") * (1 << place) for place, name in enumerate(columns))
+    lanes = {f"_hash_{lane}": F.xxhash64(F.lit(lane), nulls, *columns) for lane in range(2)}
+    sums = [F.sum(F.shiftright(F.shiftleft(lane, up), 32)) for lane in lanes for up in (0, 32)]
+    checksum = checksum_of(F.count("*"), sums)
+    return rows.withColumns(lanes).groupBy(*by).agg(checksum.alias("checksum"))
+
+
 def compare_fingerprints(variants: Mapping[str, DataFrame], baseline: str) -> DataFrame:
     """The fingerprint of each named set of lines, and whether it equals that of ``baseline``."""
     labelled = [

@@ -10,6 +10,7 @@ from salesmart.maintenance import changes
 from salesmart.maintenance.versions import line_versions
 from salesmart.models import suspects
 from salesmart.models.segments import bill_profiles
+from salesmart.operators.fingerprint import transfer_checksums
 from salesmart.operators.grouping import aggregate_groups
 from salesmart.operators.screens import join_screened
 from salesmart.schema import LINE_KEY
@@ -17,7 +18,7 @@ from salesmart.session import session_settings
 from salesmart.sources import tables
 from salesmart.sources.lake import Lake
 from salesmart.sources.landing import LandingFolder
-from tests.builders import many_lines, rows_of, shuffled_rows, table
+from tests.builders import frame, many_lines, rows_of, shuffled_rows, table
 
 LINES, RESENT = 20_000, 1_000
 
@@ -150,3 +151,18 @@ def test_the_csv_parser_is_short_enough_for_the_jvm_to_compile(spark, tmp_path,
         normalize._scan(folder, folder.source_files())[1].explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
+
+
+def test_transfer_checksums_ignore_order_and_notice_moved_nulls_and_repeats(spark):
+    sets = {
+        "plain": [("a", None), ("b", "c")],
+        "reordered": [("b", "c"), ("a", None)],
+        "moved null": [(None, "a"), ("b", "c")],
+        "moved letter": [("a", None), ("bc", "")],
+        "swapped": [("a", "c"), ("b", None)],
+        "repeated": [("a", None)] * 3 + [("b", "c")],
+    }
+    rows = [(name, *row) for name, members in sets.items() for row in members]
+    stored = frame(spark, "name string, one string, other string", rows)
+    sums = dict(transfer_checksums(stored, ["name"], ["one", "other"]).collect())
+    assert sums["plain"] == sums["reordered"] and len(set(sums.values())) == 5
