@@ -18,6 +18,7 @@ from salesmart.session import session_settings
 from salesmart.sources import tables
 from salesmart.sources.lake import Lake
 from salesmart.sources.landing import LandingFolder
+from salesmart.star.tables import fact_rows
 from tests.builders import frame, many_lines, rows_of, shuffled_rows, table
 
 LINES, RESENT = 20_000, 1_000
@@ -166,3 +167,10 @@ def test_transfer_checksums_ignore_order_and_notice_moved_nulls_and_repeats(spar
     stored = frame(spark, "name string, one string, other string", rows)
     sums = dict(transfer_checksums(stored, ["name"], ["one", "other"]).collect())
     assert sums["plain"] == sums["reordered"] and len(set(sums.values())) == 5
+
+
+def test_best_sellers_get_their_keys_unshuffled_from_a_master_too_large_to_broadcast(spark):
+    facts = fact_rows(sales(spark), products(spark))
+    assert shuffled_rows(facts) < LINES / 4
+    is_right = F.col("product_sk").cast("string") == F.col("product_code")
+    assert rows_of(facts.groupBy(is_right).count()) == [(True, LINES - 10), (None, 10)]
