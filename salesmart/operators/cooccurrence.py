@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import or_zero, sum_where
+from salesmart.operators.grouping import aggregate_groups
 from salesmart.operators.joins import join_lookup
 from salesmart.session import shuffle_partitions
 from salesmart.workspace import materialize
@@ -148,4 +149,4 @@ def _pairs_across(tiles: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("count_both"))
+    return aggregate_groups(pairs, ["item_a", "item_b"], F.count("*").alias("count_both"))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.baskets.affinity import baskets_of
 from salesmart.ingest import normalize
 from salesmart.maintenance import changes
 from salesmart.maintenance.versions import line_versions
@@ -174,3 +175,9 @@ def test_best_sellers_get_their_keys_unshuffled_from_a_master_too_large_to_broad
     assert shuffled_rows(facts) < LINES / 4
     is_right = F.col("product_sk").cast("string") == F.col("product_code")
     assert rows_of(facts.groupBy(is_right).count()) == [(True, LINES - 10), (None, 10)]
+
+
+def test_pairs_are_counted_in_more_tasks_as_they_grow(spark):
+    pairs = baskets_of(sales(spark, 4000))._count_pairs(2)
+    assert pairs.rdd.getNumPartitions() >= 400 * 45 // 1000
+    assert rows_of(pairs.groupBy("count_both").count()) == [(1, 3600), (400, 36)]
