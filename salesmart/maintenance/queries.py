@@ -12,7 +12,6 @@ from salesmart.maintenance.export import export_period
 from salesmart.maintenance.releases import PublishedLake
 from salesmart.maintenance.withdrawals import withdraw_files
 from salesmart.operators.dedup import count_duplicates, keep_first
-from salesmart.operators.joins import join_on
 from salesmart.schema import LINE_KEY, NUMBERED_LINE_SCHEMA, UNITS
 from salesmart.sources.lake import PARTITION_KEY, Partition
 from salesmart.sources.object_store import ObjectStore
@@ -83,8 +82,7 @@ def withdraw_source_files(
     files = incoming.where(received.contains("received_at")).select("source_file")
     restored = withdraw_files(lake, files, incoming, scratch_folder(spark, "audit"))
     marks = restored.select(*LINE_KEY, F.lit(True).alias("restored"))
-    marked = join_on(lake.lines(), marks, LINE_KEY, "left", nulls_equal=True)
-    return marked.fillna({"restored": False})
+    return changes.with_marks(lake.lines(), marks).fillna({"restored": False})
 
 
 def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from salesmart import filesystem
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.joins import absent_from, join_lookup
+from salesmart.operators.screens import screen
 from salesmart.schema import LINE_KEY, LINE_SCHEMA, line_fields
 from salesmart.sources.lake import Lake
 from salesmart.sources.tables import ParquetTable
@@ -32,8 +33,9 @@ def withdraw_files(lake: Lake, files: DataFrame, received: DataFrame, audit: str
     unrecorded = absent_from(removed, removed_so_far.read(), [*LINE_KEY, *_FILE])
     removed_so_far.append(materialize(unrecorded))
 
+    near, _ = screen(received, removed, LINE_KEY)
     same_keys = join_lookup(
-        received, removed.select(*LINE_KEY), LINE_KEY, "left_semi", nulls_equal=True
+        near, removed.select(*LINE_KEY), LINE_KEY, "left_semi", nulls_equal=True
     )
     restored = materialize(keep_first(join_lookup(same_keys, withdrawn.read(), _FILE, "left_anti")))
     lake.exchange(removed, restored)
