@@ -22,7 +22,7 @@ from salesmart.functions.amounts import (
     or_zero,
     sum_where,
 )
-from salesmart.operators.grouping import aggregate_groups
+from salesmart.operators.grouping import aggregate_groups, task_sized_splits
 from salesmart.operators.intervals import join_in_force
 from salesmart.operators.screens import join_screened
 from salesmart.pricing.lookups import list_prices
@@ -78,21 +78,18 @@ def score_bills(
     price, listed = F.abs("unit_price"), F.col("list_price")
     far_off = F.greatest(price, listed) >= MISKEY_FACTOR * F.least(price, listed)
     is_miskeyed = has_type(SALE, RETURN) & (price > 0) & (listed > 0) & far_off
+    totals = [
+        F.min("business_date").alias("business_date"),
+        F.count("*").alias("lines"),
+        money(F.sum(net_amount())).alias("net_amount"),
+        money(sum_where(has_type(SALE), F.abs("qty") * F.least(price, listed))).alias("sold"),
+        *(money(amount).alias(name) for name, amount in signals().items()),
+        money(sum_where(is_miskeyed, F.abs(_above_list()))).alias("miskeyed"),
+    ]
     billed = lines.dropna(subset="bill_no").drop("ts", "source_file")
-    priced = join_in_force(billed, list_prices(products, revisions), "product_code", how="left")
-    bills = materialize(
-        aggregate_groups(
-            priced,
-            BILL_KEY,
-            F.min("business_date").alias("business_date"),
-            F.count("*").alias("lines"),
-            money(F.sum(net_amount())).alias("net_amount"),
-            money(sum_where(has_type(SALE), F.abs("qty") * F.least(price, listed))).alias("sold"),
-            *(money(amount).alias(name) for name, amount in signals().items()),
-            money(sum_where(is_miskeyed, F.abs(_above_list()))).alias("miskeyed"),
-            sized_by=billed,
-        )
-    )
+    with task_sized_splits(lines.sparkSession):
+        priced = join_in_force(billed, list_prices(products, revisions), "product_code", how="left")
+        bills = materialize(aggregate_groups(priced, BILL_KEY, *totals, sized_by=billed))
     # A geometric mean, which a few huge bills hardly move.
     per_line = F.col("sold").cast("double") / F.col("lines")
     typical_line = bills.agg(F.round(F.exp(F.avg(F.log(per_line))), 2)).scalar()

@@ -181,3 +181,25 @@ def test_pairs_are_counted_in_more_tasks_as_they_grow(spark):
     pairs = baskets_of(sales(spark, 4000))._count_pairs(2)
     assert pairs.rdd.getNumPartitions() >= 400 * 45 // 1000
     assert rows_of(pairs.groupBy("count_both").count()) == [(1, 3600), (400, 36)]
+
+
+def watch_dealing(monkeypatch, module):
+    """A list that gets the most rows in one task, each time that ``module`` deals rows out."""
+    held = []
+
+    def counting(rows, *args, **options):
+        held.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return aggregate_groups(rows, *args, **options)
+
+    monkeypatch.setattr(module, "aggregate_groups", counting)
+    return held
+
+
+def test_no_task_deals_out_all_the_lines_of_a_long_file(spark, tmp_path, monkeypatch):
+    lines = sales(spark, product_code="1", ts="timestamp_seconds(id)").coalesce(1)
+    lines.write.option("parquet.block.size", 8192).parquet(str(tmp_path), "overwrite")
+    revisions = table(spark, "price_revisions", (1, "12", "2020-01-01", "2030-01-01"))
+    held = watch_dealing(monkeypatch, suspects)
+    scored = suspects.score_bills(spark.read.parquet(str(tmp_path)), products(spark), revisions)
+    assert max(held) < LINES / 4
+    assert rows_of(scored.groupBy("lines", "undercharged").count()) == [(10, "20.00", 2000)]
