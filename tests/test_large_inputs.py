@@ -12,6 +12,7 @@ from salesmart.maintenance.versions import line_versions
 from salesmart.models import suspects
 from salesmart.models.segments import bill_profiles
 from salesmart.operators.fingerprint import transfer_checksums
+from salesmart.operators.graph import page_rank
 from salesmart.operators.grouping import aggregate_groups
 from salesmart.operators.screens import join_screened
 from salesmart.schema import LINE_KEY
@@ -203,3 +204,16 @@ def test_no_task_deals_out_all_the_lines_of_a_long_file(spark, tmp_path, monkeyp
     scored = suspects.score_bills(spark.read.parquet(str(tmp_path)), products(spark), revisions)
     assert max(held) < LINES / 4
     assert rows_of(scored.groupBy("lines", "undercharged").count()) == [(10, "20.00", 2000)]
+
+
+def test_ranking_a_hub_shuffles_parcels_and_not_every_arc_in_each_iteration(spark):
+    leaves = 5000
+    edges = spark.range(1, leaves + 1).selectExpr("0L AS src", "id AS dst", "2 AS weight")
+    ranks = page_rank(edges, iterations=3)
+    assert shuffled_rows(ranks) < 3 * leaves
+
+    hub = even = 1 / (leaves + 1)
+    for _ in range(3):
+        hub = 0.15 * even + 0.85 * (1 - hub)
+    scores = [score for _, score in rows_of(ranks, "node", "score")]
+    assert scores == pytest.approx([hub] + [(1 - hub) / leaves] * leaves, rel=1e-9)
