@@ -5,6 +5,8 @@ The loaded history is scanned, but little more than the bills that the batch nam
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,27 @@ def beside_loaded(offered: DataFrame, loaded: DataFrame) -> DataFrame:
     return join_on(offered, stored, LINE_KEY, "left", nulls_equal=True)
 
 
+def kept_beside_loaded(
+    keep: Callable[[DataFrame, Sequence[str]], DataFrame], incoming: DataFrame, loaded: DataFrame
+) -> DataFrame:
+    """:func:`beside_loaded` for the rows that ``keep`` chooses, in the shuffle that chooses them.
+
+    Spark would shuffle and sort them again for a join with equal nulls. So both steps go by a key
+    in which each null is filled in and flagged.
+    """
+    flags = {f"_no_{name}": F.isnull(name) for name in LINE_KEY}
+    restored = {name: F.when(~F.col(f"_no_{name}"), F.col(name)) for name in LINE_KEY}
+    key = [*LINE_KEY, *flags]
+
+    def filled(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(flags).fillna("", list(LINE_KEY)).fillna(0, list(LINE_KEY))
+
+    near, _ = screen(loaded, incoming, BILL_KEY)
+    stored = filled(near.select(*LINE_KEY, F.struct(*loaded.columns).alias("loaded")))
+    paired = join_on(keep(filled(incoming), key), stored, key, "left")
+    return paired.withColumns(restored).drop(*flags)
+
+
 def with_marks(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Add to ``lines`` the other columns of ``marks``, which has a row for some of their keys."""
     return join_screened(lines, marks, LINE_KEY, "left", BILL_KEY)

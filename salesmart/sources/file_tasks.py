@@ -253,7 +253,9 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBat
 
 def _write_text(out: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
     for batch in batches:
-        out.write("".join(f"{line}\n" for line in batch[0].drop_null().to_pylist()).encode())
+        if lines := batch[0].drop_null().cast(pa.binary()):
+            run = pa.ListArray.from_arrays([0, len(lines)], lines)
+            out.write(pc.binary_join(run, b"\n")[0].as_py() + b"\n")
 
 
 def _write_parquet(out: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.file_names import name_order
 from salesmart.ingest.normalize import read_delivery
-from salesmart.maintenance.changes import beside_loaded, is_new
+from salesmart.maintenance.changes import is_new, kept_beside_loaded
 from salesmart.maintenance.updates import apply_changes
 from salesmart.operators.dedup import keep_first
 from salesmart.schema import LONG, TEXT, struct_of
@@ -64,7 +64,7 @@ class LandingStream(StreamingJob):
         delivery = read_delivery(self.folder, files)
         comes_first = F.struct(*name_order()) < F.struct(*name_order("loaded.source_file"))
         lines = delivery.lines()
-        offered = beside_loaded(keep_first(lines), self.lake.lines_near(lines))
+        offered = kept_beside_loaded(keep_first, lines, self.lake.lines_near(lines))
         apply_changes(self.lake, offered.where(is_new() | comes_first))
         self.verdicts.overwrite_partition((batch_id,), delivery.files)
         self.swept.append(files.where(_is_unannounced()).withColumn("batch", F.lit(batch_id)))

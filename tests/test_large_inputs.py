@@ -21,6 +21,7 @@ from salesmart.sources import tables
 from salesmart.sources.lake import Lake
 from salesmart.sources.landing import LandingFolder
 from salesmart.star.tables import fact_rows
+from salesmart.streaming import landing
 from tests.builders import frame, many_lines, rows_of, shuffled_rows, table
 
 LINES, RESENT = 20_000, 1_000
@@ -217,3 +218,25 @@ def test_ranking_a_hub_shuffles_parcels_and_not_every_arc_in_each_iteration(spar
         hub = 0.15 * even + 0.85 * (1 - hub)
     scores = [score for _, score in rows_of(ranks, "node", "score")]
     assert scores == pytest.approx([hub] + [(1 - hub) / leaves] * leaves, rel=1e-9)
+
+
+def test_a_landing_batch_is_shuffled_once_on_its_way_to_the_lake(spark, tmp_path, monkeypatch):
+    name, inbox = "SALES_S01_20241001.csv", tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / name).write_text(
+        "bill_no,line_no,product_code,qty,unit_price,line_type,ts\n"
+        + "".join(f"{at // 10},{at % 10},P1,2,10,SALE,\n" for at in range(LINES))
+    )
+    lake, moved, apply = Lake(spark, str(tmp_path / "lake")), [], landing.apply_changes
+    lake.replace(sales(spark, RESENT, source_file="'SALES_S01_20241001_R1.csv'"))
+
+    def counting_apply(lake, offered):
+        moved.append(shuffled_rows(offered))
+        return apply(lake, offered)
+
+    monkeypatch.setattr(landing, "apply_changes", counting_apply)
+    stream = landing.LandingStream(LandingFolder(spark, str(inbox)), lake, tmp_path / "home")
+    stream.merge(frame(spark, "source_file string", [(name,)]), 0)
+
+    assert sum(moved) < 1.5 * LINES
+    assert rows_of(lake.lines().groupBy("source_file", "qty").count()) == [(name, "2.000", LINES)]
