@@ -22,6 +22,8 @@ from salesmart.workspace import materialize
 SAMPLED_SHARE = 0.05
 # However well a table's files compress, a row counts for this much of a broadcast.
 LEAST_BYTES_PER_ROW = 16
+# Keys in equal demand are taken in this many lots, since all of them together may not fit.
+LOTS_PER_LEVEL = 64
 
 
 def join_stored_lookup(
@@ -59,15 +61,17 @@ def _busiest_keys(
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     uses = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
     sizes = table.groupBy(key_hash).agg(F.count("*").alias("entries"))
+    level = F.round(10 * F.log(F.col("count") / F.col("entries")))
+    lot = F.pmod("_key_hash", F.lit(LOTS_PER_LEVEL))
     demand = materialize(
         uses.join(sizes, "_key_hash", "left")
         .fillna({"entries": 1})
-        .withColumn("demand", F.round(F.log(F.col("count") / F.col("entries")), 1))
+        .withColumn("demand", level * LOTS_PER_LEVEL + lot)
     )
     least = None
-    levels = demand.groupBy("demand").agg(F.sum("entries")).collect()
-    for level, entries in sorted(levels, reverse=True):
+    lots = demand.groupBy("demand").agg(F.sum("entries")).collect()
+    for rank, entries in sorted(lots, reverse=True):
         if entries > room:
             break
-        least, room = level, room - entries
+        least, room = rank, room - entries
     return None if least is None else demand.where(F.col("demand") >= least).select("_key_hash")

@@ -11,6 +11,7 @@ from salesmart.maintenance import changes
 from salesmart.maintenance.versions import line_versions
 from salesmart.models import suspects
 from salesmart.models.segments import bill_profiles
+from salesmart.operators import large_lookups
 from salesmart.operators.fingerprint import transfer_checksums
 from salesmart.operators.graph import page_rank
 from salesmart.operators.grouping import aggregate_groups
@@ -240,3 +241,12 @@ def test_a_landing_batch_is_shuffled_once_on_its_way_to_the_lake(spark, tmp_path
 
     assert sum(moved) < 1.5 * LINES
     assert rows_of(lake.lines().groupBy("source_file", "qty").count()) == [(name, "2.000", LINES)]
+
+
+def test_products_in_equal_demand_fill_a_broadcast_that_cannot_take_them_all(spark, monkeypatch):
+    monkeypatch.setattr(large_lookups, "SAMPLED_SHARE", 1.0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 12_000}):
+        facts = fact_rows(sales(spark, product_code="id % 2000"), products(spark))
+    assert shuffled_rows(facts) < 0.8 * LINES
+    is_right = F.col("product_sk").cast("string") == F.col("product_code")
+    assert rows_of(facts.groupBy(is_right).count()) == [(True, LINES)]
