@@ -18,6 +18,8 @@ from salesmart.sources.tables import ParquetTable
 
 # Each save adds a definition, and the last one holds.
 DEFINITION = re.compile(r"_table(\.\d+)?\.json")
+# Sales lines take far less room with it than with Spark's default, Snappy.
+CODEC = "zstd"
 
 
 class Warehouse:
@@ -48,7 +50,7 @@ class Warehouse:
         """Store ``rows`` under ``name`` and return them. A failure leaves an earlier table be."""
         schema = struct_of(**{field.name: field.dataType for field in rows.schema})
         folder = filesystem.join(self.root, name)
-        ParquetTable(self.spark, folder, schema, partition_by, sort_by).replace(rows)
+        ParquetTable(self.spark, folder, schema, partition_by, sort_by, codec=CODEC).replace(rows)
         definition = {
             "schema": schema.jsonValue(),
             "partition_by": partition_by,
@@ -87,7 +89,8 @@ class Warehouse:
         folder = filesystem.join(self.root, name)
         stored = json.loads(filesystem.read_marker(self.spark, versions[-1]))
         schema = StructType.fromJson(stored["schema"])
-        return ParquetTable(self.spark, folder, schema, stored["partition_by"], stored["sort_by"])
+        layout = stored["partition_by"], stored["sort_by"]
+        return ParquetTable(self.spark, folder, schema, *layout, codec=CODEC)
 
     def register(self, name: str) -> None:
         """Point the catalog at the table's current files. The table is external: no data moves."""

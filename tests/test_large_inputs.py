@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ from salesmart.session import session_settings
 from salesmart.sources import tables
 from salesmart.sources.lake import Lake
 from salesmart.sources.landing import LandingFolder
-from salesmart.star.tables import fact_rows
+from salesmart.sources.warehouse import Warehouse
+from salesmart.star.tables import fact_rows, save_fact_table
 from salesmart.streaming import landing
 from tests.builders import frame, many_lines, rows_of, shuffled_rows, table
 
@@ -250,3 +252,15 @@ def test_products_in_equal_demand_fill_a_broadcast_that_cannot_take_them_all(spa
     assert shuffled_rows(facts) < 0.8 * LINES
     is_right = F.col("product_sk").cast("string") == F.col("product_code")
     assert rows_of(facts.groupBy(is_right).count()) == [(True, LINES)]
+
+
+@pytest.mark.parametrize(
+    ("settings", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_facts_are_stored_tightly_unless_a_codec_is_named(spark, tmp_path, settings, codec):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with session_settings(spark, settings):
+        save_fact_table(warehouse, sales(spark, 100), products(spark))
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {codec}
+    assert warehouse.table("fact_sales").count() == 100
