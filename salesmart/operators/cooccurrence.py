@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import or_zero, sum_where
-from salesmart.operators.grouping import aggregate_groups
+from salesmart.operators.grouping import aggregate_groups, rows_per_task, task_sized_splits
 from salesmart.operators.joins import join_lookup
-from salesmart.session import shuffle_partitions
+from salesmart.session import session_settings, shuffle_partitions
 from salesmart.workspace import materialize
 
 # Enough for any bill that a person could fill, and few enough pairs for one task.
 TILE_ITEMS = 512
+# Stored baskets expand into pairs, so they are read in far shorter splits than lines are.
+STORED_BYTES_PER_PAIR = 4
 
 
 class Baskets:
@@ -39,12 +41,13 @@ class Baskets:
         self.tile_items = tile_items
 
         sizes = rows.groupBy(*self.key).agg(F.count("*").alias("size"))
-        oversized = materialize(sizes.where(F.col("size") > tile_items))
         tile = F.pmod(F.xxhash64(item), F.ceil(F.col("size") / tile_items))
-        tiled = join_lookup(rows, oversized, self.key, "left").withColumn("tile", tile)
+        with task_sized_splits(rows.sparkSession):
+            oversized = materialize(sizes.where(F.col("size") > tile_items))
+            tiled = join_lookup(rows, oversized, self.key, "left").withColumn("tile", tile)
+            # Only the tiles of oversized baskets have a size and a number.
+            self._tiles = self._gather(tiled, "size", "tile")
         self._oversized_count = oversized.count()
-        # Only the tiles of oversized baskets have a size and a number.
-        self._tiles = materialize(self._gather(tiled, "size", "tile"))
 
     def count(self) -> int:
         return self._tiles.where(F.isnull("size")).count() + self._oversized_count
@@ -68,15 +71,20 @@ class Baskets:
             kept = join_lookup(self.contents(), frequent, [self.item], "left_semi")
             baskets = Baskets(kept, self.item, self.tile_items)
 
-        pairs = materialize(baskets._count_pairs(min_count).where(F.col("count_both") >= min_count))
+        with task_sized_splits(counts.sparkSession, STORED_BYTES_PER_PAIR):
+            pairs = baskets._count_pairs(min_count)
+            pairs = materialize(pairs.where(F.col("count_both") >= min_count))
         for side in ("a", "b"):
             own = frequent.toDF(f"item_{side}", f"count_{side}")
             pairs = join_lookup(pairs, own, [f"item_{side}"])
         return pairs
 
     def _gather(self, rows: DataFrame, *within: str) -> DataFrame:
-        items = F.sort_array(F.collect_set(self.item))
-        return rows.groupBy(*self.key, *within).agg(items.alias("items"))
+        """Store each group's ``items``, in row groups as short as the splits that read them."""
+        spark, items = rows.sparkSession, F.sort_array(F.collect_set(self.item))
+        row_groups = {"parquet.block.size": rows_per_task(spark) * STORED_BYTES_PER_PAIR}
+        with session_settings(spark, row_groups):
+            return materialize(rows.groupBy(*self.key, *within).agg(items.alias("items")))
 
     def _count_pairs(self, min_count: int) -> DataFrame:
         """``count_both`` of every pair that reaches ``min_count``, among others that do not."""
@@ -93,7 +101,7 @@ class Baskets:
             .select(*self.key, self.item)
         )
         listed = join_lookup(members, held, held.columns, "left_anti")
-        tiles = materialize(self._gather(listed, "tile"))
+        tiles = self._gather(listed, "tile")
         seen = ordinary.union(_pairs_within(tiles)).union(_pairs_across(tiles, self.key))
         candidates = materialize(self._within_reach(_count(seen), held, min_count))
 

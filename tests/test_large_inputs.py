@@ -12,7 +12,7 @@ from salesmart.maintenance import changes
 from salesmart.maintenance.versions import line_versions
 from salesmart.models import suspects
 from salesmart.models.segments import bill_profiles
-from salesmart.operators import large_lookups
+from salesmart.operators import cooccurrence, large_lookups
 from salesmart.operators.fingerprint import transfer_checksums
 from salesmart.operators.graph import page_rank
 from salesmart.operators.grouping import aggregate_groups
@@ -264,3 +264,10 @@ def test_facts_are_stored_tightly_unless_a_codec_is_named(spark, tmp_path, setti
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {codec}
     assert warehouse.table("fact_sales").count() == 100
+
+
+def test_no_task_lists_the_pairs_of_all_baskets(spark, monkeypatch):
+    held = watch_dealing(monkeypatch, cooccurrence)
+    pairs = baskets_of(sales(spark, 3 * LINES, product_code="id % 10")).frequent_pairs(2)
+    assert max(held) < 6000 * 45 / 4
+    assert rows_of(pairs.groupBy("count_both").count()) == [(6000, 45)]
