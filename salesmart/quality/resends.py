@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.amounts import sum_where
 from salesmart.functions.file_names import name_order
-from salesmart.maintenance.changes import beside_loaded, is_new
+from salesmart.maintenance.changes import (
+    beside_loaded,
+    differs_from_loaded,
+    is_new,
+    kept_beside_loaded,
+)
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.joins import join_lookup, measured
+from salesmart.operators.screens import screen
 from salesmart.schema import BILL_KEY, LINE_KEY, LINE_VALUES
+from salesmart.workspace import materialize
 
 
 def delivery_report(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -51,10 +60,18 @@ def resend_conflicts(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
     kept_row = F.when(is_new(), F.struct(*compared)).otherwise(
         F.struct(*(f"loaded.{name}" for name in compared))
     )
-    kept = beside_loaded(keep_first(incoming), loaded).select(*LINE_KEY, kept_row.alias("kept"))
+    firsts = kept_beside_loaded(
+        partial(keep_first, copies="copies"),
+        incoming.select(*LINE_KEY, *compared, "source_row"),
+        loaded,
+    )
+    # A line that came once can only differ from a loaded one, so most keys need no second look.
+    may_conflict = (F.col("copies") > 1) | (~is_new() & differs_from_loaded())
+    kept = materialize(firsts.where(may_conflict).select(*LINE_KEY, kept_row.alias("kept")))
+    resent, _ = screen(incoming, kept, LINE_KEY)
     changed = [F.when(~F.equal_null(name, f"kept.{name}"), name) for name in LINE_VALUES]
     return (
-        join_lookup(incoming, measured(kept), LINE_KEY, nulls_equal=True)
+        join_lookup(resent, kept, LINE_KEY, nulls_equal=True)
         .select(
             "source_file",
             "source_row",

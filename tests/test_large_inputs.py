@@ -17,6 +17,7 @@ from salesmart.operators.fingerprint import transfer_checksums
 from salesmart.operators.graph import page_rank
 from salesmart.operators.grouping import aggregate_groups
 from salesmart.operators.screens import join_screened
+from salesmart.quality.resends import resend_conflicts
 from salesmart.schema import LINE_KEY
 from salesmart.session import session_settings
 from salesmart.sources import tables
@@ -271,3 +272,14 @@ def test_no_task_lists_the_pairs_of_all_baskets(spark, monkeypatch):
     pairs = baskets_of(sales(spark, 3 * LINES, product_code="id % 10")).frequent_pairs(2)
     assert max(held) < 6000 * 45 / 4
     assert rows_of(pairs.groupBy("count_both").count()) == [(6000, 45)]
+
+
+def test_lines_that_cannot_conflict_are_shuffled_only_once(spark):
+    again = sales(spark, qty="3", source_file="'z.csv'").where("bill_no = '1999'")
+    incoming = sales(spark, qty="if(id < 20, NULL, 1)").union(again)
+    incoming = incoming.withColumn("source_row", F.xxhash64(*LINE_KEY))
+    conflicts = resend_conflicts(sales(spark, RESENT), incoming)
+    assert shuffled_rows(conflicts) < LINES / 4
+    assert rows_of(conflicts.groupBy("bill_no", "changed_columns").count()) == [
+        (bill_no, "qty", 10) for bill_no in ("0", "1", "1999")
+    ]
