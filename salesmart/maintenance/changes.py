@@ -69,7 +69,8 @@ def differs_from_loaded() -> Column:
 
 def corrections(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each key's latest incoming row, beside the loaded one, if it is new or differs from it."""
-    return beside_loaded(keep_latest(incoming), loaded).where(is_new() | differs_from_loaded())
+    latest = kept_beside_loaded(keep_latest, incoming, loaded)
+    return latest.where(is_new() | differs_from_loaded())
 
 
 def partition_changes(loaded: DataFrame, incoming: DataFrame) -> DataFrame:

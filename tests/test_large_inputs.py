@@ -283,3 +283,14 @@ def test_lines_that_cannot_conflict_are_shuffled_only_once(spark):
     assert rows_of(conflicts.groupBy("bill_no", "changed_columns").count()) == [
         (bill_no, "qty", 10) for bill_no in ("0", "1", "1999")
     ]
+
+
+def test_corrections_are_chosen_and_compared_in_one_shuffle(spark):
+    key = {"bill_no": "nullif(id DIV 10, 0)", "line_no": "nullif(id % 10, 0)"}
+    arrival = {"source_row": F.xxhash64(*LINE_KEY), "received_at": F.col("ts")}
+    incoming = sales(spark, qty="1 + id % 2", **key).withColumns(arrival)
+    compared = changes.partition_changes(sales(spark, RESENT, **key), incoming)
+    assert shuffled_rows(compared) < 1.5 * LINES
+    assert rows_of(compared, "rows_new", "added", "removed", "changed") == [
+        (LINES, LINES - RESENT, 0, RESENT // 2)
+    ]
