@@ -26,6 +26,7 @@ from salesmart.sources.landing import LandingFolder
 from salesmart.sources.warehouse import Warehouse
 from salesmart.star.tables import fact_rows, save_fact_table
 from salesmart.streaming import landing
+from salesmart.workspace import materialize
 from tests.builders import frame, many_lines, rows_of, shuffled_rows, table
 
 LINES, RESENT = 20_000, 1_000
@@ -288,8 +289,9 @@ def test_lines_that_cannot_conflict_are_shuffled_only_once(spark):
 def test_corrections_are_chosen_and_compared_in_one_shuffle(spark):
     key = {"bill_no": "nullif(id DIV 10, 0)", "line_no": "nullif(id % 10, 0)"}
     arrival = {"source_row": F.xxhash64(*LINE_KEY), "received_at": F.col("ts")}
-    incoming = sales(spark, qty="1 + id % 2", **key).withColumns(arrival)
-    compared = changes.partition_changes(sales(spark, RESENT, **key), incoming)
+    # Stored, or Spark would fold the one store out of some of the keys.
+    incoming = materialize(sales(spark, qty="1 + id % 2", **key).withColumns(arrival))
+    compared = changes.partition_changes(materialize(sales(spark, RESENT, **key)), incoming)
     assert shuffled_rows(compared) < 1.5 * LINES
     assert rows_of(compared, "rows_new", "added", "removed", "changed") == [
         (LINES, LINES - RESENT, 0, RESENT // 2)
