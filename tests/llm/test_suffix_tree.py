@@ -4,11 +4,12 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import queries
+from salesmart.llm import blocks, queries
 from salesmart.llm.suffix_tree import TreeSettings, score_documents
 from salesmart.llm.words import hashes_of, scrambled
 from tests.llm.corpora import ODD_ROWS, cluttered, frame, id_and_text, plan_of
@@ -103,6 +104,32 @@ def test_contexts_whose_keys_begin_alike_are_kept_apart(spark):
     assert_scored_like(PlainTree(text for _, text in rows), rows, found)
 
 
+def test_a_tree_of_many_frequent_contexts_is_exchanged_a_part_at_a_time(spark, monkeypatch):
+    draw, words = random.Random(0), [f"w{at}" for at in range(24)]
+    rows = [(at, " ".join(draw.choices(words, k=100))) for at in range(40)]
+    answered, pin = [], blocks._pinned
+
+    def counting_pin(found):
+        pinned = pin(found)
+        if "documents" not in pinned.columns:
+            answered.append(sum(len(blocks._expanded(row[1])) for row in pinned.collect()))
+        return pinned
+
+    monkeypatch.setattr(blocks, "LEAST_NUMBERS_PER_PASS", 1, raising=False)
+    monkeypatch.setattr(blocks, "_pinned", counting_pin)
+    settings = TreeSettings(max_depth=1)
+    found = score_documents(frame(spark, rows), F.lit(True), settings, block_bytes=1500).collect()
+    assert max(answered) < 40 * 100 / 3
+    assert_scored_like(PlainTree((text for _, text in rows), settings), rows, found)
+
+
+def test_keys_that_differ_only_in_their_lowest_bits_are_numbered_in_order():
+    keys = np.array([2**64 - 1, 3, 1, 2**64 - 2, 3, 0], np.uint64)
+    distinct, places = blocks.distinct_keys(keys)
+    assert distinct.tolist() == [0, 1, 3, 2**64 - 2, 2**64 - 1]
+    assert places.tolist() == [4, 2, 1, 3, 2, 0]
+
+
 def test_odd_rows_are_all_scored(spark):
     found = score_documents(cluttered(frame(spark, ODD_ROWS)), F.col("doc_id") != 1003).collect()
     tree = PlainTree(text for doc_id, text in ODD_ROWS if doc_id not in (1003, None))
